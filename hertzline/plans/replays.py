@@ -1,0 +1,27 @@
+"""Running streaming jobs over stored tables."""
+
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from hertzline.sources.dataset import load
+from hertzline.sources.site import Site
+from hertzline.sources.topics import EARLIEST, FolderTopic, Start, Topic
+from hertzline.streaming.runner import StreamSettings, await_all, replay
+
+
+def replay_log(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    site: Site,
+    start_job: Callable[[Topic, StreamSettings], StreamingQuery],
+    start: Start = EARLIEST,
+) -> None:
+    """Feed a stored log to a stateful job in order of arrival, restarting the job at each pause."""
+    topic = FolderTopic(site.table(table))
+    stream = replace(StreamSettings.backfill(site.checkpoint("replay")), start=start)
+    for _ in replay(load(spark, data_dir, table), "appended_at", topic.path):
+        await_all(start_job(topic, stream))
