@@ -1,8 +1,7 @@
 """Strict, typed decoding of JSON payloads, and their encoding.
 
-A payload is parsed once, by the JVM. Text fields are read as strings and all others as variants.
-Neither can fail on a value of an unexpected type, so a parser error always means broken JSON, a
-bad field spoils no other, and ``50.1`` stays distinguishable from ``"50.1"``.
+A payload is parsed once, by the JVM, and only for the fields that are asked for. A field of the
+wrong type becomes null and spoils no other.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hertzline.functions.columns import ColumnOrName, column, with_columns_once
+from hertzline.functions.numbers import finite
 from hertzline.functions.times import iso_time
 
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": "complaint",
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
@@ -30,26 +30,6 @@ class Field(NamedTuple):
     convert: Callable[[Column], Column] = column
 
 
-def as_number(value: Column) -> Column:
-    """A variant as a double if it is a finite JSON number. Any other JSON text fails the cast."""
-    return F.to_json(value).try_cast("double")
-
-
-def as_int32(value: Column) -> Column:
-    """A variant as an int if it is a JSON integer that fits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .when(kind.isNotNull(), "number")
-    )
-
-
 def text_field(name: str, convert: Callable[[Column], Column] = column) -> Field:
     """The content of a JSON string, or the compact text of any other value."""
     return Field(name, "string", convert)
@@ -60,27 +40,44 @@ def time_field(name: str) -> Field:
     return text_field(name, iso_time)
 
 
-def variant_field(name: str, convert: Callable[[Column], Column] = column) -> Field:
-    """Any JSON value with its type intact."""
-    return Field(name, "variant", convert)
-
-
 def number_field(name: str) -> Field:
     """A finite JSON number; null for anything else, numbers in quotes included."""
-    return variant_field(name, as_number)
+    return Field(name, "double", finite)
+
+
+def as_int32(value: Column) -> Column:
+    """A variant as an int if it is a JSON integer that fits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
+def json_type(variant_type: ColumnOrName) -> Column:
+    """What ``schema_of_variant`` says as: string, number, boolean, null, array or object."""
+    kind = F.lower(F.substring_index(variant_type, "<", 1))
+    return (
+        F.when(kind.isin("string", "boolean", "array", "object"), kind)
+        .when(kind == "void", "null")
+        .otherwise("number")
+    )
 
 
 def with_object(frame: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
     """Parse a text into a struct or map column that is null unless it is one whole JSON object.
 
-    The JSON reader stops after the first value. Parsing the text as the content of a list makes
-    it look at the rest too.
+    The JSON reader stops after the first value, so the text is framed as the content of a list to
+    make it look at the rest too. It also complains alike about broken syntax and about a field of
+    the wrong type. Only the few texts it complains about are read again, for their syntax alone.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<{object_type}>, broken string", _READ_OPTIONS)
-    items = F.col(name)["items"]
-    whole = F.col(name)["broken"].isNull() & (F.size(items) == 1)
-    return with_columns_once(frame, {name: parsed}).withColumn(name, F.when(whole, F.get(items, 0)))
+    framed = F.concat(F.lit('{"items":['), text, F.lit('],"read_to_end":true}'))
+
+    def read(item_type: str) -> Column:
+        schema = f"items array<{item_type}>, read_to_end boolean, complaint string"
+        return F.from_json(framed, schema, _READ_OPTIONS)
+
+    parsed = F.col(name)
+    sound = parsed["complaint"].isNull() | read("struct<>")["complaint"].isNull()
+    whole = parsed["read_to_end"] & (F.size(parsed["items"]) == 1)
+    found = F.when(whole, F.when(sound, F.get(parsed["items"], 0)))
+    return with_columns_once(with_columns_once(frame, {name: read(object_type)}), {name: found})
 
 
 def decode(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:

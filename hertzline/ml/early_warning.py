@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from hertzline.functions.times import HOUR, seconds_between, slot
+from hertzline.functions.times import seconds_between
 from hertzline.ml.forest import fit_forest, with_probability
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.sequences import earlier_rows, with_nearby
@@ -16,14 +16,14 @@ HORIZON_SEC = 60
 MEMORY_SEC = 120
 LAGS = (1, 2, 3, 6)
 
-FEATURES = ("margin", "size", *(f"rise_{lag}" for lag in LAGS), "recent_peak", "second_of_hour")
+FEATURES = ("size", "projected_size", *(f"rise_{lag}" for lag in LAGS), "recent_range")
 
 
 def cases(readings: DataFrame) -> DataFrame:
     """The normal readings whose station reports again within the horizon, labelled by the outcome.
 
-    The features look only backwards: how close the deviation is to the warning level, how fast it
-    has been moving outwards, and the time within the hour, as power plants change shifts hourly.
+    The features look only backwards: how large the deviation is, how fast it has been moving
+    outwards, where that pace would take it, and how widely it has swung.
     """
     signed = F.col("signed")
     is_high = F.abs(signed) >= LIMITS.dev_warn
@@ -47,7 +47,7 @@ def cases(readings: DataFrame) -> DataFrame:
         return F.coalesce(F.signum(signed) * (signed - F.col(f"signed_{lag}")), F.lit(0.0))
 
     series = readings.withColumn("signed", deviation(F.col("frequency_hz")))
-    sizes = [F.abs(signed), *(F.abs(f"signed_{lag}") for lag in LAGS)]
+    recent = [signed, *(f"signed_{lag}" for lag in LAGS)]
     return (
         with_nearby(series, ["station"], "event_ts", surroundings, MEMORY_SEC, HORIZON_SEC)
         .where(~is_high & is_soon("next_ts"))
@@ -55,11 +55,10 @@ def cases(readings: DataFrame) -> DataFrame:
             "station",
             "event_ts",
             is_soon("next_high_ts").cast("int").alias("label"),
-            (LIMITS.dev_warn - F.abs(signed) - rise(1)).alias("margin"),
             F.abs(signed).alias("size"),
+            F.abs(F.abs(signed) + rise(1)).alias("projected_size"),
             *(rise(lag).alias(f"rise_{lag}") for lag in LAGS),
-            F.greatest(*sizes).alias("recent_peak"),
-            F.pmod(slot("event_ts", 1), F.lit(HOUR)).alias("second_of_hour"),
+            (F.greatest(*recent) - F.least(*recent)).alias("recent_range"),
         )
     )
 

@@ -7,6 +7,7 @@ CLEAN_TELEMETRY_TOPIC = "frequency.telemetry-clean"
 RULE_ALERT_TOPIC = "frequency.alerts"
 DEVIATION_ALERT_TOPIC = "frequency.spark-alerts"
 MODEL_ALERT_TOPIC = "frequency.ml-alerts"
+ALERT_TOPICS = (RULE_ALERT_TOPIC, DEVIATION_ALERT_TOPIC, MODEL_ALERT_TOPIC)
 
 RULE_DETECTOR_GROUP = "frequency-alert-engine"
 INDEXER_GROUP = "frequency-ml-indexer"

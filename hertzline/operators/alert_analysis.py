@@ -111,15 +111,14 @@ def correlation_groups(
     linked = materialize(linked.select("doc_id", "event_ts", "a", "b"), "spells")
 
     labels = components.connected_components(linked.select("a", "b"))
-    members = components.rename(linked, "a", labels)
-    members = members.select("doc_id", F.col("a").alias("group_id"), "event_ts")
-    members = materialize(members, "groups")
-    groups = members.groupBy("group_id").agg(
+    members = materialize(components.rename(linked, "a", labels).drop("b"), "groups")
+    groups = members.groupBy("a").agg(
+        F.min("doc_id").alias("group_id"),
         F.count("*").alias("group_alerts"),
         F.min("event_ts").alias("group_start"),
         F.max("event_ts").alias("group_end"),
     )
-    return lookup(members.drop("event_ts"), groups, ["group_id"])
+    return lookup(members, groups, ["a"]).drop("a", "event_ts")
 
 
 def _with_spell(

@@ -28,15 +28,12 @@ def alert_message(*more: Column) -> Column:
     return payloads.encode(*members, *more)
 
 
-def _raw_member(raw: Column, name: str) -> Column:
-    if ALERT_READING[name].dataType == DOUBLE:
-        return payloads.as_number(F.try_variant_get(raw, f"$.{name}", "variant"))
-    return F.try_variant_get(raw, f"$.{name}", "string")
-
-
-def _raw_reading(raw: Column) -> Column:
-    members = (_raw_member(raw, name).alias(name) for name in ALERT_READING.names)
-    return F.when(payloads.json_type(raw) == "object", F.struct(*members))
+def _finite_reading(raw: Column) -> Column:
+    members = (
+        (finite(raw[field.name]) if field.dataType == DOUBLE else raw[field.name]).alias(field.name)
+        for field in ALERT_READING
+    )
+    return F.when(raw.isNotNull(), F.struct(*members))
 
 
 def _is_given(value: Column) -> Column:
@@ -46,17 +43,17 @@ def _is_given(value: Column) -> Column:
 _COLUMNS = {
     "event_ts": payloads.time_field("@timestamp"),
     "alert_generated_at": payloads.time_field("alert_generated_at"),
-    "severity": payloads.variant_field("severity", payloads.as_int32),
+    "severity": payloads.Field("severity", "variant", payloads.as_int32),
     **{
         name: payloads.text_field(name)
         for name in ("event_type", "detector", "alert_type", "reason", "grid", "station", "source")
     },
     **{name: payloads.number_field(name) for name in ("frequency_hz", "deviation_hz", "age_sec")},
-    "raw": payloads.variant_field("raw", _raw_reading),
-    "p_anom": payloads.variant_field("raw", lambda raw: _raw_member(raw, "p_anom")),
+    "raw": payloads.Field("raw", ALERT_READING.simpleString(), _finite_reading),
+    "p_anom": payloads.Field("raw", ALERT_READING.simpleString(), lambda raw: finite(raw.p_anom)),
     "event_ts_given": payloads.text_field("@timestamp", F.isnotnull),
     "alert_generated_at_given": payloads.text_field("alert_generated_at", F.isnotnull),
-    "severity_given": payloads.variant_field("severity", _is_given),
+    "severity_given": payloads.Field("severity", "variant", _is_given),
 }
 
 

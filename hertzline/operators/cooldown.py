@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.times import HOUR, MICROS_PER_SECOND, seconds_between, slot
 from hertzline.operators.joins import lookup
+from hertzline.schemas import LONG, record
 
 # Tasks receive the code of this module, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,8 +48,8 @@ def _outcomes(times: pa.Array, cooldowns: pa.Array) -> pa.Array:
         # An inherited timer was set before this hour's first alert, so it cannot skip more than
         # a timer set by that alert would.
         final = final[: following[0] + 1]
-        latest_entry = dict(zip((at[final] + cooldown).tolist(), at[: len(final)].tolist()))
-        hours.append([(ready_by, ready_again) for ready_again, ready_by in latest_entry.items()])
+        entries = np.flatnonzero(np.diff(final, append=-1))
+        hours.append(list(zip(at[entries].tolist(), (at[final[entries]] + cooldown).tolist())))
     outcome = pa.struct({"ready_by": pa.int64(), "ready_again": pa.int64()})
     return pa.array(hours, pa.list_(outcome))
 
@@ -95,20 +96,20 @@ def send_times(
     """The moments at which each key sends an alert.
 
     Returns the keys, ``time``, ``raised`` (the alerts from that moment until the next sending) and
-    ``last_raised_ts`` (the latest of them). The cooldown must be the same on all rows of a key.
+    ``last_raised_ts`` (the latest of them). The cooldown may depend on the key columns.
     """
-    instants = raised.groupBy(
-        F.struct(*keys).alias("key"),
-        F.greatest(cooldown_sec.cast("long") * MICROS_PER_SECOND, F.lit(1)).alias("cooldown"),
-        time,
-    ).count()
+    cooldown = F.greatest(cooldown_sec.cast("long") * MICROS_PER_SECOND, F.lit(1))
     instant = F.struct(F.unix_micros(time).alias("at"), "count")
-    hours = instants.groupBy("key", "cooldown", slot(time, HOUR).alias("hour")).agg(
-        F.sort_array(F.collect_list(instant)).alias("instants")
+    hours = (
+        raised.groupBy(*keys, time)
+        .count()
+        .withColumns({"key": F.struct(*keys, cooldown.alias("cooldown")), "hour": slot(time, HOUR)})
+        .groupBy("key", "hour")
+        .agg(F.sort_array(F.collect_list(instant)).alias("instants"))
     )
 
-    outcomes = F.arrow_udf(_outcomes, _OUTCOMES)("instants.at", "cooldown")
-    timer_schema = hours.select("key", "hour", F.col("cooldown").alias("ready")).schema
+    outcomes = F.arrow_udf(_outcomes, _OUTCOMES)("instants.at", "key.cooldown")
+    timer_schema = record(key=hours.schema["key"].dataType, hour=LONG, ready=LONG)
     timers = (
         hours.select("key", "hour", F.inline_outer(outcomes))
         .repartition("key")
@@ -116,7 +117,7 @@ def send_times(
         .mapInArrow(_inherited_timers, timer_schema)
     )
 
-    shares = F.arrow_udf(_shares, _SHARES)("instants.at", "instants.count", "cooldown", "ready")
+    shares = F.arrow_udf(_shares, _SHARES)("instants.at", "instants.count", "key.cooldown", "ready")
     return (
         hours.join(timers, ["key", "hour"], "left")
         .select("key.*", F.inline_outer(shares))

@@ -8,6 +8,7 @@ from hertzline.functions import payloads
 from hertzline.functions.columns import all_present, with_columns_once
 from hertzline.functions.numbers import finite, is_finite
 from hertzline.functions.times import utc_date
+from hertzline.operators.measures import highest, lowest, over_parts, over_rows, row_count
 from hertzline.schemas import HISTORY
 
 # The fourteen fields of a telemetry message.
@@ -118,13 +119,15 @@ def field_profile(log: DataFrame) -> DataFrame:
     field = F.col("field_name")
     later_names = F.slice("repeating", F.col("place") + 2, F.size("repeating"))
     declared = F.when(field.isin(*NUMBER_FIELDS), "number").when(field.isin(*TEXT_FIELDS), "string")
+    measures = {
+        "records": row_count(),
+        "first_seen": lowest("appended_at"),
+        "last_seen": highest("appended_at"),
+    }
     return (
         members.where(F.col("repeating").isNull() | ~F.array_contains(later_names, field))
-        .groupBy("field_name", payloads.json_type(F.col("value")).alias("json_type"))
-        .agg(
-            declared.alias("declared_type"),
-            F.count("*").alias("records"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-        )
+        .groupBy("field_name", F.schema_of_variant(F.col("value")).alias("variant_type"))
+        .agg(*over_rows(measures))
+        .groupBy("field_name", payloads.json_type("variant_type").alias("json_type"))
+        .agg(declared.alias("declared_type"), *over_parts(measures))
     )

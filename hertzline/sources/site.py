@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from hertzline.session import work_folder
-from hertzline.sources.topics import FolderTopic, KafkaTopic, Topic
+from hertzline.sources.topics import FolderTopic, KafkaTopic, MergedTopics, Topic
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class Site:
             return KafkaTopic(self.kafka_servers, name)
         return FolderTopic(f"{self.root}/topics/{name}", name)
 
+    def topics(self, *names: str) -> MergedTopics:
+        """Several topics, to be read as one stream."""
+        return MergedTopics([self.topic(name) for name in names])
+
     def table(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.root}/tables/{name}"

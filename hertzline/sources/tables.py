@@ -206,3 +206,10 @@ class KeyedTable:
 
     def _numbered(self, rows: DataFrame, change_no: int) -> DataFrame:
         return conform(rows.withColumn("_change_no", F.lit(change_no)), self._change_schema)
+
+
+def superseded(spark: SparkSession, path: str) -> list[Folder]:
+    """What newer versions have replaced in a table of any kind, or in a model's folder."""
+    root = Folder(spark, path)
+    folders = [root, *root.children(f"{DAY_COLUMN}=*")]
+    return [entry for folder in folders for entry in folder.superseded()]

@@ -5,7 +5,9 @@ job runs on either.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +31,21 @@ _POSITION = record(topic=STRING, partition_no=LONG, next_offset=LONG)
 _KEYED_RECORD = StructType([*LOG_RECORD, *record(key=STRING)])
 
 
-class Topic(Protocol):
-    """What the jobs need from a message log."""
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the log holds now."""
+class Log(Protocol):
+    """What a streaming job needs from its input."""
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
         """The records as a stream that goes on over missing offsets."""
 
+
+class Topic(Log, Protocol):
+    """A log that can also be read at once and written to."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the log holds now."""
+
     def publish(self, messages: DataFrame, commit: str) -> None:
         """Append the payloads as messages with a null key."""
 
@@ -118,8 +124,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic, with at-least-once writes. Its batch size counts records.
 
-    Needs the ``spark-sql-kafka-0-10`` package. For reading, ``name`` may list several topics with
-    commas between them. ``partitions`` matters only when starting from given offsets.
+    Needs the ``spark-sql-kafka-0-10`` package. ``partitions`` matters only when starting from
+    given offsets, for which Kafka wants every partition named.
     """
 
     servers: str
@@ -168,6 +174,22 @@ class KafkaTopic:
         return json.dumps({self.name: offsets})
 
 
+@dataclass(frozen=True)
+class MergedTopics:
+    """Several topics read as one stream."""
+
+    topics: Sequence[Log]
+
+    def stream(
+        self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
+    ) -> DataFrame:
+        streams = (
+            topic.stream(spark, f"{checkpoint}/topic-{number}", start, batch_size)
+            for number, topic in enumerate(self.topics)
+        )
+        return reduce(DataFrame.unionByName, streams)
+
+
 def open_topic(location: str, name: str) -> Topic:
     """The topic at ``kafka://host:port[/name]`` or in a folder; ``name`` is the default name."""
     if location.startswith(KAFKA_SCHEME):

@@ -95,26 +95,25 @@ def start_rule_detector(
     """
     timers = KeyedTable(f"{stream.checkpoint}/timers", _TIMER, rules.COOLDOWN_KEY, fold_every=50)
 
-    def write(batch: DataFrame, commit: str) -> None:
-        session = batch.sparkSession
+    def write(findings: DataFrame, commit: str) -> None:
+        session = findings.sparkSession
         if timers.has_commit(session, commit):
             return
-        inspected = rules.inspect_records(spread(batch), F.col("clock"))
-        with cached(rules.findings(inspected, settings)) as findings:
-            raised = findings.where("is_object")
-            with cached(rules.sent_documents(raised, settings, timers.read(session)), True) as sent:
-                unreadable = findings.where(~F.col("is_object")).select(*LOG_RECORD.names)
-                writes = [
-                    partial(outputs.topic.publish, _rule_messages(sent), commit),
-                    partial(outputs.table.append, sent, commit),
-                    partial(outputs.set_aside.append, unreadable, commit),
-                ]
-                side_by_side(session, writes)
-                last_sent = F.max("alert_generated_at").alias("alert_generated_at")
-                timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(last_sent), commit)
-
-    clock = F.current_timestamp() if wall_clock else F.col("appended_at")
-    return start_job(stream.read(spark, telemetry).withColumn("clock", clock), write, stream)
+        unreadable = findings.where(~F.col("is_object")).select(*LOG_RECORD.names)
+        sent = rules.sent_documents(findings.where("is_object"), settings, timers.read(session))
+        last_sent = F.max("alert_generated_at").alias("alert_generated_at")
+        with cached(findings, now=True), cached(sent, now=True):
+            writes = [
+                partial(outputs.topic.publish, _rule_messages(sent), commit),
+                partial(outputs.table.append, sent, commit),
+                partial(outputs.set_aside.append, unreadable, commit),
+            ]
+            side_by_side(session, writes)
+            timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(last_sent), commit)
+
+    clock = F.current_timestamp() if wall_clock else None
+    inspected = rules.inspect_records(stream.read(spark, telemetry), clock)
+    return start_job(rules.findings(inspected, settings), write, stream)
 
 
 def start_scorer(

@@ -28,7 +28,7 @@ from hertzline.schemas import (
 from hertzline.session import cached
 from hertzline.sources.landing import PollSource
 from hertzline.sources.tables import DailyTable, KeyedTable
-from hertzline.sources.topics import Topic
+from hertzline.sources.topics import Log
 from hertzline.streaming.runner import StreamSettings, start_job
 
 
@@ -48,7 +48,7 @@ def window_table(path: str) -> KeyedTable:
 
 
 def start_windows(
-    spark: SparkSession, telemetry: Topic, path: str, stream: StreamSettings
+    spark: SparkSession, telemetry: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start keeping the ``window_table``."""
     windows = live_views.sliding_windows(stream.read(spark, telemetry))
@@ -70,7 +70,7 @@ def status_table(path: str) -> KeyedTable:
 
 
 def start_status(
-    spark: SparkSession, telemetry: Topic, path: str, stream: StreamSettings
+    spark: SparkSession, telemetry: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start keeping the ``status_table``."""
     status = live_views.station_status(stream.read(spark, telemetry))
@@ -107,7 +107,7 @@ def silence_table(path: str) -> KeyedTable:
 
 
 def start_silences(
-    spark: SparkSession, telemetry: Topic, path: str, stream: StreamSettings
+    spark: SparkSession, telemetry: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start keeping the ``silence_table``. The newest arrival of any record is the clock."""
     memory = record(station=STRING, last_heard_at=TIMESTAMP, silent=BOOLEAN)
@@ -142,7 +142,7 @@ def incident_table(path: str) -> KeyedTable:
 
 
 def start_incidents(
-    spark: SparkSession, alerts: Topic, path: str, stream: StreamSettings
+    spark: SparkSession, alerts: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start keeping the ``incident_table``. A late alert may join two incidents into one."""
     incidents = incident_table(path)
@@ -181,7 +181,7 @@ def _days_around(alerts: DataFrame, reach: timedelta) -> set[date]:
 
 
 def start_confirmations(
-    spark: SparkSession, alerts: Topic, path: str, stream: StreamSettings
+    spark: SparkSession, alerts: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start keeping the ``confirmation_table`` from the rule and the model alert topic.
 
