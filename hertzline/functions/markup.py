@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.columns import with_columns_once
 
-_SPACE = r"[ \t\r\n]*+"
+_SPACE = r"[ \t\r\n]*"
 _DECLARATION = r'(?:<\?xml version="1\.0"(?: encoding="UTF-8")?\?>)?'
-_PLAIN_CHILD = r"<([A-Za-z_]\w*+)>[^<>&\x00-\x08\x0B-\x1F\uFFFE\uFFFF]*+</\1>"
+# Printable characters other than &, < and >. Ranges match several times faster than a negation.
+_PLAIN_TEXT = r"[ -%'-;=?-\uD7FF]*"
+_PLAIN_CHILD = rf"<([a-zA-Z_]\w*)>{_PLAIN_TEXT}</\1>"
 
 # The five entities that XML predefines. The ampersand is last, so nothing is decoded twice.
 NAMED_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
@@ -31,7 +33,7 @@ def decode_entities(text: Column) -> Column:
 
 
 def _is_flat(text: Column, root: str) -> Column:
-    children = f"(?:{_SPACE}{_PLAIN_CHILD})*+{_SPACE}"
+    children = f"{_SPACE}(?:{_PLAIN_CHILD}{_SPACE})*+"
     return text.rlike(rf"\A{_DECLARATION}{_SPACE}<{root}>{children}</{root}>{_SPACE}\z")
 
 

@@ -20,6 +20,7 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "complaint",
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+_STRING_TOKEN = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 
 
 class Field(NamedTuple):
@@ -45,22 +46,17 @@ def number_field(name: str) -> Field:
     return Field(name, "double", finite)
 
 
+def variant_field(name: str, convert: Callable[[Column], Column]) -> Field:
+    """A value of any type, for conversions that depend on that type."""
+    return Field(name, "variant", convert)
+
+
 def as_int32(value: Column) -> Column:
     """A variant as an int if it is a JSON integer that fits."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def json_type(variant_type: ColumnOrName) -> Column:
-    """What ``schema_of_variant`` says as: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(variant_type, "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .otherwise("number")
-    )
-
-
-def with_object(frame: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
+def _with_object(frame: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
     """Parse a text into a struct or map column that is null unless it is one whole JSON object.
 
     The JSON reader stops after the first value, so the text is framed as the content of a list to
@@ -77,7 +73,7 @@ def with_object(frame: DataFrame, text: str, object_type: str, name: str) -> Dat
     sound = parsed["complaint"].isNull() | read("struct<>")["complaint"].isNull()
     whole = parsed["read_to_end"] & (F.size(parsed["items"]) == 1)
     found = F.when(whole, F.when(sound, F.get(parsed["items"], 0)))
-    return with_columns_once(with_columns_once(frame, {name: read(object_type)}), {name: found})
+    return frame.withColumn(name, read(object_type)).withColumn(name, found)
 
 
 def decode(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -86,10 +82,42 @@ def decode(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFram
     members = ", ".join(f"`{name}`: {kind}" for name, kind in parsed_as.items())
     parsed = F.col("_object")
     values = {alias: field.convert(parsed[field.name]) for alias, field in fields.items()}
-    frame = with_object(frame, text, f"struct<{members}>", "_object")
+    frame = _with_object(frame, text, f"struct<{members}>", "_object")
     return with_columns_once(frame, {"is_object": parsed.isNotNull(), **values}).drop("_object")
 
 
+def member_types(frame: DataFrame, text: str) -> DataFrame:
+    """Turn each JSON object into a row per top-level member, with ``field_name`` and ``json_type``.
+
+    The types are string, number, boolean, null, array and object. A name that is given twice counts
+    by its last value.
+    """
+    # Read as text, "50" and 50 look alike, so every string first gets a mark in front.
+    marked = frame.withColumn(text, F.regexp_replace(text, _STRING_TOKEN, '"s$1"'))
+    objects = _with_object(marked, text, "map<string, string>", "_members")
+    names = F.map_keys("_members")
+    # Searching for a later member of the same name is left to the rare objects that repeat one.
+    repeating = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    objects = with_columns_once(objects, {"_members": F.col("_members"), "_repeating": repeating})
+
+    later_names = F.slice("_repeating", F.col("_place") + 2, F.size("_repeating"))
+    initial = F.substring("_value", 1, 1)
+    json_type = (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    kept = [name for name in frame.columns if name != text]
+    return (
+        objects.select("*", F.posexplode("_members").alias("_place", "_name", "_value"))
+        .where(F.col("_repeating").isNull() | ~F.array_contains(later_names, F.col("_name")))
+        .select(*kept, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+    )
+
+
 def encode(*fields: ColumnOrName, keep_nulls: bool = True) -> Column:
     """One JSON object of the columns, with times in UTC to the microsecond."""
     options = {**_WRITE_OPTIONS, "ignoreNullFields": str(not keep_nulls).lower()}

@@ -14,12 +14,14 @@ from hertzline.schemas import HISTORY
 from hertzline.settings import IngestSettings
 
 # The provider's format: the mark a poller leaves when a fetch fails, the garbled form of the
-# numbered frequency tag, that tag with its value, and the fallback elements by preference.
+# numbered frequency tag, that tag with its value, the fallback elements by preference, and the
+# elements for source clock, station, opaque field, phase and time difference.
 FAILURE_MARK = "__CURL_FAIL__"
 BROKEN_TAG = r"<f<f_(\d+)>"
 UNSIGNED_VALUE = r"\s*(\d+(?:\.\d+)?)\s*"
 DYNAMIC_ELEMENT = rf"<f_(\d+)>{UNSIGNED_VALUE}</f_\1>"
 FALLBACK_ELEMENTS = ("f2", "f1", "f0")
+DETAIL_ELEMENTS = ("z", "n", "d", "p", "dt")
 ROOT_ELEMENT = "r"
 
 # Why a poll becomes a dead letter, and the tag it then carries.
@@ -47,24 +49,27 @@ def repair_tags(message: Column) -> Column:
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add to each poll what its message says, and ``dlq_reason`` if it yields no reading.
 
-    The three outputs of ingest are projections of the result, so a poll is parsed only once.
+    The ``message`` of a successful fetch has its tags mended, and ``repaired`` tells whether there
+    were any. The three outputs of ingest are projections of the result, so a poll is parsed once.
     """
-    polls = with_columns_once(polls, {"original": repair_tags(F.col("message"))})
-    names = ["z", "n", "d", "p", "dt", *FALLBACK_ELEMENTS]
-    polls = with_leaves(polls, "original", ROOT_ELEMENT, names)
+    message, failed = F.col("message"), is_failed_fetch(F.col("message"))
+    polls = with_columns_once(polls, {"fetched": F.when(~failed, repair_tags(message))})
+    polls = with_leaves(polls, "fetched", ROOT_ELEMENT, [*DETAIL_ELEMENTS, *FALLBACK_ELEMENTS])
     polls = with_columns_once(
         polls,
         {
-            "f_dyn": F.regexp_extract("original", DYNAMIC_ELEMENT, 2).try_cast("double"),
+            "f_dyn": non_empty(F.regexp_extract("fetched", DYNAMIC_ELEMENT, 2)).cast("double"),
             **{name: decimal_number(f"leaves.{name}") for name in FALLBACK_ELEMENTS},
         },
     )
     frequency = F.coalesce("f_dyn", *FALLBACK_ELEMENTS)
     return polls.withColumns(
         {
-            "dlq_reason": F.when(is_failed_fetch(F.col("message")), FETCH_FAIL)
+            "dlq_reason": F.when(F.col("fetched").isNull(), FETCH_FAIL)
             .when(F.col("leaves").isNull(), XML_PARSE_FAIL)
             .when(frequency.isNull(), MISSING_FREQUENCY),
+            "message": F.coalesce("fetched", message),
+            "repaired": F.col("fetched") != message,
             "frequency_hz": frequency,
             "event_ts": F.coalesce(source_clock("leaves.z"), "polled_at"),
             "source_ts_raw": non_empty("leaves.z"),
@@ -73,7 +78,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
             "phase_deg": decimal_number("leaves.p"),
             "dt": leading_decimal(non_empty("leaves.dt")),
         }
-    ).drop("leaves")
+    ).drop("fetched", "leaves")
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def _accepted(parsed: DataFrame) -> DataFrame:
 
 
 def _dynamic_code() -> Column:
-    return F.when(F.col("f_dyn").isNotNull(), F.regexp_extract("original", DYNAMIC_ELEMENT, 1))
+    return F.when(F.col("f_dyn").isNotNull(), F.regexp_extract("message", DYNAMIC_ELEMENT, 1))
 
 
 def poll_readings(parsed: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
@@ -104,7 +109,7 @@ def raw_records(parsed: DataFrame) -> DataFrame:
         "poll_id",
         F.col("polled_at").alias("ingest_ts"),
         "source",
-        "original",
+        F.col("message").alias("original"),
         _dynamic_code().alias("f_dyn_code"),
         "f_dyn",
         *FALLBACK_ELEMENTS,
@@ -116,16 +121,14 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     """Each failed poll with its reason and whole text, for inspection and replay."""
     reason = F.col("dlq_reason")
     tags = F.map_from_arrays(F.lit(list(TAGS)), F.lit(list(TAGS.values())))
-    text = F.when(reason == FETCH_FAIL, F.col("message")).otherwise(F.col("original"))
-    time = F.when(reason == MISSING_FREQUENCY, F.col("event_ts")).otherwise(F.col("polled_at"))
     return parsed.where(reason.isNotNull()).select(
         "poll_id",
         "dlq_reason",
         tags[reason].alias("tag"),
-        text.alias("message"),
+        "message",
         "source",
         F.col("polled_at").alias("ingest_ts"),
-        time.alias("event_ts"),
+        "event_ts",
     )
 
 
@@ -190,7 +193,7 @@ def element_usage(parsed: DataFrame) -> DataFrame:
         .groupBy(utc_date("polled_at").alias("poll_date"), "source", element.alias("element"))
         .agg(
             F.count("*").alias("polls"),
-            F.count_if(F.col("original") != F.col("message")).alias("repaired"),
+            F.count_if("repaired").alias("repaired"),
             F.min("polled_at").alias("first_seen"),
             F.max("polled_at").alias("last_seen"),
         )

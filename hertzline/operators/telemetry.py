@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from hertzline import names
 from hertzline.functions import payloads
-from hertzline.functions.columns import all_present, with_columns_once
+from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import finite, is_finite
 from hertzline.functions.times import utc_date
-from hertzline.operators.measures import highest, lowest, over_parts, over_rows, row_count
 from hertzline.schemas import HISTORY
 
 # The fourteen fields of a telemetry message.
@@ -108,26 +107,15 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Which top-level fields arrive with which JSON types, next to the declared types."""
-    objects = payloads.with_object(log, "payload", "map<string, variant>", "members")
-    keys = F.map_keys("members")
-    # Searching for a later member of the same name is left to the rare objects that repeat one.
-    repeating = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
-    objects = with_columns_once(objects.select("appended_at", "members"), {"repeating": repeating})
-    members = objects.select(
-        "appended_at", "repeating", F.posexplode("members").alias("place", "field_name", "value")
-    )
     field = F.col("field_name")
-    later_names = F.slice("repeating", F.col("place") + 2, F.size("repeating"))
     declared = F.when(field.isin(*NUMBER_FIELDS), "number").when(field.isin(*TEXT_FIELDS), "string")
-    measures = {
-        "records": row_count(),
-        "first_seen": lowest("appended_at"),
-        "last_seen": highest("appended_at"),
-    }
     return (
-        members.where(F.col("repeating").isNull() | ~F.array_contains(later_names, field))
-        .groupBy("field_name", F.schema_of_variant(F.col("value")).alias("variant_type"))
-        .agg(*over_rows(measures))
-        .groupBy("field_name", payloads.json_type("variant_type").alias("json_type"))
-        .agg(declared.alias("declared_type"), *over_parts(measures))
+        payloads.member_types(log.select("appended_at", "payload"), "payload")
+        .groupBy("field_name", "json_type")
+        .agg(
+            declared.alias("declared_type"),
+            F.count("*").alias("records"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
     )
