@@ -76,12 +76,17 @@ def compact_and_report(
     )
 
 
-def republish(rows: DataFrame, topic: Topic) -> None:
-    """Send archived rows as telemetry messages again, each as if it arrived when it was measured."""
-    messages = republished(rows).select(
+def republish(rows: DataFrame, topic: Topic) -> DataFrame:
+    """Send archived rows as telemetry again, and return them with their messages.
+
+    In a folder topic each message counts as having arrived when it was measured.
+    """
+    sent = republished(rows)
+    messages = sent.select(
         F.lit(0).alias("partition_no"),
         F.monotonically_increasing_id().alias("offset_no"),
         F.col("event_ts").alias("appended_at"),
         "payload",
     )
     topic.publish(messages, new_commit("republish"))
+    return sent

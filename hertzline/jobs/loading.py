@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hertzline.operators import alert_store, alerts, collector, polls, telemetry
 from hertzline.schemas import LOG_POSITION
-from hertzline.session import cached, spread
+from hertzline.session import cached, materialize, spread
 from hertzline.sources.folders import Folder, new_commit
 from hertzline.sources.tables import AppendTable, SnapshotTable
 
@@ -27,7 +27,7 @@ def recover_dead_letters(letters: DataFrame, path: str) -> DataFrame:
 
 def write_collector_lines(stored_polls: DataFrame, folder: str) -> DataFrame:
     """Add JSON-lines files for the polls to a folder, and return the rows behind the lines."""
-    rows = collector.json_lines(spread(stored_polls))
+    rows = materialize(collector.json_lines(spread(stored_polls)), "lines")
     root = Folder(stored_polls.sparkSession, folder)
     root.stage(rows.select("json_line").write.text).move_to(root / new_commit("lines"))
     return rows
@@ -37,7 +37,7 @@ def load_collector_lines(lines: DataFrame, path: str, quarantine_path: str) -> D
     """Write readable lines to a typed table and the others to quarantine. Returns both."""
     place = ["file_name", "line_no", "status"]
     malformed = F.col("status") == collector.MALFORMED
-    with cached(collector.parse_lines(lines)) as parsed:
+    with cached(collector.parse_lines(spread(lines))) as parsed:
         readable = parsed.where(~malformed).select(*place, *collector.TYPED_COLUMNS)
         typed = SnapshotTable(path).replace(readable)
         unreadable = parsed.where(malformed).select(*place, "line_text")
@@ -52,7 +52,7 @@ def quarantine_telemetry(log: DataFrame, path: str) -> DataFrame:
 
 def unify_alerts(log: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Write the alerts of all detectors to one typed table and return it. The rest is set aside."""
-    with cached(alerts.unify(log)) as records:
+    with cached(alerts.unify(spread(log))) as records:
         unreadable = records.where(~F.col("is_object")).select(*LOG_POSITION, "payload")
         SnapshotTable(quarantine_path).replace(unreadable)
         return SnapshotTable(path).replace(records.where("is_object").drop("is_object", "payload"))

@@ -1,14 +1,13 @@
 """The alert cooldown: send a key's first alert, then each one a full cooldown after the last sent.
 
 Every decision depends on the one before it, so no window function can express this, and a key that
-never goes quiet has no natural place to split. It is split by the hour all the same:
+never goes quiet has no natural place to split. Its alerts are cut into *chunks* all the same, each
+with at most an hour and at most ``CHUNK_TIMES`` of its distinct alert times:
 
-1. Each hour works out, in parallel, which alert it would send last for every moment at which the
+1. Each chunk works out, in parallel, which alert it would send last for every moment at which the
    timer it inherits could run out. Most of those moments lead to the same few outcomes.
-2. One ordered pass over just these outcomes tells each hour its true timer.
-3. The hours apply the cooldown from their timers, in parallel again.
-
-No step holds more than one hour of a key's distinct alert times in memory.
+2. One ordered pass over just these outcomes, a row per chunk, tells each chunk its true timer.
+3. The chunks apply the cooldown from their timers, in parallel again.
 """
 
 import sys
@@ -17,9 +16,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hertzline.functions.numbers import floor_div
 from hertzline.functions.times import HOUR, MICROS_PER_SECOND, seconds_between, slot
 from hertzline.operators.joins import lookup
 from hertzline.schemas import LONG, record
@@ -27,67 +27,107 @@ from hertzline.schemas import LONG, record
 # Tasks receive the code of this module, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CHUNK_TIMES = 2_000_000
+
+_HOUR_MICROS = HOUR * MICROS_PER_SECOND
 _ALWAYS_READY = -(2**62)
 _OUTCOMES = "array<struct<ready_by: long, ready_again: long>>"
 _SHARES = "array<struct<sent_at: long, raised: long, last_raised: long>>"
 
 
-def _lists(column: pa.ListArray) -> list[np.ndarray]:
-    values, offsets = column.values.to_numpy(), column.offsets.to_pylist()
-    return [values[start:end] for start, end in zip(offsets, offsets[1:])]
+class _Chunks:
+    """The sorted alert times of a batch of chunks, laid end to end for numpy."""
+
+    def __init__(self, times: pa.ListArray, cooldowns: pa.Array):
+        sizes = times.value_lengths().to_numpy()
+        self.end = sizes.cumsum()
+        self.start = self.end - sizes
+        self.chunk = np.repeat(np.arange(len(sizes)), sizes)
+        self.at = times.flatten().to_numpy()
+        self.ready_after = self.at + cooldowns.to_numpy()[self.chunk]
+        self._ranks = self._rank(self.chunk, self.at)
+
+    def _rank(self, chunk: np.ndarray, time: np.ndarray) -> np.ndarray:
+        into_chunk = np.clip(time - self.at[self.start[chunk]], 0, _HOUR_MICROS)
+        return chunk * (_HOUR_MICROS + 1) + into_chunk
+
+    def first_from(self, chunk: np.ndarray, time: np.ndarray) -> np.ndarray:
+        """Where a chunk's first alert at or after a time lies; the chunk's end if it has none."""
+        return self._ranks.searchsorted(self._rank(chunk, time))
+
+    def per_chunk(self, places: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        """Values that belong to some of the alerts, as a list of structs for each chunk."""
+        offsets = places.searchsorted(np.append(0, self.end))
+        values = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.ListArray.from_arrays(offsets, values)
 
 
 def _outcomes(times: pa.Array, cooldowns: pa.Array) -> pa.Array:
-    """Per hour: a timer that runs out by ``ready_by`` is left running until ``ready_again``."""
-    hours = []
-    for at, cooldown in zip(_lists(times), cooldowns.to_pylist()):
-        following = at.searchsorted(at + cooldown)
-        final = np.where(following < len(at), following, np.arange(len(at)))
-        for _ in range(min(len(at), int(at[-1] - at[0]) // cooldown).bit_length()):
-            final = final[final]
-        # An inherited timer was set before this hour's first alert, so it cannot skip more than
-        # a timer set by that alert would.
-        final = final[: following[0] + 1]
-        entries = np.flatnonzero(np.diff(final, append=-1))
-        hours.append(list(zip(at[entries].tolist(), (at[final[entries]] + cooldown).tolist())))
-    outcome = pa.struct({"ready_by": pa.int64(), "ready_again": pa.int64()})
-    return pa.array(hours, pa.list_(outcome))
+    """Per chunk: a timer that runs out by ``ready_by`` is left running until ``ready_again``."""
+    alerts = _Chunks(times, cooldowns)
+    place = np.arange(len(alerts.at))
+    following = alerts.first_from(alerts.chunk, alerts.ready_after)
+    final = np.where(following < alerts.end[alerts.chunk], following, place)
+    while not np.array_equal(final, further := final[final]):
+        final = further
+    # An inherited timer was set before the chunk's first alert, so it cannot skip more than a timer
+    # set by that alert would.
+    entries = np.flatnonzero(place <= following[alerts.start][alerts.chunk])
+    entries = entries[np.diff(final[entries], append=-1) != 0]
+    ready_again = alerts.ready_after[final[entries]]
+    return alerts.per_chunk(entries, ready_by=alerts.at[entries], ready_again=ready_again)
 
 
 def _inherited_timers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each key's outcomes in time order, and note the timer that every hour starts with."""
-    current_key, current_hour, ready = None, None, _ALWAYS_READY
+    """Follow each key's outcomes in time order, and note the timer that every chunk starts with."""
+    ready = _ALWAYS_READY
     for batch in batches:
-        rows, timers = [], []
-        outcomes = zip(*(column.to_pylist() for column in batch.columns))
-        for row, (key, hour, ready_by, ready_again) in enumerate(outcomes):
-            if key != current_key:
-                current_key, current_hour, ready = key, None, _ALWAYS_READY
-            if hour != current_hour:
-                current_hour = hour
-                rows.append(row)
-                timers.append(ready)
-            if ready <= ready_by:
-                ready = ready_again
-        hours = batch.select(["key", "hour"]).take(pa.array(rows, pa.int64()))
-        yield hours.append_column("ready", pa.array(timers, pa.int64()))
+        ready_by, ready_again = (part.to_numpy() for part in batch["outcomes"].flatten().flatten())
+        ends = batch["outcomes"].value_lengths().to_numpy().cumsum().tolist()
+        timers = []
+        for opens_key, start, end in zip(batch["opens_key"].to_pylist(), [0, *ends], ends):
+            if opens_key:
+                ready = _ALWAYS_READY
+            timers.append(ready)
+            outcome = start + ready_by[start:end].searchsorted(ready)
+            if outcome < end:
+                ready = ready_again[outcome]
+        yield batch.select(["key", "start"]).append_column("ready", pa.array(timers, pa.int64()))
 
 
 def _shares(times: pa.Array, counts: pa.Array, cooldowns: pa.Array, timers: pa.Array) -> pa.Array:
-    """Per hour: its alerts, shared out among the sent alerts whose cooldown they fall into."""
-    hours = []
-    rows = zip(_lists(times), _lists(counts), cooldowns.to_pylist(), timers.to_pylist())
-    for at, count, cooldown, ready in rows:
-        shares, start = [], 0
-        while start < len(at):
-            if at[start] >= ready:
-                ready = int(at[start]) + cooldown
-            end = at.searchsorted(ready)
-            shares.append((ready - cooldown, int(count[start:end].sum()), int(at[end - 1])))
-            start = end
-        hours.append(shares)
-    share = pa.struct({"sent_at": pa.int64(), "raised": pa.int64(), "last_raised": pa.int64()})
-    return pa.array(hours, pa.list_(share))
+    """Per chunk: its alerts, shared out among the sent alerts whose cooldown they fall into."""
+    alerts = _Chunks(times, cooldowns)
+    is_sent = np.zeros(len(alerts.at), dtype=bool)
+    chunk, ready = np.arange(len(times)), timers.to_numpy()
+    while len(chunk):
+        first = alerts.first_from(chunk, ready)
+        sent = first[first < alerts.end[chunk]]
+        is_sent[sent] = True
+        chunk, ready = alerts.chunk[sent], alerts.ready_after[sent]
+
+    openers = np.union1d(alerts.start, np.flatnonzero(is_sent))
+    sent_earlier = (timers.to_numpy() - cooldowns.to_numpy())[alerts.chunk[openers]]
+    return alerts.per_chunk(
+        openers,
+        sent_at=np.where(is_sent[openers], alerts.at[openers], sent_earlier),
+        raised=np.add.reduceat(counts.flatten().to_numpy(), openers),
+        last_raised=np.maximum.reduceat(alerts.at, openers),
+    )
+
+
+def _chunks(raised: DataFrame, key: Column, keys: Sequence[str], time: str) -> DataFrame:
+    """Rows of ``key``, ``start`` and the sorted ``instants``, each with its count of alerts."""
+    place_in_hour = F.row_number().over(Window.partitionBy(*keys, "hour").orderBy("at"))
+    return (
+        raised.groupBy(*keys, time)
+        .count()
+        .withColumns({"at": F.unix_micros(time), "hour": slot(time, HOUR)})
+        .withColumn("part", floor_div(place_in_hour - 1, CHUNK_TIMES))
+        .groupBy(*keys, "hour", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "count"))).alias("instants"))
+        .select(key.alias("key"), F.get("instants", 0)["at"].alias("start"), "instants")
+    )
 
 
 def send_times(
@@ -99,27 +139,23 @@ def send_times(
     ``last_raised_ts`` (the latest of them). The cooldown may depend on the key columns.
     """
     cooldown = F.greatest(cooldown_sec.cast("long") * MICROS_PER_SECOND, F.lit(1))
-    instant = F.struct(F.unix_micros(time).alias("at"), "count")
-    hours = (
-        raised.groupBy(*keys, time)
-        .count()
-        .withColumns({"key": F.struct(*keys, cooldown.alias("cooldown")), "hour": slot(time, HOUR)})
-        .groupBy("key", "hour")
-        .agg(F.sort_array(F.collect_list(instant)).alias("instants"))
-    )
+    chunks = _chunks(raised, F.struct(*keys, cooldown.alias("cooldown")), keys, time)
 
     outcomes = F.arrow_udf(_outcomes, _OUTCOMES)("instants.at", "key.cooldown")
-    timer_schema = record(key=hours.schema["key"].dataType, hour=LONG, ready=LONG)
-    timers = (
-        hours.select("key", "hour", F.inline_outer(outcomes))
-        .repartition("key")
-        .sortWithinPartitions("key", "ready_by")
+    opens_key = F.row_number().over(Window.partitionBy("key").orderBy("start")) == 1
+    timer_schema = record(key=chunks.schema["key"].dataType, start=LONG, ready=LONG)
+    running_timers = (
+        chunks.select("key", "start", outcomes.alias("outcomes"))
+        .withColumn("opens_key", opens_key)
+        .sortWithinPartitions("key", "start")
         .mapInArrow(_inherited_timers, timer_schema)
+        .where(F.col("ready") > F.col("start"))
     )
 
-    shares = F.arrow_udf(_shares, _SHARES)("instants.at", "instants.count", "key.cooldown", "ready")
+    ready = F.coalesce("ready", F.lit(_ALWAYS_READY))
+    shares = F.arrow_udf(_shares, _SHARES)("instants.at", "instants.count", "key.cooldown", ready)
     return (
-        hours.join(timers, ["key", "hour"], "left")
+        chunks.join(running_timers, ["key", "start"], "left")
         .select("key.*", F.inline_outer(shares))
         .groupBy(*keys, F.timestamp_micros("sent_at").alias(time))
         .agg(

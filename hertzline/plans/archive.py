@@ -9,9 +9,8 @@ from hertzline import names
 from hertzline.jobs import history as upkeep
 from hertzline.operators import history, telemetry
 from hertzline.sources.archive import open_archive, read_range
-from hertzline.sources.dataset import load, table_path
+from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
-from hertzline.sources.topics import FolderTopic
 from hertzline.streaming.archiver import start_archiver
 from hertzline.streaming.runner import StreamSettings, await_all
 
@@ -29,9 +28,8 @@ def _working_archive(spark: SparkSession, data_dir: str) -> str:
 def archive_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archiver over the telemetry, and read the archive back."""
     site = Site.scratch(spark, "archive")
-    log = FolderTopic(table_path(data_dir, "telemetry_topic"))
     stream = StreamSettings.backfill(site.checkpoint("archiver"))
-    await_all(start_archiver(spark, log, site.history, stream))
+    await_all(start_archiver(spark, stored_telemetry(data_dir), site.history, stream))
     return open_archive(site.history).read(spark)
 
 
@@ -66,11 +64,9 @@ def history_fill_from_collector(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive as telemetry again, and read the messages back."""
+    """Publish the archive as telemetry again: each row with the message that was sent for it."""
     topic = Site.scratch(spark, "republish").topic(names.TELEMETRY_TOPIC)
-    upkeep.republish(load(spark, data_dir, "telemetry_history"), topic)
-    shown = ["event_ts", "station", "deviation_hz"]
-    return telemetry.decode_telemetry(topic.read(spark), *shown).select(*shown, "payload")
+    return upkeep.republish(load(spark, data_dir, "telemetry_history"), topic)
 
 
 def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

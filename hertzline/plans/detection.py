@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hertzline import names
 from hertzline.operators import offsets, rules
 from hertzline.operators.alerts import ENVELOPE, decode_alerts
-from hertzline.plans.replays import replay_log
 from hertzline.session import materialize, spread
-from hertzline.sources.dataset import load, table_path
+from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
-from hertzline.sources.topics import EARLIEST, FolderTopic, Start
+from hertzline.sources.topics import EARLIEST, Start
 from hertzline.streaming.detectors import (
     DetectorOutputs,
     start_deviation_detector,
@@ -24,38 +23,31 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.candidates(rules.inspect_records(spread(load(spark, data_dir, "telemetry_topic"))))
 
 
-def _replay_rules(
+def _run_rule_detector(
     spark: SparkSession, data_dir: str, start: Start = EARLIEST, wall_clock: bool = False
 ) -> DataFrame:
     site = Site.scratch(spark, "rules")
-    outputs = DetectorOutputs.for_rules(site)
-    replay_log(
-        spark,
-        data_dir,
-        "telemetry_topic",
-        site,
-        lambda log, stream: start_rule_detector(spark, log, outputs, stream, wall_clock=wall_clock),
-        start,
-    )
+    telemetry, outputs = stored_telemetry(data_dir), DetectorOutputs.for_rules(site)
+    stream = StreamSettings(site.checkpoint("rule_detector"), start, until_caught_up=True)
+    await_all(start_rule_detector(spark, telemetry, outputs, stream, wall_clock=wall_clock))
     return outputs.table.read(spark).select(*_ALERT, "alert_generated_at")
 
 
 def rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the telemetry through the rule detector, with arrival time as its clock."""
-    return _replay_rules(spark, data_dir)
+    """Run the rule detector over the telemetry, with arrival time as its clock."""
+    return _run_rule_detector(spark, data_dir)
 
 
 def rule_alerts_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped rule detector at its group's committed offsets."""
     commits = load(spark, data_dir, "offset_commits")
-    committed = offsets.group_offsets(commits, names.RULE_DETECTOR_GROUP)
-    start = offsets.start_offsets(load(spark, data_dir, "telemetry_topic"), committed)
-    return _replay_rules(spark, data_dir, start)
+    start = offsets.group_offsets(commits, names.RULE_DETECTOR_GROUP)
+    return _run_rule_detector(spark, data_dir, start)
 
 
 def rule_alerts_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the telemetry in live mode, where ages and the cooldown follow the wall clock."""
-    return _replay_rules(spark, data_dir, wall_clock=True)
+    """Run the rule detector in live mode, where ages and the cooldown follow the wall clock."""
+    return _run_rule_detector(spark, data_dir, wall_clock=True)
 
 
 def rule_alert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +74,9 @@ def rule_settings_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def deviation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the deviation detector over the telemetry, and read back what it published."""
     site = Site.scratch(spark, "deviations")
-    telemetry = FolderTopic(table_path(data_dir, "telemetry_topic"))
     alerts = site.topic(names.DEVIATION_ALERT_TOPIC)
     stream = StreamSettings.backfill(site.checkpoint("deviations"))
-    await_all(start_deviation_detector(spark, telemetry, alerts, stream))
+    await_all(start_deviation_detector(spark, stored_telemetry(data_dir), alerts, stream))
     shown = [name for name in ENVELOPE if name != "alert_generated_at"]
     return decode_alerts(alerts.read(spark), *shown, "raw").select(
         "partition_no", "offset_no", *shown, "raw.frequency_hz", "raw.deviation_hz"

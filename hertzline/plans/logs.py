@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hertzline import names
 from hertzline.jobs import loading
 from hertzline.operators import offsets, telemetry
-from hertzline.plans.replays import replay_log
 from hertzline.session import spread
-from hertzline.sources.dataset import load
+from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
 from hertzline.streaming.dedup import start_dedup
+from hertzline.streaming.runner import StreamSettings, await_all
 
 
 def _all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,11 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the telemetry into a clean topic that holds each measurement once."""
+    """Stream the telemetry into a clean topic that holds each measurement once."""
     site = Site.scratch(spark, "dedup")
     clean = site.topic(names.CLEAN_TELEMETRY_TOPIC)
-    replay_log(
-        spark,
-        data_dir,
-        "telemetry_topic",
-        site,
-        lambda log, stream: start_dedup(spark, log, clean, stream),
-    )
+    stream = StreamSettings.backfill(site.checkpoint("dedup"))
+    await_all(start_dedup(spark, stored_telemetry(data_dir), clean, stream))
     return telemetry.decode_telemetry(clean.read(spark), "station", "event_ts").select(
         "partition_no", "offset_no", "appended_at", "station", "event_ts", "payload"
     )

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hertzline import names
 from hertzline.jobs import training
 from hertzline.jobs.history import import_history
 from hertzline.ml import diagnostics, features, outliers, validation
@@ -13,13 +14,12 @@ from hertzline.ml.station_index import StationIndex
 from hertzline.operators.alerts import document_id
 from hertzline.operators.telemetry import MEASUREMENTS, decode_telemetry, scorable
 from hertzline.session import spread
-from hertzline.sources.dataset import load, table_path
+from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
-from hertzline.sources.topics import FolderTopic
-from hertzline.streaming.detectors import SCORE_COLUMNS, DetectorOutputs, start_scorer
+from hertzline.streaming.detectors import DetectorOutputs, start_scorer
 from hertzline.streaming.indexer import open_alert_store
 from hertzline.streaming.operations import run_model_cycle
-from hertzline.streaming.runner import StreamSettings, await_all, replay
+from hertzline.streaming.runner import StreamSettings, await_all
 
 RETRAINING_TIME = datetime(2024, 3, 7, tzinfo=UTC)
 EARLY_WARNING_CUTOFF = datetime(2024, 3, 2, tzinfo=UTC)
@@ -91,11 +91,10 @@ def ml_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scorer over the telemetry with a model trained on the history: every verdict."""
     site = Site.scratch(spark, "scoring")
     AnomalyModel.train(_labelled(spark, data_dir)).save(site.model)
-    log = FolderTopic(table_path(data_dir, "telemetry_topic"))
     outputs = DetectorOutputs.for_model(site)
     stream = StreamSettings.backfill(site.checkpoint("scorer"))
-    await_all(start_scorer(spark, log, site.model, outputs, stream))
-    return outputs.table.read(spark).select(*SCORE_COLUMNS)
+    await_all(start_scorer(spark, stored_telemetry(data_dir), site.model, outputs, stream))
+    return outputs.table.read(spark).drop("model_version", "history_rows")
 
 
 def retrain_and_restart_stream(
@@ -104,9 +103,11 @@ def retrain_and_restart_stream(
     """Replay the telemetry through two model cycles: which model scored each record, and how."""
     site = Site.scratch(spark, "model-cycle")
     import_history(_history(spark, data_dir), site.history)
-    log, records = FolderTopic(site.table("telemetry")), load(spark, data_dir, "telemetry_topic")
-    for _ in replay(records, "appended_at", log.path, pauses=[retrain_at]):
-        run_model_cycle(spark, log, site)
+    telemetry, records = site.topic(names.TELEMETRY_TOPIC), load(spark, data_dir, "telemetry_topic")
+    early = F.col("appended_at") < retrain_at
+    for commit, has_arrived in (("before-retraining", early), ("after-retraining", ~early)):
+        telemetry.publish(records.where(has_arrived), commit)
+        run_model_cycle(spark, telemetry, site)
 
     outputs = DetectorOutputs.for_model(site)
     scores = outputs.table.read(spark).withColumn("topic", F.lit(outputs.topic.name))

@@ -1,52 +1,53 @@
-"""Queries that replay a log into a live monitoring table and return that table."""
+"""Queries that stream a stored log into a live monitoring table and return that table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hertzline.plans.replays import replay_log
+from hertzline import names
+from hertzline.sources.dataset import stored_alerts, stored_telemetry
 from hertzline.sources.site import Site
+from hertzline.sources.topics import Log, MergedTopics
 from hertzline.streaming import monitors
+from hertzline.streaming.runner import StreamSettings, await_all
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, start_monitor: Callable[..., StreamingQuery]
-) -> str:
-    """The path of the table that a monitor has made of a stored log."""
+def _caught_up(spark: SparkSession, log: Log, start_monitor: Callable[..., StreamingQuery]) -> str:
+    """The path of the table that a monitor has made of a whole log."""
     site = Site.scratch(spark, "monitor")
     path = site.table("live")
-    replay_log(
-        spark, data_dir, table, site, lambda log, stream: start_monitor(spark, log, path, stream)
-    )
+    await_all(start_monitor(spark, log, path, StreamSettings.backfill(site.checkpoint("monitor"))))
     return path
 
 
 def frequency_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute frequency statistics per grid, sliding by the minute."""
-    path = _replayed(spark, data_dir, "telemetry_topic", monitors.start_windows)
+    path = _caught_up(spark, stored_telemetry(data_dir), monitors.start_windows)
     return monitors.window_table(path).read(spark)
 
 
 def station_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading and state."""
-    path = _replayed(spark, data_dir, "telemetry_topic", monitors.start_status)
+    path = _caught_up(spark, stored_telemetry(data_dir), monitors.start_status)
     return monitors.status_table(path).read(spark)
 
 
 def station_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times in which a station sent nothing for over a minute."""
-    path = _replayed(spark, data_dir, "telemetry_topic", monitors.start_silences)
+    path = _caught_up(spark, stored_telemetry(data_dir), monitors.start_silences)
     return monitors.silence_table(path).read(spark)
 
 
 def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all detectors, folded into one incident per station and spell of trouble."""
-    path = _replayed(spark, data_dir, "alert_topic", monitors.start_incidents)
+    path = _caught_up(spark, stored_alerts(data_dir), monitors.start_incidents)
     return monitors.incident_table(path).read(spark).drop("detector_names")
 
 
 def alert_confirmation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule detector's frequency alerts, and how many model alerts confirm each."""
-    path = _replayed(spark, data_dir, "alert_topic", monitors.start_confirmations)
+    topics = (names.RULE_ALERT_TOPIC, names.MODEL_ALERT_TOPIC)
+    alerts = MergedTopics([stored_alerts(data_dir, topic) for topic in topics])
+    path = _caught_up(spark, alerts, monitors.start_confirmations)
     return monitors.confirmation_table(path).read(spark)

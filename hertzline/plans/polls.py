@@ -6,13 +6,11 @@ from hertzline.jobs import loading
 from hertzline.operators import polls
 from hertzline.operators.telemetry import NUMBER_FIELDS
 from hertzline.session import spread
-from hertzline.sources.dataset import load, table_path
-from hertzline.sources.landing import PollTable
+from hertzline.sources.dataset import load, stored_polls
 from hertzline.sources.site import Site
-from hertzline.sources.tables import AppendTable
 from hertzline.streaming import monitors, operations
 from hertzline.streaming.ingest import IngestOutputs, start_ingest
-from hertzline.streaming.runner import StreamSettings, await_all, replay
+from hertzline.streaming.runner import StreamSettings, await_all
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +21,8 @@ def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job over the polls: each poll's reading, or why it became a dead letter."""
     site = Site.scratch(spark, "ingest")
     outputs = IngestOutputs.at(site)
-    source = PollTable(table_path(data_dir, "poll_messages"))
     stream = StreamSettings.backfill(site.checkpoint("ingest"))
-    await_all(start_ingest(spark, source, outputs, stream))
+    await_all(start_ingest(spark, stored_polls(data_dir), outputs, stream))
     failed = outputs.dead_letters.table.read(spark).select("poll_id", "dlq_reason")
     good = outputs.telemetry.table.read(spark).select(
         "poll_id", "event_ts", "source_ts_raw", "station", "d", *NUMBER_FIELDS
@@ -35,14 +32,14 @@ def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed poll with its reason, tag and full text."""
-    table = AppendTable(Site.scratch(spark, "dead-letters").table("dead_letters"))
+    table = IngestOutputs.at(Site.scratch(spark, "dead-letters")).dead_letters.table
     loading.store_dead_letters(load(spark, data_dir, "poll_messages"), table)
     return table.read(spark)
 
 
 def raw_poll_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good poll's repaired text and candidate frequencies."""
-    table = AppendTable(Site.scratch(spark, "raw").table("raw"))
+    table = IngestOutputs.at(Site.scratch(spark, "raw")).raw.table
     loading.store_raw_records(load(spark, data_dir, "poll_messages"), table)
     return table.read(spark)
 
@@ -64,19 +61,15 @@ def frequency_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the polls into the live table of outcomes per source and hour."""
+    """Stream the polls into the live table of outcomes per source and hour."""
     site = Site.scratch(spark, "health")
-    source, path = PollTable(site.table("polls")), site.table("health")
-    stream = StreamSettings.backfill(site.checkpoint("health"))
-    for _ in replay(load(spark, data_dir, "poll_messages"), "polled_at", source.path):
-        await_all(monitors.start_health(spark, source, path, stream))
+    path, stream = site.table("health"), StreamSettings.backfill(site.checkpoint("health"))
+    await_all(monitors.start_health(spark, stored_polls(data_dir), path, stream))
     return monitors.health_table(path).read(spark)
 
 
 def polls_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the polls through ingest, archiver and both rule detectors, and account for each."""
+    """Stream the polls through ingest, archiver and both rule detectors, and account for each."""
     site = Site.scratch(spark, "monitoring")
-    source = PollTable(site.table("polls"))
-    for _ in replay(load(spark, data_dir, "poll_messages"), "polled_at", source.path):
-        operations.run_monitoring(spark, source, site, until_caught_up=True)
+    operations.run_monitoring(spark, stored_polls(data_dir), site, until_caught_up=True)
     return operations.account_for_polls(spark, site)

@@ -84,6 +84,65 @@ HISTORY = record(
     ingest_ts=STRING,
 )
 
+POLL_READING = StructType([*record(poll_id=LONG, polled_at=TIMESTAMP), *HISTORY])
+
+RAW_RECORD = record(
+    poll_id=LONG,
+    ingest_ts=TIMESTAMP,
+    source=STRING,
+    original=STRING,
+    f_dyn_code=STRING,
+    f_dyn=DOUBLE,
+    f2=DOUBLE,
+    f1=DOUBLE,
+    f0=DOUBLE,
+    frequency_hz=DOUBLE,
+)
+
+DEAD_LETTER = record(
+    poll_id=LONG,
+    dlq_reason=STRING,
+    tag=STRING,
+    message=STRING,
+    source=STRING,
+    ingest_ts=TIMESTAMP,
+    event_ts=TIMESTAMP,
+)
+
+QUARANTINED = record(
+    partition_no=LONG, offset_no=LONG, appended_at=TIMESTAMP, reason=STRING, payload=STRING
+)
+
+RULE_ALERT = record(
+    partition_no=LONG,
+    offset_no=LONG,
+    alert_type=STRING,
+    event_ts=TIMESTAMP,
+    alert_generated_at=TIMESTAMP,
+    event_type=STRING,
+    detector=STRING,
+    reason=STRING,
+    severity=INT,
+    grid=STRING,
+    station=STRING,
+    source=STRING,
+    message=STRING,
+)
+
+VERDICT = record(
+    partition_no=LONG,
+    offset_no=LONG,
+    event_ts=TIMESTAMP,
+    grid=STRING,
+    station=STRING,
+    p_anom=DOUBLE,
+    alert_type=STRING,
+    severity=INT,
+    reason=STRING,
+    model_version=INT,
+    history_rows=LONG,
+)
+
 ALERT_READING = record(
     frequency_hz=DOUBLE,
     deviation_hz=DOUBLE,

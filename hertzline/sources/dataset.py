@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hertzline import schemas
+from hertzline.sources.landing import PollTable
+from hertzline.sources.topics import FolderTopic
 
 TABLES = {
     "poll_messages": schemas.POLL,
@@ -24,3 +26,18 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stored_polls(data_dir: str) -> PollTable:
+    """The stored polls as the input of a streaming job."""
+    return PollTable(table_path(data_dir, "poll_messages"))
+
+
+def stored_telemetry(data_dir: str) -> FolderTopic:
+    """The stored telemetry log as the input of a streaming job."""
+    return FolderTopic(table_path(data_dir, "telemetry_topic"))
+
+
+def stored_alerts(data_dir: str, topic: str | None = None) -> FolderTopic:
+    """One of the stored alert logs, or all of them, as the input of a streaming job."""
+    return FolderTopic(table_path(data_dir, "alert_topic"), topic)

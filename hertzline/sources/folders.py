@@ -30,7 +30,7 @@ class Folder:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

@@ -7,15 +7,19 @@ number, so a retried batch finds its earlier write and skips it.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hertzline.operators.joins import lookup
 from hertzline.schemas import BOOLEAN, INT, REMOVED, conform, empty_frame, record
+from hertzline.session import side_by_side
 from hertzline.sources.folders import Folder
 
 DAY_COLUMN = "event_date"
+_CHANGE_NO = "_change_no"
 
 
 def read_folder(folder: Folder, schema: StructType | None) -> DataFrame:
@@ -104,11 +108,14 @@ class DailyTable:
         written = root / "_commits" / commit
         if not written.exists():
             self._stage(rows).move_to(written)
-        for day in written.children():
+
+        def publish(day: Folder) -> None:
             target = (root / day.name).current()
             for file in day.children():
                 file.move_to(target / f"{commit}-{file.name}")
 
+        side_by_side(root.spark, (partial(publish, day) for day in written.children()))
+
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make the rows the whole content of the given days; by default, of the table."""
         root = Folder(rows.sparkSession, self.path)
@@ -159,7 +166,7 @@ class KeyedTable:
 
     @property
     def _change_schema(self) -> StructType:
-        return StructType([*self.schema, *record(**{"_change_no": INT, REMOVED: BOOLEAN})])
+        return StructType([*self.schema, *record(**{_CHANGE_NO: INT, REMOVED: BOOLEAN})])
 
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -167,18 +174,25 @@ class KeyedTable:
         ``where`` is applied to the files, before the changes are merged. Once it holds for a key,
         it must hold for all later changes of that key.
         """
-        changes = read_folder(Folder(spark, self.path).current(), self._change_schema)
-        if where is not None:
-            changes = changes.where(where)
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = F.max_by(F.struct(*values, REMOVED), "_change_no")
-        return (
-            changes.groupBy(*self.keys)
-            .agg(newest.alias("newest"))
-            .select(*self.keys, "newest.*")
-            .where(~F.col(REMOVED).eqNullSafe(True))
-            .select(*self.schema.names)
-        )
+        folders = Folder(spark, self.path).current().children()
+        if not folders:
+            return empty_frame(spark, self.schema)
+
+        def changes(part: Sequence[Folder]) -> DataFrame:
+            rows = spark.read.schema(self._change_schema).parquet(*(folder.path for folder in part))
+            return rows if where is None else rows.where(where)
+
+        current = changes(folders[:1])
+        if len(folders) > 1:
+            current = self._overlay(current, changes(folders[1:]))
+        return current.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+
+    def _overlay(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """Only the later changes are merged. The base, which holds most rows, is just filtered."""
+        values = [name for name in base.columns if name not in self.keys]
+        newest = later.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _CHANGE_NO).alias("row"))
+        unchanged = lookup(base, later.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(newest.select(*self.keys, "row.*"))
 
     def has_commit(self, spark: SparkSession, commit: str) -> bool:
         """Whether a commit has been written. The latest one is never folded away."""
@@ -186,7 +200,10 @@ class KeyedTable:
         return any(change.name.partition("-")[2] == commit for change in changes)
 
     def upsert(self, rows: DataFrame, commit: str) -> None:
-        """Add or wholly replace rows by key. A row with a true ``_removed`` withdraws its key."""
+        """Add or wholly replace rows by their keys, which must be distinct.
+
+        A row with a true ``_removed`` withdraws its key.
+        """
         root = Folder(rows.sparkSession, self.path)
         if self.has_commit(rows.sparkSession, commit):
             return
@@ -205,7 +222,7 @@ class KeyedTable:
         return root.replace(lambda path: rows.write.parquet(f"{path}/000000-folded"))
 
     def _numbered(self, rows: DataFrame, change_no: int) -> DataFrame:
-        return conform(rows.withColumn("_change_no", F.lit(change_no)), self._change_schema)
+        return conform(rows.withColumn(_CHANGE_NO, F.lit(change_no)), self._change_schema)
 
 
 def superseded(spark: SparkSession, path: str) -> list[Folder]:

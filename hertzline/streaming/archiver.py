@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.operators.telemetry import history_rows
 from hertzline.sources.archive import open_archive
-from hertzline.sources.topics import Topic
+from hertzline.sources.topics import Log
 from hertzline.streaming.runner import StreamSettings, start_job
 
 
 def start_archiver(
-    spark: SparkSession, telemetry: Topic, history_path: str, stream: StreamSettings
+    spark: SparkSession, telemetry: Log, history_path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start appending telemetry to the day-partitioned archive, each record exactly once.
 

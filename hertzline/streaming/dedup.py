@@ -1,22 +1,35 @@
 """A clean telemetry stream, in which each measurement occurs once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.functions.columns import all_present
 from hertzline.operators.telemetry import decode_telemetry
 from hertzline.schemas import LOG_ORDER
-from hertzline.session import cached
-from hertzline.sources.topics import Topic
+from hertzline.sources.topics import Log, Topic
 from hertzline.streaming.runner import StreamSettings, start_job
 
 _MEASUREMENT = ("station", "event_ts")
-_PLACE = ["partition_no", "offset_no"]
+_PLACE = ("partition_no", "offset_no")
+
+
+def _first_places(records: DataFrame) -> DataFrame:
+    """The place of each measurement's first record. A record that names none stands for itself."""
+    own_place = F.when(~all_present(*_MEASUREMENT), F.concat_ws("-", *_PLACE))
+    # The batch time comes first, so that a straggler cannot displace what has been passed on.
+    seniority = F.struct(F.current_timestamp().alias("batch_time"), *LOG_ORDER)
+    return (
+        decode_telemetry(records, *_MEASUREMENT)
+        .withColumn("seniority", seniority)
+        .groupBy(*_MEASUREMENT, own_place.alias("own_place"))
+        .agg(F.min("seniority").alias("first"))
+        .select("first.partition_no", "first.offset_no", F.lit(True).alias("is_first"))
+    )
 
 
 def start_dedup(
-    spark: SparkSession, telemetry: Topic, clean: Topic, stream: StreamSettings
+    spark: SparkSession, telemetry: Log, clean: Topic, stream: StreamSettings
 ) -> StreamingQuery:
     """Start passing on the first record of each station and time, and all that lack either.
 
@@ -25,24 +38,12 @@ def start_dedup(
     found by an aggregate that combines copies before the shuffle. A micro-batch carries its records
     and those places side by side, and a record passes if its place is among them.
     """
-    records = decode_telemetry(stream.read(spark, telemetry), *_MEASUREMENT)
-    identified = all_present(*_MEASUREMENT)
-    # The batch time comes first, so that a straggler cannot displace what has been passed on.
-    seniority = F.struct(F.current_timestamp().alias("batch_time"), *LOG_ORDER)
-    first_places = (
-        records.where(identified)
-        .withColumn("seniority", seniority)
-        .groupBy(*_MEASUREMENT)
-        .agg(F.min("seniority").alias("first"))
-        .select("first.partition_no", "first.offset_no")
-    )
-    candidates = records.select(*LOG_ORDER, "payload", identified.alias("identified"))
 
     def write(batch: DataFrame, commit: str) -> None:
-        with cached(batch):
-            places = batch.where(F.col("identified").isNull())
-            firsts = batch.where("identified").join(places, _PLACE, "left_semi")
-            clean.publish(firsts.unionByName(batch.where(~F.col("identified"))), commit)
+        passes = F.bool_or("is_first").over(Window.partitionBy(*_PLACE))
+        marked = batch.withColumn("passes", passes)
+        clean.publish(marked.where(F.col("passes") & F.col("is_first").isNull()), commit)
 
-    both = candidates.unionByName(first_places, allowMissingColumns=True)
+    records = stream.read(spark, telemetry).drop("topic")
+    both = records.unionByName(_first_places(records), allowMissingColumns=True)
     return start_job(both, write, stream, output_mode="update")

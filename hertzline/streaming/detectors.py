@@ -11,26 +11,23 @@ from hertzline import names
 from hertzline.ml.classifier import AnomalyModel
 from hertzline.operators import detectors, rules
 from hertzline.operators.telemetry import quarantined, with_fault
-from hertzline.schemas import LOG_RECORD, STRING, TIMESTAMP, record
+from hertzline.schemas import (
+    LOG_RECORD,
+    QUARANTINED,
+    RULE_ALERT,
+    STRING,
+    TIMESTAMP,
+    VERDICT,
+    record,
+)
 from hertzline.session import cached, side_by_side, spread
 from hertzline.settings import DeviationSettings, RuleSettings, ScoringSettings
 from hertzline.sources.site import Site
 from hertzline.sources.tables import AppendTable, KeyedTable
-from hertzline.sources.topics import Topic
+from hertzline.sources.topics import Log, Topic
 from hertzline.streaming.runner import StreamSettings, start_job
 
 _TIMER = record(station=STRING, alert_type=STRING, alert_generated_at=TIMESTAMP)
-SCORE_COLUMNS = (
-    "partition_no",
-    "offset_no",
-    "event_ts",
-    "grid",
-    "station",
-    "p_anom",
-    "alert_type",
-    "severity",
-    "reason",
-)
 
 
 @dataclass(frozen=True)
@@ -44,19 +41,25 @@ class DetectorOutputs:
     @classmethod
     def for_rules(cls, site: Site) -> "DetectorOutputs":
         """The rule detector's outputs under their usual names."""
-        tables = (AppendTable(site.table(name)) for name in ("rule_alerts", "rule_rejects"))
-        return cls(site.topic(names.RULE_ALERT_TOPIC), *tables)
+        return cls(
+            site.topic(names.RULE_ALERT_TOPIC),
+            AppendTable(site.table("rule_alerts"), RULE_ALERT),
+            AppendTable(site.table("rule_rejects"), LOG_RECORD),
+        )
 
     @classmethod
     def for_model(cls, site: Site) -> "DetectorOutputs":
         """The scorer's outputs under their usual names."""
-        tables = (AppendTable(site.table(name)) for name in ("scores", "unscored"))
-        return cls(site.topic(names.MODEL_ALERT_TOPIC), *tables)
+        return cls(
+            site.topic(names.MODEL_ALERT_TOPIC),
+            AppendTable(site.table("scores"), VERDICT),
+            AppendTable(site.table("unscored"), QUARANTINED),
+        )
 
 
 def start_deviation_detector(
     spark: SparkSession,
-    telemetry: Topic,
+    telemetry: Log,
     alerts: Topic,
     stream: StreamSettings,
     settings: DeviationSettings = DeviationSettings(),
@@ -79,7 +82,7 @@ def _rule_messages(sent: DataFrame) -> DataFrame:
 
 def start_rule_detector(
     spark: SparkSession,
-    telemetry: Topic,
+    telemetry: Log,
     outputs: DetectorOutputs,
     stream: StreamSettings,
     settings: RuleSettings = RuleSettings(),
@@ -95,10 +98,11 @@ def start_rule_detector(
     """
     timers = KeyedTable(f"{stream.checkpoint}/timers", _TIMER, rules.COOLDOWN_KEY, fold_every=50)
 
-    def write(findings: DataFrame, commit: str) -> None:
-        session = findings.sparkSession
+    def write(batch: DataFrame, commit: str) -> None:
+        session = batch.sparkSession
         if timers.has_commit(session, commit):
             return
+        findings = rules.findings(rules.inspect_records(spread(batch), "clock"), settings)
         unreadable = findings.where(~F.col("is_object")).select(*LOG_RECORD.names)
         sent = rules.sent_documents(findings.where("is_object"), settings, timers.read(session))
         last_sent = F.max("alert_generated_at").alias("alert_generated_at")
@@ -111,14 +115,14 @@ def start_rule_detector(
             side_by_side(session, writes)
             timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(last_sent), commit)
 
-    clock = F.current_timestamp() if wall_clock else None
-    inspected = rules.inspect_records(stream.read(spark, telemetry), clock)
-    return start_job(rules.findings(inspected, settings), write, stream)
+    # As part of the stream, the wall clock reads the same when a micro-batch is retried.
+    clock = F.current_timestamp() if wall_clock else F.col("appended_at")
+    return start_job(stream.read(spark, telemetry).withColumn("clock", clock), write, stream)
 
 
 def start_scorer(
     spark: SparkSession,
-    telemetry: Topic,
+    telemetry: Log,
     model_path: str,
     outputs: DetectorOutputs,
     stream: StreamSettings,
@@ -138,7 +142,7 @@ def start_scorer(
         with cached(with_fault(spread(batch))) as checked:
             scored = model.score(checked.where(F.col("fault").isNull()).drop("payload"))
             with cached(detectors.with_model_verdict(scored, settings), now=True) as judged:
-                scores = judged.select(*SCORE_COLUMNS).withColumns(provenance)
+                scores = judged.withColumns(provenance).select(*VERDICT.names)
                 writes = [
                     partial(outputs.topic.publish, detectors.model_alerts(judged), commit),
                     partial(outputs.table.append, scores, commit),

@@ -1,20 +1,23 @@
 """The indexer job: alerts from a log into the typed alert store."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.operators.alerts import as_documents
-from hertzline.schemas import ALERT_DOCUMENT
-from hertzline.session import cached
+from hertzline.schemas import ALERT_DOCUMENT, STRING, TIMESTAMP, record
+from hertzline.session import cached, side_by_side, spread
 from hertzline.sources.tables import AppendTable, KeyedTable
-from hertzline.sources.topics import Topic
+from hertzline.sources.topics import Log
 from hertzline.streaming.runner import StreamSettings, start_job
 
 log = logging.getLogger(__name__)
 
+_REJECT = record(doc_id=STRING, appended_at=TIMESTAMP, payload=STRING)
+
 
 def open_alert_store(path: str) -> KeyedTable:
     """The alert store in a folder. It is empty, with its declared types, until it is written."""
@@ -22,23 +25,27 @@ def open_alert_store(path: str) -> KeyedTable:
 
 
 def start_indexer(
-    spark: SparkSession, alerts: Topic, store_path: str, rejects_path: str, stream: StreamSettings
+    spark: SparkSession, alerts: Log, store_path: str, rejects_path: str, stream: StreamSettings
 ) -> StreamingQuery:
     """Start upserting alerts under the id of their log record, so that replays add nothing.
 
     Records that do not fit the store's types are kept, with their id, in a table of their own.
     """
-    store, rejects = open_alert_store(store_path), AppendTable(rejects_path)
+    store, rejects = open_alert_store(store_path), AppendTable(rejects_path, _REJECT)
     indexed = 0
 
     def write(batch: DataFrame, commit: str) -> None:
         nonlocal indexed
-        with cached(as_documents(batch)) as documents:
-            accepted = documents.where("accepted")
-            store.upsert(accepted, commit)
+        with cached(as_documents(spread(batch)), now=True) as documents:
+            accepted = documents.where("accepted").select(*ALERT_DOCUMENT.names)
+            accepted = accepted.dropDuplicates(["doc_id"])
             rejected = documents.where(~F.col("accepted"))
-            rejects.append(rejected.select("doc_id", "appended_at", "payload"), commit)
-            indexed += accepted.select("doc_id").distinct().count()
+            steps = [
+                accepted.count,
+                partial(store.upsert, accepted, commit),
+                partial(rejects.append, rejected, commit),
+            ]
+            indexed += side_by_side(batch.sparkSession, steps)[0]
         log.info("%d documents indexed since the start", indexed)
 
     return start_job(stream.read(spark, alerts), write, stream)

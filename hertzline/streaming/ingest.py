@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hertzline import names
 from hertzline.functions import payloads
 from hertzline.operators import polls
 from hertzline.operators.telemetry import telemetry_message
+from hertzline.schemas import DEAD_LETTER, POLL_READING, RAW_RECORD
 from hertzline.session import cached, side_by_side, spread
 from hertzline.settings import IngestSettings
 from hertzline.sources.landing import PollSource
@@ -39,10 +41,14 @@ class IngestOutputs:
     @classmethod
     def at(cls, site: Site) -> "IngestOutputs":
         """The outputs under their usual names."""
+
+        def route(topic: str, table: str, schema: StructType) -> Route:
+            return Route(site.topic(topic), AppendTable(site.table(table), schema))
+
         return cls(
-            Route(site.topic(names.TELEMETRY_TOPIC), AppendTable(site.table("telemetry"))),
-            Route(site.topic(names.RAW_TOPIC), AppendTable(site.table("raw"))),
-            Route(site.topic(names.DEAD_LETTER_TOPIC), AppendTable(site.table("dead_letters"))),
+            route(names.TELEMETRY_TOPIC, "telemetry", POLL_READING),
+            route(names.RAW_TOPIC, "raw", RAW_RECORD),
+            route(names.DEAD_LETTER_TOPIC, "dead_letters", DEAD_LETTER),
         )
 
 

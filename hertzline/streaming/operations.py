@@ -23,7 +23,7 @@ from hertzline.settings import (
 from hertzline.sources.archive import read_history
 from hertzline.sources.landing import PollSource
 from hertzline.sources.site import Site
-from hertzline.sources.topics import EARLIEST, Topic
+from hertzline.sources.topics import EARLIEST, Log
 from hertzline.streaming.archiver import start_archiver
 from hertzline.streaming.detectors import (
     DetectorOutputs,
@@ -111,7 +111,7 @@ def retrain(
 
 def run_model_cycle(
     spark: SparkSession,
-    telemetry: Topic,
+    telemetry: Log,
     site: Site,
     training: TrainingSettings = TrainingSettings(),
     scoring: ScoringSettings = ScoringSettings(),

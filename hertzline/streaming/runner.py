@@ -1,16 +1,12 @@
-"""What all streaming jobs have in common: settings, starting, and replaying a stored log."""
+"""What all streaming jobs have in common: their settings, and how they are started and awaited."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hertzline.functions.times import time_range
-from hertzline.sources.tables import AppendTable
-from hertzline.sources.topics import EARLIEST, LATEST, Start, Topic
+from hertzline.sources.topics import EARLIEST, LATEST, Log, Start
 
 BatchWriter = Callable[[DataFrame, str], None]
 """Writes one micro-batch under the given commit name, which is the same if it is retried."""
@@ -32,12 +28,16 @@ class StreamSettings:
 
     @classmethod
     def backfill(cls, checkpoint: str, batch_size: int | None = None) -> "StreamSettings":
-        """Settings that read everything from the beginning and then stop."""
+        """Settings that read everything from the beginning and then stop.
+
+        A job sorts within a micro-batch. If its result depends on the order of arrival, give it a
+        ``batch_size`` only where the input is delivered in that order.
+        """
         return cls(checkpoint, EARLIEST, batch_size, until_caught_up=True)
 
-    def read(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """The topic's records as a stream."""
-        return topic.stream(spark, self.checkpoint, self.start, self.batch_size)
+    def read(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The records of a log as a stream."""
+        return log.stream(spark, self.checkpoint, self.start, self.batch_size)
 
 
 def start_job(
@@ -68,25 +68,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def replay(
-    rows: DataFrame, time: str, path: str, pauses: Sequence[datetime] | None = None
-) -> Iterator[int]:
-    """Deliver stored rows to a folder in order of arrival, pausing at the given times.
-
-    Yields the number of each part once it is there, so that the caller can let its jobs catch up.
-    By default there is one pause, halfway through.
-    """
-    bounds = _halfway(rows, time) if pauses is None else [F.lit(pause) for pause in pauses]
-    folder = AppendTable(path)
-    for number, (since, until) in enumerate(zip([None, *bounds], [*bounds, None])):
-        part = rows if since is None else rows.where(F.col(time) >= since)
-        part = part if until is None else part.where(F.col(time) < until)
-        folder.append(part, f"replay-{number:06d}")
-        yield number
-
-
-def _halfway(rows: DataFrame, time: str) -> list[Column]:
-    times = time_range(rows, time)
-    return [] if times is None else [times.first + (times.last - times.first) / 2]
