@@ -47,6 +47,6 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     The optimizer copies a projected expression into every filter that mentions it, which would
     parse a message several times. It cannot look through a generator, even one of a single row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline_outer(F.array(values)))
+    evaluated = frame.withColumns(dict(columns))
+    return evaluated.select(*kept, F.inline_outer(F.array(F.struct(*columns))))

@@ -6,7 +6,7 @@ message is well-formed, and string functions cut out its leaves inside the JVM.
 take its place, as it accepts any root, any letter case and anything after the root.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -37,27 +37,28 @@ def _is_flat(text: Column, root: str) -> Column:
     return text.rlike(rf"\A{_DECLARATION}{_SPACE}<{root}>{children}</{root}>{_SPACE}\z")
 
 
-def _flat_leaf(text: Column, name: str) -> Column:
-    closing = f"</{name}>"
-    content = F.substring_index(F.substring_index(text, closing, 1), ">", -1)
-    return F.when(text.contains(closing), content).otherwise("")
+def _flat_pieces(text: Column) -> Column:
+    """A flat document cut up so that each child's text follows its name and a ``>``."""
+    return F.split(F.replace(text, F.lit(">"), F.lit("><")), "<")
 
 
-def _parser(root: str, names: Sequence[str]) -> Callable[[Column], Column]:
-    def leaves_of(text: str) -> list[str] | None:
+def _parsed_pieces(text: Column, root: str) -> Column:
+    """The same pieces for a document of any shape; null if it is not well-formed."""
+
+    def pieces_of(document: str) -> list[str] | None:
         try:
-            document = ElementTree.fromstring(text)
+            top = ElementTree.fromstring(document)
         except ElementTree.ParseError:
             return None
-        children = (document.find(name) if document.tag == root else None for name in names)
-        return ["" if child is None else "".join(child.itertext()) for child in children]
+        children = top if top.tag == root else []
+        return [part for child in children for part in (f"{child.tag}>", "".join(child.itertext()))]
 
     @F.arrow_udf("array<string>")
-    def parse_xml(texts: pa.Array) -> pa.Array:
-        leaves = [None if text is None else leaves_of(text) for text in texts.to_pylist()]
-        return pa.array(leaves, pa.list_(pa.string()))
+    def parse_xml(documents: pa.Array) -> pa.Array:
+        pieces = [None if given is None else pieces_of(given) for given in documents.to_pylist()]
+        return pa.array(pieces, pa.list_(pa.string()))
 
-    return parse_xml
+    return parse_xml(F.make_valid_utf8(text))
 
 
 def with_leaves(frame: DataFrame, text: str, root: str, names: Sequence[str]) -> DataFrame:
@@ -67,9 +68,13 @@ def with_leaves(frame: DataFrame, text: str, root: str, names: Sequence[str]) ->
     null if the text is not well-formed XML.
     """
     document, flat = F.col(text), F.col("_flat")
-    parsed = _parser(root, names)(F.when(~flat, F.make_valid_utf8(document)))
-    cut = F.array(*(_flat_leaf(document, name) for name in names))
+    parsed = _parsed_pieces(F.when(~flat, document), root)
+
+    def leaf(name: str) -> Column:
+        place = F.nullif(F.array_position("_pieces", f"{name}>").cast("int"), F.lit(0))
+        return F.coalesce(F.get("_pieces", place), F.lit("")).alias(name)
+
     frame = with_columns_once(frame, {"_flat": _is_flat(document, root)})
-    frame = with_columns_once(frame, {"leaves": F.when(flat, cut).otherwise(parsed)})
-    named = F.struct(*(F.get("leaves", at).alias(name) for at, name in enumerate(names)))
-    return frame.withColumn("leaves", F.when(F.col("leaves").isNotNull(), named)).drop("_flat")
+    frame = frame.withColumn("_pieces", F.when(flat, _flat_pieces(document)).otherwise(parsed))
+    leaves = F.when(F.col("_pieces").isNotNull(), F.struct(*map(leaf, names)))
+    return with_columns_once(frame, {"leaves": leaves}).drop("_flat", "_pieces")

@@ -14,6 +14,10 @@ def _number_if(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("double"))
 
 
+def _with_dots(text: ColumnOrName) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))
+
+
 def decimal_number(text: ColumnOrName) -> Column:
     """The number that makes up the whole text, give or take white space; else null."""
     return _number_if(column(text), rf"\s*{DECIMAL}\s*")
@@ -26,12 +30,12 @@ def decimal_or_nan(text: ColumnOrName) -> Column:
 
 def strict_decimal(text: ColumnOrName) -> Column:
     """Plain digits with an optional minus and a decimal point or comma; else null."""
-    return _number_if(F.translate(text, ",", "."), STRICT_DECIMAL)
+    return _number_if(_with_dots(text), STRICT_DECIMAL)
 
 
 def leading_decimal(text: ColumnOrName) -> Column:
     """The number a text starts with, as in ``-3,5 s``: 0 if there is none, null for null."""
-    digits = F.regexp_extract(F.translate(text, ",", "."), rf"\A\s*({DECIMAL})", 1)
+    digits = F.regexp_extract(_with_dots(text), rf"\A\s*({DECIMAL})", 1)
     return F.when(column(text).isNotNull(), F.coalesce(digits.try_cast("double"), F.lit(0.0)))
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from hertzline.functions.columns import ColumnOrName, column, with_columns_once
 from hertzline.functions.numbers import finite
@@ -46,6 +47,12 @@ def number_field(name: str) -> Field:
     return Field(name, "double", finite)
 
 
+def declared_fields(schema: StructType) -> dict[str, Field]:
+    """A number field for each double of a message's schema, and a text field for each string."""
+    readers = {DoubleType(): number_field, StringType(): text_field}
+    return {field.name: readers[field.dataType](field.name) for field in schema}
+
+
 def variant_field(name: str, convert: Callable[[Column], Column]) -> Field:
     """A value of any type, for conversions that depend on that type."""
     return Field(name, "variant", convert)

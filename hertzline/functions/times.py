@@ -10,6 +10,7 @@ from hertzline.functions.numbers import floor_div
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
+QUARTER = 900
 HOUR = 3_600
 DAY = 86_400
 

@@ -6,12 +6,10 @@ forest need a bin per station. The forest sees the number as a rank: low for bus
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hertzline.operators.joins import lookup
-from hertzline.operators.measures import row_count
-from hertzline.operators.sequences import with_preceding
 from hertzline.schemas import LONG, STRING, record
 from hertzline.session import materialize
 
@@ -21,6 +19,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 40
 
 
+def _size_bytes() -> Column:
+    return F.sum(F.octet_length("station") + _BYTES_PER_ROW)
+
+
 @dataclass(frozen=True)
 class StationIndex:
     """Stations numbered from 0 by falling number of training rows, then by name."""
@@ -31,25 +33,31 @@ class StationIndex:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "StationIndex":
-        """Number the stations that occur in the rows."""
-        counts = rows.groupBy("station").agg(F.count("*").alias("training_rows"))
-        ranked = with_preceding(
-            counts.withColumn("rarity", -F.col("training_rows")),
-            keys=[],
-            order=["rarity", "station"],
-            measures={"station_idx": row_count()},
+        """Number the stations that occur in the rows.
+
+        They are sorted into ranges, and each range counts on from the sizes of those before it.
+        """
+        in_order = (
+            rows.groupBy("station")
+            .agg(F.count("*").alias("training_rows"))
+            .orderBy(F.desc("training_rows"), "station")
+            .withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
         )
-        return cls._measured(materialize(ranked.select(*SCHEMA.names), "stations"))
+        ranked = materialize(in_order, "stations")
+        ranges = ranked.groupBy("range").agg(F.min("id"), F.count("*"), _size_bytes()).collect()
+        shifts, stations, size_bytes = {0: 0}, 0, 0
+        for number, first_id, count, size in sorted(ranges):
+            shifts[number] = stations - first_id
+            stations, size_bytes = stations + count, size_bytes + size
+        shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("range")]
+        table = ranked.withColumn("station_idx", F.col("id") + shift).select(*SCHEMA.names)
+        return cls(table, stations, size_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StationIndex":
         """Read a saved numbering."""
-        return cls._measured(spark.read.schema(SCHEMA).parquet(path))
-
-    @classmethod
-    def _measured(cls, table: DataFrame) -> "StationIndex":
-        size = F.sum(F.octet_length("station") + _BYTES_PER_ROW)
-        stations, size_bytes = table.agg(F.count("*"), size).first()
+        table = spark.read.schema(SCHEMA).parquet(path)
+        stations, size_bytes = table.agg(F.count("*"), _size_bytes()).first()
         return cls(table, stations, size_bytes or 0)
 
     def save(self, path: str) -> None:

@@ -75,6 +75,39 @@ def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return timeline.where(is_alert).drop("is_alert")
 
 
+def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """For each episode of a station, the first frequency alert of each stored detector within it.
+
+    Episodes have any length, so they are not joined to alerts. The alerts are sorted in among the
+    episodes' starts, and the next one counts if it comes before the end.
+    """
+    detectors = {"rule_alert_ts": names.RULE_DETECTOR, "model_alert_ts": names.MODEL_DETECTOR}
+    about_frequency = F.col("alert_type").startswith(names.FREQUENCY_ALERT_PREFIX)
+    alerts = (
+        documents.where(about_frequency & all_present(*_MOMENT))
+        .select(*_MOMENT, "detector", F.lit(True).alias("is_alert"))
+        .distinct()
+    )
+    starts = episodes.withColumns({"event_ts": F.col("start_ts"), "is_alert": F.lit(False)})
+    timeline = with_preceding(
+        materialize(starts.unionByName(alerts, allowMissingColumns=True), "timeline"),
+        keys=["station"],
+        order=["event_ts", "is_alert"],
+        measures={
+            name: lowest(F.when(F.col("detector") == detector, F.col("event_ts")))
+            for name, detector in detectors.items()
+        },
+        chunk=slot("event_ts", CHUNK_SEC),
+        descending=True,
+    )
+    within = {name: F.when(F.col(name) <= F.col("end_ts"), F.col(name)) for name in detectors}
+    return (
+        timeline.where(~F.col("is_alert"))
+        .withColumns(within)
+        .select(*episodes.columns, *detectors, F.coalesce(*detectors).isNull().alias("missed"))
+    )
+
+
 def escalations(documents: DataFrame, within: timedelta = timedelta(seconds=600)) -> DataFrame:
     """Per station: how often a warning was followed by a critical alert, and how much later."""
     alerts = documents.where((F.col("detector") == names.RULE_DETECTOR) & all_present(*_MOMENT))

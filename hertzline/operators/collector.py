@@ -15,7 +15,7 @@ from hertzline.operators.measures import row_count
 from hertzline.operators.polls import ROOT_ELEMENT, has_failure_mark
 from hertzline.operators.readings import POLL_SEC, deviation, is_plausible
 from hertzline.operators.sequences import measure_around, rows_so_far, with_nearby
-from hertzline.schemas import HISTORY, conform
+from hertzline.schemas import COLLECTOR_MESSAGE, HISTORY, conform
 
 # The collector knows one numbered tag. Its lines have these fields, filled from these elements.
 BROKEN_TAG, MENDED_TAG = "<f<f_864>", "<f_864>"
@@ -28,13 +28,11 @@ HOLE_REACH = timedelta(seconds=POLL_SEC)
 TYPED_COLUMNS = ["polled_at", "source_ts", "station", "d", *FREQUENCIES, "phase_deg", "dt"]
 
 _COLUMNS = {
+    **payloads.declared_fields(COLLECTOR_MESSAGE),
     "polled_at": payloads.time_field("ts_utc"),
-    "ingest_ts": payloads.text_field("ts_utc"),
     "source_ts": payloads.text_field("z", source_clock),
-    "source_ts_raw": payloads.text_field("z"),
     "station": payloads.text_field("n", non_empty),
     "d": payloads.text_field("d", non_empty),
-    **{name: payloads.number_field(name) for name in NUMBER_FIELDS},
 }
 
 
@@ -52,7 +50,7 @@ def json_lines(polls: DataFrame) -> DataFrame:
     return (
         with_leaves(fetched, "message", ROOT_ELEMENT, elements)
         .withColumns(fields)
-        .select("poll_id", *fields, payloads.encode(*fields).alias("json_line"))
+        .select("poll_id", *fields, payloads.encode(*COLLECTOR_MESSAGE.names).alias("json_line"))
     )
 
 
@@ -78,13 +76,14 @@ def _collected_readings(lines: DataFrame) -> DataFrame:
 
 def first_readings(lines: DataFrame) -> DataFrame:
     """The first line for each station and time, as a row of the history."""
-    values = F.struct("frequency_hz", "phase_deg", "dt", "d", "source_ts_raw", "ingest_ts")
+    values = F.struct("frequency_hz", "phase_deg", "dt", "d", "z", "ts_utc")
     signed = deviation(F.col("frequency_hz"))
     rows = (
         _collected_readings(lines)
         .groupBy("station", "event_ts")
         .agg(F.min_by(values, F.struct("file_name", "line_no")).alias("line"))
         .select("station", "event_ts", "line.*")
+        .withColumnsRenamed({"z": "source_ts_raw", "ts_utc": "ingest_ts"})
         .withColumns(
             {
                 "event_date": utc_date("event_ts"),

@@ -1,39 +1,55 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hertzline.operators.joins import lookup
+from hertzline.schemas import record
 from hertzline.session import materialize
 
+# Tasks receive the code of this module, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_TASK = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the vertices of the edges (``a``, ``b``) as rows of (``vertex``, ``component``).
 
-    A vertex whose only edge leads to itself gets no row. In each pass every vertex takes the name
-    of its neighbour with the least hash, which merges a constant share of them. Even a long chain
-    is thus done in logarithmically many passes over an ever smaller graph.
+    A vertex whose only edge leads to itself gets no row. In each pass the edges are dealt out in
+    lots of about ``edges_per_task``, so a hub's edges spread like any others. Every vertex then
+    takes the name of the vertex with the least hash that one of its lots connects it to. That
+    merges a constant share of them, so even a long chain takes only logarithmically many passes
+    over an ever smaller graph.
     """
     renamings = []
-    remaining = materialize(_proper(edges), "edges")
-    while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(renamings)), "leaders")
+    while True:
+        edges = materialize(_proper(edges), "edges")
+        lots = max(1, math.ceil(edges.count() / edges_per_task))
+        leaders = _leaders(edges, lots, seed=len(renamings))
+        if lots == 1:
+            break
+        leaders = materialize(leaders, "leaders")
         renamings.append(leaders)
-        contracted = rename(rename(remaining, "a", leaders), "b", leaders)
-        remaining = materialize(_proper(contracted), "edges")
+        edges = rename(rename(edges, "a", leaders), "b", leaders)
 
-    components = renamings.pop() if renamings else remaining.toDF("vertex", "component")
-    for leaders in reversed(renamings):
-        components = rename(leaders, "component", components)
-    return components
+    for earlier in reversed(renamings):
+        leaders = rename(earlier, "component", leaders)
+    return leaders
 
 
 def rename(frame: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """Replace the vertices in a column by their components, where they have one."""
     names = components.select(F.col("vertex").alias(name), F.col("component").alias("_renamed"))
-    return lookup(frame, names, [name]).withColumn(name, F.coalesce("_renamed", name)).drop(
-        "_renamed"
-    )
+    renamed = lookup(frame, names, [name]).withColumn(name, F.coalesce("_renamed", name))
+    return renamed.drop("_renamed")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -44,13 +60,28 @@ def _proper(edges: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
+def _leaders(edges: DataFrame, lots: int, seed: int) -> DataFrame:
+    def rank(*names: str) -> Column:
+        return F.xxhash64(F.lit(seed), *names)
 
-    offer = F.least(ranked("a"), ranked("b")).alias("offer")
+    kind = edges.schema["a"].dataType
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), offer)
+        edges.withColumns({"a_rank": rank("a"), "b_rank": rank("b")})
+        .groupBy(F.pmod(rank("a", "b"), F.lit(lots)))
+        .applyInArrow(_leaders_in_lot, record(vertex=kind, component=kind))
         .groupBy("vertex")
-        .agg(F.min("offer")["name"].alias("component"))
+        .agg(F.min_by("component", F.struct(rank("component"), "component")).alias("component"))
     )
+
+
+def _leaders_in_lot(lot: pa.Table) -> pa.Table:
+    """Each vertex of a lot with the lowest-ranked vertex that the lot's edges connect it to."""
+    ends = [pa.table({"vertex": lot[end], "rank": lot[f"{end}_rank"]}) for end in "ab"]
+    vertices = pa.concat_tables(ends).sort_by("rank")["vertex"].unique()
+    a, b = (pc.index_in(lot[end], vertices).to_numpy() for end in "ab")
+    leader = np.arange(len(vertices))
+    while not np.array_equal(leader[a], leader[b]):
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while not np.array_equal(leader, further := leader[leader]):
+            leader = further
+    return pa.table({"vertex": vertices, "component": vertices.take(leader)})

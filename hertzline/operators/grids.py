@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hertzline.functions.times import HOUR, MINUTE, floor_time, slot, utc_hour
+from hertzline.functions.times import MINUTE, QUARTER, floor_time, slot, utc_hour
 from hertzline.operators.joins import lookup
 from hertzline.operators.readings import LIMITS, POLL_SEC, deviation, level_mhz
 from hertzline.operators.sequences import rows_so_far
 
-QUARTER = HOUR // 4
+_MOMENT = ["grid", "slot"]
 
 
 def deviation_histogram(readings: DataFrame, bin_mhz: int = 5) -> DataFrame:
@@ -95,16 +95,32 @@ def grid_wide_disturbances(readings: DataFrame, min_stations: int = 2) -> DataFr
     )
 
 
-def station_bias(readings: DataFrame, min_stations: int = 3) -> DataFrame:
-    """How far each station lies, on average, from the median of its grid at the same time."""
-    moment = ["grid", "slot"]
-    values = readings.groupBy("grid", slot("event_ts", POLL_SEC).alias("slot"), "station").agg(
+def _slot_levels(readings: DataFrame) -> DataFrame:
+    """Each station's first ``level`` in each polling slot."""
+    return readings.groupBy("grid", slot("event_ts", POLL_SEC).alias("slot"), "station").agg(
         level_mhz(F.min_by("frequency_hz", "event_ts")).alias("level")
     )
-    medians = _order_statistics(values, moment, "level").where(F.col("size") >= min_stations)
+
+
+def grid_levels(readings: DataFrame) -> DataFrame:
+    """Each grid's own deviation, ``level_mhz``, in the polling slot that begins at ``slot_start``.
+
+    It is the median of the grid's stations, which a few faulty ones cannot move.
+    """
+    return _order_statistics(_slot_levels(readings), _MOMENT, "level").select(
+        "grid",
+        F.timestamp_seconds(F.col("slot") * POLL_SEC).alias("slot_start"),
+        F.col("median").alias("level_mhz"),
+    )
+
+
+def station_bias(readings: DataFrame, min_stations: int = 3) -> DataFrame:
+    """How far each station lies, on average, from the median of its grid at the same time."""
+    values = _slot_levels(readings)
+    medians = _order_statistics(values, _MOMENT, "level").where(F.col("size") >= min_stations)
     offset = F.col("level") - F.col("median")
     return (
-        lookup(values, medians, moment, "inner")
+        lookup(values, medians, _MOMENT, "inner")
         .groupBy("grid", "station")
         .agg(
             F.count("*").alias("slots"),

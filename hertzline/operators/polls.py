@@ -43,7 +43,8 @@ def is_failed_fetch(message: Column) -> Column:
 
 def repair_tags(message: Column) -> Column:
     """The message with every garbled opening tag mended."""
-    return F.regexp_replace(message, BROKEN_TAG, "<f_$1>")
+    mended = F.regexp_replace(message, BROKEN_TAG, "<f_$1>")
+    return F.when(message.contains("<f<"), mended).otherwise(message)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -55,22 +56,18 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     message, failed = F.col("message"), is_failed_fetch(F.col("message"))
     polls = with_columns_once(polls, {"fetched": F.when(~failed, repair_tags(message))})
     polls = with_leaves(polls, "fetched", ROOT_ELEMENT, [*DETAIL_ELEMENTS, *FALLBACK_ELEMENTS])
-    polls = with_columns_once(
-        polls,
-        {
-            "f_dyn": non_empty(F.regexp_extract("fetched", DYNAMIC_ELEMENT, 2)).cast("double"),
-            **{name: decimal_number(f"leaves.{name}") for name in FALLBACK_ELEMENTS},
-        },
-    )
-    frequency = F.coalesce("f_dyn", *FALLBACK_ELEMENTS)
+    dynamic = non_empty(F.regexp_extract("fetched", DYNAMIC_ELEMENT, 2)).cast("double")
+    polls = with_columns_once(polls, {"f_dyn": dynamic})
+    fallbacks = {name: decimal_number(f"leaves.{name}") for name in FALLBACK_ELEMENTS}
+    polls = with_columns_once(polls, {"frequency_hz": F.coalesce("f_dyn", *fallbacks.values())})
     return polls.withColumns(
         {
             "dlq_reason": F.when(F.col("fetched").isNull(), FETCH_FAIL)
             .when(F.col("leaves").isNull(), XML_PARSE_FAIL)
-            .when(frequency.isNull(), MISSING_FREQUENCY),
+            .when(F.col("frequency_hz").isNull(), MISSING_FREQUENCY),
             "message": F.coalesce("fetched", message),
             "repaired": F.col("fetched") != message,
-            "frequency_hz": frequency,
+            **fallbacks,
             "event_ts": F.coalesce(source_clock("leaves.z"), "polled_at"),
             "source_ts_raw": non_empty("leaves.z"),
             "station": non_empty("leaves.n"),
@@ -181,6 +178,29 @@ def outages(polls: DataFrame) -> DataFrame:
     )
 
 
+def frozen_feeds(parsed: DataFrame, min_polls: int = 3) -> DataFrame:
+    """The runs of good polls in which a source served the same clock text for a station."""
+    runs = find_runs(
+        _accepted(parsed).where(all_present("station", "source_ts_raw")),
+        keys=["source", "station"],
+        order=["polled_at", "poll_id"],
+        chunk=slot("polled_at", CHUNK_SEC),
+        state=F.col("source_ts_raw"),
+        measures={"polls": row_count()},
+        keep=F.col("polls") >= min_polls,
+    )
+    return runs.select(
+        "first_poll_id",
+        "source",
+        "station",
+        F.col("state").alias("source_ts_raw"),
+        "polls",
+        "first_polled_at",
+        "last_polled_at",
+        F.col("next_polled_at").alias("resumed_at"),
+    )
+
+
 def element_usage(parsed: DataFrame) -> DataFrame:
     """Per day and source: which elements supplied the frequency, and how many needed repair."""
     element = F.coalesce(

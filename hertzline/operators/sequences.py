@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
 from hertzline.functions.times import MICROS_PER_SECOND, MINUTE, slot
 from hertzline.operators.joins import lookup
@@ -106,14 +107,20 @@ def measure_around(
     tick = timedelta(microseconds=1)
     length = (until - since) // tick + 1
     opens = F.unix_micros(time) + since // tick
+    located = all_present(*keys, time)
     edges = (
-        probes.select(*keys, time)
-        .dropna()
+        probes.where(located)
+        .select(*keys, time)
         .distinct()
         .select("*", F.posexplode(F.array(opens, opens + length)).alias("_edge", "_at"))
     )
-    instants = events.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(*over_rows(measures))
-    points = edges.unionByName(instants.dropna(subset=[*keys, "_at"]), allowMissingColumns=True)
+    instants = (
+        events.where(located)
+        .groupBy(*keys, time)
+        .agg(F.unix_micros(time).alias("_at"), *over_rows(measures))
+        .drop(time)
+    )
+    points = edges.unionByName(instants, allowMissingColumns=True)
 
     block = Window.partitionBy(*keys, "_block")
     tail = rows_so_far(block.orderBy(F.desc("_at"), F.asc_nulls_first("_edge")))

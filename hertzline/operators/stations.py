@@ -1,6 +1,7 @@
 """Reports on each station's own series. All of them take ``station_readings``."""
 
 import sys
+from collections.abc import Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -158,6 +159,39 @@ def excursions(readings: DataFrame) -> DataFrame:
     )
 
 
+def hysteresis_warnings(
+    readings: DataFrame, releases_hz: Sequence[float] = (0.02, 0.015, 0.01, 0.005)
+) -> DataFrame:
+    """How often each station would warn if a warning held until the deviation fell below a release.
+
+    One pass serves all releases: between two spells above the warning level, all that matters is
+    how far the deviation came down. Stations that never reach that level have no rows.
+    """
+    size, is_raised = F.abs(deviation(F.col("frequency_hz"))), F.col("state")
+    spells = find_runs(
+        readings,
+        keys=["station"],
+        order=["event_ts"],
+        chunk=slot("event_ts", CHUNK_SEC),
+        state=size >= LIMITS.dev_warn,
+        measures={"calmest": lowest(size)},
+    )
+
+    def trial(release_hz: float) -> Column:
+        releases = ~is_raised & (F.col("calmest") < release_hz)
+        after_release = F.count_if(releases & F.col("next_event_ts").isNotNull())
+        at_outset = (~F.min_by(releases, "first_event_ts")).cast("long")
+        warnings = (after_release + at_outset).alias("warnings")
+        return F.struct(F.lit(release_hz).alias("release_hz"), warnings)
+
+    return (
+        spells.groupBy("station")
+        .agg(F.bool_or(is_raised).alias("warns"), F.array(*map(trial, releases_hz)).alias("trials"))
+        .where("warns")
+        .select("station", F.inline("trials"))
+    )
+
+
 def steepest_ramps(readings: DataFrame, per_day: int = 20) -> DataFrame:
     """Each day's fastest changes between two consecutive readings of a station."""
 

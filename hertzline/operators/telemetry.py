@@ -8,33 +8,19 @@ from hertzline.functions import payloads
 from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import finite, is_finite
 from hertzline.functions.times import utc_date
-from hertzline.schemas import HISTORY
-
-# The fourteen fields of a telemetry message.
-TEXT_FIELDS = (
-    "@timestamp",
-    "ingest_ts",
-    "source_ts_raw",
-    "stream",
-    "event_type",
-    "grid",
-    "source",
-    "n",
-    "d",
-)
-NUMBER_FIELDS = ("phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz")
+from hertzline.schemas import DOUBLE, HISTORY, STRING, TELEMETRY_MESSAGE, names_of
+
+TEXT_FIELDS = names_of(TELEMETRY_MESSAGE, STRING)
+NUMBER_FIELDS = names_of(TELEMETRY_MESSAGE, DOUBLE)
 
 # The numbers without which a reading can be neither trained on nor scored.
 MEASUREMENTS = ("frequency_hz", "deviation_hz", "phase_deg", "dt")
 
+_FIELDS = payloads.declared_fields(TELEMETRY_MESSAGE)
 _COLUMNS = {
     "event_ts": payloads.time_field("@timestamp"),
-    "station": payloads.text_field("n"),
-    **{
-        name: payloads.text_field(name)
-        for name in ("stream", "grid", "source", "d", "source_ts_raw", "ingest_ts")
-    },
-    **{name: payloads.number_field(name) for name in NUMBER_FIELDS},
+    "station": _FIELDS["n"],
+    **{name: field for name, field in _FIELDS.items() if name not in ("@timestamp", "n")},
 }
 
 

@@ -10,6 +10,7 @@ from hertzline.plans.common_sql import (
     seconds,
     text,
 )
+from hertzline.plans.frequency_sql import EXCURSION_EPISODES
 
 INDEX_ML_ALERTS_STREAM = f"""
 WITH {ALERTS},
@@ -127,3 +128,14 @@ SELECT station, count(*) AS warnings, count(lead_sec) AS escalated,
        count(lead_sec) / count(*) AS escalation_share, avg(lead_sec) AS mean_lead_sec
 FROM leads GROUP BY station
 """
+
+EXCURSION_DETECTIONS = f"""
+SELECT e.station, start_ts, end_ts, readings,
+       min(a.event_ts) FILTER (detector = 'python_rules') AS rule_alert_ts,
+       min(a.event_ts) FILTER (detector = 'spark_ml') AS model_alert_ts,
+       rule_alert_ts IS NULL AND model_alert_ts IS NULL AS missed
+FROM ({EXCURSION_EPISODES}) e
+LEFT JOIN (FROM alert_index WHERE starts_with(alert_type, 'FREQ_')) a
+    ON a.station = e.station AND a.event_ts BETWEEN start_ts AND end_ts
+GROUP BY e.station, start_ts, end_ts, readings
+"""

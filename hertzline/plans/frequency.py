@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hertzline.jobs import summaries
-from hertzline.operators import grids, sketches, stations
+from hertzline.operators import balancing, grids, sketches, stations
 from hertzline.operators.readings import grid_readings, station_readings
 from hertzline.sources.dataset import load
 from hertzline.sources.site import Site
@@ -13,6 +13,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "telemetry_history")
 
 
+def _grid_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.grid_levels(grid_readings(_history(spark, data_dir)))
+
+
 def frequency_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's series by minute, hour and day."""
     folder = Site.scratch(spark, "rollups").table("rollups")
@@ -44,6 +48,11 @@ def station_normal_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.normal_bands(station_readings(_history(spark, data_dir)))
 
 
+def warning_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many warnings each station would give at several release levels, to stop flapping."""
+    return stations.hysteresis_warnings(station_readings(_history(spark, data_dir)))
+
+
 def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the signed deviation in each grid."""
     return grids.deviation_histogram(grid_readings(_history(spark, data_dir)))
@@ -64,6 +73,21 @@ def station_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.station_bias(grid_readings(_history(spark, data_dir)))
 
 
+def grid_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far clocks that count a grid's cycles run ahead or behind, per day and in total."""
+    return balancing.clock_drift(_grid_levels(spark, data_dir))
+
+
+def reserve_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary reserve that each grid's frequency called for, per quarter of an hour."""
+    return balancing.reserve_activation(_grid_levels(spark, data_dir))
+
+
+def hour_change_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step in each grid's frequency at every full hour, which trading causes and no fault."""
+    return balancing.hour_change_steps(_grid_levels(spark, data_dir))
+
+
 def deviation_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the absolute deviation per grid, daily and overall."""
     return sketches.deviation_percentiles(_history(spark, data_dir))

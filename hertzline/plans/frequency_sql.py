@@ -124,3 +124,53 @@ SELECT grid, station, count(*) AS slots, avg(difference) AS bias_mhz,
        avg(abs(difference)) AS mean_abs_offset_mhz
 FROM offsets GROUP BY ALL
 """
+
+WARNING_HYSTERESIS = f"""
+WITH {READINGS},
+trials AS (
+    SELECT station, event_ts, abs(f - 50) AS size,
+           unnest([0.02, 0.015, 0.01, 0.005]::DOUBLE[]) AS release_hz
+    FROM readings),
+switches AS (
+    SELECT station, release_hz, size >= 0.02 AS raised,
+           lag(raised, 1, false) OVER (PARTITION BY station, release_hz ORDER BY event_ts) AS held
+    FROM trials WHERE size >= 0.02 OR size < release_hz)
+SELECT station, release_hz, count(*) AS warnings FROM switches
+WHERE raised AND NOT held GROUP BY ALL
+"""
+
+_GRID_LEVELS = f"""
+{_GRID_READINGS},
+slotted AS (
+    SELECT grid, station, floor(epoch_us(event_ts) / 1e7) * 10 AS sec,
+           arg_min({LEVEL}, event_ts) AS level
+    FROM readings GROUP BY ALL),
+levels AS (SELECT grid, sec, median(level) AS level FROM slotted GROUP BY ALL)"""
+
+GRID_CLOCK_DRIFT = f"""
+WITH {_GRID_LEVELS},
+days AS (
+    SELECT grid, {utc("to_timestamp(sec)")}::DATE AS event_date, count(*) * 10 AS covered_sec,
+           sum(level / 50000 * 10) AS drift_sec
+    FROM levels GROUP BY ALL)
+SELECT *, sum(drift_sec) OVER (PARTITION BY grid ORDER BY event_date) AS total_drift_sec FROM days
+"""
+
+RESERVE_ACTIVATION = f"""
+WITH {_GRID_LEVELS},
+answers AS (
+    SELECT *, if(abs(level) > 10, least(1, greatest(-1, -level / 200)), 0) AS power FROM levels)
+SELECT grid, to_timestamp(floor(sec / 900) * 900) AS quarter_start, count(*) * 10 AS covered_sec,
+       sum(greatest(power, 0) * 10) AS feed_in_sec, sum(greatest(-power, 0) * 10) AS absorb_sec,
+       max(abs(power)) AS peak_share
+FROM answers GROUP BY ALL
+"""
+
+HOUR_CHANGE_STEPS = f"""
+WITH {_GRID_LEVELS},
+means AS (SELECT grid, floor(sec / 300) * 300 AS since, avg(level) AS mean FROM levels GROUP BY ALL)
+SELECT a.grid, to_timestamp(a.since) AS hour_start, b.mean AS before_mhz, a.mean AS after_mhz,
+       a.mean - b.mean AS step_mhz
+FROM means a JOIN means b ON b.grid = a.grid AND b.since = a.since - 300
+WHERE a.since % 3600 = 0
+"""

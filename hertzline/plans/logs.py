@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hertzline import names
 from hertzline.jobs import loading
-from hertzline.operators import offsets, telemetry
+from hertzline.operators import lateness, offsets, telemetry
 from hertzline.session import spread
 from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
@@ -37,6 +37,11 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.backlog(_all_logs(spark, data_dir), load(spark, data_dir, "offset_commits"))
 
 
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each source a reader would lose to a watermark, by its delay."""
+    return lateness.watermark_losses(spread(load(spark, data_dir, "telemetry_topic")))
+
+
 def telemetry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the telemetry into a clean topic that holds each measurement once."""
     site = Site.scratch(spark, "dedup")

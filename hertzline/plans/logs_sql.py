@@ -1,6 +1,6 @@
 """The queries on the message logs in DuckDB's SQL."""
 
-from hertzline.plans.common_sql import POSITIONS, TELEMETRY
+from hertzline.plans.common_sql import POSITIONS, TELEMETRY, seconds
 
 _ALL_RECORDS = """
 all_records AS (
@@ -63,3 +63,18 @@ SELECT partition_no, offset_no, appended_at, station, event_ts, payload FROM tel
 QUALIFY station IS NULL OR event_ts IS NULL OR row_number() OVER (
     PARTITION BY station, event_ts ORDER BY appended_at, partition_no, offset_no) = 1
 """
+
+WATERMARK_LOSSES = f"""
+WITH {TELEMETRY},
+arrivals AS (
+    SELECT source, event_ts,
+           max(event_ts) OVER (
+               PARTITION BY topic ORDER BY floor(epoch_us(appended_at) / 1e7)
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+    FROM telemetry WHERE event_ts IS NOT NULL)
+SELECT source, delay_sec, count(*) AS records,
+       count(*) FILTER ({seconds("event_ts", "newest_seen")} > delay_sec) AS late_records,
+       late_records / count(*) AS late_share
+FROM (SELECT *, unnest([10, 60, 600, 3600, 7200, 86400, 172800]) AS delay_sec FROM arrivals)
+GROUP BY source, delay_sec
+"""

@@ -15,7 +15,7 @@ from hertzline.streaming.runner import StreamSettings, await_all
 
 def _caught_up(spark: SparkSession, log: Log, start_monitor: Callable[..., StreamingQuery]) -> str:
     """The path of the table that a monitor has made of a whole log."""
-    site = Site.scratch(spark, "monitor")
+    site = Site.scratch(spark, start_monitor.__name__.removeprefix("start_"))
     path = site.table("live")
     await_all(start_monitor(spark, log, path, StreamSettings.backfill(site.checkpoint("monitor"))))
     return path

@@ -55,6 +55,11 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.outages(load(spark, data_dir, "poll_messages"))
 
 
+def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times in which fetches succeeded but kept bringing a station's same old reading."""
+    return polls.frozen_feeds(_parsed(spark, data_dir))
+
+
 def frequency_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which XML elements supplied the frequency per day and source, to notice format changes."""
     return polls.element_usage(_parsed(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Schemas of the tables that several jobs share."""
+"""Schemas of the messages and tables that several jobs share."""
 
 from collections.abc import Iterable, Sequence
 
@@ -32,6 +32,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def names_of(schema: StructType, kind: DataType) -> tuple[str, ...]:
+    """The names of a schema's fields of one type."""
+    return tuple(field.name for field in schema if field.dataType == kind)
+
+
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame exactly the schema's columns: cast those it has, fill the rest with null."""
     present = set(frame.columns)
@@ -67,6 +72,37 @@ OFFSET_COMMIT = record(
 
 COLLECTOR_LINE = record(file_name=STRING, line_no=LONG, line_text=STRING)
 
+# The JSON object on a line of the standalone collector.
+COLLECTOR_MESSAGE = record(
+    ts_utc=STRING,
+    z=STRING,
+    n=STRING,
+    d=STRING,
+    f1=DOUBLE,
+    f2=DOUBLE,
+    phase_deg=DOUBLE,
+    dt=DOUBLE,
+    f_864=DOUBLE,
+)
+
+# The JSON object in a record of the telemetry topic. ``n`` is the station.
+TELEMETRY_MESSAGE = record(
+    **{"@timestamp": STRING},
+    ingest_ts=STRING,
+    source_ts_raw=STRING,
+    stream=STRING,
+    event_type=STRING,
+    grid=STRING,
+    source=STRING,
+    n=STRING,
+    d=STRING,
+    phase_deg=DOUBLE,
+    dt=DOUBLE,
+    frequency_hz=DOUBLE,
+    deviation_hz=DOUBLE,
+    abs_deviation_mhz=DOUBLE,
+)
+
 HISTORY = record(
     event_ts=TIMESTAMP,
     event_date=DATE,

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hertzline.operators.measures import row_count
+from hertzline.operators.sequences import with_preceding
 from hertzline.schemas import POLL
 from hertzline.sources.tables import AppendTable
 from hertzline.sources.topics import stream_folder
@@ -62,11 +64,19 @@ PollSource = PollTable | PollFiles
 
 
 def read_collector_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rotated JSON-lines files as rows of ``COLLECTOR_LINE``. Each file must fit one task."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select("_metadata.file_name", F.posexplode(lines)).select(
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.col("col").alias("line_text"),
+    """JSON-lines files as rows of ``COLLECTOR_LINE``.
+
+    A large file is read in splits. A line's number is its place in its split plus the lines of the
+    splits before it.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_preceding(
+        lines, ["file_path"], ["place"], {"earlier": row_count()}, chunk=F.col("file_block_start")
     )
+    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line_text")

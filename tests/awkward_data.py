@@ -8,6 +8,7 @@ import json
 import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import product
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -160,7 +161,7 @@ class Maker:
     def poll_messages(self):
         times = self.times(datetime(2024, 3, 9, 23, 20, tzinfo=UTC), 900)
         ids = self.random.sample(range(5_000), 900)
-        return [
+        polls = [
             {
                 "poll_id": poll_id,
                 "polled_at": time + timedelta(seconds=self.rarely(0.1239, [61, 200])),
@@ -170,6 +171,11 @@ class Maker:
             }
             for poll_id, time, frequency in zip(ids, times, self.frequencies())
         ]
+        served_again = product(polls[::30], (timedelta(0), timedelta(seconds=10)))
+        return polls + [
+            poll | {"poll_id": poll_id, "polled_at": poll["polled_at"] + later}
+            for poll_id, (poll, later) in enumerate(served_again, start=5_000)
+        ]
 
     def collector_lines(self, history):
         lines = []

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -11,6 +12,7 @@ from hertzline.schemas import HISTORY, LOG_RECORD, POLL, small_frame
 from hertzline.sources.dataset import TABLES, table_path
 
 ORIGIN = datetime(2024, 3, 1, 12, tzinfo=UTC)
+QUERIES_AT_ONCE = 6
 
 
 def at(seconds):
@@ -151,11 +153,20 @@ class Dataset:
         for name in TABLES:
             self._duckdb.read_parquet(table_path(folder, name)).create_view(name)
 
+    def run(self, names):
+        """Run named queries side by side. On small tables each alone leaves most cores idle."""
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            for name in names:
+                if name not in self._results:
+                    self._results[name] = pool.submit(self._rows_of, name)
+
+    def _rows_of(self, name):
+        return rows(named_queries()[name](self.spark, self.folder))
+
     def query(self, name):
         """The rows of a named query, which runs only once."""
-        if name not in self._results:
-            self._results[name] = rows(named_queries()[name](self.spark, self.folder))
-        return self._results[name]
+        self.run([name])
+        return self._results[name].result()
 
     def sql(self, statement):
         """The rows of a DuckDB statement."""

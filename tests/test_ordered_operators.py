@@ -151,9 +151,11 @@ def test_runs_do_not_depend_on_the_chunks(spark, chunk_sec):
     assert_same_rows(rows(found), [run for run in expected if run["length"] > 1])
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     edges = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_001, 1_100)] * 2
-    labels = connected_components(small_frame(spark, [*edges, (7_000, 7_000)], record(a=LONG, b=LONG)))
+    graph = small_frame(spark, [*edges, (7_000, 7_000)], record(a=LONG, b=LONG))
+    labels = connected_components(graph, edges_per_task)
     groups = brute_force.grouped(rows(labels), "component").values()
     found = sorted(sorted(row["vertex"] for row in group) for group in groups)
     assert found == [list(range(301)), list(range(1_000, 1_100))]

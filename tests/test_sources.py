@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,16 +43,15 @@ def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
 
 
 def test_an_append_that_stops_between_days_is_finished_by_its_retry(spark, tmp_path, monkeypatch):
-    archive, move_to, moves = open_archive(str(tmp_path)), Folder.move_to, []
+    archive, move_to, moves = open_archive(str(tmp_path)), Folder.move_to, count(1)
 
     def stop_at_third_move(source, target):
-        moves.append(source)
-        if len(moves) == 3:
+        if next(moves) >= 3:
             raise OSError("lost the cluster")
         move_to(source, target)
 
-    monkeypatch.setattr(Folder, "move_to", stop_at_third_move)
-    with pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", stop_at_third_move)
         archive.append(three_days(spark), "batch")
     assert archive.read(spark).count() == 1
     for _ in range(2):
@@ -161,3 +161,10 @@ def test_collector_files_are_numbered_by_line(spark, tmp_path):
         ("a.jsonl", 2, ""),
         ("a.jsonl", 3, "last"),
     ]
+
+
+def test_a_large_collector_file_is_numbered_across_its_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "a.jsonl").write_text("".join(f"{number}\n" for number in range(1, 1_001)))
+    lines = read_collector_files(spark, str(tmp_path))
+    assert values(lines, "line_no", "line_text") == [(n, str(n)) for n in range(1, 1_001)]
