@@ -118,10 +118,11 @@ def member_types(frame: DataFrame, text: str) -> DataFrame:
         .otherwise("number")
     )
     kept = [name for name in frame.columns if name != text]
+    unmarked_name = F.substr("_name", F.lit(2))
     return (
         objects.select("*", F.posexplode("_members").alias("_place", "_name", "_value"))
         .where(F.col("_repeating").isNull() | ~F.array_contains(later_names, F.col("_name")))
-        .select(*kept, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        .select(*kept, unmarked_name.alias("field_name"), json_type.alias("json_type"))
     )
 
 

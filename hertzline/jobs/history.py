@@ -51,8 +51,8 @@ def fill_from_collector(lines: DataFrame, history_path: str) -> DataFrame:
     with cached(collector.first_readings(lines)) as readings:
         nearby = archive.read(lines.sparkSession)
         if times := time_range(readings, "event_ts"):
-            reach = collector.HOLE_REACH
-            nearby = nearby.where(F.col("event_ts").between(times.first - reach, times.last + reach))
+            since, until = times.first - collector.HOLE_REACH, times.last + collector.HOLE_REACH
+            nearby = nearby.where(F.col("event_ts").between(since, until))
         added = materialize(collector.in_holes(readings, nearby), "fill")
     archive.append(added, new_commit("fill"))
     return added

@@ -44,10 +44,12 @@ class AnomalyModel:
     def fit(
         cls, rows: DataFrame, settings: TrainingSettings, stations: StationIndex | None = None
     ) -> "AnomalyModel":
-        """Fit on all the labelled rows, numbering their stations unless a numbering is given."""
+        """Fit on all the labelled rows. Pass their ``stations`` if these are numbered already."""
         stations = stations or StationIndex.fit(rows)
         examples = stations.encode(spread(rows))
-        forest = fit_forest(examples, FEATURES, settings.trees, settings.max_depth, settings.seed)
+        forest = fit_forest(
+            examples, stations.rows, FEATURES, settings.trees, settings.max_depth, settings.seed
+        )
         return cls(stations, forest)
 
     @classmethod

@@ -59,8 +59,8 @@ def feature_drift(history: DataFrame, fresh: DataFrame) -> DataFrame:
         F.sum("first").alias("history_rows"), F.sum("second").alias("fresh_rows")
     )
     history_reached = F.col("first_below") + F.col("first")
-    fresh_reached = F.col("second_below") + F.col("second")
-    apart = F.try_divide(history_reached, "history_rows") - F.try_divide(fresh_reached, "fresh_rows")
+    fresh_share = F.try_divide(F.col("second_below") + F.col("second"), "fresh_rows")
+    apart = F.try_divide(history_reached, "history_rows") - fresh_share
     outside = (history_reached == 0) | (F.col("first_below") == F.col("history_rows"))
     newcomers = F.when(outside & (F.col("history_rows") > 0), F.col("second"))
     # There is one row of sizes per feature.

@@ -74,7 +74,7 @@ def fit(
     training: DataFrame, trees: int = 30, max_depth: int = 6, seed: int = 42
 ) -> RandomForestClassificationModel:
     """Fit the warning model on cases."""
-    return fit_forest(spread(training), FEATURES, trees, max_depth, seed)
+    return fit_forest(spread(training), training.count(), FEATURES, trees, max_depth, seed)
 
 
 def predict(forest: RandomForestClassificationModel, new_cases: DataFrame) -> DataFrame:

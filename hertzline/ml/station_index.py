@@ -19,8 +19,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 40
 
 
-def _size_bytes() -> Column:
-    return F.sum(F.octet_length("station") + _BYTES_PER_ROW)
+def _sizes() -> list[Column]:
+    """The number of stations, of their training rows, and of the bytes that they take up."""
+    per_station = (F.lit(1), F.col("training_rows"), F.octet_length("station") + _BYTES_PER_ROW)
+    return [F.coalesce(F.sum(size), F.lit(0)) for size in per_station]
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class StationIndex:
 
     table: DataFrame
     stations: int
+    rows: int
     size_bytes: int
 
     @classmethod
@@ -44,21 +47,22 @@ class StationIndex:
             .withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
         )
         ranked = materialize(in_order, "stations")
-        ranges = ranked.groupBy("range").agg(F.min("id"), F.count("*"), _size_bytes()).collect()
-        shifts, stations, size_bytes = {0: 0}, 0, 0
-        for number, first_id, count, size in sorted(ranges):
+        ranges = ranked.groupBy("range").agg(F.min("id"), *_sizes()).collect()
+        shifts, stations, rows_seen, size_bytes = {0: 0}, 0, 0, 0
+        for number, first_id, own_stations, own_rows, own_bytes in sorted(ranges):
             shifts[number] = stations - first_id
-            stations, size_bytes = stations + count, size_bytes + size
+            stations += own_stations
+            rows_seen += own_rows
+            size_bytes += own_bytes
         shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("range")]
         table = ranked.withColumn("station_idx", F.col("id") + shift).select(*SCHEMA.names)
-        return cls(table, stations, size_bytes)
+        return cls(table, stations, rows_seen, size_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StationIndex":
         """Read a saved numbering."""
         table = spark.read.schema(SCHEMA).parquet(path)
-        stations, size_bytes = table.agg(F.count("*"), _size_bytes()).first()
-        return cls(table, stations, size_bytes or 0)
+        return cls(table, *table.agg(*_sizes()).first())
 
     def save(self, path: str) -> None:
         """Write the numbering to a new folder."""

@@ -15,7 +15,7 @@ from hertzline.operators.joins import lookup
 from hertzline.operators.measures import highest, lowest, row_count
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.runs import slot_spans, with_spell_start
-from hertzline.operators.sequences import CHUNK_SEC, measure_around, with_preceding
+from hertzline.operators.sequences import CHUNK_SEC, measure_around, possibly_near, with_preceding
 from hertzline.session import materialize
 
 _MOMENT = ["station", "event_ts"]
@@ -55,7 +55,8 @@ def alert_context(
         "min_hz": lowest("frequency_hz"),
         "max_hz": highest("frequency_hz"),
     }
-    around = measure_around(severe, readings, ["station"], "event_ts", -reach, reach, measures)
+    nearby = possibly_near(readings, severe, ["station"], "event_ts", reach)
+    around = measure_around(severe, nearby, ["station"], "event_ts", -reach, reach, measures)
     moments = around.join(_recoveries(severe, readings), _MOMENT)
     return lookup(severe, moments, _MOMENT).fillna({"readings": 0})
 
@@ -71,8 +72,9 @@ def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
         measures={"recovered_ts": lowest(F.when(~is_alert, F.col("event_ts")))},
         chunk=slot("event_ts", CHUNK_SEC),
         descending=True,
+        keep=is_alert,
     )
-    return timeline.where(is_alert).drop("is_alert")
+    return timeline.drop("is_alert")
 
 
 def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -99,13 +101,11 @@ def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
         },
         chunk=slot("event_ts", CHUNK_SEC),
         descending=True,
+        keep=~F.col("is_alert"),
     )
     within = {name: F.when(F.col(name) <= F.col("end_ts"), F.col(name)) for name in detectors}
-    return (
-        timeline.where(~F.col("is_alert"))
-        .withColumns(within)
-        .select(*episodes.columns, *detectors, F.coalesce(*detectors).isNull().alias("missed"))
-    )
+    missed = F.coalesce(*detectors).isNull().alias("missed")
+    return timeline.withColumns(within).select(*episodes.columns, *detectors, missed)
 
 
 def escalations(documents: DataFrame, within: timedelta = timedelta(seconds=600)) -> DataFrame:

@@ -14,8 +14,9 @@ from hertzline.operators.joins import lookup
 from hertzline.operators.measures import row_count
 from hertzline.operators.polls import ROOT_ELEMENT, has_failure_mark
 from hertzline.operators.readings import POLL_SEC, deviation, is_plausible
-from hertzline.operators.sequences import measure_around, rows_so_far, with_nearby
+from hertzline.operators.sequences import measure_around, possibly_near, rows_so_far, with_nearby
 from hertzline.schemas import COLLECTOR_MESSAGE, HISTORY, conform
+from hertzline.session import materialize, spread
 
 # The collector knows one numbered tag. Its lines have these fields, filled from these elements.
 BROKEN_TAG, MENDED_TAG = "<f<f_864>", "<f_864>"
@@ -68,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _collected_readings(lines: DataFrame) -> DataFrame:
     return (
-        parse_lines(lines)
+        parse_lines(spread(lines))
         .where(all_present("station", "source_ts", "frequency_hz"))
         .withColumnRenamed("source_ts", "event_ts")
     )
@@ -98,8 +99,9 @@ def first_readings(lines: DataFrame) -> DataFrame:
 
 def in_holes(readings: DataFrame, history: DataFrame, reach: timedelta = HOLE_REACH) -> DataFrame:
     """The readings around which the history has no row at all of their station."""
+    archived = possibly_near(history, readings, ["station"], "event_ts", reach)
     nearby = measure_around(
-        readings, history, ["station"], "event_ts", -reach, reach, {"archived": row_count()}
+        readings, archived, ["station"], "event_ts", -reach, reach, {"archived": row_count()}
     )
     holes = nearby.where(F.col("archived") == 0)
     return readings.join(holes, ["station", "event_ts"], "left_semi")
@@ -110,7 +112,10 @@ def crosscheck(lines: DataFrame, history: DataFrame, within_sec: int = 5) -> Dat
     collected = _collected_readings(lines).select(
         "file_name", "line_no", "station", "event_ts", F.col("frequency_hz").alias("collector_hz")
     )
-    archived = history.where(is_plausible(F.col("frequency_hz")))
+    collected = materialize(collected, "collected")
+    plausible = history.where(is_plausible(F.col("frequency_hz")))
+    reach = timedelta(seconds=within_sec)
+    archived = possibly_near(plausible, collected, ["station"], "event_ts", reach)
     instants = (
         collected.select("station", "event_ts", F.lit(True).alias("asked"))
         .unionByName(archived.select("station", "event_ts", "frequency_hz"), True)

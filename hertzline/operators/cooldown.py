@@ -175,7 +175,8 @@ def apply_cooldown(
 ) -> DataFrame:
     """Keep the alerts that are sent. Of several at one moment, the first by ``tie_order`` is.
 
-    ``last_sent`` (the keys and ``time``) carries the timers over from earlier alerts.
+    ``last_sent`` (the keys and ``time``) carries the timers over from earlier alerts. ``raised`` is
+    read more than once, so it should be cached or stored.
     """
     if cooldown_sec <= 0:
         return raised
@@ -184,10 +185,14 @@ def apply_cooldown(
         waited = seconds_between("_last_sent", time)
         due = lookup(raised, last_sent.withColumnRenamed(time, "_last_sent"), keys)
         due = due.where(waited.isNull() | (waited >= cooldown_sec))
+
+    def first_per(alerts: DataFrame, *group: str) -> DataFrame:
+        first = F.min_by(F.struct(*raised.columns), F.struct(time, *tie_order))
+        return alerts.groupBy(*group).agg(first.alias("alert")).select("alert.*")
+
+    # A live micro-batch is shorter than the cooldown, so no key can send twice within it.
+    [span_sec] = raised.agg(seconds_between(F.min(time), F.max(time))).first()
+    if span_sec is None or span_sec < cooldown_sec:
+        return first_per(due, *keys)
     moments = send_times(due, keys, time, F.lit(cooldown_sec)).select(*keys, time)
-    return (
-        lookup(raised, moments, [*keys, time], "left_semi")
-        .groupBy(*keys, time)
-        .agg(F.min_by(F.struct(*raised.columns), F.struct(*tie_order)).alias("alert"))
-        .select("alert.*")
-    )
+    return first_per(lookup(raised, moments, [*keys, time], "left_semi"), *keys, time)

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from hertzline import names
 from hertzline.functions import payloads
 from hertzline.functions.columns import all_present
-from hertzline.functions.times import seconds_between, slot, utc_date
+from hertzline.functions.times import seconds_between, utc_date
 from hertzline.operators.alerts import located_alerts
 from hertzline.operators.joins import lookup
 from hertzline.operators.measures import highest, row_count
 from hertzline.operators.readings import LIMITS, frequency_state, is_out_of_band, is_plausible
 from hertzline.operators.runs import slot_spans, with_spell_start
-from hertzline.operators.sequences import measure_around, rows_so_far
+from hertzline.operators.sequences import measure_around, possibly_near, rows_so_far
 from hertzline.operators.telemetry import decode_telemetry
-from hertzline.schemas import LOG_ORDER, LOG_POSITION, REMOVED
+from hertzline.schemas import LOG_ORDER, REMOVED
 
 SILENCE_SEC = 60
 INCIDENT_GAP_SEC = 300
@@ -172,18 +172,14 @@ def confirmations(
 
     Both frames hold ``matchable_alerts``, and ``known`` includes the new ones.
     """
-    slotted = known.withColumn("slot", slot("event_ts", within_sec))
-    touched = new.select("station", slot("event_ts", within_sec).alias("slot")).distinct()
+    reach = timedelta(seconds=within_sec)
 
-    def near_new(topic: str, slots: int) -> DataFrame:
-        reach = F.sequence(F.col("slot") - slots, F.col("slot") + slots)
-        wanted = touched.withColumn("slot", F.explode(reach)).distinct()
-        alerts = slotted.where(F.col("topic") == topic)
-        return lookup(alerts, wanted, ["station", "slot"], "left_semi").dropDuplicates(LOG_POSITION)
+    def alerts_near(probes: DataFrame, topic: str) -> DataFrame:
+        alerts = known.where(F.col("topic") == topic)
+        return possibly_near(alerts, probes, ["station"], "event_ts", reach).distinct()
 
-    from_rules = near_new(names.RULE_ALERT_TOPIC, slots=1)
-    from_model = near_new(names.MODEL_ALERT_TOPIC, slots=2)
-    reach = timedelta(seconds=within_sec)
+    from_rules = alerts_near(new, names.RULE_ALERT_TOPIC)
+    from_model = alerts_near(from_rules, names.MODEL_ALERT_TOPIC)
     measures = {"confirmations": row_count(), "max_p_anom": highest("p_anom")}
     counts = measure_around(
         from_rules, from_model, ["station"], "event_ts", -reach, reach, measures

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
 from hertzline.operators.measures import lowest, total
 from hertzline.operators.runs import find_runs
@@ -47,7 +48,8 @@ def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _distinct_records(log: DataFrame) -> DataFrame:
-    return log.groupBy(*LOG_POSITION).agg(F.min("appended_at").alias("appended_at"))
+    placed = log.where(all_present(*LOG_POSITION))
+    return placed.groupBy(*LOG_POSITION).agg(F.min("appended_at").alias("appended_at"))
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def backlog(log: DataFrame, commits: DataFrame) -> DataFrame:
         measures={"pending": total("weight"), "oldest_pending_at": lowest("appended_at")},
         chunk=floor_div("offset_no", CHUNK_OFFSETS),
         descending=True,
-    ).where(F.col("weight") == 0)
+        keep=F.col("weight") == 0,
+    )
     ends = end_offsets(log).withColumnRenamed("next_offset", "end_offset")
     subscriptions = commits.select("group_id", "topic").distinct().join(ends, "topic")
     return subscriptions.join(waiting, ["group_id", *PARTITION], "left").select(

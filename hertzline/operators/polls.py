@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hertzline.functions.columns import all_present, non_empty, with_columns_once
 from hertzline.functions.markup import decode_entities, with_leaves
 from hertzline.functions.numbers import decimal_number, leading_decimal
-from hertzline.functions.times import HOUR, floor_time, iso_text, slot, source_clock, utc_date
+from hertzline.functions.times import HOUR, floor_time, iso_text, source_clock, utc_date
 from hertzline.operators.measures import row_count
 from hertzline.operators.runs import find_runs
-from hertzline.operators.sequences import CHUNK_SEC
 from hertzline.schemas import HISTORY
+from hertzline.session import materialize
 from hertzline.settings import IngestSettings
 
 # The provider's format: the mark a poller leaves when a fetch fails, the garbled form of the
@@ -163,7 +163,6 @@ def outages(polls: DataFrame) -> DataFrame:
         polls.select("poller", "polled_at", "poll_id", failed),
         keys=["poller"],
         order=["polled_at", "poll_id"],
-        chunk=slot("polled_at", CHUNK_SEC),
         state=F.col("failed"),
         measures={"failed_polls": row_count()},
         keep=F.col("state"),
@@ -180,11 +179,11 @@ def outages(polls: DataFrame) -> DataFrame:
 
 def frozen_feeds(parsed: DataFrame, min_polls: int = 3) -> DataFrame:
     """The runs of good polls in which a source served the same clock text for a station."""
+    served = _accepted(parsed).select("source", "station", "polled_at", "poll_id", "source_ts_raw")
     runs = find_runs(
-        _accepted(parsed).where(all_present("station", "source_ts_raw")),
+        materialize(served, "served").where(all_present("station", "source_ts_raw")),
         keys=["source", "station"],
         order=["polled_at", "poll_id"],
-        chunk=slot("polled_at", CHUNK_SEC),
         state=F.col("source_ts_raw"),
         measures={"polls": row_count()},
         keep=F.col("polls") >= min_polls,

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.times import seconds_between, slot
 from hertzline.operators.measures import Measures, over_parts, over_rows
-from hertzline.operators.sequences import earlier_rows, rows_so_far
+from hertzline.operators.sequences import earlier_rows, rows_so_far, with_range_chunks
 
 
 def find_runs(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    chunk: Column,
     state: Column,
     measures: Measures,
+    chunk: Column | None = None,
     max_gap: Column | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
     """Find each key's longest runs of consecutive rows with the same state.
 
     A step of more than ``max_gap`` in the first ``order`` column also ends a run. The order columns
-    must be unique together and never null, and ``chunk`` must never fall as they rise.
+    must be unique together and never null. ``chunk`` must never fall as they rise; by default the
+    rows are cut into range chunks.
 
     A run has the keys, ``state``, the measures and, for each order column, ``first_*``, ``last_*``
     and ``next_*`` (of the row after the run). Only runs for which ``keep`` holds are returned.
@@ -42,9 +43,13 @@ def find_runs(
     def number_by(opens: str, window: WindowSpec) -> Column:
         return F.count_if(opens).over(rows_so_far(window))
 
+    if chunk is None:
+        chunked = with_range_chunks(frame, keys, order)
+    else:
+        chunked = frame.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = (
-        frame.withColumns({"_chunk": chunk, "state": state})
+        chunked.withColumn("state", state)
         .withColumns(
             {
                 "_opens": ~continues(in_chunk, position, position),

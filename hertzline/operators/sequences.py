@@ -4,6 +4,7 @@
 here cut every key into chunks, work on the chunks in parallel, and repair the borders exactly.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
@@ -30,6 +31,14 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def with_range_chunks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_chunk``, which cuts the ordered rows into equal parts even where they bunch up.
+
+    Unlike chunks of time, this costs a pass to sample the rows and a shuffle of its own.
+    """
+    return frame.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+
+
 def with_nearby(
     frame: DataFrame,
     keys: Sequence[str],
@@ -61,16 +70,18 @@ def with_preceding(
     measures: Measures,
     chunk: Column | None = None,
     descending: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add the measures over all earlier rows of the same key, however far back they lie.
 
-    ``chunk`` must never fall as ``order`` rises. Without it, chunks of equal size are found by
-    range partitioning, at the price of writing the frame once. Only one summary row per chunk
-    passes through a window over the whole key.
+    ``chunk`` must never fall as ``order`` rises. By default the frame is written once in range
+    chunks. Only one summary row per chunk passes through a window over the whole key.
+
+    Only rows for which ``keep`` holds are returned, and a chunk without any is never sorted.
     """
+    keep = F.lit(True) if keep is None else keep
     if chunk is None:
-        ranges = frame.repartitionByRange(*keys, *order)
-        chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "ranges")
+        chunked = materialize(with_range_chunks(frame, keys, order), "ranges")
     else:
         chunked = frame.withColumn("_chunk", chunk)
 
@@ -83,10 +94,26 @@ def with_preceding(
         own = measure.aggregate(measure.value).over(in_chunk)
         complete[name] = measure.merge(F.col(f"_inherited_{name}"), own)
 
-    summaries = chunked.groupBy(*keys, "_chunk").agg(*over_rows(measures))
-    summaries = summaries.withColumns(inherited).drop(*measures)
+    summaries = (
+        chunked.groupBy(*keys, "_chunk")
+        .agg(*over_rows(measures), F.bool_or(keep).alias("_wanted"))
+        .withColumns(inherited)
+        .where("_wanted")
+        .drop(*measures, "_wanted")
+    )
     joined = lookup(chunked, summaries, [*keys, "_chunk"], "inner")
-    return joined.withColumns(complete).drop("_chunk", *inherited)
+    return joined.withColumns(complete).where(keep).drop("_chunk", *inherited)
+
+
+def possibly_near(
+    events: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, reach: timedelta
+) -> DataFrame:
+    """Narrow events down before they are sorted: all within reach of a probe, and some more."""
+    slot_sec = max(MINUTE, math.ceil(reach.total_seconds()))
+    reached = F.sequence(*(slot(F.col(time) + shift, slot_sec) for shift in (-reach, reach)))
+    wanted = probes.select(*keys, F.explode(reached).alias("_slot")).distinct()
+    slotted = events.withColumn("_slot", slot(time, slot_sec))
+    return lookup(slotted, wanted, [*keys, "_slot"], "left_semi").drop("_slot")
 
 
 def measure_around(

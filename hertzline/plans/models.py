@@ -50,10 +50,11 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the split on which each reading and all its copies fall."""
     site = Site.scratch(spark, "split")
-    sets = training.write_split(_history(spark, data_dir), site.table("train"), site.table("test"))
-    train, test = (rows.withColumn("is_test", F.lit(side)) for rows, side in zip(sets, (False, True)))
+    history = _history(spark, data_dir)
+    train, test = training.write_split(history, site.table("train"), site.table("test"))
     return (
-        train.union(test)
+        train.withColumn("is_test", F.lit(False))
+        .union(test.withColumn("is_test", F.lit(True)))
         .groupBy("station", "event_ts")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_test").alias("is_test"))
     )

@@ -98,23 +98,26 @@ def start_rule_detector(
     """
     timers = KeyedTable(f"{stream.checkpoint}/timers", _TIMER, rules.COOLDOWN_KEY, fold_every=50)
 
-    def write(batch: DataFrame, commit: str) -> None:
-        session = batch.sparkSession
-        if timers.has_commit(session, commit):
-            return
-        findings = rules.findings(rules.inspect_records(spread(batch), "clock"), settings)
-        unreadable = findings.where(~F.col("is_object")).select(*LOG_RECORD.names)
-        sent = rules.sent_documents(findings.where("is_object"), settings, timers.read(session))
-        last_sent = F.max("alert_generated_at").alias("alert_generated_at")
-        with cached(findings, now=True), cached(sent, now=True):
+    def send(findings: DataFrame, commit: str) -> None:
+        session = findings.sparkSession
+        raised, unreadable = findings.where("is_object"), findings.where(~F.col("is_object"))
+        with cached(rules.sent_documents(raised, settings, timers.read(session)), now=True) as sent:
             writes = [
                 partial(outputs.topic.publish, _rule_messages(sent), commit),
                 partial(outputs.table.append, sent, commit),
-                partial(outputs.set_aside.append, unreadable, commit),
+                partial(outputs.set_aside.append, unreadable.select(*LOG_RECORD.names), commit),
             ]
             side_by_side(session, writes)
+            last_sent = F.max("alert_generated_at").alias("alert_generated_at")
             timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(last_sent), commit)
 
+    def write(batch: DataFrame, commit: str) -> None:
+        if timers.has_commit(batch.sparkSession, commit):
+            return
+        records = rules.inspect_records(spread(batch), "clock")
+        with cached(rules.findings(records, settings), now=True) as findings:
+            send(findings, commit)
+
     # As part of the stream, the wall clock reads the same when a micro-batch is retried.
     clock = F.current_timestamp() if wall_clock else F.col("appended_at")
     return start_job(stream.read(spark, telemetry).withColumn("clock", clock), write, stream)

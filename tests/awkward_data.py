@@ -182,9 +182,9 @@ class Maker:
         for line_no, row in enumerate(self.random.choices(history, k=500), start=1):
             shift = timedelta(seconds=self.pick([0, 2, 5, -5, 6, 10, -10, 11, 40]))
             time = (row["event_ts"] or datetime(2024, 3, 1, tzinfo=UTC)) + shift
-            numbers = ("f_864", "f2", "f1", "phase_deg", "dt")
             record = {"ts_utc": self.iso(time), "z": self.clock(time), "n": row["station"], "d": ""}
-            record |= {name: self.rarely(self.pick(FREQUENCIES), JUNK_NUMBERS, 0.4) for name in numbers}
+            for name in ("f_864", "f2", "f1", "phase_deg", "dt"):
+                record[name] = self.rarely(self.pick(FREQUENCIES), JUNK_NUMBERS, 0.4)
             text = self.payload(record) or "fetch failed"
             lines.append({"file_name": self.pick("aB"), "line_no": line_no, "line_text": text})
         return lines
@@ -192,6 +192,7 @@ class Maker:
     def alert_record(self, topic, row):
         stamp = self.iso(row["event_ts"]) if row["event_ts"] else None
         raw = {"frequency_hz": 50.03, "deviation_hz": 0.03, "p_anom": self.random.random()}
+        mistyped = [{"p_anom": "0.9", "frequency_hz": ""}, raw | {"frequency_hz": [{"hz": 1}]}]
         return {
             "@timestamp": self.rarely(stamp, JUNK_TIMES),
             "alert_generated_at": self.rarely(stamp, JUNK_TIMES),
@@ -204,7 +205,7 @@ class Maker:
             "station": row["station"],
             "frequency_hz": self.pick([49.9, *JUNK_NUMBERS]),
             "age_sec": self.pick([None, 61.5]),
-            "raw": self.rarely(raw, [None, "", [1], {"p_anom": "0.9", "frequency_hz": ""}]),
+            "raw": self.rarely(raw, [None, "", [1], *mistyped], 0.1),
         }
 
     def alert_topic(self, history):
@@ -277,10 +278,14 @@ class Maker:
         }
 
 
-def write_dataset(folder, seed=7, empty=False):
-    """Write all tables to a folder, with their rows in random order."""
+def write_dataset(folder, seed=7, empty=False, extra=(), row_group_size=None):
+    """Write all tables to a folder, with their rows in random order.
+
+    Each entry of ``extra`` holds one more row for every table, by the table's name.
+    """
     maker = Maker(seed)
-    for name, rows in maker.tables().items():
+    for name, own_rows in maker.tables().items():
+        rows = own_rows + [entry[name] for entry in extra if name in entry]
         shuffled = [] if empty else maker.random.sample(rows, len(rows))
         table = pa.Table.from_pylist(shuffled, to_arrow_schema(TABLES[name]))
-        pq.write_table(table, table_path(str(folder), name))
+        pq.write_table(table, table_path(str(folder), name), row_group_size)

@@ -24,7 +24,8 @@ def texts(spark, given, kind=STRING):
 
 
 def results(frame, column):
-    return {row["text"]: row["result"] for row in rows(frame.select("text", column.alias("result")))}
+    found = rows(frame.select("text", column.alias("result")))
+    return {row["text"]: row["result"] for row in found}
 
 
 def check(spark, function, cases, kind=STRING):
@@ -74,7 +75,13 @@ def test_iso_time_is_strict_about_the_form(spark):
 
 
 def test_source_clock_needs_a_real_date_and_all_digits(spark):
-    refused = ["31.02.2024 10:00:00", "1.2.2024 10:00:00", "01.02.2024 10:00:00 ", "2024-02-01", None]
+    refused = [
+        "31.02.2024 10:00:00",
+        "1.2.2024 10:00:00",
+        "01.02.2024 10:00:00 ",
+        "2024-02-01",
+        None,
+    ]
     accepted = {"01.02.2024 10:00:59": datetime(2024, 2, 1, 10, 0, 59, tzinfo=UTC)}
     check(spark, times.source_clock, accepted | dict.fromkeys(refused))
 
@@ -106,7 +113,8 @@ def test_only_one_whole_object_is_an_object(spark):
 def test_number_fields_take_only_finite_json_numbers(spark):
     accepted = {"50": 50.0, "0.020000000000003126": 0.020000000000003126, "-5E-324": -5e-324}
     refused = ['"50.1"', '"NaN"', "[50]", "true", "null", '{"hz":1}', "1e999"]
-    cases = {f'{{"a":{text}}}': value for text, value in (accepted | dict.fromkeys(refused)).items()}
+    expected = accepted | dict.fromkeys(refused)
+    cases = {f'{{"a":{text}}}': value for text, value in expected.items()}
     cases |= {'{"A":1}': None, '{"a":1,"a":2}': 2.0}
     assert decoded(spark, cases, payloads.number_field("a")) == cases
 

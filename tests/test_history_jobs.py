@@ -53,7 +53,8 @@ def test_compaction_leaves_one_file_and_one_copy(spark, archive):
     figures = ("rows_before", "rows_after", "stations", "files_after")
     first_day = upkeep.compact_and_report(spark, archive, [date(2024, 3, 1)])
     assert values(first_day, *figures) == [(5, 2, 1, 1)]
-    assert values(upkeep.compact_and_report(spark, archive), *figures) == [(2, 2, 1, 1), (3, 1, 1, 1)]
+    all_days = upkeep.compact_and_report(spark, archive)
+    assert values(all_days, *figures) == [(2, 2, 1, 1), (3, 1, 1, 1)]
 
 
 def test_rebuild_replaces_everything_that_was_there(spark, archive, tmp_path):

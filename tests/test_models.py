@@ -6,15 +6,17 @@ from dataclasses import replace
 import pytest
 
 from hertzline.jobs.history import import_history
-from hertzline.ml import early_warning, features, outliers, validation
+from hertzline.ml import early_warning, features, forest, outliers, validation
 from hertzline.ml.classifier import AnomalyModel, TooFewLabels
 from hertzline.ml.forest import area_under_roc
 from hertzline.ml.station_index import MAX_BROADCAST_BYTES, StationIndex
 from hertzline.operators.readings import station_readings
 from hertzline.schemas import DOUBLE, INT, record, small_frame
 from hertzline.settings import TrainingSettings
+from hertzline.sources.dataset import load
 from hertzline.sources.site import Site
 from hertzline.streaming.operations import retrain
+from tests import brute_force
 from tests.support import at, history, history_row, rows, values
 
 SMALL = TrainingSettings(trees=5)
@@ -62,6 +64,23 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path):
     assert (loaded.version, loaded.label_counts) == (1, {0: 400, 1: 200})
 
 
+def test_condensing_keeps_every_row_as_weight(stored):
+    labelled = features.labelled_rows(load(stored.spark, stored.folder, "telemetry_history"))
+    cells = forest.condensed(labelled, ["dev_abs_hz", "dt_abs"])
+    weights = values(cells.groupBy("label").sum("weight"), "label", "sum(weight)")
+    assert weights == values(labelled.groupBy("label").count(), "label", "count")
+    assert forest.LEVELS < cells.count() <= 2 * forest.LEVELS**2
+
+
+def test_a_forest_of_condensed_rows_judges_original_values(stored, monkeypatch):
+    monkeypatch.setattr(forest, "CONDENSE_FROM_ROWS", 1)
+    labelled = features.labelled_rows(load(stored.spark, stored.folder, "telemetry_history"))
+    _, held_out = features.split(labelled)
+    scored = rows(AnomalyModel.train(labelled).score(held_out))
+    assert brute_force.area_under_roc(scored, "p_anom") >= 0.99
+    assert sum(row["prediction"] == row["label"] for row in scored) >= 0.97 * len(scored)
+
+
 def test_failed_retraining_keeps_the_old_model(spark, tmp_path):
     site = Site(str(tmp_path))
     import_history(mixed_history(spark), site.history)

@@ -2,17 +2,19 @@
 
 import random
 from datetime import timedelta
-from itertools import groupby
+from functools import partial
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from hertzline.functions.times import slot
+from hertzline.operators import cooldown
 from hertzline.operators.components import connected_components
 from hertzline.operators.cooldown import apply_cooldown, send_times
 from hertzline.operators.measures import highest, lowest, row_count, total
 from hertzline.operators.runs import find_runs
-from hertzline.operators.sequences import measure_around, with_nearby, with_preceding
+from hertzline.operators.sequences import measure_around, possibly_near, with_nearby, with_preceding
 from hertzline.schemas import LONG, STRING, TIMESTAMP, record, small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows, values
@@ -46,12 +48,14 @@ def one_key(spark, seconds):
     return frame(spark, EVENT, events)
 
 
+@pytest.mark.parametrize("chunk_times", [cooldown.CHUNK_TIMES, 9])
 @pytest.mark.parametrize("cooldown_sec", [1, 10, 120, 1_000, 3_600, 9_000, 2**31 - 1])
-def test_cooldown_equals_a_single_pass(spark, cooldown_sec):
+def test_cooldown_equals_a_single_pass(spark, monkeypatch, cooldown_sec, chunk_times):
+    monkeypatch.setattr(cooldown, "CHUNK_TIMES", chunk_times)
     events = random_events(cooldown_sec)
     expected = [
-        {"key": series[0]["key"], "time": times[0], "raised": len(times), "last_raised_ts": times[-1]}
-        for series in in_order(events)
+        {"key": key, "time": times[0], "raised": len(times), "last_raised_ts": times[-1]}
+        for (key,), series in brute_force.grouped(events, "key").items()
         for times in brute_force.cooldown([event["time"] for event in series], cooldown_sec)
     ]
     sent = send_times(frame(spark, EVENT, events), ["key"], "time", F.lit(cooldown_sec))
@@ -79,10 +83,17 @@ def test_ties_send_the_first_unless_there_is_no_cooldown(spark):
 
 def test_carried_timers_hold_back_early_and_older_alerts(spark):
     last_sent = one_key(spark, [0]).select("key", "time")
-    kept = apply_cooldown(one_key(spark, [-500, 0, 119, 120]), ["key"], "time", ["id"], 120, last_sent)
+    raised = one_key(spark, [-500, 0, 119, 120])
+    kept = apply_cooldown(raised, ["key"], "time", ["id"], 120, last_sent)
     assert values(kept, "time") == [at(120)]
 
 
+def test_a_batch_shorter_than_the_cooldown_sends_its_first_due_alert(spark):
+    raised, last_sent = one_key(spark, [125, 119, 121, 121]), one_key(spark, [0])
+    kept = apply_cooldown(raised, ["key"], "time", ["id"], 120, last_sent.select("key", "time"))
+    assert values(kept, "id") == [2]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("by_time", [False, True])
 def test_preceding_measures_cross_all_chunks(spark, by_time, descending):
@@ -95,8 +106,24 @@ def test_preceding_measures_cross_all_chunks(spark, by_time, descending):
     measures = {"sum": total("value"), "low": lowest("value")}
     chunk = slot("time", 600) if by_time else None
     given = frame(spark, EVENT, events)
-    result = with_preceding(given, ["key"], ["time", "id"], measures, chunk, descending)
-    assert_same_rows(rows(result), expected)
+    measured = partial(with_preceding, given, ["key"], ["time", "id"], measures, chunk, descending)
+    assert_same_rows(rows(measured()), expected)
+    few = measured(keep=F.col("id") < 5)
+    assert_same_rows(rows(few), [event for event in expected if event["id"] < 5])
+
+
+@pytest.mark.parametrize("reach_sec", [0, 10, 300])
+def test_narrowing_loses_no_event_within_reach(spark, reach_sec):
+    events, probes = random_events(6), random_events(7, count=20) + random_events(6, count=2)
+    reach = timedelta(seconds=reach_sec)
+    within = {
+        event["id"]
+        for event, probe in product(events, probes)
+        if event["key"] == probe["key"] and abs(event["time"] - probe["time"]) <= reach
+    }
+    both = frame(spark, EVENT, events), frame(spark, EVENT, [*probes, {"key": "hot"}])
+    kept = values(possibly_near(*both, ["key"], "time", reach), "id")
+    assert within <= set(kept) and len(set(kept)) == len(kept) < len(events)
 
 
 def test_nearby_windows_see_across_chunk_borders(spark):
@@ -121,7 +148,8 @@ def test_range_measures_equal_a_range_join(spark, since, until):
     since, until = timedelta(seconds=since), timedelta(seconds=until)
     expected = []
     for key, time in brute_force.grouped(probes, "key", "time"):
-        found = [e["value"] for e in events if e["key"] == key and since <= e["time"] - time <= until]
+        own = (event for event in events if event["key"] == key)
+        found = [event["value"] for event in own if since <= event["time"] - time <= until]
         high = max((value for value in found if value is not None), default=None)
         expected.append({"key": key, "time": time, "count": len(found), "high": high})
     odd_rows = [{"key": None, "time": at(0)}, {"key": "hot", "time": None}]
@@ -131,19 +159,20 @@ def test_range_measures_equal_a_range_join(spark, since, until):
     assert_same_rows(rows(result), expected)
 
 
-@pytest.mark.parametrize("chunk_sec", [20, 600, 10**6])
+@pytest.mark.parametrize("chunk_sec", [20, 600, 10**6, None])
 def test_runs_do_not_depend_on_the_chunks(spark, chunk_sec):
     events, expected = random_events(5), []
     for series in in_order(events):
         runs = [list(run) for _, run in groupby(series, key=lambda event: event["value"])]
         for run, following in zip(runs, [*runs[1:], [{"id": None}]]):
-            ids = {"first_id": run[0]["id"], "last_id": run[-1]["id"], "next_id": following[0]["id"]}
+            bounds = {"first_id": run[0], "last_id": run[-1], "next_id": following[0]}
+            ids = {name: event["id"] for name, event in bounds.items()}
             expected.append({"state": run[0]["value"], "length": len(run)} | ids)
     found = find_runs(
         frame(spark, EVENT, events),
         keys=["key"],
         order=["time", "id"],
-        chunk=slot("time", chunk_sec),
+        chunk=slot("time", chunk_sec) if chunk_sec else None,
         state=F.col("value"),
         measures={"length": row_count()},
         keep=F.col("length") > 1,

@@ -80,7 +80,8 @@ def test_any_number_of_profiles_can_be_compared(spark):
 
 
 def test_deviation_alerts_nest_their_reading(spark):
-    events = [telemetry(frequency=f) for f in (50.05, 49.875, 1_050.5)] + [telemetry(deviation_hz="1")]
+    events = [telemetry(frequency=frequency) for frequency in (50.05, 49.875, 1_050.5)]
+    events.append(telemetry(deviation_hz="1"))
     records = log(spark, [(0, event) for event in events])
     alerts = detectors.deviation_alerts(records, DeviationSettings(warn_hz=0.125, crit_hz=2))
     assert values(alerts, "severity", "reason") == [

@@ -63,7 +63,8 @@ def test_an_append_that_stops_between_days_is_finished_by_its_retry(spark, tmp_p
 def test_replacing_empties_other_days_and_later_appends_count(spark, tmp_path):
     archive = open_archive(str(tmp_path))
     archive.append(three_days(spark), "old")
-    archive.replace(history(spark, [history_row(0, station="a"), history_row(5 * DAY, station="b")]))
+    two_days = [history_row(0, station="a"), history_row(5 * DAY, station="b")]
+    archive.replace(history(spark, two_days))
     assert values(read_history(spark, archive.path), "station") == ["a", "b"]
     archive.append(three_days(spark), "new")
     assert values(archive.read(spark), "station") == ["1st", "2nd", "a", "b", "undated"]

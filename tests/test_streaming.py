@@ -86,11 +86,13 @@ def test_ingest_routes_each_poll_once_despite_a_crash(spark, rig, monkeypatch):
         assert values(route.table.read(spark), "poll_id") == poll_ids
         assert values(route.topic.read(spark), "offset_no") == poll_ids
     record, raw, letter = (
-        json.loads(values(route.topic.read(spark), "offset_no", "payload")[0][1]) for route in routed
+        json.loads(values(route.topic.read(spark), "offset_no", "payload")[0][1])
+        for route in routed
     )
     assert tuple(record) == TEXT_FIELDS + NUMBER_FIELDS
     assert (record["stream"], record["event_type"]) == ("telemetry", "grid_frequency")
-    assert (record["grid"], record["ingest_ts"]) == ("continental_europe", "2024-03-01T12:00:00.000Z")
+    assert record["grid"] == "continental_europe"
+    assert record["ingest_ts"] == "2024-03-01T12:00:00.000Z"
     assert raw["original"].startswith("<r><f_864>") and letter["tag"] == "fetch_fail"
 
 
@@ -154,7 +156,8 @@ def test_wall_clock_mode_ignores_arrival_times(spark, rig):
         rig.send(*warnings_at(*seconds))
         rig.run(start_rule_detector, rig.telemetry, outputs, wall_clock=True)
     sent = outputs.table.read(spark)
-    assert values(sent, "offset_no", "alert_type") == [(0, "FREQ_DEVIATION_WARN"), (0, "STALE_EVENT")]
+    of_first_record = [(0, "FREQ_DEVIATION_WARN"), (0, "STALE_EVENT")]
+    assert values(sent, "offset_no", "alert_type") == of_first_record
     assert all(began <= time <= datetime.now(UTC) for time in values(sent, "alert_generated_at"))
     assert len(set(values(outputs.topic.read(spark), "partition_no", "offset_no"))) == 2
 
@@ -169,7 +172,8 @@ def test_indexing_again_changes_nothing(spark, rig, caplog):
             rig.run(start_indexer, rig.site.topic(topic), rig.site.alert_store, rejects)
         stored = open_alert_store(rig.site.alert_store).read(spark)
         assert values(stored, "doc_id", "raw.p_anom") == [(f"{topic}-0-{n}", 0.7) for n in (0, 1)]
-    assert set(values(AppendTable(rejects).read(spark), "doc_id")) == {f"{topic}-0-2", f"{topic}-0-3"}
+    rejected = values(AppendTable(rejects).read(spark), "doc_id")
+    assert set(rejected) == {f"{topic}-0-2", f"{topic}-0-3"}
     assert caplog.messages[-1].startswith("2 documents indexed")
 
 
