@@ -107,9 +107,15 @@ def rescore_history(
 
 
 def train_early_warning(history: DataFrame, model_path: str, cutoff: datetime) -> DataFrame:
-    """Fit and save the warning model on the time before the cutoff, and predict the time after."""
+    """Fit and save the warning model on the time before the cutoff, and predict the time after.
+
+    Without any case to learn from, nothing is saved and both outcomes count as equally likely.
+    """
     cases = materialize(early_warning.cases(station_readings(history)), "cases")
     training, test = early_warning.split_at(cases, cutoff)
+    if training.isEmpty():
+        log.warning("there are no cases before %s, so no model is saved", cutoff)
+        return test.select(*early_warning.CASE, F.lit(0.5).alias("p_warn"))
     forest = early_warning.fit(training)
     Folder(history.sparkSession, model_path).replace(forest.save)
     predictions = early_warning.predict(forest, test)

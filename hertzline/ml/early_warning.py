@@ -16,6 +16,7 @@ HORIZON_SEC = 60
 MEMORY_SEC = 120
 LAGS = (1, 2, 3, 6)
 
+CASE = ("station", "event_ts", "label")
 FEATURES = ("size", "projected_size", *(f"rise_{lag}" for lag in LAGS), "recent_range")
 
 
@@ -80,4 +81,4 @@ def fit(
 def predict(forest: RandomForestClassificationModel, new_cases: DataFrame) -> DataFrame:
     """Each case with ``p_warn``, the probability of a warning within the horizon."""
     scored = with_probability(new_cases, forest, FEATURES, "p_warn")
-    return scored.select("station", "event_ts", "label", "p_warn")
+    return scored.select(*CASE, "p_warn")

@@ -9,12 +9,13 @@ from hertzline.functions import payloads
 from hertzline.functions.columns import all_present, non_empty
 from hertzline.functions.markup import with_leaves
 from hertzline.functions.numbers import strict_decimal
-from hertzline.functions.times import iso_text, seconds_between, source_clock, utc_date
+from hertzline.functions.times import iso_text, seconds_between, source_clock
 from hertzline.operators.joins import lookup
 from hertzline.operators.measures import row_count
 from hertzline.operators.polls import ROOT_ELEMENT, has_failure_mark
-from hertzline.operators.readings import POLL_SEC, deviation, is_plausible
+from hertzline.operators.readings import POLL_SEC, is_plausible
 from hertzline.operators.sequences import measure_around, possibly_near, rows_so_far, with_nearby
+from hertzline.operators.telemetry import with_derived_columns
 from hertzline.schemas import COLLECTOR_MESSAGE, HISTORY, conform
 from hertzline.session import materialize, spread
 
@@ -67,34 +68,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return decoded.withColumns({"status": status, "frequency_hz": frequency}).drop("is_object")
 
 
-def _collected_readings(lines: DataFrame) -> DataFrame:
+def collected_readings(lines: DataFrame) -> DataFrame:
+    """The lines that have a station, a time and a frequency, under the history's column names."""
     return (
-        parse_lines(spread(lines))
+        parse_lines(lines)
         .where(all_present("station", "source_ts", "frequency_hz"))
-        .withColumnRenamed("source_ts", "event_ts")
+        .withColumnsRenamed({"source_ts": "event_ts", "z": "source_ts_raw", "ts_utc": "ingest_ts"})
     )
 
 
 def first_readings(lines: DataFrame) -> DataFrame:
     """The first line for each station and time, as a row of the history."""
-    values = F.struct("frequency_hz", "phase_deg", "dt", "d", "z", "ts_utc")
-    signed = deviation(F.col("frequency_hz"))
+    values = F.struct("frequency_hz", "phase_deg", "dt", "d", "source_ts_raw", "ingest_ts")
     rows = (
-        _collected_readings(lines)
+        collected_readings(spread(lines))
         .groupBy("station", "event_ts")
         .agg(F.min_by(values, F.struct("file_name", "line_no")).alias("line"))
         .select("station", "event_ts", "line.*")
-        .withColumnsRenamed({"z": "source_ts_raw", "ts_utc": "ingest_ts"})
-        .withColumns(
-            {
-                "event_date": utc_date("event_ts"),
-                "deviation_hz": signed,
-                "dev_abs_hz": F.abs(signed),
-                "abs_deviation_mhz": F.abs(signed) * 1000,
-            }
-        )
     )
-    return conform(rows, HISTORY)
+    return conform(with_derived_columns(rows), HISTORY)
 
 
 def in_holes(readings: DataFrame, history: DataFrame, reach: timedelta = HOLE_REACH) -> DataFrame:
@@ -109,7 +101,7 @@ def in_holes(readings: DataFrame, history: DataFrame, reach: timedelta = HOLE_RE
 
 def crosscheck(lines: DataFrame, history: DataFrame, within_sec: int = 5) -> DataFrame:
     """Set each collected reading against the nearest archived one; of two, the earlier."""
-    collected = _collected_readings(lines).select(
+    collected = collected_readings(spread(lines)).select(
         "file_name", "line_no", "station", "event_ts", F.col("frequency_hz").alias("collector_hz")
     )
     collected = materialize(collected, "collected")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
-from hertzline.operators.measures import lowest, total
+from hertzline.functions.times import MINUTE, slot
+from hertzline.operators.measures import highest, lowest, total
 from hertzline.operators.runs import find_runs
 from hertzline.operators.sequences import with_preceding
 from hertzline.schemas import LOG_POSITION
@@ -102,3 +103,26 @@ def backlog(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.coalesce("pending", F.lit(0)).alias("pending"),
         "oldest_pending_at",
     )
+
+
+def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each distinct commit: where its partition ended at that time, and how far it lay behind.
+
+    Both are null for a commit from before the partition's first record.
+    """
+    arrivals = (
+        log.groupBy(*PARTITION, F.col("appended_at").alias("at"))
+        .agg((F.max("offset_no") + 1).alias("reached"))
+        .withColumn("is_commit", F.lit(False))
+    )
+    marks = commits.distinct().withColumns({"at": F.col("committed_at"), "is_commit": F.lit(True)})
+    timeline = with_preceding(
+        arrivals.unionByName(marks, allowMissingColumns=True),
+        keys=PARTITION,
+        order=["at", "is_commit"],
+        measures={"end_offset": highest("reached")},
+        chunk=slot("at", MINUTE),
+        keep=F.col("is_commit"),
+    )
+    behind = F.col("end_offset") - F.least("end_offset", "next_offset")
+    return timeline.select(*commits.columns, "end_offset", behind.alias("lag_offsets"))

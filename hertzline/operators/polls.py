@@ -9,7 +9,8 @@ from hertzline.functions.numbers import decimal_number, leading_decimal
 from hertzline.functions.times import HOUR, floor_time, iso_text, source_clock, utc_date
 from hertzline.operators.measures import row_count
 from hertzline.operators.runs import find_runs
-from hertzline.schemas import HISTORY
+from hertzline.operators.telemetry import with_derived_columns
+from hertzline.schemas import POLL_READING
 from hertzline.session import materialize
 from hertzline.settings import IngestSettings
 
@@ -88,16 +89,12 @@ def _dynamic_code() -> Column:
 
 def poll_readings(parsed: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
     """The reading of each good poll: ``poll_id``, ``polled_at`` and the history columns."""
-    deviation = F.col("frequency_hz") - settings.nominal_hz
-    derived = {
-        "event_date": utc_date("event_ts"),
-        "grid": F.lit(settings.grid),
-        "deviation_hz": deviation,
-        "dev_abs_hz": F.abs(deviation),
-        "abs_deviation_mhz": F.abs(deviation) * 1000,
-        "ingest_ts": iso_text("polled_at", fraction_digits=3),
-    }
-    return _accepted(parsed).withColumns(derived).select("poll_id", "polled_at", *HISTORY.names)
+    return (
+        with_derived_columns(_accepted(parsed), settings.nominal_hz)
+        .withColumn("grid", F.lit(settings.grid))
+        .withColumn("ingest_ts", iso_text("polled_at", fraction_digits=3))
+        .select(*POLL_READING.names)
+    )
 
 
 def raw_records(parsed: DataFrame) -> DataFrame:

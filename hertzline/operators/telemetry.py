@@ -9,6 +9,7 @@ from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import finite, is_finite
 from hertzline.functions.times import utc_date
 from hertzline.schemas import DOUBLE, HISTORY, STRING, TELEMETRY_MESSAGE, names_of
+from hertzline.settings import NOMINAL_HZ
 
 TEXT_FIELDS = names_of(TELEMETRY_MESSAGE, STRING)
 NUMBER_FIELDS = names_of(TELEMETRY_MESSAGE, DOUBLE)
@@ -49,6 +50,19 @@ def telemetry_message() -> Column:
     )
 
 
+def with_derived_columns(readings: DataFrame, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
+    """Add the history columns that follow from ``event_ts`` and ``frequency_hz``."""
+    deviation = F.col("frequency_hz") - nominal_hz
+    return readings.withColumns(
+        {
+            "event_date": utc_date("event_ts"),
+            "deviation_hz": deviation,
+            "dev_abs_hz": F.abs(deviation),
+            "abs_deviation_mhz": F.abs(deviation) * 1000,
+        }
+    )
+
+
 def history_rows(log: DataFrame, *log_columns: str) -> DataFrame:
     """The archive rows of a telemetry log, followed by any of the log's own columns."""
     return (

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hertzline import names
 from hertzline.jobs import loading
 from hertzline.operators import collector
-from hertzline.sources.dataset import load
+from hertzline.operators.telemetry import history_rows
+from hertzline.sources.dataset import load, load_stream
 from hertzline.sources.site import Site
+from hertzline.streaming.failover import start_failover
+from hertzline.streaming.runner import StreamSettings, await_all
 
 
 def collector_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +30,12 @@ def collector_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.crosscheck(
         load(spark, data_dir, "collector_lines"), load(spark, data_dir, "telemetry_history")
     )
+
+
+def collector_failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the collector's lines into the telemetry topic, and read it as the archiver would."""
+    site = Site.scratch(spark, "failover")
+    telemetry = site.topic(names.TELEMETRY_TOPIC)
+    stream = StreamSettings.backfill(site.checkpoint("failover"))
+    await_all(start_failover(load_stream(spark, data_dir, "collector_lines"), telemetry, stream))
+    return history_rows(telemetry.read(spark))

@@ -1,6 +1,6 @@
 """The queries on the collector's lines in DuckDB's SQL."""
 
-from hertzline.plans.common_sql import COLLECTED, READINGS, iso_time, number, seconds, text
+from hertzline.plans.common_sql import COLLECTED, READINGS, iso_time, number, seconds, text, utc
 
 COLLECTOR_LINES_LOAD = f"""
 WITH {COLLECTED}
@@ -23,3 +23,13 @@ WHERE c.station IS NOT NULL AND source_ts IS NOT NULL AND collector_hz IS NOT NU
 QUALIFY row_number() OVER (
     PARTITION BY file_name, line_no ORDER BY abs({seconds("event_ts", "source_ts")}), event_ts) = 1
 """
+
+COLLECTOR_FAILOVER_STREAM = f"""
+WITH {COLLECTED}
+SELECT source_ts AS event_ts, {utc("source_ts")}::DATE AS event_date, 'continental_europe' AS grid,
+       'collector' AS source, station, nullif({text("d")}, '') AS d, collector_hz AS frequency_hz,
+       collector_hz - 50 AS deviation_hz, abs(deviation_hz) AS dev_abs_hz,
+       abs(deviation_hz) * 1000 AS abs_deviation_mhz, {number("phase_deg")} AS phase_deg,
+       {number("dt")} AS dt, {text("z")} AS source_ts_raw, {text("ts_utc")} AS ingest_ts
+FROM collected WHERE station IS NOT NULL AND source_ts IS NOT NULL AND collector_hz IS NOT NULL
+"""

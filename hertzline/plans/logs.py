@@ -37,6 +37,11 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.backlog(_all_logs(spark, data_dir), load(spark, data_dir, "offset_commits"))
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader lay behind its log at each commit, to see when it could not keep up."""
+    return offsets.lag_history(_all_logs(spark, data_dir), load(spark, data_dir, "offset_commits"))
+
+
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each source a reader would lose to a watermark, by its delay."""
     return lateness.watermark_losses(spread(load(spark, data_dir, "telemetry_topic")))

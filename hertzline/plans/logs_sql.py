@@ -78,3 +78,14 @@ SELECT source, delay_sec, count(*) AS records,
 FROM (SELECT *, unnest([10, 60, 600, 3600, 7200, 86400, 172800]) AS delay_sec FROM arrivals)
 GROUP BY source, delay_sec
 """
+
+CONSUMER_LAG_HISTORY = f"""
+WITH {_ALL_RECORDS},
+ends AS (
+    SELECT group_id, c.topic, c.partition_no, next_offset, committed_at,
+           max(offset_no) + 1 AS end_offset
+    FROM offset_commits c LEFT JOIN all_records r
+        ON r.topic = c.topic AND r.partition_no = c.partition_no AND appended_at <= committed_at
+    GROUP BY ALL)
+SELECT *, if(end_offset < next_offset, 0, end_offset - next_offset) AS lag_offsets FROM ends
+"""

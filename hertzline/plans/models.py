@@ -14,10 +14,10 @@ from hertzline.ml.station_index import StationIndex
 from hertzline.operators.alerts import document_id
 from hertzline.operators.telemetry import MEASUREMENTS, decode_telemetry, scorable
 from hertzline.session import spread
+from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
 from hertzline.streaming.detectors import DetectorOutputs, start_scorer
-from hertzline.streaming.indexer import open_alert_store
 from hertzline.streaming.operations import run_model_cycle
 from hertzline.streaming.runner import StreamSettings, await_all
 

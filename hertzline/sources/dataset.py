@@ -1,10 +1,19 @@
-"""A folder that holds the stored tables of a deployment, each as ``<name>.parquet``."""
+"""The folder from which the named queries read their tables.
+
+It holds each table as ``<name>.parquet``. It may also be the root of a site, whose jobs keep the
+logs, the archive and the alert store in their own places.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hertzline import schemas
+from hertzline import names, schemas
+from hertzline.sources.alert_store import open_alert_store
+from hertzline.sources.archive import open_archive
 from hertzline.sources.landing import PollTable
-from hertzline.sources.topics import FolderTopic
+from hertzline.sources.site import Site
+from hertzline.sources.topics import FolderTopic, stream_folder
 
 TABLES = {
     "poll_messages": schemas.POLL,
@@ -25,9 +34,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    site = Site(data_dir)
+    match name if site.exists(spark) else None:
+        case "telemetry_history":
+            return open_archive(site.history).read(spark)
+        case "alert_index":
+            return open_alert_store(site.alert_store).read(spark)
+        case "telemetry_topic":
+            return site.topic(names.TELEMETRY_TOPIC).read(spark)
+        case "alert_topic":
+            logs = (site.topic(topic).read(spark) for topic in names.ALERT_TOPICS)
+            return reduce(DataFrame.unionByName, logs)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a stored table as a stream of the files that it is made of."""
+    return stream_folder(spark, table_path(data_dir, name), TABLES[name], max_files=None)
+
+
 def stored_polls(data_dir: str) -> PollTable:
     """The stored polls as the input of a streaming job."""
     return PollTable(table_path(data_dir, "poll_messages"))

@@ -80,3 +80,12 @@ def read_collector_files(spark: SparkSession, path: str) -> DataFrame:
         lines, ["file_path"], ["place"], {"earlier": row_count()}, chunk=F.col("file_block_start")
     )
     return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line_text")
+
+
+def stream_collector_files(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of JSON-lines files, as finished files land."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    lines = reader.text(path, recursiveFileLookup=True)
+    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))

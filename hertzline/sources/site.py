@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from hertzline.session import work_folder
+from hertzline.sources.folders import Folder
 from hertzline.sources.topics import FolderTopic, KafkaTopic, MergedTopics, Topic
 
 
@@ -20,6 +21,10 @@ class Site:
         """An empty site in the cluster's shared folder, for a single run."""
         return cls(work_folder(spark, purpose))
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether jobs have written tables below the root."""
+        return (Folder(spark, self.root) / "tables").exists()
+
     def topic(self, name: str) -> Topic:
         """The topic of a name."""
         if self.kafka_servers:

@@ -115,7 +115,7 @@ def start_rule_detector(
         if timers.has_commit(batch.sparkSession, commit):
             return
         records = rules.inspect_records(spread(batch), "clock")
-        with cached(rules.findings(records, settings), now=True) as findings:
+        with cached(rules.findings(records, settings)) as findings:
             send(findings, commit)
 
     # As part of the stream, the wall clock reads the same when a micro-batch is retried.

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hertzline.operators.alerts import as_documents
 from hertzline.schemas import ALERT_DOCUMENT, STRING, TIMESTAMP, record
 from hertzline.session import cached, side_by_side, spread
-from hertzline.sources.tables import AppendTable, KeyedTable
+from hertzline.sources.alert_store import open_alert_store
+from hertzline.sources.tables import AppendTable
 from hertzline.sources.topics import Log
 from hertzline.streaming.runner import StreamSettings, start_job
 
@@ -19,11 +20,6 @@ log = logging.getLogger(__name__)
 _REJECT = record(doc_id=STRING, appended_at=TIMESTAMP, payload=STRING)
 
 
-def open_alert_store(path: str) -> KeyedTable:
-    """The alert store in a folder. It is empty, with its declared types, until it is written."""
-    return KeyedTable(path, ALERT_DOCUMENT, ["doc_id"])
-
-
 def start_indexer(
     spark: SparkSession, alerts: Log, store_path: str, rejects_path: str, stream: StreamSettings
 ) -> StreamingQuery:

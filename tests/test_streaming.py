@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hertzline import names
 from hertzline.operators.telemetry import NUMBER_FIELDS, TEXT_FIELDS
+from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.archive import read_history
 from hertzline.sources.landing import PollFiles, PollTable
 from hertzline.sources.site import Site
@@ -23,7 +24,7 @@ from hertzline.streaming.detectors import (
     start_deviation_detector,
     start_rule_detector,
 )
-from hertzline.streaming.indexer import open_alert_store, start_indexer
+from hertzline.streaming.indexer import start_indexer
 from hertzline.streaming.ingest import IngestOutputs, start_ingest
 from hertzline.streaming.runner import StreamSettings, await_all
 from tests.support import alert, at, log, polls, telemetry, values
