@@ -51,7 +51,7 @@ def telemetry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the telemetry into a clean topic that holds each measurement once."""
     site = Site.scratch(spark, "dedup")
     clean = site.topic(names.CLEAN_TELEMETRY_TOPIC)
-    stream = StreamSettings.backfill(site.checkpoint("dedup"))
+    stream = StreamSettings.backfill(site.checkpoint("dedup"), batch_size=None)
     await_all(start_dedup(spark, stored_telemetry(data_dir), clean, stream))
     return telemetry.decode_telemetry(clean.read(spark), "station", "event_ts").select(
         "partition_no", "offset_no", "appended_at", "station", "event_ts", "payload"

@@ -14,6 +14,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Keeps ``spread`` from cutting a small input into thousands of files on a large cluster.
+MAX_TASKS_PER_SPLIT = 8
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +63,11 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def drain(frame: DataFrame) -> None:
+    """Read a frame to its end without keeping anything."""
+    frame.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(frame: DataFrame, now: bool = False) -> Iterator[DataFrame]:
     """Keep a frame on the executors while a block uses it. Lost parts are recomputed.
@@ -69,16 +77,18 @@ def cached(frame: DataFrame, now: bool = False) -> Iterator[DataFrame]:
     frame.persist()
     try:
         if now:
-            frame.select().write.format("noop").mode("append").save()
+            drain(frame.select())
         yield frame
     finally:
         frame.unpersist()
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Use every core on a scan that has too few splits for it. A large scan is left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    """Put idle cores to work on a scan that has few splits. A large scan is left alone."""
+    cores, splits = frame.sparkSession.sparkContext.defaultParallelism, frame.rdd.getNumPartitions()
+    if 0 < 2 * splits <= cores:
+        return frame.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits))
+    return frame
 
 
 def side_by_side(

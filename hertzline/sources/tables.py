@@ -1,7 +1,8 @@
 """Parquet outputs that a job can write again after a crash without repeating rows.
 
 Every incremental write has a *commit* name. A streaming job derives it from its query and batch
-number, so a retried batch finds its earlier write and skips it.
+number, so a retried batch finds its earlier write and skips it. Its rows are read all the same,
+because Spark commits a stream's state only for a batch that has been read to the end.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from hertzline.operators.joins import lookup
 from hertzline.schemas import BOOLEAN, INT, REMOVED, conform, empty_frame, record
-from hertzline.session import side_by_side
+from hertzline.session import drain, side_by_side
 from hertzline.sources.folders import Folder
 
 DAY_COLUMN = "event_date"
@@ -46,7 +47,9 @@ class AppendTable:
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows, unless this commit is already there."""
         root = Folder(rows.sparkSession, self.path)
-        if not (root / commit).exists():
+        if (root / commit).exists():
+            drain(rows)
+        else:
             rows = conform(rows, self.schema) if self.schema else rows
             root.stage(rows.write.parquet).move_to(root / commit)
 
@@ -106,7 +109,9 @@ class DailyTable:
         """Add the rows to their days. Repeating a commit only finishes what is left of it."""
         root = Folder(rows.sparkSession, self.path)
         written = root / "_commits" / commit
-        if not written.exists():
+        if written.exists():
+            drain(rows)
+        else:
             self._stage(rows).move_to(written)
 
         def publish(day: Folder) -> None:
@@ -206,6 +211,7 @@ class KeyedTable:
         """
         root = Folder(rows.sparkSession, self.path)
         if self.has_commit(rows.sparkSession, commit):
+            drain(rows)
             return
         version = (root.versions() or [root.next_version()])[-1]
         changes = version.children()

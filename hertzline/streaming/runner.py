@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: their settings, and how they are started and awaited."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.sources.topics import EARLIEST, LATEST, Log, Start
 
+log = logging.getLogger(__name__)
+
+BACKFILL_FILES = 2_000
+
 BatchWriter = Callable[[DataFrame, str], None]
 """Writes one micro-batch under the given commit name, which is the same if it is retried."""
 
@@ -27,17 +32,17 @@ class StreamSettings:
     until_caught_up: bool = False
 
     @classmethod
-    def backfill(cls, checkpoint: str, batch_size: int | None = None) -> "StreamSettings":
-        """Settings that read everything from the beginning and then stop.
+    def backfill(cls, checkpoint: str, batch_size: int | None = BACKFILL_FILES) -> "StreamSettings":
+        """Settings that read a log in a folder from its beginning and then stop.
 
-        A job sorts within a micro-batch. If its result depends on the order of arrival, give it a
-        ``batch_size`` only where the input is delivered in that order.
+        A job sorts within a micro-batch only. If its result depends on the order of arrival and the
+        files are not in that order, set ``batch_size`` to None, so that all is read at once.
         """
         return cls(checkpoint, EARLIEST, batch_size, until_caught_up=True)
 
-    def read(self, spark: SparkSession, log: Log) -> DataFrame:
+    def read(self, spark: SparkSession, source: Log) -> DataFrame:
         """The records of a log as a stream."""
-        return log.stream(spark, self.checkpoint, self.start, self.batch_size)
+        return source.stream(spark, self.checkpoint, self.start, self.batch_size)
 
 
 def start_job(
@@ -49,6 +54,7 @@ def start_job(
         # The query's id lives in the checkpoint. After a lost checkpoint, batch numbers start
         # again but under a new id, so that they are not mistaken for batches already written.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        log.info("batch %d of %s", batch_id, settings.checkpoint)
         write(batch, f"{query_id}-{batch_id:010d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)

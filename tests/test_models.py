@@ -133,4 +133,5 @@ def test_outliers_are_the_faults_that_stay_within_all_limits(spark):
     unusual = values(scored.where("is_unusual"), "event_ts", "strongest_signal")
     there_and_back = [(at(3_900), "clock_slip"), (at(3_910), "clock_slip")]
     assert unusual == [(at(1_000), "phase_slip"), *there_and_back]
+    assert values(scored.where("missed_by_rules"), "event_ts", "strongest_signal") == unusual
     assert len(rows(scored)) == len(made)

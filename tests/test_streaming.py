@@ -151,6 +151,36 @@ def test_cooldown_timers_survive_restart_and_crash(spark, rig, monkeypatch, afte
     assert values(outputs.set_aside.read(spark), "payload") == ["{cut"]
 
 
+def test_counts_survive_a_crash_between_output_and_checkpoint(spark, rig, monkeypatch):
+    run = partial(rig.run, monitors.start_status, rig.telemetry, rig.table)
+    rig.send(*warnings_at(0, 1))
+    crash(monkeypatch, run, KeyedTable, "upsert", after_writing=True)
+    rig.send(*warnings_at(2))
+    run()
+    assert values(monitors.status_table(rig.table).read(spark), "records") == [3]
+
+
+def test_first_copies_survive_a_crash_between_output_and_checkpoint(spark, rig, monkeypatch):
+    clean = rig.site.topic(names.CLEAN_TELEMETRY_TOPIC)
+    run = partial(rig.run, start_dedup, rig.telemetry, clean)
+    rig.send(*warnings_at(0, 0))
+    crash(monkeypatch, run, AppendTable, "append", after_writing=True)
+    rig.send(*warnings_at(0, 1))
+    run()
+    assert values(clean.read(spark), "offset_no") == [0, 3]
+
+
+def test_incidents_survive_a_crash_between_output_and_checkpoint(spark, rig, monkeypatch):
+    topic = names.MODEL_ALERT_TOPIC
+    run = partial(rig.run, monitors.start_incidents, rig.site.topic(topic), rig.table)
+    rig.send((0, alert(0)), topic=topic)
+    crash(monkeypatch, run, KeyedTable, "upsert", after_writing=True)
+    rig.send((0, alert(0)), (1, alert(-5)), topic=topic, offset=0)
+    run()
+    incidents = monitors.incident_table(rig.table).read(spark)
+    assert values(incidents, "start_ts", "alerts") == [(at(-5), 2)]
+
+
 def test_wall_clock_mode_ignores_arrival_times(spark, rig):
     outputs, began = DetectorOutputs.for_rules(rig.site), datetime.now(UTC).replace(microsecond=0)
     for seconds in [(0, 1_000), (2_000,)]:
