@@ -1,4 +1,4 @@
-"""Upkeep of the archive. Every job here can be stopped at any point and simply be run again."""
+"""Upkeep of the archive. Rebuild, merge, fill and compaction can be stopped and run again."""
 
 from collections.abc import Collection
 from datetime import date
@@ -82,11 +82,6 @@ def republish(rows: DataFrame, topic: Topic) -> DataFrame:
     In a folder topic each message counts as having arrived when it was measured.
     """
     sent = republished(rows)
-    messages = sent.select(
-        F.lit(0).alias("partition_no"),
-        F.monotonically_increasing_id().alias("offset_no"),
-        F.col("event_ts").alias("appended_at"),
-        "payload",
-    )
+    messages = sent.select(F.col("event_ts").alias("appended_at"), "payload")
     topic.publish(messages, new_commit("republish"))
     return sent

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hertzline import names, schemas
 from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.archive import open_archive
+from hertzline.sources.folders import Folder
 from hertzline.sources.landing import PollTable
 from hertzline.sources.site import Site
 from hertzline.sources.topics import FolderTopic, stream_folder
@@ -34,18 +35,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    site = Site(data_dir)
-    match name if site.exists(spark) else None:
-        case "telemetry_history":
-            return open_archive(site.history).read(spark)
-        case "alert_index":
-            return open_alert_store(site.alert_store).read(spark)
-        case "telemetry_topic":
-            return site.topic(names.TELEMETRY_TOPIC).read(spark)
-        case "alert_topic":
-            logs = (site.topic(topic).read(spark) for topic in names.ALERT_TOPICS)
-            return reduce(DataFrame.unionByName, logs)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path, site = table_path(data_dir, name), Site(data_dir)
+    if not Folder(spark, path).exists() and site.exists(spark):
+        match name:
+            case "telemetry_history":
+                return open_archive(site.history).read(spark)
+            case "alert_index":
+                return open_alert_store(site.alert_store).read(spark)
+            case "telemetry_topic":
+                return site.topic(names.TELEMETRY_TOPIC).read(spark)
+            case "alert_topic":
+                logs = (site.topic(topic).read(spark) for topic in names.ALERT_TOPICS)
+                return reduce(DataFrame.unionByName, logs)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

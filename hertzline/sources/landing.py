@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hertzline.operators.measures import row_count
 from hertzline.operators.sequences import with_preceding
 from hertzline.schemas import POLL
-from hertzline.sources.tables import AppendTable
-from hertzline.sources.topics import stream_folder
+from hertzline.sources.topics import file_stream, stream_folder
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,7 @@ class PollTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The polls that have landed so far."""
-        return AppendTable(self.path, POLL).read(spark)
+        return spark.read.schema(POLL).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The polls as they land."""
@@ -43,10 +42,7 @@ class PollFiles:
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The polls as they land."""
-        reader = spark.readStream
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._as_polls(reader.text(self.path, wholetext=True, recursiveFileLookup=True))
+        return self._as_polls(file_stream(spark, max_files).text(self.path, wholetext=True))
 
     @staticmethod
     def _as_polls(files: DataFrame) -> DataFrame:
@@ -83,9 +79,5 @@ def read_collector_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_collector_files(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of JSON-lines files, as finished files land."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.text(path, recursiveFileLookup=True)
-    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+    """The ``line_text`` of JSON-lines files, as finished files land."""
+    return file_stream(spark, max_files).text(path).withColumnRenamed("value", "line_text")

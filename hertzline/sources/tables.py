@@ -61,8 +61,8 @@ class SnapshotTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of the newest version."""
-        return spark.read.parquet(Folder(spark, self.path).current().path)
+        """The rows of the newest version, or of the whole folder if it has no versions."""
+        return read_folder(Folder(spark, self.path).current(), schema=None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as the next version and return them as read back."""

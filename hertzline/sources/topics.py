@@ -7,17 +7,18 @@ job runs on either.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hertzline.operators.offsets import end_offsets, start_offsets, unread_records
-from hertzline.schemas import LOG_RECORD, LONG, STRING, record
+from hertzline.operators.offsets import start_offsets, unread_records
+from hertzline.schemas import LOG_RECORD, LONG, STRING, conform, record
 from hertzline.sources.folders import Folder
-from hertzline.sources.tables import AppendTable
+from hertzline.sources.tables import AppendTable, read_folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -27,7 +28,9 @@ Start = str | DataFrame
 """Where a first run begins: ``earliest``, ``latest``, or rows of (topic, partition_no,
 next_offset). Partitions without such a row begin at their end."""
 
+_PARTITION_BITS = 48
 _POSITION = record(topic=STRING, partition_no=LONG, next_offset=LONG)
+_NEWEST_FILE = record(micros=LONG)
 _KEYED_RECORD = StructType([*LOG_RECORD, *record(key=STRING)])
 
 
@@ -50,24 +53,27 @@ class Topic(Log, Protocol):
         """Append the payloads as messages with a null key."""
 
 
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of the files that arrive anywhere below a folder, so many per micro-batch."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None
 ) -> DataFrame:
     """The Parquet files that arrive below a folder, which is created if nothing has come yet."""
     Folder(spark, path).create()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return file_stream(spark, max_files).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A log kept as Parquet files, with exactly-once writes. Its batch size counts files.
 
-    A published message keeps the place and arrival time of the record that caused it. Offsets are
-    therefore unique and the same in every replay, but not contiguous. Without a name, reading
-    returns every topic in the folder.
+    A published message keeps the place of the record that caused it. Places are therefore unique
+    and the same in every replay, but offsets need not be contiguous or rise. Messages without a
+    place get a partition per commit. Without a name, reading returns every topic in the folder.
     """
 
     path: str
@@ -79,28 +85,48 @@ class FolderTopic:
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
-        records = self._own(stream_folder(spark, self.path, LOG_RECORD, batch_size))
-        if isinstance(start, str) and start == EARLIEST:
-            return records
-        first_run = AppendTable(f"{checkpoint}/start", _POSITION)
-        first_run.append(self._positions(spark, start), "first-run")
-        return unread_records(records, first_run.read(spark))
+        first_run = Folder(spark, checkpoint) / "start"
+        if not first_run.exists():
+            noted = Folder(spark, checkpoint).stage(partial(self._note_start, spark, start))
+            noted.move_to(first_run)
+
+        records = stream_folder(spark, self.path, LOG_RECORD, batch_size)
+        if (time := first_run / "time").exists():
+            [newest] = read_folder(time, _NEWEST_FILE).first()
+            records = records if newest is None else records.where(_file_micros() > newest)
+        if (offsets := first_run / "offsets").exists():
+            records = unread_records(records, read_folder(offsets, _POSITION))
+        return self._own(records)
 
     def publish(self, messages: DataFrame, commit: str) -> None:
         if self.name is None:
             raise ValueError(f"the topic in {self.path} needs a name to be written to")
+        if "offset_no" not in messages.columns:
+            own_partition = F.shiftrightunsigned(F.xxhash64(F.lit(commit)), 64 - _PARTITION_BITS)
+            place = {"partition_no": own_partition, "offset_no": F.monotonically_increasing_id()}
+            messages = messages.withColumns(place)
         records = messages.withColumn("topic", F.lit(self.name)).select(*LOG_RECORD.names)
         AppendTable(self.path, _KEYED_RECORD).append(records, commit)
 
     def _own(self, records: DataFrame) -> DataFrame:
         return records.where(F.col("topic") == self.name) if self.name else records
 
-    def _positions(self, spark: SparkSession, start: Start) -> DataFrame:
-        if not isinstance(start, str):
-            return start_offsets(self.read(spark), start)
-        if start != LATEST:
+    def _note_start(self, spark: SparkSession, start: Start, path: str) -> None:
+        """Write down where a first run begins, so that later runs ignore what they are told."""
+        if isinstance(start, DataFrame):
+            positions = conform(start_offsets(self.read(spark), start), _POSITION)
+            positions.write.parquet(f"{path}/offsets")
+        elif start == LATEST:
+            stored = read_folder(Folder(spark, self.path).create(), LOG_RECORD)
+            stored.agg(F.max(_file_micros()).alias("micros")).write.parquet(f"{path}/time")
+        elif start == EARLIEST:
+            Folder(spark, path).create()
+        else:
             raise ValueError(f"unknown start position {start!r}")
-        return end_offsets(self.read(spark))
+
+
+def _file_micros() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

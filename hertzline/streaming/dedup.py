@@ -15,7 +15,7 @@ _PLACE = ("partition_no", "offset_no")
 
 
 def _first_places(records: DataFrame) -> DataFrame:
-    """The place of each measurement's first record. A record that names none stands for itself."""
+    """The first place of each new measurement. A record that names none stands for itself."""
     own_place = F.when(~all_present(*_MEASUREMENT), F.concat_ws("-", *_PLACE))
     # The batch time comes first, so that a straggler cannot displace what has been passed on.
     seniority = F.struct(F.current_timestamp().alias("batch_time"), *LOG_ORDER)
@@ -23,7 +23,8 @@ def _first_places(records: DataFrame) -> DataFrame:
         decode_telemetry(records, *_MEASUREMENT)
         .withColumn("seniority", seniority)
         .groupBy(*_MEASUREMENT, own_place.alias("own_place"))
-        .agg(F.min("seniority").alias("first"))
+        .agg(F.min("seniority").alias("first"), F.max("seniority.batch_time").alias("last_seen"))
+        .where(F.col("first.batch_time") == F.col("last_seen"))
         .select("first.partition_no", "first.offset_no", F.lit(True).alias("is_first"))
     )
 
@@ -36,13 +37,13 @@ def start_dedup(
     ``dropDuplicates`` would keep an arbitrary record of a micro-batch, and shuffle every copy of a
     measurement to one task. Here the state holds just the place of each measurement's first record,
     found by an aggregate that combines copies before the shuffle. A micro-batch carries its records
-    and those places side by side, and a record passes if its place is among them.
+    and those places side by side, and one record passes for each of the places.
     """
 
     def write(batch: DataFrame, commit: str) -> None:
-        passes = F.bool_or("is_first").over(Window.partitionBy(*_PLACE))
-        marked = batch.withColumn("passes", passes)
-        clean.publish(marked.where(F.col("passes") & F.col("is_first").isNull()), commit)
+        mark_first = Window.partitionBy(*_PLACE).orderBy(F.desc_nulls_last("is_first"))
+        marked = batch.withColumn("passes", F.lag("is_first").over(mark_first))
+        clean.publish(marked.where("passes"), commit)
 
     records = stream.read(spark, telemetry).drop("topic")
     both = records.unionByName(_first_places(records), allowMissingColumns=True)

@@ -20,7 +20,7 @@ from hertzline.schemas import (
     VERDICT,
     record,
 )
-from hertzline.session import cached, side_by_side, spread
+from hertzline.session import cached, side_by_side
 from hertzline.settings import DeviationSettings, RuleSettings, ScoringSettings
 from hertzline.sources.site import Site
 from hertzline.sources.tables import AppendTable, KeyedTable
@@ -114,7 +114,7 @@ def start_rule_detector(
     def write(batch: DataFrame, commit: str) -> None:
         if timers.has_commit(batch.sparkSession, commit):
             return
-        records = rules.inspect_records(spread(batch), "clock")
+        records = rules.inspect_records(stream.spread(batch), "clock")
         with cached(rules.findings(records, settings)) as findings:
             send(findings, commit)
 
@@ -142,7 +142,7 @@ def start_scorer(
     }
 
     def write(batch: DataFrame, commit: str) -> None:
-        with cached(with_fault(spread(batch))) as checked:
+        with cached(with_fault(stream.spread(batch))) as checked:
             scored = model.score(checked.where(F.col("fault").isNull()).drop("payload"))
             with cached(detectors.with_model_verdict(scored, settings), now=True) as judged:
                 scores = judged.withColumns(provenance).select(*VERDICT.names)

@@ -12,9 +12,6 @@ from hertzline.streaming.runner import StreamSettings, start_job
 
 COLLECTOR_SOURCE = "collector"
 
-# In a folder topic, ingest publishes in partition 0.
-_PARTITION_NO = 1
-
 
 def start_failover(
     lines: DataFrame,
@@ -22,15 +19,10 @@ def start_failover(
     stream: StreamSettings,
     settings: IngestSettings = IngestSettings(),
 ) -> StreamingQuery:
-    """Start publishing a telemetry record for each reading in a stream of the collector's lines.
-
-    In a folder topic, a line that its file repeats counts as one record delivered again.
-    """
+    """Start publishing a telemetry record for each reading in a stream of collector lines."""
     readings = with_derived_columns(collected_readings(lines), settings.nominal_hz)
     origin = {"grid": F.lit(settings.grid), "source": F.lit(COLLECTOR_SOURCE)}
     messages = readings.withColumns(origin).select(
-        F.lit(_PARTITION_NO).alias("partition_no"),
-        F.shiftrightunsigned(F.xxhash64("file_name", "line_text"), 1).alias("offset_no"),
         F.coalesce("polled_at", "event_ts").alias("appended_at"),
         telemetry_message().alias("payload"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.operators.alerts import as_documents
 from hertzline.schemas import ALERT_DOCUMENT, STRING, TIMESTAMP, record
-from hertzline.session import cached, side_by_side, spread
+from hertzline.session import cached, side_by_side
 from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.tables import AppendTable
 from hertzline.sources.topics import Log
@@ -32,7 +32,7 @@ def start_indexer(
 
     def write(batch: DataFrame, commit: str) -> None:
         nonlocal indexed
-        with cached(as_documents(spread(batch)), now=True) as documents:
+        with cached(as_documents(stream.spread(batch)), now=True) as documents:
             accepted = documents.where("accepted").select(*ALERT_DOCUMENT.names)
             accepted = accepted.dropDuplicates(["doc_id"])
             rejected = documents.where(~F.col("accepted"))

@@ -13,7 +13,7 @@ from hertzline.functions import payloads
 from hertzline.operators import polls
 from hertzline.operators.telemetry import telemetry_message
 from hertzline.schemas import DEAD_LETTER, POLL_READING, RAW_RECORD
-from hertzline.session import cached, side_by_side, spread
+from hertzline.session import cached, side_by_side
 from hertzline.settings import IngestSettings
 from hertzline.sources.landing import PollSource
 from hertzline.sources.site import Site
@@ -71,7 +71,7 @@ def start_ingest(
     """Start ingesting. A good poll goes to telemetry and raw, a failed one only to dead letters."""
 
     def write(batch: DataFrame, commit: str) -> None:
-        with cached(polls.parse_polls(spread(batch)), now=True) as parsed:
+        with cached(polls.parse_polls(stream.spread(batch)), now=True) as parsed:
             whole_row = payloads.encode("*")
             readings = polls.poll_readings(parsed, settings)
             writes = []

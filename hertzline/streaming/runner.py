@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hertzline.session import spread
 from hertzline.sources.topics import EARLIEST, LATEST, Log, Start
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,10 @@ class StreamSettings:
         """The records of a log as a stream."""
         return source.stream(spark, self.checkpoint, self.start, self.batch_size)
 
+    def spread(self, batch: DataFrame) -> DataFrame:
+        """Share a backlog out among idle cores. A live batch would only end up in more files."""
+        return spread(batch) if self.until_caught_up else batch
+
 
 def start_job(
     stream: DataFrame, write: BatchWriter, settings: StreamSettings, output_mode: str = "append"
@@ -51,9 +56,12 @@ def start_job(
     """Start a checkpointed query that hands each micro-batch to ``write``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Lets a small cached result be written as few files. The session is the stream's own copy.
+        session = batch.sparkSession
+        session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # The query's id lives in the checkpoint. After a lost checkpoint, batch numbers start
         # again but under a new id, so that they are not mistaken for batches already written.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         log.info("batch %d of %s", batch_id, settings.checkpoint)
         write(batch, f"{query_id}-{batch_id:010d}")
 

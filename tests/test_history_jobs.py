@@ -9,6 +9,7 @@ from hertzline.jobs import history as upkeep
 from hertzline.schemas import COLLECTOR_LINE, small_frame
 from hertzline.sources.archive import read_history
 from hertzline.sources.tables import SnapshotTable
+from hertzline.sources.topics import FolderTopic
 from tests.support import at, history, history_row, log, polls, telemetry, values
 
 DAY = 86_400
@@ -63,3 +64,11 @@ def test_rebuild_replaces_everything_that_was_there(spark, archive, tmp_path):
         upkeep.rebuild(polls(spark, ["<r><f1>49.5</f1></r>", ""]), archive, letters.path)
         assert values(read_history(spark, archive), "frequency_hz") == [49.5]
         assert values(letters.read(spark), "dlq_reason") == ["fetch_fail"]
+
+
+def test_republished_messages_get_places_of_their_own(spark, archive, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), "telemetry")
+    topic.publish(log(spark, [(0, telemetry())]), "live")
+    for _ in range(2):
+        upkeep.republish(read_history(spark, archive), topic)
+    assert len(set(values(topic.read(spark), "partition_no", "offset_no"))) == 5

@@ -114,6 +114,22 @@ def test_latest_skips_only_what_was_there_at_the_first_start(spark, rig):
     assert values(read_history(spark, rig.site.history), "event_ts") == [at(1), at(2)]
 
 
+def test_latest_does_not_need_rising_offsets(spark, rig):
+    rig.stream = replace(rig.stream, start=LATEST)
+    for second, offset in [(0, 900), (1, 5)]:
+        rig.send(*warnings_at(second), offset=offset)
+        rig.run(start_archiver, rig.telemetry, rig.site.history)
+    assert values(read_history(spark, rig.site.history), "event_ts") == [at(1)]
+
+
+def test_latest_on_a_restart_skips_nothing(spark, rig):
+    for second in (0, 1):
+        rig.send(*warnings_at(second))
+        rig.run(start_archiver, rig.telemetry, rig.site.history)
+        rig.stream = replace(rig.stream, start=LATEST)
+    assert values(read_history(spark, rig.site.history), "event_ts") == [at(0), at(1)]
+
+
 def test_a_lost_checkpoint_does_not_hide_new_batches(spark, rig):
     rig.send(*warnings_at(0))
     rig.run(start_archiver, rig.telemetry, rig.site.history)
@@ -218,6 +234,15 @@ def test_dedup_remembers_measurements_across_a_restart(spark, rig):
     assert values(clean.read(spark), "offset_no") == [1, 2, 4, 5]
 
 
+def test_dedup_passes_a_record_that_is_delivered_again_only_once(spark, rig):
+    clean = rig.site.topic(names.CLEAN_TELEMETRY_TOPIC)
+    for deliveries in (2, 1):
+        for _ in range(deliveries):
+            rig.send((0, telemetry()), offset=0)
+        rig.run(start_dedup, rig.telemetry, clean)
+    assert values(clean.read(spark), "offset_no") == [0]
+
+
 def test_a_late_record_counts_but_does_not_set_the_status_back(spark, rig):
     for arrival in [(0, telemetry(0, 50.06)), (5, telemetry(-100_000))]:
         rig.send(arrival)
