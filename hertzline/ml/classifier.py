@@ -1,5 +1,6 @@
 """The anomaly classifier: a station numbering and a forest, saved together in versions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hertzline.ml.features import FEATURES, label_distribution, split, with_features
-from hertzline.ml.forest import fit_forest, with_probability
+from hertzline.ml.forest import fit_forest, training_examples, with_probability
 from hertzline.ml.station_index import StationIndex
 from hertzline.operators.detectors import DECISION_PROBABILITY
 from hertzline.schemas import DOUBLE, INT, LONG, STRING, record, small_frame
@@ -41,16 +42,19 @@ class AnomalyModel:
     version: int | None = None
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, settings: TrainingSettings, stations: StationIndex | None = None
-    ) -> "AnomalyModel":
-        """Fit on all the labelled rows. Pass their ``stations`` if these are numbered already."""
-        stations = stations or StationIndex.fit(rows)
-        examples = stations.encode(spread(rows))
-        forest = fit_forest(
-            examples, stations.rows, FEATURES, settings.trees, settings.max_depth, settings.seed
-        )
-        return cls(stations, forest)
+    def fit_each(cls, rows: DataFrame, options: Sequence[TrainingSettings]) -> list["AnomalyModel"]:
+        """Fit one model per setting on all the labelled rows, which are prepared only once."""
+        stations = StationIndex.fit(rows)
+        with training_examples(stations.encode(spread(rows)), stations.rows, FEATURES) as examples:
+            return [
+                cls(stations, fit_forest(examples, option.trees, option.max_depth, option.seed))
+                for option in options
+            ]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: TrainingSettings) -> "AnomalyModel":
+        """Fit on all the labelled rows."""
+        return cls.fit_each(rows, [settings])[0]
 
     @classmethod
     def train(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hertzline.functions.times import seconds_between
-from hertzline.ml.forest import fit_forest, with_probability
+from hertzline.ml.forest import fit_forest, training_examples, with_probability
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.sequences import earlier_rows, with_nearby
 from hertzline.session import spread
@@ -75,7 +75,8 @@ def fit(
     training: DataFrame, trees: int = 30, max_depth: int = 6, seed: int = 42
 ) -> RandomForestClassificationModel:
     """Fit the warning model on cases."""
-    return fit_forest(spread(training), training.count(), FEATURES, trees, max_depth, seed)
+    with training_examples(spread(training), training.count(), FEATURES) as examples:
+        return fit_forest(examples, trees, max_depth, seed)
 
 
 def predict(forest: RandomForestClassificationModel, new_cases: DataFrame) -> DataFrame:

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from functools import partial
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hertzline.functions.times import utc_date
 from hertzline.ml.classifier import AnomalyModel, require_both_labels
 from hertzline.ml.features import draw
 from hertzline.ml.forest import area_under_roc
-from hertzline.ml.station_index import StationIndex
 from hertzline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, record, small_frame
 from hertzline.session import side_by_side, spread
 from hertzline.settings import TrainingSettings
@@ -34,42 +32,44 @@ _SETTING_RESULT = record(
 )
 
 
-def _held_out_auc(
-    training: DataFrame,
-    test: DataFrame,
-    settings: TrainingSettings,
-    stations: StationIndex | None = None,
-) -> float | None:
-    model = AnomalyModel.fit(training, settings, stations)
+def _held_out_auc(model: AnomalyModel, test: DataFrame) -> float | None:
     return area_under_roc(model.score(spread(test)), "p_anom")
 
 
+def _calendar(rows: DataFrame) -> list[Row]:
+    """Per day, in order: its rows, its anomalies, and the stations that first occur on it."""
+    is_debut = F.col("day") == F.min("day").over(Window.partitionBy("station"))
+    days = (
+        rows.groupBy("station", utc_date("event_ts").alias("day"))
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("anomalies"))
+        .withColumn("is_debut", is_debut)
+        .groupBy("day")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("anomalies").alias("anomalies"),
+            F.count_if("is_debut").alias("debuts"),
+        )
+    )
+    return sorted(days.collect())
+
+
 def forward_validation(
     rows: DataFrame, settings: TrainingSettings = TrainingSettings(), days: int = 3
 ) -> DataFrame:
     """Test on each of the last days a classifier that was fitted on the days before it."""
-    spark, day = rows.sparkSession, utc_date("event_ts")
-    station_days = rows.groupBy("station", day.alias("day")).agg(
-        F.count("*").alias("rows"), F.sum("label").alias("anomalies")
-    )
-    debuts = rows.groupBy("station").agg(F.min(day).alias("day")).groupBy("day").count()
-    calendar = sorted(
-        station_days.groupBy("day")
-        .agg(F.sum("rows").alias("rows"), F.sum("anomalies").alias("anomalies"))
-        .join(debuts.withColumnRenamed("count", "debuts"), "day", "left")
-        .collect()
-    )
+    spark, day, calendar = rows.sparkSession, utc_date("event_ts"), _calendar(rows)
 
-    def judge(test_date: date, size: int, anomalies: int, debuts: int | None) -> tuple:
-        earlier = [entry for entry in calendar if entry.day < test_date]
+    def judge(test: Row) -> tuple:
+        earlier = [entry for entry in calendar if entry.day < test.day]
         train_rows = sum(entry.rows for entry in earlier)
         train_anomalies = sum(entry.anomalies for entry in earlier)
         auc = None
-        if 0 < train_anomalies < train_rows and 0 < anomalies < size:
-            auc = _held_out_auc(rows.where(day < test_date), rows.where(day == test_date), settings)
-        return test_date, train_rows, size, anomalies, debuts or 0, auc
+        if 0 < train_anomalies < train_rows and 0 < test.anomalies < test.rows:
+            model = AnomalyModel.fit(rows.where(day < test.day), settings)
+            auc = _held_out_auc(model, rows.where(day == test.day))
+        return test.day, train_rows, test.rows, test.anomalies, test.debuts, auc
 
-    trials = [partial(judge, *entry) for entry in calendar[-days:]]
+    trials = [partial(judge, entry) for entry in calendar[-days:]]
     return small_frame(spark, side_by_side(spark, trials, CONCURRENT_FITS), _DAY_RESULT)
 
 
@@ -93,8 +93,7 @@ def tune(
 
     def areas_in_fold(number: int) -> list[float]:
         training, test = rows.where(fold != number), rows.where(fold == number)
-        stations = StationIndex.fit(training)
-        areas = (_held_out_auc(training, test, option, stations) for option in options)
+        areas = (_held_out_auc(model, test) for model in AnomalyModel.fit_each(training, options))
         return [0.5 if area is None else area for area in areas]
 
     trials = [partial(areas_in_fold, number) for number in range(folds)]

@@ -14,6 +14,9 @@ from hertzline.sources.dataset import TABLES, table_path
 ORIGIN = datetime(2024, 3, 1, 12, tzinfo=UTC)
 QUERIES_AT_ONCE = 6
 
+# On small tables, generated code is thrown away before the optimizing compiler could pay off.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def at(seconds):
     """The time that many seconds after ``ORIGIN``."""

@@ -1,4 +1,4 @@
-"""The detectors' rules on their limits."""
+"""The detectors' rules on their limits. The faulty records are made up for the tests."""
 
 import json
 import math
