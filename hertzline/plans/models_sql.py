@@ -64,16 +64,17 @@ FEATURE_DRIFT = f"""
 WITH {_USABLE}, {TELEMETRY}, {_FEATURE_NAMES},
 samples AS (
     SELECT *, true AS old FROM usable UNION ALL SELECT *, false FROM ({_features("telemetry")})),
+counted AS (
+    SELECT feature, x, count(*) FILTER (old) AS olds, count(*) FILTER (NOT old) AS news
+    FROM {_long_form("samples")} GROUP BY ALL),
 compared AS (
-    SELECT feature, old,
-           count(*) FILTER (old) OVER so_far / nullif(count(*) FILTER (old) OVER w, 0)
-           - count(*) FILTER (NOT old) OVER so_far / nullif(count(*) FILTER (NOT old) OVER w, 0)
-               AS apart,
-           x < min(x) FILTER (old) OVER w OR x > max(x) FILTER (old) OVER w AS outside
-    FROM {_long_form("samples")}
-    WINDOW w AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
-SELECT feature, count(*) FILTER (old) AS history_rows, count(*) FILTER (NOT old) AS fresh_rows,
-       max(abs(apart)) AS distance, count(*) FILTER (outside) AS outside_range
+    SELECT *, sum(olds) OVER so_far / nullif(sum(olds) OVER w, 0)
+              - sum(news) OVER so_far / nullif(sum(news) OVER w, 0) AS apart,
+           x < min(if(olds > 0, x, NULL)) OVER w OR x > max(if(olds > 0, x, NULL)) OVER w AS outside
+    FROM counted WINDOW w AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
+SELECT feature, coalesce(sum(olds), 0)::BIGINT AS history_rows,
+       coalesce(sum(news), 0)::BIGINT AS fresh_rows, max(abs(apart)) AS distance,
+       coalesce(sum(news) FILTER (outside), 0)::BIGINT AS outside_range
 FROM feature_names LEFT JOIN compared USING (feature) GROUP BY feature
 """
 

@@ -31,7 +31,7 @@ class PollFiles:
     """Polls stored as one text file each, in ``<source>/<poller>/`` below the folder.
 
     A poll's time is that of its file and its id a hash of its place, so a replay yields the same
-    rows.
+    rows. Spark passes over empty files, so a poller that got nothing should write the failure mark.
     """
 
     path: str

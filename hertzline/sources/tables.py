@@ -138,22 +138,23 @@ class DailyTable:
         transform: Callable[[DataFrame], DataFrame],
         days: Collection[date] | None = None,
     ) -> None:
-        """Replace days by a transformation of their own rows.
+        """Replace days by a transformation of their own rows, sorted by time within each file.
 
         A day that receives new files in the meantime is left as it is, for the next run.
         """
         root = Folder(spark, self.path)
         files = {day.name: day.current().children() for day in self.day_folders(spark, days)}
-        for day in self._stage(transform(self.read(spark, days))).children():
+        for day in self._stage(transform(self.read(spark, days)), "event_ts").children():
             target = root / day.name
             if target.current().children() == files.get(day.name):
                 day.move_to(target.next_version())
 
-    def _stage(self, rows: DataFrame) -> Folder:
+    def _stage(self, rows: DataFrame, *order: str) -> Folder:
         """Write by day. Rebalancing gives a quiet day one file and splits a busy day over many."""
         balanced = conform(rows, self.schema).hint("rebalance", DAY_COLUMN)
+        in_order = balanced.sortWithinPartitions(DAY_COLUMN, *order)
         root = Folder(rows.sparkSession, self.path)
-        return root.stage(balanced.write.partitionBy(DAY_COLUMN).parquet)
+        return root.stage(in_order.write.partitionBy(DAY_COLUMN).parquet)
 
 
 @dataclass(frozen=True)

@@ -27,11 +27,16 @@ def leaves(text):
         return None
     found = defaultdict(str)
     for child in reversed(root.childNodes if root.tagName == "r" else []):
-        texts = (node.data for node in child.childNodes if isinstance(node, minidom.Text))
-        found[child.nodeName] = "".join(texts)
+        found[child.nodeName] = _text_within(child)
     return found
 
 
+def _text_within(node):
+    if isinstance(node, minidom.Text):
+        return node.data
+    return "".join(map(_text_within, node.childNodes))
+
+
 def decimal(text):
     return float(text) if re.fullmatch(DECIMAL, text) else None
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from hertzline.session import SESSION_SETTINGS
 from tests.awkward_data import write_dataset
-from tests.support import Dataset
+from tests.support import SHORT_RUN_JVM_OPTIONS, Dataset
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark():
     settings = {
         **SESSION_SETTINGS,
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",

@@ -10,7 +10,7 @@ from hertzline.schemas import COLLECTOR_LINE, small_frame
 from hertzline.sources.archive import read_history
 from hertzline.sources.tables import SnapshotTable
 from hertzline.sources.topics import FolderTopic
-from tests.support import at, history, history_row, log, polls, telemetry, values
+from tests.support import at, history, history_row, log, polls, rows, telemetry, values
 
 DAY = 86_400
 
@@ -58,6 +58,15 @@ def test_compaction_leaves_one_file_and_one_copy(spark, archive):
     assert values(all_days, *figures) == [(2, 2, 1, 1), (3, 1, 1, 1)]
 
 
+def test_compacted_files_are_in_time_order(spark, archive):
+    backwards = [history_row(second) for second in range(50, 0, -1)]
+    upkeep.import_history(history(spark, backwards), archive)
+    upkeep.compact(spark, archive)
+    for file in read_history(spark, archive).inputFiles():
+        times = [row["event_ts"] for row in rows(spark.read.parquet(file))]
+        assert times == sorted(times)
+
+
 def test_rebuild_replaces_everything_that_was_there(spark, archive, tmp_path):
     letters = SnapshotTable(str(tmp_path / "letters"))
     for _ in range(2):
