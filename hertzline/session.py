@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hertzline.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,10 +59,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    path = work_folder(spark, name)
+    return _written(frame, work_folder(frame.sparkSession, name))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose tables are removed when the block ends."""
+    with (Folder(spark, shared_folder(spark)) / "hertzline").temporary(name) as folder:
+        yield lambda frame: _written(frame, (folder / uuid.uuid4().hex).path)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def drain(frame: DataFrame) -> None:

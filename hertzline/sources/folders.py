@@ -5,7 +5,8 @@ never overwritten or deleted: to replace it, a job publishes the next numbered v
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers other than Spark."""
+        system, path = self._locate()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -68,6 +75,16 @@ class Folder:
         write(staged.path)
         return staged
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator["Folder"]:
+        """A new folder inside this one, which is removed with its content when the block ends."""
+        made = (self / f"{name}-{uuid.uuid4().hex}").create()
+        try:
+            yield made
+        finally:
+            system, path = made._locate()
+            system.delete(path, True)
+
     def versions(self) -> list["Folder"]:
         """The published versions, oldest first."""
         return self.children("v" + "[0-9]" * _VERSION_DIGITS)
