@@ -17,14 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hertzline.llm.batches import bounds_of, hashed_grams, row_sums, text_slices
-from hertzline.llm.frames import ids_and_texts
+from hertzline.llm.frames import ids_and_texts, narrowed_to
 from hertzline.operators.components import connected_components
 from hertzline.operators.joins import lookup
 from hertzline.session import spread
 
-# So many keys of 8 bytes may be broadcast to pick their rows. With more, the texts are shuffled.
-MAX_BROADCAST_KEYS = 2_000_000
-
 # The first pass counts this many times the share of shingles in which linked sets can differ.
 _SCREENING_FACTOR = Fraction(5, 3)
 _SET = "doc_id long, row_key long, key long, size long, shingles array<long>"
@@ -74,10 +71,8 @@ def points_in_cells(
     share = min(_SCREENING_FACTOR * (1 - settings.fraction), 1)
     sketches = keep(shingle_sets(spread(texts), settings.shingle_words, share))
     chosen = keep(_not_ruled_out(sketches, settings))
-    if chosen.count() <= MAX_BROADCAST_KEYS:
-        chosen = F.broadcast(chosen)
-    chosen_texts = texts.join(chosen, "row_key", "left_semi").distinct()
-    sets = keep(shingle_sets(chosen_texts, settings.shingle_words).select("key", "size", "shingles"))
+    picked = narrowed_to(texts, chosen).join(chosen, "row_key", "left_semi").distinct()
+    sets = keep(shingle_sets(picked, settings.shingle_words).select("key", "size", "shingles"))
 
     rare = keep(_rarest_shingles(sets, settings))
     hubs = rare.groupBy("shingle").agg(F.min("key").alias("a"))

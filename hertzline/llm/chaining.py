@@ -108,7 +108,9 @@ class Aligner:
 
     def passages(self, seeds: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
         """The passages around seeds of (position, position in the source). They may overlap."""
-        for chain in collinear_chains(self._matches(seeds), self._settings.gap_cost):
+        runs = dict(self._matches(seeds))
+        yield from (run for run in runs.values() if run.end - run.start >= self._settings.min_words)
+        for chain in collinear_chains(runs.keys(), self._settings.gap_cost):
             parts = [([chain[0]], [])]
             for earlier, later in pairwise(chain):
                 if (edits := self.edits_between(earlier, later)) is None:
@@ -128,17 +130,25 @@ class Aligner:
                 return edits
         return None
 
-    def _matches(self, seeds: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
-        """Runs of equal words that begin at a seed. A seed inside a known run adds nothing."""
-        width, reached, settled = self._settings.seed_words, {}, 0
+    def _matches(self, seeds: Iterable[tuple[int, int]]) -> Iterator[tuple[Alignment, Alignment]]:
+        """The equal words from a seed on, and the whole run of equal words around the seed.
+
+        A seed is skipped if it lies in a run that is known, or so deep inside a passage that the
+        words it could add are covered already.
+        """
+        width, least = self._settings.seed_words, self._settings.min_words
+        reached, settled = {}, range(0)
         for at, source_at in sorted(seeds):
-            if at + width > max(reached.get(source_at - at, 0), settled):
-                length = self._equal_words(at, source_at, step=1)
-                reached[source_at - at] = at + length
-                if length >= self._settings.min_words:
-                    settled = at + length
-                if length >= width:
-                    yield Alignment(at, at + length, source_at, source_at + length)
+            if at < reached.get(source_at - at, 0) or at in settled:
+                continue
+            ahead = self._equal_words(at, source_at, step=1)
+            back = self._equal_words(at - 1, source_at - 1, step=-1)
+            reached[source_at - at] = at + ahead
+            run = Alignment(at - back, at + ahead, source_at - back, source_at + ahead)
+            if at >= settled.stop:
+                settled = range(run.start + least - width, run.end - least + 1)
+            if ahead >= width:
+                yield run._replace(start=at, source_start=source_at), run
 
     def _accepted(self, parts: list[tuple[list[Alignment], list[int]]]) -> Iterator[Alignment]:
         """Extend parts of a chain. One with too many edits is split at its worst gap."""
@@ -154,25 +164,17 @@ class Aligner:
                 worst = gaps.index(max(gaps))
                 parts.append((matches[: worst + 1], gaps[:worst]))
                 parts.append((matches[worst + 1 :], gaps[worst + 1 :]))
-            else:
-                exact = self._extended(matches[0], matches[0], 0, edits_in_a_row=0)
-                if exact.end - exact.start >= self._settings.min_words:
-                    yield exact
-
-    def _extended(
-        self, first: Alignment, last: Alignment, edits: int, edits_in_a_row: int = _EDITS_AT_ENDS
-    ) -> Alignment:
-        before, source_before, early = self._grow(
-            first.start - 1, first.source_start - 1, -1, edits_in_a_row
-        )
-        end, source_end, late = self._grow(last.end, last.source_end, 1, edits_in_a_row)
+
+    def _extended(self, first: Alignment, last: Alignment, edits: int) -> Alignment:
+        before, source_before, early = self._grow(first.start - 1, first.source_start - 1, step=-1)
+        end, source_end, late = self._grow(last.end, last.source_end, step=1)
         return Alignment(before + 1, end, source_before + 1, source_end, early + edits + late)
 
-    def _grow(self, at: int, source_at: int, step: int, in_a_row: int) -> tuple[int, int, int]:
+    def _grow(self, at: int, source_at: int, step: int) -> tuple[int, int, int]:
         """The first positions in both texts that are not worth aligning, and the edits spent."""
         spent = 0
         while True:
-            fronts = islice(self._fronts(at, source_at, step), in_a_row + 1)
+            fronts = islice(self._fronts(at, source_at, step), _EDITS_AT_ENDS + 1)
             gain, edits, words, drift = max(
                 (min(words, words + drift) - _WORDS_PER_EDIT * edits, edits, words, drift)
                 for edits, front in enumerate(fronts)

@@ -12,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Chunks reach tasks by hash, so a task must get several for the load to even out.
 CHUNKS_PER_PARTITION = 4
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def chunk_count(spark: SparkSession) -> int:
     """Into how many chunks to cut a table so that all tasks of a shuffle get a like share."""
@@ -33,6 +35,16 @@ def carrying(frame: DataFrame, replaced: Iterable[str], /, **working: Column) ->
     return frame.select(F.struct(*kept).alias("row"), *named)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a join on one column of longs the shuffle of rows that will find no partner.
+
+    That takes a broadcast of the keys. If they are too many for it, all rows are returned.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, even if the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -152,7 +152,7 @@ def _links_in_lots(dealt: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 class _Lot:
-    """The points of one task. Those that ``probe`` search an R-tree of those that are ``indexed``."""
+    """The points of one task. The ``probes`` search an R-tree of those that are ``indexed``."""
 
     def __init__(self, lot: pa.Table, settings: JoinSettings):
         sets = lot["shingles"].combine_chunks()
@@ -182,8 +182,10 @@ class _Lot:
                 waiting, at_once = waiting[at_once:], 8 * at_once
 
     def _verified(self, probe: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._tokens[self._bounds[probe] : self._bounds[probe + 1]], self._sizes[others]
+        own = self._tokens[self._bounds[probe] : self._bounds[probe + 1]]
+        sizes = self._sizes[others]
         self._in_probe[own] = True
         shared = self._in_probe[self._tokens[ranges(self._bounds[others], sizes)]]
         self._in_probe[own] = False
-        return others[reaches(row_sums(shared, bounds_of(sizes)), len(own) + sizes, self._threshold)]
+        overlaps = row_sums(shared, bounds_of(sizes))
+        return others[reaches(overlaps, len(own) + sizes, self._threshold)]

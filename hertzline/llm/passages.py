@@ -3,8 +3,10 @@
 1. Every text gives seeds: the minimizers among its runs of ``seed_words`` words.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents
    thus makes a million matches per seed, not their square.
-3. The words around those first occurrences are sent, in blocks, to the documents that match them.
-4. Each document chains its matches per source, aligns the chains, and loses what they cover.
+3. Where a text is a mosaic of seeds that occurred first in different places, those places may all
+   lack the passage as a whole. There every run of ``min_words`` words becomes a further seed.
+4. The words around the first occurrences are sent, in blocks, to the documents that match them.
+5. Each document chains its matches per source, aligns the chains, and loses what they cover.
 """
 
 from collections import defaultdict
@@ -29,12 +31,13 @@ from hertzline.llm.batches import (
     utf8,
 )
 from hertzline.llm.chaining import Aligner, Alignment, PassageSettings
-from hertzline.llm.frames import ids_and_texts
+from hertzline.llm.frames import ids_and_texts, narrowed_to
 from hertzline.operators.joins import lookup
 from hertzline.session import materialize, spread, temporary_tables
 
 BLOCK_WORDS = 128
 
+_SEED = "seed long, doc_id long, position int"
 _SEED_FIELDS = ("position", "source_position")
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
 _OUTCOME = pa.struct(
@@ -56,19 +59,25 @@ def remove_repeated_passages(
     its source, the ``source_id``, and the ``source_word`` at which it begins there. Words are runs
     without ASCII white space, compared with A to Z in lower case.
 
-    Texts that share ``2 * seed_words - 2`` words in a row share a seed. As a document is aligned
-    only with the first holders of its seeds, a passage is missed if every seed in it had already
-    appeared, as part of a short quotation, before the passage first did.
+    Every exact repeat of ``min_words`` words is found. A repeat with edits needs an intact seed
+    that occurs first in its source; any ``2 * seed_words - 2`` words in a row hold a seed.
 
     Every row is returned. Texts without such a passage, null ones too, stay as they are. Rows with
     a null id take no part, and rows that share an id are not compared with each other.
     """
     texts = ids_and_texts(docs)
     with temporary_tables(docs.sparkSession, "passages") as keep:
-        seeds = spread(texts.where(F.col("doc_id").isNotNull())).mapInArrow(
-            partial(_seeds, settings=settings), "seed long, doc_id long, position int"
+        identified = spread(texts.where(F.col("doc_id").isNotNull()))
+        seeds = identified.mapInArrow(partial(_minimizers, settings=settings), _SEED)
+        short = keep(_first_matches(keep(seeds)))
+        long = _first_matches(keep(_mosaic_seeds(texts, short, settings)))
+        matches = materialize(
+            short.unionByName(long)
+            .where(F.col("source_id") < F.col("doc_id"))
+            .groupBy("doc_id", "source_id")
+            .agg(F.collect_list(F.struct(*_SEED_FIELDS)).alias("seeds")),
+            "matches",
         )
-        matches = materialize(_first_matches(keep(seeds)), "matches")
 
     def align(text: pa.Array, sources: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(text))
@@ -91,7 +100,7 @@ def remove_repeated_passages(
     )
 
 
-def _seeds(
+def _minimizers(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     """The least runs of each window. A window is shorter than a seed, so that seeds overlap."""
@@ -106,31 +115,66 @@ def _seeds(
         chosen = grams == least
         for back in range(1, window):
             chosen[back:] |= grams[back:] == least[:-back]
-        at = np.flatnonzero(chosen)
-        yield pa.record_batch(
-            {
-                "seed": grams[at].view(np.int64),
-                "doc_id": batch["doc_id"].take(row[at]),
-                "position": (at - bounds[row[at]]).astype(np.int32),
-            }
-        )
+        yield _seed_batch(batch, grams, bounds, chosen)
+
+
+def _seed_batch(
+    batch: pa.RecordBatch, grams: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> pa.RecordBatch:
+    at = np.flatnonzero(chosen)
+    row = np.searchsorted(bounds, at, side="right") - 1
+    return pa.record_batch(
+        {
+            "seed": grams[at].view(np.int64),
+            "doc_id": batch["doc_id"].take(row),
+            "position": (at - bounds[row]).astype(np.int32),
+        }
+    )
 
 
 def _first_matches(seeds: DataFrame) -> DataFrame:
-    """Per document and source, the ``seeds`` of the document that occur first in that source."""
+    """Each later occurrence of a seed that several documents hold, with the place of the first."""
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
     firsts = (
         seeds.groupBy("seed")
         .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
         .where(F.col("first.source_id") < F.col("last_id"))
-        .select("seed", "first.*")
-    )
-    return (
-        lookup(seeds, firsts, ["seed"], "inner")
-        .where(F.col("doc_id") > F.col("source_id"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct(*_SEED_FIELDS)).alias("seeds"))
+        .drop("last_id")
     )
+    later = lookup(seeds, firsts, ["seed"], "inner").where(F.col("first") < place)
+    return later.select("doc_id", "position", "first.*")
+
+
+def _mosaic_seeds(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The runs of ``min_words`` words whose seeds all occurred before, but not in one piece."""
+    diagonal = F.xxhash64("source_id", F.col("source_position") - F.col("position"))
+    ordered = F.sort_array(F.collect_set(F.struct("position", diagonal.alias("diagonal"))))
+    matched = matches.groupBy("doc_id").agg(ordered.alias("matches"))
+    joined = narrowed_to(texts, matched.select("doc_id")).join(matched, "doc_id")
+    return joined.mapInArrow(partial(_mosaics, settings=settings), _SEED)
+
+
+def _mosaics(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    window = settings.seed_words - 1
+
+    def runs_within(position: np.ndarray, breaks: np.ndarray, margin: int) -> Iterator[slice]:
+        firsts, lasts = position[np.append(True, breaks)], position[np.append(breaks, True)]
+        stops = lasts + settings.seed_words + margin - settings.min_words + 1
+        return map(slice, np.maximum(firsts - margin, 0), np.maximum(stops, 0))
+
+    for batch in text_slices(batches):
+        grams, bounds = hashed_grams(batch["text"], settings.min_words)
+        chosen = np.zeros(len(grams), bool)
+        for own, matches in zip(np.split(chosen, bounds[1:-1]), batch["matches"]):
+            position, diagonal = map(np.asarray, matches.values.flatten())
+            apart = np.diff(position) > window
+            for tiled in runs_within(position, apart, margin=window - 1):
+                own[tiled] = True
+            for in_one_piece in runs_within(position, apart | (np.diff(diagonal) != 0), margin=0):
+                own[in_one_piece] = False
+        yield _seed_batch(batch, grams, bounds, chosen)
 
 
 def _evidence(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -151,7 +195,7 @@ def _evidence(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -
         F.collect_set("block").alias("blocks")
     )
     blocks = (
-        lookup(texts, wanted, ["doc_id"], "inner")
+        lookup(narrowed_to(texts, wanted.select("doc_id")), wanted, ["doc_id"], "inner")
         .withColumn("version", F.xxhash64("text"))
         .mapInArrow(_blocks, "source_id long, version long, block long, hashes binary")
         .distinct()

@@ -41,7 +41,7 @@ class CountTree:
             self._levels.insert(0, level)
 
     def candidates(self, point: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """The numbers of all points whose sets may be so similar to this one, the likeliest first."""
+        """The numbers of all points whose sets may be so similar to this one, likeliest first."""
         size, boxes = point.sum(), np.zeros(1, np.intp)
         for corners, smallest in self._levels:
             boxes = (FAN_OUT * boxes[:, None] + np.arange(FAN_OUT)).ravel()
