@@ -1,6 +1,7 @@
 """Jobs that fit, save and apply models."""
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from hertzline.ml.forest import area_under_roc
 from hertzline.operators.readings import station_readings
 from hertzline.operators.telemetry import MEASUREMENTS
 from hertzline.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP, record
-from hertzline.session import materialize, side_by_side, spread
+from hertzline.session import cached, materialize, side_by_side, spread
 from hertzline.settings import TrainingSettings
 from hertzline.sources.folders import Folder
 from hertzline.sources.tables import DailyTable, SnapshotTable
@@ -55,6 +56,21 @@ def write_split(
     return SnapshotTable(training_path).replace(training), SnapshotTable(test_path).replace(test)
 
 
+def _labelled_once(
+    history: DataFrame, settings: TrainingSettings
+) -> AbstractContextManager[DataFrame]:
+    """The narrow labelled rows, kept so that the passes of a fit share one scan of the history."""
+    return cached(spread(labelled_rows(history, settings)))
+
+
+def fit_classifier(
+    history: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> AnomalyModel:
+    """The model of ``train_classifier``, neither judged nor saved."""
+    with _labelled_once(history, settings) as rows:
+        return AnomalyModel.train(rows, settings)
+
+
 def train_classifier(
     history: DataFrame, model_path: str, settings: TrainingSettings = TrainingSettings()
 ) -> TrainingReport:
@@ -62,17 +78,16 @@ def train_classifier(
 
     Raises ``TooFewLabels``, and saves nothing, unless both labels occur.
     """
-    rows = labelled_rows(history, settings)
-    model = AnomalyModel.train(rows, settings)
-    _, held_out = split(rows, settings)
-    shown = model.score(held_out).select("label", "prediction", "p_anom")
-    auc, predictions = side_by_side(
-        history.sparkSession,
-        [
-            lambda: area_under_roc(model.score(spread(held_out)), "p_anom"),
-            lambda: shown.take(SHOWN_PREDICTIONS),
-        ],
-    )
+    with _labelled_once(history, settings) as rows:
+        model = AnomalyModel.train(rows, settings)
+        held_out = model.score(split(rows, settings)[1])
+        auc, predictions = side_by_side(
+            history.sparkSession,
+            [
+                lambda: area_under_roc(held_out, "p_anom"),
+                lambda: held_out.select("label", "prediction", "p_anom").take(SHOWN_PREDICTIONS),
+            ],
+        )
     log.info("rows per label: %s", model.label_counts)
     log.info("held-out area under the ROC curve: %s", auc)
     for prediction in predictions:
@@ -84,7 +99,8 @@ def tune_classifier(
     history: DataFrame, model_path: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Save the classifier whose size and depth cross-validate best, and return all scores."""
-    model, scores = validation.tune(labelled_rows(history, settings), settings)
+    with _labelled_once(history, settings) as rows:
+        model, scores = validation.tune(rows, settings)
     model.save(model_path)
     return scores
 

@@ -12,7 +12,7 @@ from hertzline.ml.forest import fit_forest, training_examples, with_probability
 from hertzline.ml.station_index import StationIndex
 from hertzline.operators.detectors import DECISION_PROBABILITY
 from hertzline.schemas import DOUBLE, INT, LONG, STRING, record, small_frame
-from hertzline.session import side_by_side, spread
+from hertzline.session import side_by_side
 from hertzline.settings import TrainingSettings
 from hertzline.sources.folders import Folder, version_number
 
@@ -45,9 +45,10 @@ class AnomalyModel:
     def fit_each(cls, rows: DataFrame, options: Sequence[TrainingSettings]) -> list["AnomalyModel"]:
         """Fit one model per setting on all the labelled rows, which are prepared only once."""
         stations = StationIndex.fit(rows)
-        with training_examples(stations.encode(spread(rows)), stations.rows, FEATURES) as examples:
+        max_rows = min(option.max_training_rows for option in options)
+        with training_examples(stations.encode(rows), stations.rows, FEATURES, max_rows) as drawn:
             return [
-                cls(stations, fit_forest(examples, option.trees, option.max_depth, option.seed))
+                cls(stations, fit_forest(drawn, option.trees, option.max_depth, option.seed))
                 for option in options
             ]
 

@@ -10,7 +10,7 @@ from hertzline.functions.times import seconds_between
 from hertzline.ml.forest import fit_forest, training_examples, with_probability
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.sequences import earlier_rows, with_nearby
-from hertzline.session import spread
+from hertzline.settings import TrainingSettings
 
 HORIZON_SEC = 60
 MEMORY_SEC = 120
@@ -72,11 +72,12 @@ def split_at(all_cases: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFra
 
 
 def fit(
-    training: DataFrame, trees: int = 30, max_depth: int = 6, seed: int = 42
+    training: DataFrame, settings: TrainingSettings = TrainingSettings(trees=30, max_depth=6)
 ) -> RandomForestClassificationModel:
     """Fit the warning model on cases."""
-    with training_examples(spread(training), training.count(), FEATURES) as examples:
-        return fit_forest(examples, trees, max_depth, seed)
+    size = training.count()
+    with training_examples(training, size, FEATURES, settings.max_training_rows) as examples:
+        return fit_forest(examples, settings.trees, settings.max_depth, settings.seed)
 
 
 def predict(forest: RandomForestClassificationModel, new_cases: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime, time, timedelta
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -57,7 +58,7 @@ def forward_validation(
     rows: DataFrame, settings: TrainingSettings = TrainingSettings(), days: int = 3
 ) -> DataFrame:
     """Test on each of the last days a classifier that was fitted on the days before it."""
-    spark, day, calendar = rows.sparkSession, utc_date("event_ts"), _calendar(rows)
+    spark, event_ts, calendar = rows.sparkSession, F.col("event_ts"), _calendar(rows)
 
     def judge(test: Row) -> tuple:
         earlier = [entry for entry in calendar if entry.day < test.day]
@@ -65,8 +66,11 @@ def forward_validation(
         train_anomalies = sum(entry.anomalies for entry in earlier)
         auc = None
         if 0 < train_anomalies < train_rows and 0 < test.anomalies < test.rows:
-            model = AnomalyModel.fit(rows.where(day < test.day), settings)
-            auc = _held_out_auc(model, rows.where(day == test.day))
+            # Plain bounds reach the scan, where a computed day would not.
+            midnight = datetime.combine(test.day, time.min, UTC)
+            on_the_day = (event_ts >= midnight) & (event_ts < midnight + timedelta(days=1))
+            model = AnomalyModel.fit(rows.where(event_ts < midnight), settings)
+            auc = _held_out_auc(model, rows.where(on_the_day))
         return test.day, train_rows, test.rows, test.anomalies, test.debuts, auc
 
     trials = [partial(judge, entry) for entry in calendar[-days:]]

@@ -9,7 +9,6 @@ from hertzline import names
 from hertzline.jobs import training
 from hertzline.jobs.history import import_history
 from hertzline.ml import diagnostics, features, outliers, validation
-from hertzline.ml.classifier import AnomalyModel
 from hertzline.ml.station_index import StationIndex
 from hertzline.operators.alerts import document_id
 from hertzline.operators.telemetry import MEASUREMENTS, decode_telemetry, scorable
@@ -91,7 +90,7 @@ def train_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scorer over the telemetry with a model trained on the history: every verdict."""
     site = Site.scratch(spark, "scoring")
-    AnomalyModel.train(_labelled(spark, data_dir)).save(site.model)
+    training.fit_classifier(_history(spark, data_dir)).save(site.model)
     outputs = DetectorOutputs.for_model(site)
     stream = StreamSettings.backfill(site.checkpoint("scorer"))
     await_all(start_scorer(spark, stored_telemetry(data_dir), site.model, outputs, stream))
@@ -126,7 +125,7 @@ def retrain_and_restart_stream(
 def ml_rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a saved model flags in the whole archive, per station and day."""
     site = Site.scratch(spark, "rescoring")
-    AnomalyModel.train(_labelled(spark, data_dir)).save(site.model)
+    training.fit_classifier(_history(spark, data_dir)).save(site.model)
     scored = training.rescore_history(_history(spark, data_dir), site.model, site.table("scores"))
     return diagnostics.daily_scores(scored)
 
@@ -138,13 +137,13 @@ def ml_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and false alarms on fresh telemetry at each probability threshold."""
-    scored = AnomalyModel.train(_labelled(spark, data_dir)).score(_fresh(spark, data_dir))
+    scored = training.fit_classifier(_history(spark, data_dir)).score(_fresh(spark, data_dir))
     return diagnostics.threshold_curve(scored.withColumn("label", features.weak_label()))
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's features ranked by importance."""
-    return AnomalyModel.train(_labelled(spark, data_dir)).feature_importance()
+    return training.fit_classifier(_history(spark, data_dir)).feature_importance()
 
 
 def model_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,11 @@ class DeviationSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Labelling rule, hold-out share and size of the anomaly classifier."""
+    """Labelling rule, hold-out share and size of the anomaly classifier.
+
+    A forest is fitted on about ``max_training_rows`` labelled rows at most, drawn by a hash of
+    station and time. Label counts, the station numbering, judging and scoring cover all rows.
+    """
 
     warn_hz: float = 0.02
     dt_abs_stale: float = 120.0
@@ -46,6 +50,7 @@ class TrainingSettings:
     seed: int = 42
     trees: int = 100
     max_depth: int = 5
+    max_training_rows: int = 5_000_000
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,13 @@ from dataclasses import replace
 import pytest
 
 from hertzline.jobs.history import import_history
+from hertzline.jobs.training import fit_classifier, train_classifier, tune_classifier
 from hertzline.ml import early_warning, features, forest, outliers, validation
 from hertzline.ml.classifier import AnomalyModel, TooFewLabels
 from hertzline.ml.forest import area_under_roc
 from hertzline.ml.station_index import MAX_BROADCAST_BYTES, StationIndex
 from hertzline.operators.readings import station_readings
-from hertzline.schemas import DOUBLE, INT, record, small_frame
+from hertzline.schemas import DOUBLE, HISTORY, INT, record, small_frame
 from hertzline.settings import TrainingSettings
 from hertzline.sources.dataset import load
 from hertzline.sources.site import Site
@@ -64,21 +65,49 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path):
     assert (loaded.version, loaded.label_counts) == (1, {0: 400, 1: 200})
 
 
-def test_condensing_keeps_every_row_as_weight(stored):
-    labelled = features.labelled_rows(load(stored.spark, stored.folder, "telemetry_history"))
-    cells = forest.condensed(labelled, ["dev_abs_hz", "dt_abs"])
-    weights = values(cells.groupBy("label").sum("weight"), "label", "sum(weight)")
-    assert weights == values(labelled.groupBy("label").count(), "label", "count")
-    assert forest.LEVELS < cells.count() <= 2 * forest.LEVELS**2
+def test_the_row_bound_draws_rows_but_changes_no_value(spark):
+    labelled, columns = features.labelled_rows(mixed_history(spark)), ["frequency_hz", "dt"]
+    for max_rows, least, most in [(600, 600, 600), (200, 160, 240)]:
+        with forest.training_examples(labelled, 600, columns, max_rows) as examples:
+            drawn = [tuple(example.features) for example in examples.collect()]
+        assert least <= len(drawn) <= most and set(drawn) == set(values(labelled, *columns))
 
 
-def test_a_forest_of_condensed_rows_judges_original_values(stored, monkeypatch):
-    monkeypatch.setattr(forest, "CONDENSE_FROM_ROWS", 1)
-    labelled = features.labelled_rows(load(stored.spark, stored.folder, "telemetry_history"))
-    _, held_out = features.split(labelled)
-    scored = rows(AnomalyModel.train(labelled).score(held_out))
-    assert brute_force.area_under_roc(scored, "p_anom") >= 0.99
-    assert sum(row["prediction"] == row["label"] for row in scored) >= 0.97 * len(scored)
+def test_the_forest_does_not_depend_on_the_partitioning(stored):
+    given = load(stored.spark, stored.folder, "telemetry_history")
+    one, other = (fit_classifier(given.repartition(parts), SMALL).forest for parts in (1, 13))
+    assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize("max_rows", [5_000, TrainingSettings.max_training_rows])
+def test_the_reported_model_catches_readings_that_are_only_stale(stored, tmp_path, max_rows):
+    given = load(stored.spark, stored.folder, "telemetry_history")
+    report = train_classifier(given, str(tmp_path), TrainingSettings(max_training_rows=max_rows))
+    scored = rows(report.model.score(features.split(features.labelled_rows(given))[1]))
+    only_stale = [row for row in scored if row["label"] and row["dev_abs_hz"] < 0.02]
+    assert sum(row["prediction"] for row in only_stale) >= 0.9 * len(only_stale) > 100
+    assert report.auc == pytest.approx(brute_force.area_under_roc(scored, "p_anom"))
+    verdicts = {(row["label"], row["prediction"], row["p_anom"]) for row in scored}
+    assert len(report.predictions) == 20 and set(map(tuple, report.predictions)) <= verdicts
+
+
+def test_training_reads_each_row_of_the_history_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    train_classifier(mixed_history(spark).mapInArrow(count_reads, HISTORY), str(tmp_path), SMALL)
+    assert reads.value == 600
+
+
+def test_tuning_saves_the_model_that_it_calls_best(spark, tmp_path):
+    scores = tune_classifier(mixed_history(spark), str(tmp_path))
+    saved = AnomalyModel.load(spark, str(tmp_path))
+    best = values(scores.where("is_best"), "trees", "max_depth", "row_count")
+    assert best == [(saved.forest.getNumTrees, saved.forest.getMaxDepth(), saved.stations.rows)]
 
 
 def test_failed_retraining_keeps_the_old_model(spark, tmp_path):
