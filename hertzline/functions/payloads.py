@@ -79,10 +79,22 @@ def _with_object(frame: DataFrame, text: str, object_type: str, name: str) -> Da
     parsed = F.col(name)
     sound = parsed["complaint"].isNull() | read("struct<>")["complaint"].isNull()
     whole = parsed["read_to_end"] & (F.size(parsed["items"]) == 1)
-    found = F.when(whole, F.when(sound, F.get(parsed["items"], 0)))
+    found = F.when(whole, F.when(sound & _stays_in_frame(text), F.get(parsed["items"], 0)))
     return frame.withColumn(name, read(object_type)).withColumn(name, found)
 
 
+def _stays_in_frame(text: str) -> Column:
+    """Whether a text is one item of a list, instead of closing the list and forging the rest.
+
+    Only a text with a closing bracket could. It is read again in a bare list, which cannot be
+    opened twice, ahead of its own digest, which it cannot contain.
+    """
+    digest = F.sha2(text, 256)
+    listed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    following = F.get(F.from_json(listed, "array<string>", _READ_OPTIONS), 1)
+    return ~F.col(text).contains("]") | (following == digest)
+
+
 def decode(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add ``is_object`` and one column per field. Without an object, every field is null."""
     parsed_as = {field.name: field.parsed_as for field in fields.values()}

@@ -110,6 +110,13 @@ def test_only_one_whole_object_is_an_object(spark):
     assert decoded(spark, expected, payloads.number_field("a"), "is_object") == expected
 
 
+def test_a_payload_cannot_hide_trailing_text_by_closing_its_frame(spark):
+    endings = ['],"x":[1', '],"read_to_end":true} junk', '],"items":[{"a":2}', ',"x"]']
+    objects = ['{"a":1,"z":[{}]}', '{"a":[1],"z":"}]"}']
+    expected = dict.fromkeys(objects, True) | {'{"a":1}' + ending: False for ending in endings}
+    assert decoded(spark, expected, payloads.number_field("a"), "is_object") == expected
+
+
 def test_number_fields_take_only_finite_json_numbers(spark):
     accepted = {"50": 50.0, "0.020000000000003126": 0.020000000000003126, "-5E-324": -5e-324}
     refused = ['"50.1"', '"NaN"', "[50]", "true", "null", '{"hz":1}', "1e999"]
