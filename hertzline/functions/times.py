@@ -1,5 +1,6 @@
 """Time expressions. All of them work in UTC, whatever the session's time zone."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -94,3 +95,8 @@ def time_range(frame: DataFrame, time: str) -> TimeRange | None:
     if bounds[0] is None:
         return None
     return TimeRange(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))
+
+
+def distinct_days(frame: DataFrame, *days: Column) -> set[date | None]:
+    """Look up which dates occur in the columns, so that a read can name its partitions."""
+    return {day for (day,) in frame.select(F.explode(F.array(*days))).distinct().collect()}

@@ -6,22 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hertzline.functions.times import time_range
 from hertzline.operators import collector, history, polls
 from hertzline.operators.joins import lookup
 from hertzline.operators.telemetry import republished
 from hertzline.session import cached, materialize, spread
 from hertzline.settings import IngestSettings
-from hertzline.sources.archive import open_archive
+from hertzline.sources.archive import note_misfiled_days, open_archive, read_around
 from hertzline.sources.folders import new_commit
 from hertzline.sources.tables import SnapshotTable
 from hertzline.sources.topics import Topic
 
-MERGE_COMMIT = "merge"
-
 
 def import_history(rows: DataFrame, history_path: str) -> None:
     """Add history rows from elsewhere to the archive, as they are."""
+    note_misfiled_days(rows, history_path)
     open_archive(history_path).append(rows, new_commit("import"))
 
 
@@ -40,19 +38,18 @@ def rebuild(
 def merge_log(log: DataFrame, history_path: str) -> None:
     """Add the records of a telemetry log that the archive lacks. No stored file is touched."""
     archive = open_archive(history_path)
+    archive.settle(log.sparkSession)
     with cached(history.first_rows(spread(log))) as incoming:
-        missing = history.unknown_rows(incoming, archive.read(log.sparkSession))
-        archive.append(missing, new_commit(MERGE_COMMIT))
+        missing = history.unknown_rows(incoming, read_around(incoming, history_path))
+        archive.append(missing, new_commit("merge"))
 
 
 def fill_from_collector(lines: DataFrame, history_path: str) -> DataFrame:
     """Add the collector's readings that fall into holes of the archive, and return them."""
     archive = open_archive(history_path)
+    archive.settle(lines.sparkSession)
     with cached(collector.first_readings(lines)) as readings:
-        nearby = archive.read(lines.sparkSession)
-        if times := time_range(readings, "event_ts"):
-            since, until = times.first - collector.HOLE_REACH, times.last + collector.HOLE_REACH
-            nearby = nearby.where(F.col("event_ts").between(since, until))
+        nearby = read_around(readings, history_path, collector.HOLE_REACH)
         added = materialize(collector.in_holes(readings, nearby), "fill")
     archive.append(added, new_commit("fill"))
     return added
@@ -69,6 +66,7 @@ def compact_and_report(
     """Compact, and compare each day as it was with the day as it reads back."""
     archive = open_archive(history_path)
     before = archive.read(spark, days).groupBy("event_date").agg(F.count("*").alias("rows_before"))
+    before = materialize(before, "days")
     compact(spark, history_path, days)
     after = history.day_summaries(archive.read_with_files(spark, days))
     return lookup(before, after, ["event_date"]).withColumnsRenamed(

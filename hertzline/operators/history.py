@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.columns import all_of, all_present, with_columns_once
 from hertzline.functions.numbers import is_finite
-from hertzline.functions.times import DAY, iso_time, seconds_between, time_range, utc_date
+from hertzline.functions.times import DAY, iso_time, seconds_between, utc_date
 from hertzline.operators.joins import lookup
 from hertzline.operators.readings import LIMITS, MAX_GAP_SEC, POLL_SEC, deviation, is_plausible
 from hertzline.operators.runs import slot_spans
@@ -40,14 +40,8 @@ def first_rows(log: DataFrame) -> DataFrame:
 
 
 def unknown_rows(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The incoming rows whose identity the history lacks.
-
-    The history is read only within the incoming rows' range of times, so a log of a few days is
-    not compared with an archive of years.
-    """
-    time, times = F.col("event_ts"), time_range(incoming, "event_ts")
-    in_range = time.isNull() if times is None else time.isNull() | time.between(*times)
-    known = history.where(in_range).select(*IDENTITY).distinct()
+    """The incoming rows whose identity the history lacks."""
+    known = history.select(*IDENTITY).distinct()
     return lookup(incoming, known, IDENTITY, "left_anti")
 
 

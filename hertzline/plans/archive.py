@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hertzline import names
 from hertzline.jobs import history as upkeep
 from hertzline.operators import history, telemetry
+from hertzline.operators.joins import lookup
 from hertzline.sources.archive import open_archive, read_range
-from hertzline.sources.dataset import load, stored_telemetry
+from hertzline.sources.dataset import load, stored_archive, stored_telemetry
 from hertzline.sources.site import Site
 from hertzline.streaming.archiver import start_archiver
 from hertzline.streaming.runner import StreamSettings, await_all
@@ -37,7 +38,8 @@ def history_range_read(
     spark: SparkSession, data_dir: str, since: datetime = RANGE_START, until: datetime = RANGE_END
 ) -> DataFrame:
     """One range of time from the day-partitioned archive, read without the other days."""
-    return read_range(spark, _working_archive(spark, data_dir), since, until)
+    path = stored_archive(spark, data_dir) or _working_archive(spark, data_dir)
+    return read_range(spark, path, since, until)
 
 
 def history_rebuild_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,11 @@ def history_rebuild_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_merge_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the whole telemetry log is merged into it, with each row's origin."""
     path = _working_archive(spark, data_dir)
+    archive = open_archive(path)
+    old_files = archive.read_with_files(spark).select("file_name", F.lit("history").alias("origin"))
     upkeep.merge_log(load(spark, data_dir, "telemetry_topic"), path)
-    merged = F.col("file_name").startswith(upkeep.MERGE_COMMIT)
-    rows = open_archive(path).read_with_files(spark)
-    return rows.withColumn("origin", F.when(merged, "topic").otherwise("history")).drop("file_name")
+    rows = lookup(archive.read_with_files(spark), old_files.distinct(), ["file_name"])
+    return rows.fillna({"origin": "topic"}).drop("file_name")
 
 
 def history_fill_from_collector(spark: SparkSession, data_dir: str) -> DataFrame:

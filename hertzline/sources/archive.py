@@ -5,8 +5,12 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hertzline.functions.times import distinct_days, utc_date
 from hertzline.schemas import HISTORY
-from hertzline.sources.tables import DailyTable
+from hertzline.sources.folders import Folder
+from hertzline.sources.tables import DAY_COLUMN, DailyTable
+
+_MISFILED = "_misfiled"
 
 
 def open_archive(path: str) -> DailyTable:
@@ -17,11 +21,32 @@ def open_archive(path: str) -> DailyTable:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All history rows at a path, be it an archive or Parquet files without partitions."""
     archive = open_archive(path)
-    if archive.day_folders(spark):
+    if archive.exists(spark):
         return archive.read(spark)
     return spark.read.schema(HISTORY).parquet(path)
 
 
+def note_misfiled_days(rows: DataFrame, path: str) -> None:
+    """Before rows from elsewhere are archived, note the days that will hold other days' times.
+
+    The library's own jobs file every row under the UTC date of its time.
+    """
+    misfiled = rows.where(~F.col(DAY_COLUMN).eqNullSafe(utc_date("event_ts")))
+    for day in distinct_days(misfiled, F.col(DAY_COLUMN)) - {None}:
+        (Folder(rows.sparkSession, path) / _MISFILED / day.isoformat()).create()
+
+
+def read_around(probes: DataFrame, path: str, reach: timedelta = timedelta(0)) -> DataFrame:
+    """The archive without the days that cannot hold a row within reach of a probe's ``event_ts``.
+
+    The reach must be under half a day.
+    """
+    ends = (utc_date(F.col("event_ts") + shift) for shift in (-reach, reach))
+    noted = (Folder(probes.sparkSession, path) / _MISFILED).children()
+    days = {None, *distinct_days(probes, *ends), *(date.fromisoformat(day.name) for day in noted)}
+    return open_archive(path).read(probes.sparkSession, days)
+
+
 def days_between(first: date, last: date) -> list[date]:
     """The dates from the first to the last, both included."""
     return [first + timedelta(days=number) for number in range((last - first).days + 1)]

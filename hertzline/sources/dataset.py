@@ -50,6 +50,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def stored_archive(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of the history, if it is stored in partitions by day."""
+    places = table_path(data_dir, "telemetry_history"), Site(data_dir).history
+    return next((path for path in places if open_archive(path).exists(spark)), None)
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table as a stream of the files that it is made of."""
     return stream_folder(spark, table_path(data_dir, name), TABLES[name], max_files=None)

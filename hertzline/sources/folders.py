@@ -1,7 +1,8 @@
 """Publishing output folders on any file system that Spark can write to.
 
 Output is written under a hidden name and then renamed, so a reader sees all of it or none. It is
-never overwritten or deleted: to replace it, a job publishes the next numbered version.
+never overwritten or deleted: a job either publishes the next numbered version, or swaps some
+sub-folders for new ones and hides the old.
 """
 
 import uuid
@@ -12,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 _STAGING = "_staging"
+_PENDING = "_pending"
+_RETIRED = "_retired"
+_VISIBLE = "[!_.]*"
 _VERSION_DIGITS = 6
 
 
@@ -52,7 +56,7 @@ class Folder:
             system.mkdirs(path)
         return self
 
-    def children(self, pattern: str = "[!_.]*") -> list["Folder"]:
+    def children(self, pattern: str = _VISIBLE) -> list["Folder"]:
         """The entries whose names match a glob, in order; by default all that are not hidden."""
         system, path = (self / pattern)._locate()
         names = sorted(entry.getPath().getName() for entry in system.globStatus(path) or ())
@@ -69,6 +73,16 @@ class Folder:
         if not system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def merge_into(self, target: "Folder") -> None:
+        """Publish staged files of unique names: all by one rename if the target is new."""
+        if not target.exists():
+            return self.move_to(target)
+        system, files = (self / _VISIBLE)._locate()
+        _, destination = target._locate()
+        for file in system.globStatus(files):
+            if not system.rename(file.getPath(), destination):
+                raise OSError(f"could not move {file.getPath()} to {target.path}")
+
     def stage(self, write: Callable[[str], None]) -> "Folder":
         """Let ``write`` fill a new hidden folder inside this one, and return that folder."""
         staged = self / _STAGING / uuid.uuid4().hex
@@ -85,6 +99,38 @@ class Folder:
             system, path = made._locate()
             system.delete(path, True)
 
+    def swap(self, staged: "Folder") -> None:
+        """Put each sub-folder of ``staged`` in the place of its namesake; an empty one removes it.
+
+        One rename decides the swap. If the job stops after that, ``entries`` shows the outcome
+        already, and the next writer completes it.
+        """
+        self.finish_swap()
+        staged.move_to(self / _PENDING)
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Do what is left of a swap. A writer calls this before it looks at the folder."""
+        pending, retired = self / _PENDING, self / _RETIRED / uuid.uuid4().hex
+        if pending.exists():
+            for new in pending.children():
+                if (live := self / new.name).exists():
+                    live.move_to(retired / new.name)
+                if new.children():
+                    new.move_to(live)
+            pending.move_to(retired / _PENDING)
+
+    def entries(self, pattern: str = _VISIBLE) -> dict["Folder", list["Folder"]]:
+        """The children as they are once any swap is finished, by the folder that holds them now."""
+        incoming = (self / _PENDING).children(pattern)
+        replaced = {entry.name for entry in incoming}
+        staying = [entry for entry in self.children(pattern) if entry.name not in replaced]
+        return {self: staying, self / _PENDING: incoming}
+
+    def is_swapping(self) -> bool:
+        """Whether a swap has been decided but not finished."""
+        return (self / _PENDING).exists()
+
     def versions(self) -> list["Folder"]:
         """The published versions, oldest first."""
         return self.children("v" + "[0-9]" * _VERSION_DIGITS)
@@ -106,9 +152,10 @@ class Folder:
         return version
 
     def superseded(self) -> list["Folder"]:
-        """The entries that the newest version has replaced, which no new reader will open."""
+        """What swaps and newer versions have replaced, which no new reader will open."""
         newest = self.versions()[-1:]
-        return [entry for entry in self.children() if entry not in newest] if newest else []
+        older = [entry for entry in self.children() if entry not in newest] if newest else []
+        return older + (self / _RETIRED).children()
 
 
 def version_number(version: Folder) -> int:

@@ -5,10 +5,11 @@ number, so a retried batch finds its earlier write and skips it. Its rows are re
 because Spark commits a stream's state only for a batch that has been read to the end.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ from pyspark.sql.types import StructType
 from hertzline.operators.joins import lookup
 from hertzline.schemas import BOOLEAN, INT, REMOVED, conform, empty_frame, record
 from hertzline.session import drain, side_by_side
-from hertzline.sources.folders import Folder
+from hertzline.sources.folders import Folder, new_commit
 
 DAY_COLUMN = "event_date"
+Days = Collection[date | None]
+
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_COMPACTED = "compacted"
 _CHANGE_NO = "_change_no"
 
 
@@ -42,7 +47,10 @@ class AppendTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all commits."""
-        return read_folder(Folder(spark, self.path), self.schema)
+        root = Folder(spark, self.path)
+        if root.is_swapping():
+            return self._read_all(spark, chain(*root.entries().values()))
+        return read_folder(root, self.schema)
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows, unless this commit is already there."""
@@ -53,6 +61,29 @@ class AppendTable:
             rows = conform(rows, self.schema) if self.schema else rows
             root.stage(rows.write.parquet).move_to(root / commit)
 
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the commits into one of few files. Streams may go on appending meanwhile.
+
+        Each writer's last commit stays, since a retry would look for it. Do not compact a folder
+        that a stream reads, which would take the merged files for new ones.
+        """
+        root = Folder(spark, self.path)
+        root.finish_swap()
+        commits = root.children()
+        last_of_writer = {commit.name.rpartition("-")[0]: commit for commit in commits}
+        last_of_writer.pop(_COMPACTED, None)
+        merged = set(commits) - set(last_of_writer.values())
+        if len(merged) > 1:
+            rows = self._read_all(spark, merged).hint("rebalance")
+            staged = root.stage(lambda path: rows.write.parquet(f"{path}/{new_commit(_COMPACTED)}"))
+            for commit in merged:
+                (staged / commit.name).create()
+            root.swap(staged)
+
+    def _read_all(self, spark: SparkSession, commits: Iterable[Folder]) -> DataFrame:
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(*(commit.path for commit in commits))
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -74,80 +105,95 @@ class SnapshotTable:
 class DailyTable:
     """A folder partitioned by ``event_date``, whose days can be replaced one by one.
 
-    Until a day is replaced, the layout is that of a plain ``partitionBy``. From then on the day's
-    rows are those of the newest version inside its folder.
+    The layout is always that of a plain ``partitionBy``. Where days are given, None among them
+    stands for the rows without a date.
     """
 
     path: str
     schema: StructType
 
-    def day_folders(
-        self, spark: SparkSession, days: Collection[date] | None = None
-    ) -> list[Folder]:
-        """The stored days among those given; by default all, with the rows that have no date."""
-        stored = Folder(spark, self.path).children(f"{DAY_COLUMN}=*")
-        if days is None:
-            return stored
-        wanted = {f"{DAY_COLUMN}={day}" for day in days}
-        return [folder for folder in stored if folder.name in wanted]
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the folder holds any day."""
+        return any(self._day_folders(spark).values())
 
-    def read(self, spark: SparkSession, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, days: Days | None = None) -> DataFrame:
         """The current rows. If days are given, no other day is listed or opened."""
         return self.read_with_files(spark, days).drop("file_name")
 
-    def read_with_files(
-        self, spark: SparkSession, days: Collection[date] | None = None
-    ) -> DataFrame:
-        """The current rows with their ``file_name``, which starts with the commit of an append."""
-        paths = [folder.current().path for folder in self.day_folders(spark, days)]
-        if not paths:
+    def read_with_files(self, spark: SparkSession, days: Days | None = None) -> DataFrame:
+        """The current rows with their ``file_name``."""
+        parts = [
+            spark.read.schema(self.schema)
+            .option("basePath", parent.path)
+            .parquet(*(day.path for day in folders))
+            .select(*self.schema.names, "_metadata.file_name")
+            for parent, folders in self._day_folders(spark, days).items()
+            if folders
+        ]
+        if not parts:
             return empty_frame(spark, self.schema).withColumn("file_name", F.lit(""))
-        reader = spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names, "_metadata.file_name")
+        return reduce(DataFrame.union, parts)
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows to their days. Repeating a commit only finishes what is left of it."""
-        root = Folder(rows.sparkSession, self.path)
+        root = self.settle(rows.sparkSession)
         written = root / "_commits" / commit
         if written.exists():
             drain(rows)
         else:
             self._stage(rows).move_to(written)
+        moves = (partial(day.merge_into, root / day.name) for day in written.children())
+        side_by_side(root.spark, moves)
 
-        def publish(day: Folder) -> None:
-            target = (root / day.name).current()
-            for file in day.children():
-                file.move_to(target / f"{commit}-{file.name}")
-
-        side_by_side(root.spark, (partial(publish, day) for day in written.children()))
-
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Make the rows the whole content of the given days; by default, of the table."""
-        root = Folder(rows.sparkSession, self.path)
-        stored = {folder.name for folder in self.day_folders(rows.sparkSession, days)}
-        staged = self._stage(rows).children()
-        for day in staged:
-            target = root / day.name
-            day.move_to(target.next_version() if target.exists() else target)
-        for name in stored - {day.name for day in staged}:
-            (root / name).next_version().create()
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the table."""
+        root = self.settle(rows.sparkSession)
+        staged = self._stage(rows)
+        for day in self._day_folders(root.spark)[root]:
+            (staged / day.name).create()
+        root.swap(staged)
 
     def rewrite(
         self,
         spark: SparkSession,
         transform: Callable[[DataFrame], DataFrame],
-        days: Collection[date] | None = None,
+        days: Days | None = None,
+        across_days: bool = False,
     ) -> None:
         """Replace days by a transformation of their own rows, sorted by time within each file.
 
-        A day that receives new files in the meantime is left as it is, for the next run.
+        A day that receives new files in the meantime is left as it is, for the next run. If rows
+        move ``across_days``, which must all be among those given, that fails the whole run instead.
         """
+        root = self.settle(spark)
+
+        def files() -> dict[str, list[Folder]]:
+            return {day.name: day.children() for day in self._day_folders(spark, days)[root]}
+
+        before = files()
+        staged = self._stage(transform(self.read(spark, days)), "event_ts")
+        for name, now in files().items():
+            day = (staged / name).create()
+            if now != before.get(name):
+                if across_days:
+                    raise FileExistsError(f"another writer has added to {(root / name).path}")
+                day.move_to(staged / "_overtaken" / name)
+        root.swap(staged)
+
+    def settle(self, spark: SparkSession) -> Folder:
+        """Finish what a stopped job has left half replaced, and return the table's folder."""
         root = Folder(spark, self.path)
-        files = {day.name: day.current().children() for day in self.day_folders(spark, days)}
-        for day in self._stage(transform(self.read(spark, days)), "event_ts").children():
-            target = root / day.name
-            if target.current().children() == files.get(day.name):
-                day.move_to(target.next_version())
+        root.finish_swap()
+        return root
+
+    def _day_folders(
+        self, spark: SparkSession, days: Days | None = None
+    ) -> dict[Folder, list[Folder]]:
+        stored = Folder(spark, self.path).entries(f"{DAY_COLUMN}=*")
+        if days is None:
+            return stored
+        wanted = {f"{DAY_COLUMN}={day or _NO_DAY}" for day in days}
+        return {parent: [d for d in own if d.name in wanted] for parent, own in stored.items()}
 
     def _stage(self, rows: DataFrame, *order: str) -> Folder:
         """Write by day. Rebalancing gives a quiet day one file and splits a busy day over many."""
@@ -233,7 +279,5 @@ class KeyedTable:
 
 
 def superseded(spark: SparkSession, path: str) -> list[Folder]:
-    """What newer versions have replaced in a table of any kind, or in a model's folder."""
-    root = Folder(spark, path)
-    folders = [root, *root.children(f"{DAY_COLUMN}=*")]
-    return [entry for folder in folders for entry in folder.superseded()]
+    """What has been replaced in a table of any kind, or in a model's folder."""
+    return Folder(spark, path).superseded()

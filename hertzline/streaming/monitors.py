@@ -3,14 +3,14 @@
 None of them sets a watermark: a late record corrects the table, however late it is.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from hertzline.functions.times import time_range, utc_date
+from hertzline.functions.times import distinct_days, time_range, utc_date
 from hertzline.operators import live_views, polls
 from hertzline.operators.alerts import located_alerts
 from hertzline.schemas import (
@@ -175,11 +175,6 @@ def confirmation_table(path: str) -> KeyedTable:
     return KeyedTable(path, schema, ["partition_no", "offset_no"])
 
 
-def _days_around(alerts: DataFrame, reach: timedelta) -> set[date]:
-    ends = (utc_date(F.col("event_ts") + shift) for shift in (-reach, reach))
-    return {day for (day,) in alerts.select(F.explode(F.array(*ends))).distinct().collect()}
-
-
 def start_confirmations(
     spark: SparkSession, alerts: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
@@ -204,7 +199,8 @@ def start_confirmations(
     def write(batch: DataFrame, commit: str) -> None:
         with cached(batch):
             seen.append(batch, commit)
-            known = seen.read(batch.sparkSession, _days_around(batch, reach))
+            ends = (utc_date(F.col("event_ts") + shift) for shift in (-reach, reach))
+            known = seen.read(batch.sparkSession, distinct_days(batch, *ends))
             confirmation_table(path).upsert(live_views.confirmations(batch, known), commit)
 
     return start_job(live_views.matchable_alerts(stream.read(spark, alerts)), write, stream)

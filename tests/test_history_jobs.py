@@ -1,13 +1,19 @@
-"""Upkeep of the archive: repeating a job changes nothing, and no stored file is ever touched."""
+"""Upkeep of the archive: repeating a job changes nothing, and no stored file is ever lost."""
 
 import json
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
+from pathlib import Path
 
 import pytest
 
 from hertzline.jobs import history as upkeep
+from hertzline.plans.archive import history_range_read
 from hertzline.schemas import COLLECTOR_LINE, small_frame
-from hertzline.sources.archive import read_history
+from hertzline.sources.archive import open_archive, read_history
+from hertzline.sources.folders import Folder
+from hertzline.sources.site import Site
 from hertzline.sources.tables import SnapshotTable
 from hertzline.sources.topics import FolderTopic
 from tests.support import at, history, history_row, log, polls, rows, telemetry, values
@@ -17,12 +23,46 @@ DAY = 86_400
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    """The path of an archive with two days, whose files must all be unchanged afterwards."""
+    """The path of an archive with two days, none of whose files may be lost afterwards."""
     folder = tmp_path / "history"
     upkeep.import_history(history(spark, [history_row(0), history_row(DAY)]), str(folder))
-    files = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    files = {file.read_bytes() for file in folder.rglob("*.parquet")}
     yield str(folder)
-    assert {file: file.read_bytes() for file in files} == files
+    assert files <= {file.read_bytes() for file in folder.rglob("*.parquet")}
+
+
+def spoil_day(archive, day):
+    """Make a day unreadable with a made-up file, so that any job which opens it fails."""
+    folder = Path(archive, f"event_date={day}")
+    folder.mkdir(exist_ok=True)
+    (folder / "spoilt.parquet").write_text("no Parquet")
+
+
+def plain_values(spark, archive, *columns):
+    """What any Parquet reader sees, which must be what the library sees."""
+    found = values(spark.read.parquet(archive), *columns)
+    assert found == values(read_history(spark, archive), *columns)
+    return found
+
+
+def collector_lines(spark, *seconds):
+    clocks = (f"{at(second):%d.%m.%Y %H:%M:%S}" for second in seconds)
+    texts = [json.dumps({"n": "A", "z": clock, "f1": 50.5}) for clock in clocks]
+    return small_frame(spark, [("f", *line) for line in enumerate(texts)], COLLECTOR_LINE)
+
+
+@contextmanager
+def stopping_after(monkeypatch, renames):
+    move_to, moves = Folder.move_to, count()
+
+    def move_or_stop(source, target):
+        if next(moves) >= renames:
+            raise OSError("lost the cluster")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        yield
 
 
 def test_merge_adds_each_unknown_identity_once(spark, archive):
@@ -36,12 +76,34 @@ def test_merge_adds_each_unknown_identity_once(spark, archive):
     assert sum("2024-03-02" in file for file in stored.inputFiles()) == 1
 
 
+def test_merge_opens_only_the_days_that_can_hold_its_records(spark, archive):
+    misfiled = history_row(7, event_date=date(2020, 1, 1))
+    upkeep.import_history(history(spark, [misfiled, history_row(8, event_date=None)]), archive)
+    spoil_day(archive, "2024-03-02")
+    seconds = [0, 7, 8, 9, 400 * DAY]
+    upkeep.merge_log(log(spark, [(0, telemetry(second)) for second in seconds]), archive)
+    days = [None, date(2020, 1, 1), at(0).date(), at(400 * DAY).date()]
+    assert values(open_archive(archive).read(spark, days), "event_ts") == list(map(at, seconds))
+
+
+def test_fill_opens_only_the_days_within_reach(spark, archive):
+    upkeep.import_history(history(spark, [history_row(-DAY / 2 - 5)]), archive)
+    spoil_day(archive, "2024-03-02")
+    lines = collector_lines(spark, -DAY / 2 + 5, -DAY / 2 + 6)
+    assert values(upkeep.fill_from_collector(lines, archive), "event_ts") == [at(-DAY / 2 + 6)]
+
+
+def test_a_range_is_read_from_a_site_without_a_copy(spark, tmp_path):
+    site = Site(str(tmp_path))
+    upkeep.import_history(history(spark, [history_row(0)]), site.history)
+    spoil_day(site.history, "2024-03-02")
+    found = history_range_read(spark, site.root)
+    assert values(found, "event_ts") == [at(0)]
+    assert all(site.history in file for file in found.inputFiles())
+
+
 def test_fill_adds_only_what_falls_into_holes(spark, archive):
-    texts = [
-        json.dumps({"n": "A", "z": f"{at(second):%d.%m.%Y %H:%M:%S}", "f1": 50.5})
-        for second in (-10, 10, 11, 11, 12)
-    ]
-    lines = small_frame(spark, [("f", *line) for line in enumerate(texts)], COLLECTOR_LINE)
+    lines = collector_lines(spark, -10, 10, 11, 11, 12)
     assert values(upkeep.fill_from_collector(lines, archive), "event_ts") == [at(11), at(12)]
     assert upkeep.fill_from_collector(lines, archive).isEmpty()
     assert values(read_history(spark, archive), "abs_deviation_mhz") == [0, 0, 500, 500]
@@ -56,6 +118,17 @@ def test_compaction_leaves_one_file_and_one_copy(spark, archive):
     assert values(first_day, *figures) == [(5, 2, 1, 1)]
     all_days = upkeep.compact_and_report(spark, archive)
     assert values(all_days, *figures) == [(2, 2, 1, 1), (3, 1, 1, 1)]
+    assert plain_values(spark, archive, "event_ts") == [at(0), at(1), at(DAY)]
+    assert len(spark.read.parquet(archive).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_compaction_that_stops_at_any_rename_loses_no_row(spark, archive, monkeypatch, renames):
+    with stopping_after(monkeypatch, renames):
+        upkeep.compact(spark, archive)
+    assert values(read_history(spark, archive), "event_ts") == [at(0), at(DAY)]
+    upkeep.import_history(history(spark, [history_row(1)]), archive)
+    assert plain_values(spark, archive, "event_ts") == [at(0), at(1), at(DAY)]
 
 
 def test_compacted_files_are_in_time_order(spark, archive):
@@ -71,7 +144,7 @@ def test_rebuild_replaces_everything_that_was_there(spark, archive, tmp_path):
     letters = SnapshotTable(str(tmp_path / "letters"))
     for _ in range(2):
         upkeep.rebuild(polls(spark, ["<r><f1>49.5</f1></r>", ""]), archive, letters.path)
-        assert values(read_history(spark, archive), "frequency_hz") == [49.5]
+        assert plain_values(spark, archive, "frequency_hz") == [49.5]
         assert values(letters.read(spark), "dlq_reason") == ["fetch_fail"]
 
 

@@ -32,6 +32,20 @@ def test_a_repeated_commit_adds_nothing(spark, tmp_path):
     assert values(table.read(spark), "id") == [0, 0, 1, 1]
 
 
+def test_compacted_commits_keep_their_rows_and_the_last_stays_known(spark, tmp_path, monkeypatch):
+    table = AppendTable(str(tmp_path))
+    for batch in range(4):
+        table.append(spark.range(batch, batch + 1), f"job-{batch}")
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(Folder, "finish_swap", lambda folder: None)
+        table.compact(spark)
+    assert values(table.read(spark), "id") == [0, 1, 2, 3]
+    table.compact(spark)
+    table.append(spark.range(9), "job-3")
+    assert values(table.read(spark), "id") == [0, 1, 2, 3]
+    assert len(Folder(spark, table.path).children()) == 2
+
+
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     table = SnapshotTable(str(tmp_path))
     table.replace(spark.range(1))
@@ -68,6 +82,7 @@ def test_replacing_empties_other_days_and_later_appends_count(spark, tmp_path):
     assert values(read_history(spark, archive.path), "station") == ["a", "b"]
     archive.append(three_days(spark), "new")
     assert values(archive.read(spark), "station") == ["1st", "2nd", "a", "b", "undated"]
+    assert spark.read.parquet(archive.path).count() == 5
 
 
 def test_a_rewrite_spares_a_day_that_grew_meanwhile(spark, tmp_path):
