@@ -81,5 +81,5 @@ def republish(rows: DataFrame, topic: Topic) -> DataFrame:
     """
     sent = republished(rows)
     messages = sent.select(F.col("event_ts").alias("appended_at"), "payload")
-    topic.publish(messages, new_commit("republish"))
+    topic.publish(messages, new_commit("republish"), in_order=True)
     return sent

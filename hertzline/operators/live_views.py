@@ -73,7 +73,8 @@ def heard_spans(log: DataFrame, silence_sec: int = SILENCE_SEC) -> DataFrame:
     fields = {"sender": payloads.text_field("n"), "station": payloads.text_field("station")}
     heard = payloads.decode(log, "payload", fields)
     heard = heard.withColumn("station", F.coalesce("sender", "station"))
-    return slot_spans(heard, ["station"], "appended_at", silence_sec).drop("slot")
+    records = F.count("*").alias("records")
+    return slot_spans(heard, ["station"], "appended_at", silence_sec, records).drop("slot")
 
 
 def pauses(
@@ -109,6 +110,12 @@ def pauses(
     )
 
 
+def overtaken_spans(spans: DataFrame, last_heard: DataFrame) -> DataFrame:
+    """The new spans that begin before their station was last heard, too late to end a silence."""
+    compared = lookup(spans, last_heard, ["station"], "inner")
+    return compared.where(F.col("start_ts") < F.col("last_heard_at")).select(*spans.columns)
+
+
 def incident_parts(alerts: DataFrame, gap_sec: int = INCIDENT_GAP_SEC) -> DataFrame:
     """Reduce distinct alerts to parts of incidents, at most one per station and gap length."""
     return slot_spans(

@@ -17,10 +17,16 @@ PARTITION = ["topic", "partition_no"]
 CHUNK_OFFSETS = 32_768
 
 
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each group's latest commit in each partition, even if that goes back."""
+    latest = F.max(F.struct("committed_at", "next_offset"))
+    columns = (latest[name].alias(name) for name in ("next_offset", "committed_at"))
+    return commits.groupBy("group_id", *PARTITION).agg(*columns)
+
+
 def committed_offsets(commits: DataFrame) -> DataFrame:
-    """Where each group stands in each partition: its latest commit, even if that goes back."""
-    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return commits.groupBy("group_id", *PARTITION).agg(latest.alias("next_offset"))
+    """Where each group stands in each partition."""
+    return latest_commits(commits).drop("committed_at")
 
 
 def group_offsets(commits: DataFrame, group_id: str) -> DataFrame:

@@ -37,5 +37,7 @@ def collector_failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.scratch(spark, "failover")
     telemetry = site.topic(names.TELEMETRY_TOPIC)
     stream = StreamSettings.backfill(site.checkpoint("failover"))
-    await_all(start_failover(load_stream(spark, data_dir, "collector_lines"), telemetry, stream))
+    lines = load_stream(spark, data_dir, "collector_lines")
+    history = load(spark, data_dir, "telemetry_history")
+    await_all(start_failover(lines, telemetry, stream, history=history))
     return history_rows(telemetry.read(spark))

@@ -26,7 +26,10 @@ QUALIFY row_number() OVER (
 
 COLLECTOR_FAILOVER_STREAM = f"""
 WITH {COLLECTED}
-SELECT source_ts AS event_ts, {utc("source_ts")}::DATE AS event_date, 'continental_europe' AS grid,
+SELECT source_ts AS event_ts, {utc("source_ts")}::DATE AS event_date,
+       coalesce((SELECT grid FROM telemetry_history h
+                 WHERE h.station = collected.station AND grid IS NOT NULL
+                 GROUP BY grid ORDER BY count(*) DESC, grid LIMIT 1), 'continental_europe') AS grid,
        'collector' AS source, station, nullif({text("d")}, '') AS d, collector_hz AS frequency_hz,
        collector_hz - 50 AS deviation_hz, abs(deviation_hz) AS dev_abs_hz,
        abs(deviation_hz) * 1000 AS abs_deviation_mhz, {number("phase_deg")} AS phase_deg,

@@ -1,11 +1,15 @@
 """Queries that run the rule detector and the deviation detector."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hertzline import names
 from hertzline.operators import offsets, rules
 from hertzline.operators.alerts import ENVELOPE, decode_alerts
 from hertzline.session import materialize, spread
+from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.dataset import load, stored_telemetry
 from hertzline.sources.site import Site
 from hertzline.sources.topics import EARLIEST, Start
@@ -27,7 +31,8 @@ def _run_rule_detector(
     spark: SparkSession, data_dir: str, start: Start = EARLIEST, wall_clock: bool = False
 ) -> DataFrame:
     site = Site.scratch(spark, "rules")
-    telemetry, outputs = stored_telemetry(data_dir), DetectorOutputs.for_rules(site)
+    telemetry = stored_telemetry(data_dir)
+    outputs = replace(DetectorOutputs.for_rules(site), store=None)
     stream = StreamSettings(site.checkpoint("rule_detector"), start, until_caught_up=True)
     await_all(start_rule_detector(spark, telemetry, outputs, stream, wall_clock=wall_clock))
     return outputs.table.read(spark).select(*_ALERT, "alert_generated_at")
@@ -50,6 +55,19 @@ def rule_alerts_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFra
     return _run_rule_detector(spark, data_dir, wall_clock=True)
 
 
+def store_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert store after the rule detector has entered its alerts, with the new ones marked."""
+    site = Site.scratch(spark, "stored-rules")
+    store, earlier = open_alert_store(site.alert_store), load(spark, data_dir, "alert_index")
+    store.upsert(earlier, "import")
+    outputs = DetectorOutputs.for_rules(site)
+    stream = StreamSettings.on_site(site, "rule_detector", until_caught_up=True)
+    await_all(start_rule_detector(spark, stored_telemetry(data_dir), outputs, stream))
+    known = earlier.select("doc_id", F.lit(False).alias("is_new"))
+    marked = store.read(spark).join(known, "doc_id", "left").fillna({"is_new": True})
+    return marked.select("doc_id", "is_new", *ENVELOPE, "raw.frequency_hz", "raw.ingest_ts")
+
+
 def rule_alert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the rules raise before the cooldown, with the values behind it."""
     return _candidates(spark, data_dir).select(*_ALERT, *rules.MEASURED)

@@ -10,19 +10,14 @@ from hertzline.sources.dataset import stored_alerts, stored_telemetry
 from hertzline.sources.site import Site
 from hertzline.sources.topics import Log, MergedTopics
 from hertzline.streaming import monitors
-from hertzline.streaming.runner import BACKFILL_FILES, StreamSettings, await_all
+from hertzline.streaming.runner import StreamSettings, await_all
 
 
-def _caught_up(
-    spark: SparkSession,
-    log: Log,
-    start_monitor: Callable[..., StreamingQuery],
-    batch_size: int | None = BACKFILL_FILES,
-) -> str:
+def _caught_up(spark: SparkSession, log: Log, start_monitor: Callable[..., StreamingQuery]) -> str:
     """The path of the table that a monitor has made of a whole log."""
     site = Site.scratch(spark, start_monitor.__name__.removeprefix("start_"))
     path = site.table("live")
-    stream = StreamSettings.backfill(site.checkpoint("monitor"), batch_size)
+    stream = StreamSettings.backfill(site.checkpoint("monitor"))
     await_all(start_monitor(spark, log, path, stream))
     return path
 
@@ -41,7 +36,7 @@ def station_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times in which a station sent nothing for over a minute."""
-    path = _caught_up(spark, stored_telemetry(data_dir), monitors.start_silences, batch_size=None)
+    path = _caught_up(spark, stored_telemetry(data_dir), monitors.start_silences)
     return monitors.silence_table(path).read(spark)
 
 

@@ -14,6 +14,7 @@ from hertzline.sources.archive import open_archive
 from hertzline.sources.folders import Folder
 from hertzline.sources.landing import PollTable
 from hertzline.sources.site import Site
+from hertzline.sources.tables import AppendTable
 from hertzline.sources.topics import FolderTopic, stream_folder
 
 TABLES = {
@@ -42,6 +43,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
                 return open_archive(site.history).read(spark)
             case "alert_index":
                 return open_alert_store(site.alert_store).read(spark)
+            case "offset_commits":
+                return AppendTable(site.offset_commits, TABLES[name]).read(spark)
             case "telemetry_topic":
                 return site.topic(names.TELEMETRY_TOPIC).read(spark)
             case "alert_topic":

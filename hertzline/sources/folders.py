@@ -5,6 +5,7 @@ never overwritten or deleted: a job either publishes the next numbered version,
 sub-folders for new ones and hides the old.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ _PENDING = "_pending"
 _RETIRED = "_retired"
 _VISIBLE = "[!_.]*"
 _VERSION_DIGITS = 6
+_UNCHANGED = -1
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,13 @@ class Folder:
             if not system.rename(file.getPath(), destination):
                 raise OSError(f"could not move {file.getPath()} to {target.path}")
 
+    def date_in_name_order(self) -> None:
+        """Date the files from now on, a millisecond apart. A file stream takes the oldest first."""
+        for file in self.children():
+            system, path = file._locate()
+            system.setTimes(path, time.time_ns() // 1_000_000, _UNCHANGED)
+            time.sleep(0.001)
+
     def stage(self, write: Callable[[str], None]) -> "Folder":
         """Let ``write`` fill a new hidden folder inside this one, and return that folder."""
         staged = self / _STAGING / uuid.uuid4().hex

@@ -53,6 +53,11 @@ class Site:
         """The folder of the alert store."""
         return self.table("alert_store")
 
+    @property
+    def offset_commits(self) -> str:
+        """The folder in which readers make their positions known."""
+        return self.table("offset_commits")
+
     @property
     def model(self) -> str:
         """The folder of the anomaly classifier."""

@@ -6,6 +6,7 @@ because Spark commits a stream's state only for a batch that has been read to th
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -52,14 +53,20 @@ class AppendTable:
             return self._read_all(spark, chain(*root.entries().values()))
         return read_folder(root, self.schema)
 
-    def append(self, rows: DataFrame, commit: str) -> None:
-        """Add the rows, unless this commit is already there."""
+    def append(self, rows: DataFrame, commit: str, order: Sequence[str] = ()) -> None:
+        """Add the rows, unless this commit is already there.
+
+        With an ``order``, each file holds one range of it, and streams take the files in turn.
+        """
         root = Folder(rows.sparkSession, self.path)
         if (root / commit).exists():
             drain(rows)
-        else:
-            rows = conform(rows, self.schema) if self.schema else rows
-            root.stage(rows.write.parquet).move_to(root / commit)
+            return
+        rows = conform(rows, self.schema) if self.schema else rows
+        staged = root.stage((rows.repartitionByRange(*order) if order else rows).write.parquet)
+        if order:
+            staged.date_in_name_order()
+        staged.move_to(root / commit)
 
     def compact(self, spark: SparkSession) -> None:
         """Merge the commits into one of few files. Streams may go on appending meanwhile.
@@ -208,7 +215,8 @@ class KeyedTable:
     """A table with one row per key, kept as numbered changes of which the newest wins.
 
     An upsert costs only its own rows. Every ``fold_every`` commits the changes are folded into a
-    new version, which bounds what a reader has to list and merge.
+    new version, which bounds what a reader has to list and merge. Several jobs may write at
+    once, as long as they do not disagree about a key.
     """
 
     path: str
@@ -226,7 +234,11 @@ class KeyedTable:
         ``where`` is applied to the files, before the changes are merged. Once it holds for a key,
         it must hold for all later changes of that key.
         """
-        folders = Folder(spark, self.path).current().children()
+        return self._merge(spark, Folder(spark, self.path).current().children(), where)
+
+    def _merge(
+        self, spark: SparkSession, folders: Sequence[Folder], where: Column | None = None
+    ) -> DataFrame:
         if not folders:
             return empty_frame(spark, self.schema)
 
@@ -260,19 +272,35 @@ class KeyedTable:
         if self.has_commit(rows.sparkSession, commit):
             drain(rows)
             return
-        version = (root.versions() or [root.next_version()])[-1]
-        changes = version.children()
-        if len(changes) >= self.fold_every:
-            version = self.fold(rows.sparkSession)
-            changes = version.children()
-        staged = root.stage(self._numbered(rows, len(changes)).write.parquet)
-        staged.move_to(version / f"{len(changes):06d}-{commit}")
-
-    def fold(self, spark: SparkSession) -> Folder:
+        if len(root.current().children()) >= self.fold_every:
+            with suppress(FileExistsError):
+                self.fold(rows.sparkSession)
+        self._add_change(rows, commit)
+
+    def fold(self, spark: SparkSession) -> None:
         """Publish the current rows as a version of a single change."""
-        rows = self._numbered(self.read(spark), 0)
         root = Folder(spark, self.path)
-        return root.replace(lambda path: rows.write.parquet(f"{path}/000000-folded"))
+        new, old = root.next_version(), root.current()
+        folded = old.children()
+        rows = self._numbered(self._merge(spark, folded), 0)
+        root.stage(lambda path: rows.write.parquet(f"{path}/000000-folded")).move_to(new)
+        for change in old.children():
+            if change not in folded:
+                self._carry_over(change)
+
+    def _add_change(self, rows: DataFrame, commit: str) -> None:
+        root = Folder(rows.sparkSession, self.path)
+        first = root.next_version()
+        version = (root.versions() or [first])[-1]
+        number = len(version.children())
+        change = version / f"{number:06d}-{commit}"
+        root.stage(self._numbered(rows, number).write.parquet).move_to(change)
+        if root.current() != version:
+            self._carry_over(change)
+
+    def _carry_over(self, change: Folder) -> None:
+        """Repeat a change that has met another writer's fold. Whichever ends last notices that."""
+        self._add_change(read_folder(change, self._change_schema), change.name.partition("-")[2])
 
     def _numbered(self, rows: DataFrame, change_no: int) -> DataFrame:
         return conform(rows.withColumn(_CHANGE_NO, F.lit(change_no)), self._change_schema)

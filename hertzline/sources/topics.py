@@ -1,14 +1,15 @@
 """Message logs, on Kafka or in a folder.
 
 Both kinds deliver rows of ``LOG_RECORD`` and accept messages that have a ``payload``, so every
-job runs on either.
+job runs on either. A micro-batch is always bounded: without a batch size, by the kind's default.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,16 @@ EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
 
+FILES_PER_BATCH = 2_000
+KAFKA_RECORDS_PER_BATCH = 10_000_000
+
 Start = str | DataFrame
 """Where a first run begins: ``earliest``, ``latest``, or rows of (topic, partition_no,
 next_offset). Partitions without such a row begin at their end."""
 
 _PARTITION_BITS = 48
 _POSITION = record(topic=STRING, partition_no=LONG, next_offset=LONG)
-_NEWEST_FILE = record(micros=LONG)
+_SKIPPED_FILE = record(file=STRING)
 _KEYED_RECORD = StructType([*LOG_RECORD, *record(key=STRING)])
 
 
@@ -49,14 +53,17 @@ class Topic(Log, Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the log holds now."""
 
-    def publish(self, messages: DataFrame, commit: str) -> None:
-        """Append the payloads as messages with a null key."""
+    def publish(self, messages: DataFrame, commit: str, in_order: bool = False) -> None:
+        """Append the payloads as messages with a null key.
+
+        With ``in_order``, readers meet them in the order of arrival, whatever their batch size.
+        """
 
 
 def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A reader of the files that arrive anywhere below a folder, so many per micro-batch."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    return reader.option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
 
 
 def stream_folder(
@@ -91,14 +98,14 @@ class FolderTopic:
             noted.move_to(first_run)
 
         records = stream_folder(spark, self.path, LOG_RECORD, batch_size)
-        if (time := first_run / "time").exists():
-            [newest] = read_folder(time, _NEWEST_FILE).first()
-            records = records if newest is None else records.where(_file_micros() > newest)
+        if (skipped := first_run / "files").exists():
+            old_files = read_folder(skipped, _SKIPPED_FILE)
+            records = records.select("*", _file()).join(old_files, "file", "left_anti").drop("file")
         if (offsets := first_run / "offsets").exists():
             records = unread_records(records, read_folder(offsets, _POSITION))
         return self._own(records)
 
-    def publish(self, messages: DataFrame, commit: str) -> None:
+    def publish(self, messages: DataFrame, commit: str, in_order: bool = False) -> None:
         if self.name is None:
             raise ValueError(f"the topic in {self.path} needs a name to be written to")
         if "offset_no" not in messages.columns:
@@ -106,7 +113,7 @@ class FolderTopic:
             place = {"partition_no": own_partition, "offset_no": F.monotonically_increasing_id()}
             messages = messages.withColumns(place)
         records = messages.withColumn("topic", F.lit(self.name)).select(*LOG_RECORD.names)
-        AppendTable(self.path, _KEYED_RECORD).append(records, commit)
+        AppendTable(self.path, _KEYED_RECORD).append(records, commit, LOG_ORDER if in_order else ())
 
     def _own(self, records: DataFrame) -> DataFrame:
         return records.where(F.col("topic") == self.name) if self.name else records
@@ -118,15 +125,16 @@ class FolderTopic:
             positions.write.parquet(f"{path}/offsets")
         elif start == LATEST:
             stored = read_folder(Folder(spark, self.path).create(), LOG_RECORD)
-            stored.agg(F.max(_file_micros()).alias("micros")).write.parquet(f"{path}/time")
+            stored.select(_file()).distinct().write.parquet(f"{path}/files")
         elif start == EARLIEST:
             Folder(spark, path).create()
         else:
             raise ValueError(f"unknown start position {start!r}")
 
 
-def _file_micros() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+def _file() -> Column:
+    """A record's commit and file. A file's time says only when it was staged."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("file")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -151,34 +159,31 @@ class KafkaTopic:
     """A Kafka topic, with at-least-once writes. Its batch size counts records.
 
     Needs the ``spark-sql-kafka-0-10`` package. ``partitions`` matters only when starting from
-    given offsets, for which Kafka wants every partition named.
+    given offsets, for which Kafka wants every partition named. ``client`` holds further settings of
+    Kafka's producer and consumer, such as ``acks``. The broker stamps arrivals itself and keeps
+    their order within each partition, so ``in_order`` has no effect here.
     """
 
     servers: str
     name: str
     partitions: int = 3
+    client: Mapping[str, str] = field(default_factory=dict)
 
     def source_options(self, start: Start, batch_size: int | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
+        return {
             "subscribe": self.name,
             "startingOffsets": start if isinstance(start, str) else self._offsets_json(start),
             "failOnDataLoss": "false",
             # A topic has few partitions; this spreads a large backlog over many tasks.
             "maxRecordsPerPartition": "250000",
+            "maxOffsetsPerTrigger": str(batch_size or KAFKA_RECORDS_PER_BATCH),
+            **self._client_options(),
         }
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = str(batch_size)
-        return options
 
     def sink_options(self) -> dict[str, str]:
         """The options of Spark's Kafka sink."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.name,
-            "kafka.compression.type": "lz4",
-        }
+        return {"topic": self.name, "kafka.compression.type": "lz4", **self._client_options()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.load(format="kafka", **self.source_options(EARLIEST)))
@@ -189,9 +194,13 @@ class KafkaTopic:
         options = self.source_options(start, batch_size)
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, commit: str) -> None:
+    def publish(self, messages: DataFrame, commit: str, in_order: bool = False) -> None:
         to_kafka(messages).write.save(format="kafka", **self.sink_options())
 
+    def _client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
     def _offsets_json(self, positions: DataFrame) -> str:
         at_end = -1
         offsets = dict.fromkeys(range(self.partitions), at_end)
@@ -217,8 +226,13 @@ class MergedTopics:
 
 
 def open_topic(location: str, name: str) -> Topic:
-    """The topic at ``kafka://host:port[/name]`` or in a folder; ``name`` is the default name."""
+    """The topic at ``kafka://host:port[/name]`` or in a folder; ``name`` is the default name.
+
+    A Kafka address may end in settings, as in ``?partitions=12&acks=1``.
+    """
     if location.startswith(KAFKA_SCHEME):
-        servers, _, given_name = location.removeprefix(KAFKA_SCHEME).partition("/")
-        return KafkaTopic(servers, given_name or name)
+        address = urlsplit(location)
+        client = dict(parse_qsl(address.query))
+        partitions = int(client.pop("partitions", KafkaTopic.partitions))
+        return KafkaTopic(address.netloc, address.path.lstrip("/") or name, partitions, client)
     return FolderTopic(location, name)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hertzline.functions.columns import all_present
 from hertzline.operators.telemetry import decode_telemetry
 from hertzline.schemas import LOG_ORDER
+from hertzline.session import cached
 from hertzline.sources.topics import Log, Topic
 from hertzline.streaming.runner import StreamSettings, start_job
 
@@ -15,14 +16,13 @@ _PLACE = ("partition_no", "offset_no")
 
 
 def _first_places(records: DataFrame) -> DataFrame:
-    """The first place of each new measurement. A record that names none stands for itself."""
-    own_place = F.when(~all_present(*_MEASUREMENT), F.concat_ws("-", *_PLACE))
+    """The first place of each new measurement."""
     # The batch time comes first, so that a straggler cannot displace what has been passed on.
     seniority = F.struct(F.current_timestamp().alias("batch_time"), *LOG_ORDER)
     return (
-        decode_telemetry(records, *_MEASUREMENT)
+        records.where(all_present(*_MEASUREMENT))
         .withColumn("seniority", seniority)
-        .groupBy(*_MEASUREMENT, own_place.alias("own_place"))
+        .groupBy(*_MEASUREMENT)
         .agg(F.min("seniority").alias("first"), F.max("seniority.batch_time").alias("last_seen"))
         .where(F.col("first.batch_time") == F.col("last_seen"))
         .select("first.partition_no", "first.offset_no", F.lit(True).alias("is_first"))
@@ -42,9 +42,13 @@ def start_dedup(
 
     def write(batch: DataFrame, commit: str) -> None:
         mark_first = Window.partitionBy(*_PLACE).orderBy(F.desc_nulls_last("is_first"))
-        marked = batch.withColumn("passes", F.lag("is_first").over(mark_first))
-        clean.publish(marked.where("passes"), commit)
-
-    records = stream.read(spark, telemetry).drop("topic")
+        nameless = F.col("is_first").isNull() & ~all_present(*_MEASUREMENT)
+        first_delivery = F.row_number().over(mark_first) == 1
+        passes = F.lag("is_first").over(mark_first) | (nameless & first_delivery)
+        marked = batch.withColumn("passes", passes)
+        with cached(marked.where("passes")) as passing:
+            clean.publish(passing, commit, in_order=True)
+
+    records = decode_telemetry(stream.read(spark, telemetry).drop("topic"), *_MEASUREMENT)
     both = records.unionByName(_first_places(records), allowMissingColumns=True)
     return start_job(both, write, stream, output_mode="update")

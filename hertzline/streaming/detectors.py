@@ -1,5 +1,7 @@
 """The three detector jobs: rules with a cooldown, deviation thresholds, and the model."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hertzline import names
 from hertzline.ml.classifier import AnomalyModel
 from hertzline.operators import detectors, rules
+from hertzline.operators.alerts import as_documents
 from hertzline.operators.telemetry import quarantined, with_fault
 from hertzline.schemas import (
+    ALERT_DOCUMENT,
     LOG_RECORD,
     QUARANTINED,
     RULE_ALERT,
@@ -22,21 +26,29 @@ from hertzline.schemas import (
 )
 from hertzline.session import cached, side_by_side
 from hertzline.settings import DeviationSettings, RuleSettings, ScoringSettings
+from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.site import Site
 from hertzline.sources.tables import AppendTable, KeyedTable
 from hertzline.sources.topics import Log, Topic
+from hertzline.streaming.positions import Positions, ReaderGroup
 from hertzline.streaming.runner import StreamSettings, start_job
 
+log = logging.getLogger(__name__)
+
 _TIMER = record(station=STRING, alert_type=STRING, alert_generated_at=TIMESTAMP)
 
 
 @dataclass(frozen=True)
 class DetectorOutputs:
-    """Where a detector publishes alerts, stores its results, and puts records it cannot judge."""
+    """Where a detector publishes alerts, stores its results, and puts records it cannot judge.
+
+    The rule detector also enters its alerts into the alert ``store``, if there is one.
+    """
 
     topic: Topic
     table: AppendTable
     set_aside: AppendTable
+    store: KeyedTable | None = None
 
     @classmethod
     def for_rules(cls, site: Site) -> "DetectorOutputs":
@@ -44,7 +56,8 @@ class DetectorOutputs:
         return cls(
             site.topic(names.RULE_ALERT_TOPIC),
             AppendTable(site.table("rule_alerts"), RULE_ALERT),
-            AppendTable(site.table("rule_rejects"), LOG_RECORD),
+            AppendTable(site.table("rule_rejects"), QUARANTINED),
+            open_alert_store(site.alert_store),
         )
 
     @classmethod
@@ -80,6 +93,19 @@ def _rule_messages(sent: DataFrame) -> DataFrame:
     )
 
 
+def _rule_documents(sent: DataFrame) -> DataFrame:
+    """The documents that an indexer would make of the messages in a folder topic, ids included."""
+    messages = _rule_messages(sent).withColumn("topic", F.lit(names.RULE_ALERT_TOPIC))
+    return as_documents(messages).select(*ALERT_DOCUMENT.names).dropDuplicates(["doc_id"])
+
+
+def _set_aside(records: DataFrame, table: AppendTable, commit: str) -> None:
+    with cached(records):
+        table.append(records, commit)
+        for reason, count in records.groupBy("reason").count().collect():
+            log.warning("%d records set aside as %s", count, reason)
+
+
 def start_rule_detector(
     spark: SparkSession,
     telemetry: Log,
@@ -91,32 +117,41 @@ def start_rule_detector(
     """Start sending rule alerts, at most one per station and type in each cooldown.
 
     The clock is the records' arrival time or, with ``wall_clock``, the time of the micro-batch.
+    Records are judged in arrival order. If a log delivers one after an alert of its kind has been
+    sent for a later one, it is set aside and counted, as are unreadable records.
 
     The timers are a table in the checkpoint. Keyed state would send all alerts of a busy station
     through one task; this way every micro-batch uses the cooldown that splits such a station. The
     timers are written last, so a batch that is retried sees those it first saw.
     """
     timers = KeyedTable(f"{stream.checkpoint}/timers", _TIMER, rules.COOLDOWN_KEY, fold_every=50)
+    readers = ReaderGroup(stream, names.RULE_DETECTOR_GROUP)
 
-    def send(findings: DataFrame, commit: str) -> None:
+    def send(findings: DataFrame, positions: Callable[[], Positions], commit: str) -> None:
         session = findings.sparkSession
-        raised, unreadable = findings.where("is_object"), findings.where(~F.col("is_object"))
-        with cached(rules.sent_documents(raised, settings, timers.read(session)), now=True) as sent:
-            writes = [
+        last_sent = timers.read(session)
+        sent = rules.sent_documents(findings.where("is_object"), settings, last_sent)
+        unjudged = rules.unjudged(findings, settings, last_sent)
+        with cached(sent, now=True):
+            steps = [
+                positions,
                 partial(outputs.topic.publish, _rule_messages(sent), commit),
                 partial(outputs.table.append, sent, commit),
-                partial(outputs.set_aside.append, unreadable.select(*LOG_RECORD.names), commit),
+                partial(_set_aside, unjudged, outputs.set_aside, commit),
             ]
-            side_by_side(session, writes)
-            last_sent = F.max("alert_generated_at").alias("alert_generated_at")
-            timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(last_sent), commit)
+            if outputs.store:
+                steps.append(partial(outputs.store.upsert, _rule_documents(sent), commit))
+            reached, *_ = side_by_side(session, steps)
+            readers.commit(session, reached, commit)
+            newest = F.max("alert_generated_at").alias("alert_generated_at")
+            timers.upsert(sent.groupBy(*rules.COOLDOWN_KEY).agg(newest), commit)
 
     def write(batch: DataFrame, commit: str) -> None:
         if timers.has_commit(batch.sparkSession, commit):
             return
         records = rules.inspect_records(stream.spread(batch), "clock")
         with cached(rules.findings(records, settings)) as findings:
-            send(findings, commit)
+            send(findings, partial(readers.positions_after, batch, commit), commit)
 
     # As part of the stream, the wall clock reads the same when a micro-batch is retried.
     clock = F.current_timestamp() if wall_clock else F.col("appended_at")

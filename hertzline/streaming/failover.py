@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.operators.collector import collected_readings
+from hertzline.operators.joins import lookup
 from hertzline.operators.telemetry import telemetry_message, with_derived_columns
+from hertzline.schemas import HISTORY, empty_frame
+from hertzline.session import cached
 from hertzline.settings import IngestSettings
+from hertzline.sources.tables import SnapshotTable
 from hertzline.sources.topics import Topic
 from hertzline.streaming.runner import StreamSettings, start_job
 
@@ -18,12 +22,23 @@ def start_failover(
     telemetry: Topic,
     stream: StreamSettings,
     settings: IngestSettings = IngestSettings(),
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start publishing a telemetry record for each reading in a stream of collector lines."""
+    """Start publishing a telemetry record for each reading in a stream of collector lines.
+
+    The lines name no grid. A station gets the one under which the ``history`` has it most often
+    when the job starts, and the grid of the settings only if it is unknown there.
+    """
+    history = empty_frame(lines.sparkSession, HISTORY) if history is None else history
+    usual = history.groupBy("station").agg(F.mode("grid", deterministic=True).alias("grid"))
+    grids = SnapshotTable(f"{stream.checkpoint}/grids").replace(usual)
     readings = with_derived_columns(collected_readings(lines), settings.nominal_hz)
-    origin = {"grid": F.lit(settings.grid), "source": F.lit(COLLECTOR_SOURCE)}
-    messages = readings.withColumns(origin).select(
-        F.coalesce("polled_at", "event_ts").alias("appended_at"),
-        telemetry_message().alias("payload"),
-    )
-    return start_job(messages, telemetry.publish, stream)
+    origin = {"grid": F.coalesce("grid", F.lit(settings.grid)), "source": F.lit(COLLECTOR_SOURCE)}
+    arrival = F.coalesce("polled_at", "event_ts").alias("appended_at")
+
+    def write(batch: DataFrame, commit: str) -> None:
+        placed = lookup(batch, grids, ["station"]).withColumns(origin)
+        with cached(placed.select(arrival, telemetry_message().alias("payload"))) as messages:
+            telemetry.publish(messages, commit, in_order=True)
+
+    return start_job(readings, write, stream)

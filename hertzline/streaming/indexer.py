@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hertzline import names
 from hertzline.operators.alerts import as_documents
 from hertzline.schemas import ALERT_DOCUMENT, STRING, TIMESTAMP, record
 from hertzline.session import cached, side_by_side
 from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.tables import AppendTable
 from hertzline.sources.topics import Log
+from hertzline.streaming.positions import ReaderGroup
 from hertzline.streaming.runner import StreamSettings, start_job
 
 log = logging.getLogger(__name__)
@@ -28,20 +30,24 @@ def start_indexer(
     Records that do not fit the store's types are kept, with their id, in a table of their own.
     """
     store, rejects = open_alert_store(store_path), AppendTable(rejects_path, _REJECT)
-    indexed = 0
+    readers, indexed = ReaderGroup(stream, names.INDEXER_GROUP), 0
 
     def write(batch: DataFrame, commit: str) -> None:
         nonlocal indexed
+        session = batch.sparkSession
         with cached(as_documents(stream.spread(batch)), now=True) as documents:
             accepted = documents.where("accepted").select(*ALERT_DOCUMENT.names)
             accepted = accepted.dropDuplicates(["doc_id"])
             rejected = documents.where(~F.col("accepted"))
             steps = [
                 accepted.count,
+                partial(readers.positions_after, documents, commit),
                 partial(store.upsert, accepted, commit),
                 partial(rejects.append, rejected, commit),
             ]
-            indexed += side_by_side(batch.sparkSession, steps)[0]
+            count, positions, *_ = side_by_side(session, steps)
+        readers.commit(session, positions, commit)
+        indexed += count
         log.info("%d documents indexed since the start", indexed)
 
     return start_job(stream.read(spark, alerts), write, stream)

@@ -81,7 +81,8 @@ def start_ingest(
                 (outputs.dead_letters, polls.dead_letters(parsed), "ingest_ts", whole_row),
             ):
                 messages = _messages(rows, arrival, payload)
-                writes.append(partial(route.topic.publish, messages, commit))
+                in_order = route is outputs.telemetry
+                writes.append(partial(route.topic.publish, messages, commit, in_order))
                 writes.append(partial(route.table.append, rows, commit))
             side_by_side(batch.sparkSession, writes)
 

@@ -3,6 +3,7 @@
 None of them sets a watermark: a late record corrects the table, however late it is.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,12 @@ from hertzline.schemas import (
 )
 from hertzline.session import cached
 from hertzline.sources.landing import PollSource
-from hertzline.sources.tables import DailyTable, KeyedTable
+from hertzline.sources.tables import AppendTable, DailyTable, KeyedTable
 from hertzline.sources.topics import Log
 from hertzline.streaming.runner import StreamSettings, start_job
 
+log = logging.getLogger(__name__)
+
 
 def window_table(path: str) -> KeyedTable:
     """Frequency statistics per grid and sliding window."""
@@ -109,16 +112,27 @@ def silence_table(path: str) -> KeyedTable:
 def start_silences(
     spark: SparkSession, telemetry: Log, path: str, stream: StreamSettings
 ) -> StreamingQuery:
-    """Start keeping the ``silence_table``. The newest arrival of any record is the clock."""
+    """Start keeping the ``silence_table``. The newest arrival of any record is the clock.
+
+    If a log delivers a station's records after later ones, they are counted, and the times that
+    they span are set aside in the table ``out_of_order`` in the checkpoint.
+    """
+    stragglers = AppendTable(f"{stream.checkpoint}/out_of_order")
     memory = record(station=STRING, last_heard_at=TIMESTAMP, silent=BOOLEAN)
     last_heard = KeyedTable(f"{stream.checkpoint}/last_heard", memory, ["station"], fold_every=50)
 
     def write(batch: DataFrame, commit: str) -> None:
+        if last_heard.has_commit(batch.sparkSession, commit):
+            return
         with cached(live_views.heard_spans(batch)) as spans:
             heard = time_range(spans, "end_ts")
             if heard is None:
                 return
             remembered = last_heard.read(batch.sparkSession)
+            overtaken = live_views.overtaken_spans(spans, remembered)
+            if count := overtaken.agg(F.sum("records")).first()[0]:
+                log.warning("up to %d records came out of order", count)
+                stragglers.append(overtaken, commit)
             with cached(live_views.pauses(spans, remembered, now=heard.last)) as pauses:
                 changes = pauses.where(F.col("silent") | F.col("reported"))
                 silence_table(path).upsert(changes.withColumn(REMOVED, ~F.col("silent")), commit)

@@ -23,7 +23,7 @@ from hertzline.settings import (
 from hertzline.sources.archive import read_history
 from hertzline.sources.landing import PollSource
 from hertzline.sources.site import Site
-from hertzline.sources.topics import EARLIEST, Log
+from hertzline.sources.topics import Log
 from hertzline.streaming.archiver import start_archiver
 from hertzline.streaming.detectors import (
     DetectorOutputs,
@@ -38,10 +38,6 @@ from hertzline.streaming.runner import StreamSettings, await_all
 log = logging.getLogger(__name__)
 
 
-def _own_settings(site: Site, job: str, until_caught_up: bool) -> StreamSettings:
-    return StreamSettings(site.checkpoint(job), EARLIEST, until_caught_up=until_caught_up)
-
-
 def run_monitoring(
     spark: SparkSession,
     source: PollSource,
@@ -50,14 +46,16 @@ def run_monitoring(
     ingest: IngestSettings = IngestSettings(),
     deviation: DeviationSettings = DeviationSettings(),
     rules: RuleSettings = RuleSettings(),
+    batch_size: int | None = None,
 ) -> None:
     """Run ingest, the archiver and both rule detectors, joined only by the telemetry topic.
 
-    Each job has its own checkpoint, so any of them can later be run on its own.
+    Each job has its own checkpoint, so any of them can later be run on its own. The rule detector
+    also keeps the site's alert store and commits its positions there.
     """
 
     def stream(job: str) -> StreamSettings:
-        return _own_settings(site, job, until_caught_up)
+        return StreamSettings.on_site(site, job, until_caught_up, batch_size)
 
     outputs = IngestOutputs.at(site)
     telemetry = outputs.telemetry.topic
@@ -115,6 +113,7 @@ def run_model_cycle(
     site: Site,
     training: TrainingSettings = TrainingSettings(),
     scoring: ScoringSettings = ScoringSettings(),
+    batch_size: int | None = None,
 ) -> None:
     """One turn of the model's life: retrain, then score, archive and index what has arrived.
 
@@ -123,7 +122,7 @@ def run_model_cycle(
     """
 
     def stream(job: str) -> StreamSettings:
-        return _own_settings(site, job, until_caught_up=True)
+        return StreamSettings.on_site(site, job, until_caught_up=True, batch_size=batch_size)
 
     retrain(spark, site, training)
     outputs = DetectorOutputs.for_model(site)

@@ -2,18 +2,17 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hertzline.session import spread
+from hertzline.sources.site import Site
 from hertzline.sources.topics import EARLIEST, LATEST, Log, Start
 
 log = logging.getLogger(__name__)
 
-BACKFILL_FILES = 2_000
-
 BatchWriter = Callable[[DataFrame, str], None]
 """Writes one micro-batch under the given commit name, which is the same if it is retried."""
 
@@ -23,7 +22,11 @@ class StreamSettings:
     """How a job reads its input.
 
     ``start`` counts on the first run only; later runs go on from the ``checkpoint``. ``batch_size``
-    bounds a micro-batch. With ``until_caught_up`` the job works off what is there and stops.
+    bounds a micro-batch, in files of a folder or in Kafka records; None is the source's default
+    bound. With ``until_caught_up`` the job works off what is there and stops.
+
+    The rule detector and the indexer commit their positions, as ``group`` or else under their usual
+    name, to the table ``commits`` or else to one in the checkpoint.
     """
 
     checkpoint: str
@@ -31,16 +34,27 @@ class StreamSettings:
     batch_size: int | None = None
     interval_sec: int = 10
     until_caught_up: bool = False
+    group: str | None = None
+    commits: str | None = None
 
     @classmethod
-    def backfill(cls, checkpoint: str, batch_size: int | None = BACKFILL_FILES) -> "StreamSettings":
-        """Settings that read a log in a folder from its beginning and then stop.
-
-        A job sorts within a micro-batch only. If its result depends on the order of arrival and the
-        files are not in that order, set ``batch_size`` to None, so that all is read at once.
-        """
+    def backfill(cls, checkpoint: str, batch_size: int | None = None) -> "StreamSettings":
+        """Settings that read a log from its beginning and then stop."""
         return cls(checkpoint, EARLIEST, batch_size, until_caught_up=True)
 
+    @classmethod
+    def on_site(
+        cls, site: Site, job: str, until_caught_up: bool, batch_size: int | None = None
+    ) -> "StreamSettings":
+        """Settings for one of a site's jobs, which read their logs from the beginning."""
+        settings = cls(site.checkpoint(job), EARLIEST, batch_size, commits=site.offset_commits)
+        return replace(settings, until_caught_up=until_caught_up)
+
+    @property
+    def commits_path(self) -> str:
+        """The table to which the job commits its positions."""
+        return self.commits or f"{self.checkpoint}/offset_commits"
+
     def read(self, spark: SparkSession, source: Log) -> DataFrame:
         """The records of a log as a stream."""
         return source.stream(spark, self.checkpoint, self.start, self.batch_size)
@@ -73,6 +87,11 @@ def start_job(
     return writer.start(checkpointLocation=settings.checkpoint)
 
 
+def is_first_batch(commit: str) -> bool:
+    """Whether a commit is the first that a job makes with its checkpoint."""
+    return int(commit.rpartition("-")[2]) == 0
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,12 +1,19 @@
 """Models on small histories whose truth is known."""
 
+import json
 import random
 from dataclasses import replace
 
 import pytest
 
+from hertzline import names
 from hertzline.jobs.history import import_history
-from hertzline.jobs.training import fit_classifier, train_classifier, tune_classifier
+from hertzline.jobs.training import (
+    fit_classifier,
+    rescore_history,
+    train_classifier,
+    tune_classifier,
+)
 from hertzline.ml import early_warning, features, forest, outliers, validation
 from hertzline.ml.classifier import AnomalyModel, TooFewLabels
 from hertzline.ml.forest import area_under_roc
@@ -16,9 +23,11 @@ from hertzline.schemas import DOUBLE, HISTORY, INT, record, small_frame
 from hertzline.settings import TrainingSettings
 from hertzline.sources.dataset import load
 from hertzline.sources.site import Site
+from hertzline.streaming.detectors import DetectorOutputs, start_scorer
 from hertzline.streaming.operations import retrain
+from hertzline.streaming.runner import StreamSettings, await_all
 from tests import brute_force
-from tests.support import at, history, history_row, rows, values
+from tests.support import at, history, history_row, log, rows, telemetry, values
 
 SMALL = TrainingSettings(trees=5)
 
@@ -110,6 +119,40 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, tmp_path):
     assert best == [(saved.forest.getNumTrees, saved.forest.getMaxDepth(), saved.stations.rows)]
 
 
+def test_the_scorer_publishes_the_reading_and_sets_aside_what_it_cannot_score(spark, tmp_path):
+    site = Site(str(tmp_path))
+    fit_classifier(mixed_history(spark), SMALL).save(site.model)
+    anomaly = telemetry(0, 50.0625, d="x", source_ts_raw="clock")
+    arrivals = [(0, anomaly), (0, telemetry()), (0, telemetry(dt=None)), (0, "{cut")]
+    topic, outputs = site.topic(names.TELEMETRY_TOPIC), DetectorOutputs.for_model(site)
+    topic.publish(log(spark, arrivals), "all")
+    stream = StreamSettings.backfill(site.checkpoint("scorer"))
+    await_all(start_scorer(spark, topic, site.model, outputs, stream))
+
+    [published] = map(json.loads, values(outputs.topic.read(spark), "payload"))
+    assert published["raw"] == {
+        "frequency_hz": 50.0625,
+        "deviation_hz": 0.0625,
+        "dev_abs_hz": 0.0625,
+        "phase_deg": 10.0,
+        "dt": 1.0,
+        "p_anom": max(values(outputs.table.read(spark), "p_anom")),
+        "source_ts_raw": "clock",
+        "ingest_ts": at(0).isoformat(),
+        "d": "x",
+    }
+    set_aside = values(outputs.set_aside.read(spark), "offset_no", "reason")
+    assert set_aside == [(2, "missing_feature"), (3, "malformed")]
+
+
+def test_a_second_rescoring_replaces_the_first_for_any_reader(spark, tmp_path):
+    site = Site(str(tmp_path))
+    fit_classifier(mixed_history(spark), SMALL).save(site.model)
+    for _ in range(2):
+        rescore_history(mixed_history(spark), site.model, site.table("scores"))
+    assert spark.read.parquet(site.table("scores")).count() == 600
+
+
 def test_failed_retraining_keeps_the_old_model(spark, tmp_path):
     site = Site(str(tmp_path))
     import_history(mixed_history(spark), site.history)

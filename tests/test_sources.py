@@ -130,6 +130,26 @@ def test_keyed_table_keeps_the_newest_change_through_folds(spark, tmp_path):
     assert len(superseded(spark, table.path)) == 2
 
 
+@pytest.mark.parametrize("slower", ["fold", "upsert"])
+def test_a_change_that_meets_another_writers_fold_is_kept(spark, tmp_path, monkeypatch, slower):
+    table, stage = KeyedTable(str(tmp_path), ENTRY, ["key"]), Folder.stage
+    table.upsert(small_frame(spark, [("a", 1)], ENTRY), "first")
+    steps = {
+        "fold": lambda: table.fold(spark),
+        "upsert": lambda: table.upsert(small_frame(spark, [("b", 2)], ENTRY), "second"),
+    }
+    slow, [overtaking] = steps.pop(slower), steps.values()
+
+    def stage_and_be_overtaken(folder, write):
+        monkeypatch.undo()
+        overtaking()
+        return stage(folder, write)
+
+    monkeypatch.setattr(Folder, "stage", stage_and_be_overtaken)
+    slow()
+    assert values(table.read(spark), "key", "value") == [("a", 1), ("b", 2)]
+
+
 def test_conform_casts_fills_and_drops(spark):
     given = spark.range(1).selectExpr("7 AS key", "id AS other")
     assert rows(conform(given, ENTRY)) == [{"key": "7", "value": None}]
@@ -160,6 +180,13 @@ def test_kafka_starts_partitions_without_a_commit_at_their_end(spark):
     assert (options["maxOffsetsPerTrigger"], options["failOnDataLoss"]) == ("200", "false")
 
 
+def test_a_kafka_address_carries_further_settings_and_batches_are_bounded():
+    topic = open_topic("kafka://one:1,two:2/t?partitions=12&acks=1", "other")
+    assert (topic.servers, topic.name, topic.partitions) == ("one:1,two:2", "t", 12)
+    assert topic.sink_options()["kafka.acks"] == "1"
+    assert int(topic.source_options("latest")["maxOffsetsPerTrigger"]) > 0
+
+
 def test_text_files_become_polls(spark, tmp_path):
     file = tmp_path / "oak" / "poller-1" / "0001.xml"
     file.parent.mkdir(parents=True)

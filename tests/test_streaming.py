@@ -4,14 +4,20 @@ import json
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hertzline import names
+from hertzline.operators.offsets import group_offsets
 from hertzline.operators.telemetry import NUMBER_FIELDS, TEXT_FIELDS
+from hertzline.schemas import OFFSET_COMMIT, small_frame
+from hertzline.session import side_by_side
+from hertzline.settings import RuleSettings
 from hertzline.sources.alert_store import open_alert_store
 from hertzline.sources.archive import read_history
+from hertzline.sources.folders import Folder
 from hertzline.sources.landing import PollFiles, PollTable
 from hertzline.sources.site import Site
 from hertzline.sources.tables import AppendTable, KeyedTable
@@ -114,6 +120,111 @@ def test_latest_skips_only_what_was_there_at_the_first_start(spark, rig):
     assert values(read_history(spark, rig.site.history), "event_ts") == [at(1), at(2)]
 
 
+def test_latest_reads_a_commit_that_was_staged_before_the_start(spark, rig):
+    topic = Folder(spark, rig.telemetry.path)
+    staged = topic.stage(log(spark, warnings_at(0), first_offset=50).write.parquet)
+    rig.send(*warnings_at(1))
+    rig.stream = replace(rig.stream, start=LATEST)
+    rig.run(start_archiver, rig.telemetry, rig.site.history)
+    staged.move_to(topic / "slow-writer")
+    for _ in range(2):
+        rig.run(start_archiver, rig.telemetry, rig.site.history)
+    assert values(read_history(spark, rig.site.history), "event_ts") == [at(0)]
+
+
+def test_ordered_jobs_after_ingest_do_not_depend_on_the_batch_size(spark, rig, configure):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure({"spark.sql.shuffle.partitions": "3", **unmerged})
+    stations = "AAAAAAAAB" * 10
+    clocks = (f"{at(10 * (number - number % 4)):%d.%m.%Y %H:%M:%S}" for number in range(90))
+    messages = [f"<r><f1>50.03</f1><n>{n}</n><z>{z}</z></r>" for n, z in zip(stations, clocks)]
+    source = PollTable(rig.site.table("polls"))
+    AppendTable(source.path).append(polls(spark, messages).coalesce(1), "all")
+    rig.run(start_ingest, source, IngestOutputs.at(rig.site))
+    assert len(rig.telemetry.read(spark).inputFiles()) == 3
+
+    def results(batch_size):
+        site = Site(f"{rig.site.root}/batches-of-{batch_size}")
+        stream = partial(StreamSettings.on_site, site, until_caught_up=True, batch_size=batch_size)
+        outputs, clean = DetectorOutputs.for_rules(site), site.topic(names.CLEAN_TELEMETRY_TOPIC)
+        await_all(
+            start_rule_detector(spark, rig.telemetry, outputs, stream("rules")),
+            start_dedup(spark, rig.telemetry, clean, stream("dedup")),
+            monitors.start_silences(spark, rig.telemetry, site.table("live"), stream("silences")),
+        )
+        return (
+            values(outputs.table.read(spark), "offset_no", "alert_type"),
+            values(clean.read(spark), "offset_no"),
+            values(monitors.silence_table(site.table("live")).read(spark), "last_heard_at"),
+        )
+
+    one, two, whole = side_by_side(spark, [partial(results, size) for size in (1, 2, None)])
+    assert one == two == whole and list(map(len, whole)) == [13, 33, 9]
+
+
+def test_records_out_of_order_are_set_aside_and_counted(spark, rig, caplog):
+    outputs = DetectorOutputs.for_rules(rig.site)
+    silences = StreamSettings.backfill(rig.site.checkpoint("silences"))
+    for seconds in [(0, 500), (250, 510)]:
+        rig.send(*warnings_at(*seconds))
+        rig.run(start_rule_detector, rig.telemetry, outputs)
+        await_all(monitors.start_silences(spark, rig.telemetry, rig.table, silences))
+    assert values(outputs.set_aside.read(spark), "offset_no", "reason") == [(2, "out_of_order")]
+    overtaken = AppendTable(f"{silences.checkpoint}/out_of_order").read(spark)
+    assert values(overtaken, "start_ts", "records") == [(at(250), 1)]
+    assert "1 records set aside as out_of_order" in caplog.messages
+
+
+def test_rule_alerts_are_stored_once_whatever_is_replayed(spark, rig):
+    outputs = DetectorOutputs.for_rules(rig.site)
+    untimed_text = telemetry(station="B", frequency_hz="n/a", **{"@timestamp": "soon"})
+    rig.send((0, telemetry(0, 50.2)), (0, untimed_text))
+    for checkpoint in ("first", "replay"):
+        rig.stream = StreamSettings.backfill(rig.site.checkpoint(checkpoint))
+        rig.run(start_rule_detector, rig.telemetry, outputs)
+    rig.stream = StreamSettings.backfill(rig.site.checkpoint("indexer"))
+    rig.run(start_indexer, outputs.topic, rig.site.alert_store, rig.site.table("rejects"))
+    stored, ingested = outputs.store.read(spark), at(0).isoformat()
+    assert values(stored, "alert_type", "event_ts", "raw.frequency_hz", "raw.ingest_ts") == [
+        ("DATA_BAD_TYPE", None, None, ingested),
+        ("FREQ_DEVIATION_CRIT", at(0), 50.2, ingested),
+        ("FREQ_OUT_OF_BAND", at(0), 50.2, ingested),
+    ]
+
+
+def test_positions_are_committed_after_the_outputs_and_never_go_back(spark, rig, monkeypatch):
+    topic, commits = names.MODEL_ALERT_TOPIC, AppendTable(rig.stream.commits_path, OFFSET_COMMIT)
+    run = partial(rig.run, start_indexer, rig.site.topic(topic), rig.site.alert_store, rig.table)
+    rig.send((0, alert()), (0, "[]"), topic=topic, offset=40)
+    crash(monkeypatch, run, KeyedTable, "upsert", after_writing=False)
+    assert commits.read(spark).isEmpty()
+    run()
+    rig.send((0, alert()), topic=topic, offset=3)
+    run()
+    assert values(commits.read(spark), "group_id", "next_offset") == [(names.INDEXER_GROUP, 42)] * 2
+
+
+def test_a_takeover_uses_the_commits_on_its_first_run_only(spark, rig):
+    outputs = DetectorOutputs.for_rules(rig.site)
+    for seconds, position in [((0, 200), 1), ((250, 330), 99)]:
+        rig.send(*warnings_at(*seconds))
+        commit = ("group", names.TELEMETRY_TOPIC, 0, position, at(0))
+        start = group_offsets(small_frame(spark, [commit], OFFSET_COMMIT), "group")
+        rig.stream = replace(rig.stream, start=start)
+        rig.run(start_rule_detector, rig.telemetry, outputs)
+    assert values(outputs.table.read(spark), "alert_generated_at") == [at(200), at(330)]
+
+
+def test_a_cooldown_runs_out_by_the_wall_clock(spark, rig):
+    outputs = DetectorOutputs.for_rules(rig.site)
+    limits = RuleSettings(cooldown_sec=1, stale_sec=2**31 - 1)
+    for _ in range(2):
+        rig.send(*warnings_at(0, 0))
+        rig.run(start_rule_detector, rig.telemetry, outputs, settings=limits, wall_clock=True)
+        sleep(limits.cooldown_sec)
+    assert values(outputs.table.read(spark), "offset_no") == [0, 2]
+
+
 def test_latest_does_not_need_rising_offsets(spark, rig):
     rig.stream = replace(rig.stream, start=LATEST)
     for second, offset in [(0, 900), (1, 5)]:
