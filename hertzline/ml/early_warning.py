@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.times import seconds_between
 from hertzline.ml.forest import fit_forest, training_examples, with_probability
+from hertzline.operators.measures import lowest
 from hertzline.operators.readings import LIMITS, deviation
-from hertzline.operators.sequences import earlier_rows, with_nearby
+from hertzline.operators.sequences import with_neighbours, with_preceding
 from hertzline.settings import TrainingSettings
 
 HORIZON_SEC = 60
@@ -26,31 +27,28 @@ def cases(readings: DataFrame) -> DataFrame:
     The features look only backwards: how large the deviation is, how fast it has been moving
     outwards, where that pace would take it, and how widely it has swung.
     """
-    signed = F.col("signed")
+    signed, time = F.col("signed"), F.col("event_ts")
     is_high = F.abs(signed) >= LIMITS.dev_warn
 
-    def surroundings(window: WindowSpec) -> dict[str, Column]:
-        forwards = window.orderBy("event_ts")
-        later = earlier_rows(window.orderBy(F.desc("event_ts")))
-        columns = {
-            "next_ts": F.lead("event_ts").over(forwards),
-            "next_high_ts": F.min(F.when(is_high, F.col("event_ts"))).over(later),
-        }
+    def surroundings(forwards: WindowSpec) -> dict[str, Column]:
+        columns = {}
         for lag in LAGS:
             age = seconds_between(F.lag("event_ts", lag).over(forwards), "event_ts")
             columns[f"signed_{lag}"] = F.when(age <= MEMORY_SEC, F.lag(signed, lag).over(forwards))
         return columns
 
-    def is_soon(time: str) -> Column:
-        return F.coalesce(seconds_between("event_ts", time) <= HORIZON_SEC, F.lit(False))
+    def is_soon(later: str) -> Column:
+        return F.coalesce(seconds_between(time, later) <= HORIZON_SEC, F.lit(False))
 
     def rise(lag: int) -> Column:
         return F.coalesce(F.signum(signed) * (signed - F.col(f"signed_{lag}")), F.lit(0.0))
 
     series = readings.withColumn("signed", deviation(F.col("frequency_hz")))
+    ahead = {"next_ts": lowest("event_ts"), "next_high_ts": lowest(F.when(is_high, time))}
+    series = with_preceding(series, ["station"], ["event_ts"], ahead, descending=True)
     recent = [signed, *(f"signed_{lag}" for lag in LAGS)]
     return (
-        with_nearby(series, ["station"], "event_ts", surroundings, MEMORY_SEC, HORIZON_SEC)
+        with_neighbours(series, ["station"], "event_ts", surroundings, back=max(LAGS))
         .where(~is_high & is_soon("next_ts"))
         .select(
             "station",

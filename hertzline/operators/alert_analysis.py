@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from hertzline.operators.joins import lookup
 from hertzline.operators.measures import highest, lowest, row_count
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.runs import slot_spans, with_spell_start
-from hertzline.operators.sequences import CHUNK_SEC, measure_around, possibly_near, with_preceding
-from hertzline.session import materialize
+from hertzline.operators.sequences import measure_around, possibly_near, with_preceding
+from hertzline.session import materialize, side_by_side
 
 _MOMENT = ["station", "event_ts"]
 _DETECTOR_FLAGS = {
@@ -50,15 +51,21 @@ def alert_context(
 ) -> DataFrame:
     """For each severe alert: its station's readings around it, and the next normal reading."""
     severe = documents.where(F.col("severity") >= min_severity).select("doc_id", *_MOMENT)
+    severe = materialize(severe, "severe-alerts")
+    alerting = severe.select("station").distinct()
+    readings = materialize(lookup(readings, alerting, ["station"], "left_semi"), "readings")
     measures = {
         "readings": row_count(),
         "min_hz": lowest("frequency_hz"),
         "max_hz": highest("frequency_hz"),
     }
     nearby = possibly_near(readings, severe, ["station"], "event_ts", reach)
-    around = measure_around(severe, nearby, ["station"], "event_ts", -reach, reach, measures)
-    moments = around.join(_recoveries(severe, readings), _MOMENT)
-    return lookup(severe, moments, _MOMENT).fillna({"readings": 0})
+    parts = [
+        partial(measure_around, severe, nearby, ["station"], "event_ts", -reach, reach, measures),
+        partial(_recoveries, severe, readings),
+    ]
+    around, recoveries = side_by_side(documents.sparkSession, parts)
+    return lookup(severe, around.join(recoveries, _MOMENT), _MOMENT).fillna({"readings": 0})
 
 
 def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -70,7 +77,6 @@ def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
         keys=["station"],
         order=["event_ts", "is_alert"],
         measures={"recovered_ts": lowest(F.when(~is_alert, F.col("event_ts")))},
-        chunk=slot("event_ts", CHUNK_SEC),
         descending=True,
         keep=is_alert,
     )
@@ -92,14 +98,13 @@ def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
     )
     starts = episodes.withColumns({"event_ts": F.col("start_ts"), "is_alert": F.lit(False)})
     timeline = with_preceding(
-        materialize(starts.unionByName(alerts, allowMissingColumns=True), "timeline"),
+        starts.unionByName(alerts, allowMissingColumns=True),
         keys=["station"],
         order=["event_ts", "is_alert"],
         measures={
             name: lowest(F.when(F.col("detector") == detector, F.col("event_ts")))
             for name, detector in detectors.items()
         },
-        chunk=slot("event_ts", CHUNK_SEC),
         descending=True,
         keep=~F.col("is_alert"),
     )

@@ -1,8 +1,9 @@
 """The standalone collector's JSON lines: making them, loading them and comparing them."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hertzline.functions import payloads
@@ -11,10 +12,10 @@ from hertzline.functions.markup import with_leaves
 from hertzline.functions.numbers import strict_decimal
 from hertzline.functions.times import iso_text, seconds_between, source_clock
 from hertzline.operators.joins import lookup
-from hertzline.operators.measures import row_count
+from hertzline.operators.measures import highest, lowest, row_count
 from hertzline.operators.polls import ROOT_ELEMENT, has_failure_mark
 from hertzline.operators.readings import POLL_SEC, is_plausible
-from hertzline.operators.sequences import measure_around, possibly_near, rows_so_far, with_nearby
+from hertzline.operators.sequences import measure_around, possibly_near, with_preceding
 from hertzline.operators.telemetry import with_derived_columns
 from hertzline.schemas import COLLECTOR_MESSAGE, HISTORY, conform
 from hertzline.session import materialize, spread
@@ -116,29 +117,21 @@ def crosscheck(lines: DataFrame, history: DataFrame, within_sec: int = 5) -> Dat
         .agg(F.max("asked").alias("asked"), F.max("frequency_hz").alias("frequency_hz"))
     )
     reading = F.when(F.col("frequency_hz").isNotNull(), F.struct("event_ts", "frequency_hz"))
-
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        latest = F.last(reading, ignorenulls=True)
-        return {
-            "before": latest.over(rows_so_far(window.orderBy(F.asc("event_ts")))),
-            "after": latest.over(rows_so_far(window.orderBy(F.desc("event_ts")))),
-        }
+    in_time = partial(with_preceding, keys=["station"], order=["event_ts"])
+    instants = in_time(instants.withColumn("own", reading), measures={"before": highest("own")})
+    instants = in_time(instants, measures={"after": lowest("own")}, descending=True)
 
     def offer(side: str) -> Column:
         distance = F.abs(seconds_between(f"{side}.event_ts", "event_ts"))
         match = F.struct(distance.alias("distance"), F.col(side).alias("reading"))
         return F.when(distance <= within_sec, match)
 
-    nearest = F.least(offer("before"), offer("after"))["reading"]
-    matches = (
-        with_nearby(instants, ["station"], "event_ts", neighbours, within_sec, within_sec)
-        .where("asked")
-        .select(
-            "station",
-            "event_ts",
-            nearest["event_ts"].alias("history_ts"),
-            nearest["frequency_hz"].alias("history_hz"),
-        )
+    nearest = F.least(*map(offer, ["own", "before", "after"]))["reading"]
+    matches = instants.where("asked").select(
+        "station",
+        "event_ts",
+        nearest["event_ts"].alias("history_ts"),
+        nearest["frequency_hz"].alias("history_hz"),
     )
     return (
         lookup(collected, matches, ["station", "event_ts"])

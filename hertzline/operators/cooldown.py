@@ -1,8 +1,8 @@
 """The alert cooldown: send a key's first alert, then each one a full cooldown after the last sent.
 
 Every decision depends on the one before it, so no window function can express this, and a key that
-never goes quiet has no natural place to split. Its alerts are cut into *chunks* all the same, each
-with at most an hour and at most ``CHUNK_TIMES`` of its distinct alert times:
+never goes quiet has no natural place to split. Its distinct alert times are sorted into ranges of
+equal size all the same, and cut into *chunks* of at most an hour and at most ``CHUNK_TIMES``:
 
 1. Each chunk works out, in parallel, which alert it would send last for every moment at which the
    timer it inherits could run out. Most of those moments lead to the same few outcomes.
@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hertzline.functions.numbers import floor_div
-from hertzline.functions.times import HOUR, MICROS_PER_SECOND, seconds_between, slot
+from hertzline.functions.times import HOUR, MICROS_PER_SECOND, seconds_between
 from hertzline.operators.joins import lookup
 from hertzline.schemas import LONG, record
+from hertzline.session import materialize
 
 # Tasks receive the code of this module, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_TIMES = 2_000_000
+CHUNK_TIMES = 100_000
 
 _HOUR_MICROS = HOUR * MICROS_PER_SECOND
 _ALWAYS_READY = -(2**62)
@@ -118,12 +119,12 @@ def _shares(times: pa.Array, counts: pa.Array, cooldowns: pa.Array, timers: pa.A
 
 def _chunks(raised: DataFrame, key: Column, keys: Sequence[str], time: str) -> DataFrame:
     """Rows of ``key``, ``start`` and the sorted ``instants``, each with its count of alerts."""
-    place_in_hour = F.row_number().over(Window.partitionBy(*keys, "hour").orderBy("at"))
     return (
-        raised.groupBy(*keys, time)
+        raised.groupBy(*keys, F.unix_micros(time).alias("at"))
         .count()
-        .withColumns({"at": F.unix_micros(time), "hour": slot(time, HOUR)})
-        .withColumn("part", floor_div(place_in_hour - 1, CHUNK_TIMES))
+        .orderBy(*keys, "at")
+        .withColumn("hour", floor_div("at", _HOUR_MICROS))
+        .withColumn("part", F.floor(F.monotonically_increasing_id() / CHUNK_TIMES))
         .groupBy(*keys, "hour", "part")
         .agg(F.sort_array(F.collect_list(F.struct("at", "count"))).alias("instants"))
         .select(key.alias("key"), F.get("instants", 0)["at"].alias("start"), "instants")
@@ -140,6 +141,7 @@ def send_times(
     """
     cooldown = F.greatest(cooldown_sec.cast("long") * MICROS_PER_SECOND, F.lit(1))
     chunks = _chunks(raised, F.struct(*keys, cooldown.alias("cooldown")), keys, time)
+    chunks = materialize(chunks, "alert-times")
 
     outcomes = F.arrow_udf(_outcomes, _OUTCOMES)("instants.at", "key.cooldown")
     opens_key = F.row_number().over(Window.partitionBy("key").orderBy("start")) == 1

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
 from hertzline.functions.times import MINUTE, slot
-from hertzline.operators.measures import highest, lowest, total
+from hertzline.operators.joins import lookup
+from hertzline.operators.measures import highest
 from hertzline.operators.runs import find_runs
 from hertzline.operators.sequences import with_preceding
 from hertzline.schemas import LOG_POSITION
+from hertzline.session import materialize
 
 PARTITION = ["topic", "partition_no"]
 
@@ -85,29 +87,38 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def backlog(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition of the topics it reads: how many records wait, and since when.
 
-    The positions are sorted in among the records, so the log is read once for all groups.
+    The log is read once for all groups. It is summed up in stretches of offsets that are also cut
+    at every position, so that each stretch lies wholly before a position or wholly from it on.
     """
-    positions = committed_offsets(commits)
-    marks = positions.withColumns({"offset_no": F.col("next_offset"), "weight": F.lit(0)})
-    records = _distinct_records(log).withColumn("weight", F.lit(1))
-    waiting = with_preceding(
-        records.unionByName(marks, allowMissingColumns=True),
-        keys=PARTITION,
-        order=["offset_no", "weight"],
-        measures={"pending": total("weight"), "oldest_pending_at": lowest("appended_at")},
-        chunk=floor_div("offset_no", CHUNK_OFFSETS),
-        descending=True,
-        keep=F.col("weight") == 0,
+    positions = materialize(committed_offsets(commits), "positions")
+    chunk, offset = [*PARTITION, "chunk"], F.col("offset_no")
+    cuts = (
+        positions.withColumn("chunk", floor_div("next_offset", CHUNK_OFFSETS))
+        .groupBy(*chunk)
+        .agg(F.collect_set("next_offset").alias("cuts"))
     )
-    ends = end_offsets(log).withColumnRenamed("next_offset", "end_offset")
-    subscriptions = commits.select("group_id", "topic").distinct().join(ends, "topic")
-    return subscriptions.join(waiting, ["group_id", *PARTITION], "left").select(
-        "group_id",
-        *PARTITION,
-        "next_offset",
-        "end_offset",
-        F.coalesce("pending", F.lit(0)).alias("pending"),
-        "oldest_pending_at",
+    records = _distinct_records(log).withColumn("chunk", floor_div(offset, CHUNK_OFFSETS))
+    stretches = (
+        lookup(records, cuts, chunk)
+        .groupBy(*chunk, F.array_max(F.filter("cuts", lambda cut: cut <= offset)).alias("cut"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("appended_at").alias("oldest"),
+            F.max(offset).alias("last_offset"),
+        )
+    )
+    by_partition = F.map_from_entries(F.collect_list(F.struct("partition_no", "next_offset")))
+    readers = positions.groupBy("group_id", "topic").agg(by_partition.alias("positions"))
+    waits = F.col("last_offset") >= F.col("next_offset")
+    return (
+        lookup(stretches, readers, ["topic"], "inner")
+        .withColumn("next_offset", F.try_element_at("positions", "partition_no"))
+        .groupBy("group_id", *PARTITION, "next_offset")
+        .agg(
+            (F.max("last_offset") + 1).alias("end_offset"),
+            F.sum(F.when(waits, F.col("records")).otherwise(0)).alias("pending"),
+            F.min(F.when(waits, F.col("oldest"))).alias("oldest_pending_at"),
+        )
     )
 
 

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
-from hertzline.functions.times import MICROS_PER_SECOND, MINUTE, slot
+from hertzline.functions.times import MINUTE, slot
 from hertzline.operators.joins import lookup
 from hertzline.operators.measures import Measures, over_rows
 from hertzline.session import materialize
 
-CHUNK_SEC = 30 * MINUTE
-
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -34,33 +32,35 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
 def with_range_chunks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_chunk``, which cuts the ordered rows into equal parts even where they bunch up.
 
-    Unlike chunks of time, this costs a pass to sample the rows and a shuffle of its own.
+    This costs a pass to sample the rows and a shuffle of its own.
     """
     return frame.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
 
 
-def with_nearby(
+def with_neighbours(
     frame: DataFrame,
     keys: Sequence[str],
     time: str,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    back_sec: int = 0,
-    ahead_sec: int = 0,
+    back: int = 0,
+    ahead: int = 0,
 ) -> DataFrame:
-    """Add window columns that look only a limited time back or ahead.
+    """Add window columns that look only so many rows back or ahead. A key's times must be distinct.
 
-    ``columns`` receives an unordered window that holds at least the key's rows within those
-    limits. Rows near a chunk's border are copied into the neighbouring chunk for this purpose.
+    ``columns`` receives a window in time order. The first and last rows of each range chunk are
+    lent to the chunks around it for this purpose.
     """
-    micros, width = F.unix_micros(time), CHUNK_SEC * MICROS_PER_SECOND
-    first_chunk = floor_div(micros - ahead_sec * MICROS_PER_SECOND, width)
-    last_chunk = floor_div(micros + back_sec * MICROS_PER_SECOND, width)
-    return (
-        frame.withColumn("_chunk", F.explode(F.sequence(first_chunk, last_chunk)))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_chunk"))))
-        .where(F.col("_chunk") == slot(time, CHUNK_SEC))
-        .drop("_chunk")
-    )
+    chunked = materialize(with_range_chunks(frame, keys, [time]), "ranges")
+    rows = chunked.withColumn("_lent", F.lit(False))
+    for count, step, from_border in ((back, 1, F.desc), (ahead, -1, F.asc)):
+        if count:
+            # A limit on the place is applied before the shuffle, so only the border rows move.
+            in_chunk = Window.partitionBy("_chunk").orderBy(*map(from_border, [*keys, time]))
+            placed = chunked.withColumn("_lent", F.row_number().over(in_chunk) <= count)
+            reached = F.sequence(F.col("_chunk") + step, F.col("_chunk") + step * count)
+            rows = rows.union(placed.where("_lent").withColumn("_chunk", F.explode(reached)))
+    in_order = Window.partitionBy(*keys, "_chunk").orderBy(time)
+    return rows.withColumns(dict(columns(in_order))).where(~F.col("_lent")).drop("_chunk", "_lent")
 
 
 def with_preceding(
@@ -135,34 +135,33 @@ def measure_around(
     length = (until - since) // tick + 1
     opens = F.unix_micros(time) + since // tick
     located = all_present(*keys, time)
+    # Tails run backwards in time and heads forwards. At one instant a tail takes the event in, and
+    # a head, whose edge lies just after its range, does not.
     edges = (
         probes.where(located)
         .select(*keys, time)
         .distinct()
-        .select("*", F.posexplode(F.array(opens, opens + length)).alias("_edge", "_at"))
+        .select("*", F.posexplode(F.array(opens, opens + length)).alias("_is_head", "_at"))
     )
     instants = (
         events.where(located)
         .groupBy(*keys, time)
         .agg(F.unix_micros(time).alias("_at"), *over_rows(measures))
         .drop(time)
+        .withColumn("_is_head", F.explode(F.lit([0, 1])))
     )
-    points = edges.unionByName(instants, allowMissingColumns=True)
-
-    block = Window.partitionBy(*keys, "_block")
-    tail = rows_so_far(block.orderBy(F.desc("_at"), F.asc_nulls_first("_edge")))
-    head = rows_so_far(block.orderBy(F.asc("_at"), F.asc_nulls_last("_edge")))
-    opening = F.col("_edge") == 0
-    halves, merged = {}, []
-    for name, measure in measures.items():
-        running = measure.aggregate(name)
-        halves[name] = F.when(opening, running.over(tail)).otherwise(running.over(head))
-        parts = (measure.aggregate(F.when(half, F.col(name))) for half in (opening, ~opening))
-        merged.append(measure.merge(*parts).alias(name))
-    return (
-        points.withColumn("_block", floor_div("_at", length))
-        .withColumns(halves)
-        .where(F.col("_edge").isNotNull())
-        .groupBy(*keys, time)
-        .agg(*merged)
+    direction, is_edge = 2 * F.col("_is_head") - 1, F.col(time).isNotNull()
+    points = edges.unionByName(instants, allowMissingColumns=True).withColumns(
+        {
+            "_block": floor_div("_at", length),
+            "_place": direction * (2 * F.col("_at") - is_edge.cast("int")),
+        }
     )
+    of_parts = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
+    stretch = [*keys, "_block", "_is_head"]
+    halves = with_preceding(points, stretch, ["_place"], of_parts, keep=is_edge)
+    merged = []
+    for name, measure in measures.items():
+        parts = (F.when(F.col("_is_head") == side, F.col(name)) for side in (0, 1))
+        merged.append(measure.merge(*map(measure.aggregate, parts)).alias(name))
+    return halves.groupBy(*keys, time).agg(*merged)

@@ -17,7 +17,6 @@ from hertzline.functions.times import (
     floor_time,
     micros_between,
     seconds_between,
-    slot,
     utc_date,
 )
 from hertzline.operators.measures import Measures, lowest, row_count
@@ -30,7 +29,7 @@ from hertzline.operators.readings import (
     level_mhz,
 )
 from hertzline.operators.runs import find_runs
-from hertzline.operators.sequences import CHUNK_SEC, with_nearby
+from hertzline.operators.sequences import with_neighbours
 
 # Tasks receive the code of this module, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,29 +75,22 @@ def band_compliance(readings: DataFrame) -> DataFrame:
     longest = MAX_GAP_SEC * MICROS_PER_SECOND
     states = ("normal", "warning", "critical", "out_of_band")
 
-    def duration(window: WindowSpec) -> dict[str, Column]:
-        until_next = micros_between("event_ts", F.lead("event_ts").over(window.orderBy("event_ts")))
-        return {"micros": F.least(until_next, F.lit(longest))}
+    def duration(in_order: WindowSpec) -> dict[str, Column]:
+        until_next = micros_between("event_ts", F.lead("event_ts").over(in_order))
+        return {"micros": F.least(F.coalesce(until_next, F.lit(0)), F.lit(longest))}
 
     days = (
-        with_nearby(readings, ["station"], "event_ts", duration, ahead_sec=MAX_GAP_SEC)
+        with_neighbours(readings, ["station"], "event_ts", duration, ahead=1)
         .withColumn("state", frequency_state(F.col("frequency_hz")))
         .groupBy("station", utc_date("event_ts").alias("event_date"))
         .agg(
-            F.max_by("frequency_hz", "event_ts").alias("closing_hz"),
             *(
                 F.sum(F.when(F.col("state") == state, F.col("micros")).otherwise(0)).alias(state)
                 for state in states
             ),
         )
     )
-    # Within a chunk, the last reading looks like one before a long pause. It is corrected here.
-    is_last_day = F.col("event_date") == F.max("event_date").over(Window.partitionBy("station"))
-    days = days.withColumn("final_state", F.when(is_last_day, frequency_state(F.col("closing_hz"))))
-    spent = {
-        state: F.col(state) - F.when(F.col("final_state") == state, longest).otherwise(0)
-        for state in states
-    }
+    spent = {state: F.col(state) for state in states}
     overall = sum(spent.values())
     return days.select(
         "station",
@@ -115,7 +107,6 @@ def _continuous_runs(
         readings.withColumn("micros", F.unix_micros("event_ts")),
         keys=["station"],
         order=["micros"],
-        chunk=slot("event_ts", CHUNK_SEC),
         state=state,
         measures={"readings": row_count(), **measures},
         max_gap=F.lit(MAX_GAP_SEC * MICROS_PER_SECOND),
@@ -172,7 +163,6 @@ def hysteresis_warnings(
         readings,
         keys=["station"],
         order=["event_ts"],
-        chunk=slot("event_ts", CHUNK_SEC),
         state=size >= LIMITS.dev_warn,
         measures={"calmest": lowest(size)},
     )
@@ -195,8 +185,7 @@ def hysteresis_warnings(
 def steepest_ramps(readings: DataFrame, per_day: int = 20) -> DataFrame:
     """Each day's fastest changes between two consecutive readings of a station."""
 
-    def step(window: WindowSpec) -> dict[str, Column]:
-        in_order = window.orderBy("end_ts")
+    def step(in_order: WindowSpec) -> dict[str, Column]:
         return {
             "start_ts": F.lag("end_ts").over(in_order),
             "change_mhz": F.col("level") - F.lag("level").over(in_order),
@@ -213,7 +202,7 @@ def steepest_ramps(readings: DataFrame, per_day: int = 20) -> DataFrame:
         F.abs("rate_mhz_per_sec").desc(), "end_ts", "station"
     )
     return (
-        with_nearby(levels, ["station"], "end_ts", step, back_sec=MAX_GAP_SEC)
+        with_neighbours(levels, ["station"], "end_ts", step, back=1)
         .where(seconds.between(1, MAX_GAP_SEC) & (F.col("change_mhz") != 0))
         .withColumn("event_date", utc_date("end_ts"))
         .withColumn("rate_mhz_per_sec", F.col("change_mhz") / seconds)

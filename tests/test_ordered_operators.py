@@ -14,7 +14,12 @@ from hertzline.operators.components import connected_components
 from hertzline.operators.cooldown import apply_cooldown, send_times
 from hertzline.operators.measures import highest, lowest, row_count, total
 from hertzline.operators.runs import find_runs
-from hertzline.operators.sequences import measure_around, possibly_near, with_nearby, with_preceding
+from hertzline.operators.sequences import (
+    measure_around,
+    possibly_near,
+    with_neighbours,
+    with_preceding,
+)
 from hertzline.schemas import LONG, STRING, TIMESTAMP, record, small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows, values
@@ -126,19 +131,19 @@ def test_narrowing_loses_no_event_within_reach(spark, reach_sec):
     assert within <= set(kept) and len(set(kept)) == len(kept) < len(events)
 
 
-def test_nearby_windows_see_across_chunk_borders(spark):
-    events, reach = random_events(2), timedelta(seconds=60)
-    expected = [
-        event | {"near": sum(abs(other["time"] - event["time"]) <= reach for other in series)}
-        for series in in_order(events)
-        for event in series
-    ]
+@pytest.mark.parametrize("count", [12, 600])
+def test_neighbours_are_seen_across_chunks_however_small(spark, count):
+    events = {(event["key"], event["time"]): event for event in random_events(2, count)}.values()
+    expected = []
+    for series in in_order(events):
+        ids = dict(enumerate(event["id"] for event in series))
+        for place, event in enumerate(series):
+            expected.append(event | {"earlier": ids.get(place - 3), "later": ids.get(place + 2)})
 
-    def count(window):
-        around = window.orderBy(F.unix_micros("time")).rangeBetween(-60_000_000, 60_000_000)
-        return {"near": F.count("*").over(around)}
+    def look(window):
+        return {"earlier": F.lag("id", 3).over(window), "later": F.lead("id", 2).over(window)}
 
-    result = with_nearby(frame(spark, EVENT, events), ["key"], "time", count, 60, 60)
+    result = with_neighbours(frame(spark, EVENT, events), ["key"], "time", look, back=3, ahead=2)
     assert_same_rows(rows(result), expected)
 
 

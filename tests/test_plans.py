@@ -5,13 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from hertzline import session
 from hertzline.plans.catalog import named_queries
 from hertzline.session import SHARED_FOLDER_SETTING, materialize
 
 
 @pytest.fixture
-def plan_of(awkward, configure, capsys):
+def plan_of(awkward, configure, capsys, monkeypatch):
+    """The plan of a query's result, after those of its intermediate tables."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
+    write = session._written
+    monkeypatch.setattr(session, "_written", lambda rows, path: rows.explain() or write(rows, path))
 
     def explain(name):
         named_queries()[name](awkward.spark, awkward.folder).explain()
@@ -20,13 +24,21 @@ def plan_of(awkward, configure, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["band_compliance", "excursion_episodes", "steepest_ramps"])
-def test_station_reports_scan_three_columns_of_plausible_rows(plan_of, name):
-    [(filters, schema)] = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of(name))
+@pytest.mark.parametrize(
+    "name", ["alert_context", "band_compliance", "excursion_episodes", "steepest_ramps"]
+)
+def test_station_reports_scan_three_columns_of_plausible_rows_once(plan_of, name):
+    scan = r"telemetry_history.*PushedFilters: (.*), ReadSchema: (.*)"
+    [(filters, schema)] = re.findall(scan, plan_of(name))
     assert schema == "struct<event_ts:timestamp,station:string,frequency_hz:double>"
     assert "GreaterThanOrEqual(frequency_hz,45.0)" in filters
 
 
+def test_the_backlog_reads_each_table_once(plan_of):
+    scanned = re.findall(r"/(\w+)\.parquet\]", plan_of("consumer_backlog"))
+    assert sorted(scanned) == ["alert_topic", "offset_commits", "telemetry_topic"]
+
+
 def test_a_payload_is_parsed_once_without_python(plan_of):
     plan = plan_of("rule_alert_candidates")
     assert plan.count("StructField(frequency_hz") == 1
