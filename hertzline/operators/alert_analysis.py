@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hertzline import names
 from hertzline.functions.columns import all_of, all_present
-from hertzline.functions.times import seconds_between, slot, utc_date
+from hertzline.functions.times import seconds_between, slot, time_range, utc_date
 from hertzline.operators import components
 from hertzline.operators.alerts import located_alerts
 from hertzline.operators.joins import lookup
@@ -83,19 +83,31 @@ def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return timeline.drop("is_alert")
 
 
-def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each episode of a station, the first frequency alert of each stored detector within it.
+def detections(episodes: DataFrame, documents: DataFrame, log: DataFrame) -> DataFrame:
+    """For each episode of a station, the first frequency alert of the rules and of the model in it.
+
+    Alerts count whether they are stored or still wait in the log. An episode without any was
+    ``missed``; that is null if it lies before the first or after the last of all such alerts, when
+    the detectors may not have been running.
 
     Episodes have any length, so they are not joined to alerts. The alerts are sorted in among the
     episodes' starts, and the next one counts if it comes before the end.
     """
     detectors = {"rule_alert_ts": names.RULE_DETECTOR, "model_alert_ts": names.MODEL_DETECTOR}
     about_frequency = F.col("alert_type").startswith(names.FREQUENCY_ALERT_PREFIX)
-    alerts = (
-        documents.where(about_frequency & all_present(*_MOMENT))
+    described = [*_MOMENT, "detector", "alert_type"]
+    alerts = materialize(
+        located_alerts(log, "detector", "alert_type")
+        .select(*described)
+        .union(documents.where(all_present(*_MOMENT)).select(*described))
+        .where(about_frequency & F.col("detector").isin(*detectors.values()))
         .select(*_MOMENT, "detector", F.lit(True).alias("is_alert"))
-        .distinct()
+        .distinct(),
+        "alerts",
     )
+    watched = F.lit(False)
+    if times := time_range(alerts, "event_ts"):
+        watched = (F.col("end_ts") >= times.first) & (F.col("start_ts") <= times.last)
     starts = episodes.withColumns({"event_ts": F.col("start_ts"), "is_alert": F.lit(False)})
     timeline = with_preceding(
         starts.unionByName(alerts, allowMissingColumns=True),
@@ -109,7 +121,7 @@ def detections(episodes: DataFrame, documents: DataFrame) -> DataFrame:
         keep=~F.col("is_alert"),
     )
     within = {name: F.when(F.col(name) <= F.col("end_ts"), F.col(name)) for name in detectors}
-    missed = F.coalesce(*detectors).isNull().alias("missed")
+    missed = F.when(watched, F.coalesce(*detectors).isNull()).alias("missed")
     return timeline.withColumns(within).select(*episodes.columns, *detectors, missed)
 
 

@@ -23,8 +23,10 @@ def watermark_losses(
 ) -> DataFrame:
     """Per source, the records that a stream would count as late under each watermark delay.
 
-    The log is cut into micro-batches by arrival. A record is late if its event time lies more than
-    the delay behind the newest event time of any source in the batches before its own.
+    The log is cut into triggers by arrival. A record is late if its event time is at least the
+    delay behind the newest of any source, in whole milliseconds, two or more triggers earlier.
+    That is because Spark judges a batch by the watermark with which the batch before it began. In
+    a trigger without records it runs an empty batch, so that counts like any other.
     """
     arrivals = materialize(
         decode_telemetry(log, "source", "event_ts")
@@ -32,17 +34,20 @@ def watermark_losses(
         .select("topic", slot("appended_at", trigger_sec).alias("batch_no"), "source", "event_ts"),
         "arrivals",
     )
+    batches = arrivals.groupBy(*_BATCH).agg(F.max("event_ts").alias("batch_newest"))
+    adopted = batches.withColumn("batch_no", F.col("batch_no") + 1)
     progress = with_preceding(
-        arrivals.groupBy(*_BATCH).agg(F.max("event_ts").alias("batch_newest")),
+        adopted.unionByName(batches.select(*_BATCH), allowMissingColumns=True),
         keys=["topic"],
-        order=["batch_no"],
+        order=["batch_no", "batch_newest"],
         measures={"newest_seen": highest("batch_newest")},
         chunk=floor_div("batch_no", max(1, DAY // trigger_sec)),
+        keep=F.col("batch_newest").isNull(),
     )
-    behind_sec = seconds_between("event_ts", "newest_seen")
+    behind_sec = seconds_between("event_ts", F.timestamp_millis(F.unix_millis("newest_seen")))
 
     def trial(delay_sec: int) -> Column:
-        late = F.count_if(behind_sec > delay_sec)
+        late = F.count_if(behind_sec >= delay_sec)
         return F.struct(
             F.lit(delay_sec).alias("delay_sec"),
             F.count("*").alias("records"),

@@ -130,12 +130,19 @@ FROM leads GROUP BY station
 """
 
 EXCURSION_DETECTIONS = f"""
+WITH {ALERTS},
+raised AS (
+    FROM (SELECT station, event_ts, detector, alert_type FROM alert_index
+          UNION SELECT station, event_ts, detector, alert_type FROM alerts)
+    WHERE starts_with(alert_type, 'FREQ_') AND detector IN ('python_rules', 'spark_ml')
+        AND station IS NOT NULL)
 SELECT e.station, start_ts, end_ts, readings,
        min(a.event_ts) FILTER (detector = 'python_rules') AS rule_alert_ts,
        min(a.event_ts) FILTER (detector = 'spark_ml') AS model_alert_ts,
-       rule_alert_ts IS NULL AND model_alert_ts IS NULL AS missed
+       CASE WHEN end_ts >= (SELECT min(event_ts) FROM raised)
+             AND start_ts <= (SELECT max(event_ts) FROM raised)
+            THEN count(a.event_ts) = 0 END AS missed
 FROM ({EXCURSION_EPISODES}) e
-LEFT JOIN (FROM alert_index WHERE starts_with(alert_type, 'FREQ_')) a
-    ON a.station = e.station AND a.event_ts BETWEEN start_ts AND end_ts
+LEFT JOIN raised a ON a.station = e.station AND a.event_ts BETWEEN start_ts AND end_ts
 GROUP BY e.station, start_ts, end_ts, readings
 """

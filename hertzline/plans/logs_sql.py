@@ -68,12 +68,12 @@ WATERMARK_LOSSES = f"""
 WITH {TELEMETRY},
 arrivals AS (
     SELECT source, event_ts,
-           max(event_ts) OVER (
+           max(date_trunc('millisecond', event_ts)) OVER (
                PARTITION BY topic ORDER BY floor(epoch_us(appended_at) / 1e7)
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS newest_seen
     FROM telemetry WHERE event_ts IS NOT NULL)
 SELECT source, delay_sec, count(*) AS records,
-       count(*) FILTER ({seconds("event_ts", "newest_seen")} > delay_sec) AS late_records,
+       count(*) FILTER ({seconds("event_ts", "newest_seen")} >= delay_sec) AS late_records,
        late_records / count(*) AS late_share
 FROM (SELECT *, unnest([10, 60, 600, 3600, 7200, 86400, 172800]) AS delay_sec FROM arrivals)
 GROUP BY source, delay_sec
