@@ -1,4 +1,4 @@
-"""Upkeep of the archive. Rebuild, merge, fill and compaction can be stopped and run again."""
+"""Upkeep of the archive. Every job that changes it can be stopped and run again."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hertzline.functions.times import distinct_days
 from hertzline.operators import collector, history, polls
 from hertzline.operators.joins import lookup
 from hertzline.operators.telemetry import republished
@@ -74,6 +75,19 @@ def compact_and_report(
     )
 
 
+def repair_clocks(spark: SparkSession, history_path: str) -> None:
+    """Correct the rows whose station clock showed local time, and move them to their true day.
+
+    Only days in which a row changes or arrives are rewritten, and all of them in one swap.
+    """
+    archive = open_archive(history_path)
+    archive.settle(spark)
+    filed = archive.read(spark).withColumn("filed_under", F.col("event_date"))
+    wrong = history.with_repaired_clocks(filed).where(F.col("lead_hours").isNotNull())
+    if days := distinct_days(wrong, F.col("filed_under"), F.col("event_date")):
+        archive.rewrite(spark, history.with_repaired_clocks, days, across_days=True)
+
+
 def republish(rows: DataFrame, topic: Topic) -> DataFrame:
     """Send archived rows as telemetry again, and return them with their messages.
 

@@ -18,6 +18,11 @@ def write_rollups(history: DataFrame, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def write_regular_series(history: DataFrame, path: str) -> DataFrame:
+    """Write each station's evenly spaced series as a table, and return it as read back."""
+    return SnapshotTable(path).replace(stations.regular_series(station_readings(history)))
+
+
 def write_daily_sketches(history: DataFrame, path: str) -> DataFrame:
     """Save the sketches of each grid and day, and return them as read back."""
     return SnapshotTable(path).replace(sketches.daily_sketches(history))

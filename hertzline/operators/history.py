@@ -4,8 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hertzline.functions.columns import all_of, all_present, with_columns_once
-from hertzline.functions.numbers import is_finite
-from hertzline.functions.times import DAY, iso_time, seconds_between, utc_date
+from hertzline.functions.numbers import floor_div, is_finite
+from hertzline.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    iso_time,
+    micros_between,
+    seconds_between,
+    utc_date,
+)
 from hertzline.operators.joins import lookup
 from hertzline.operators.readings import LIMITS, MAX_GAP_SEC, POLL_SEC, deviation, is_plausible
 from hertzline.operators.runs import slot_spans
@@ -15,6 +23,7 @@ from hertzline.schemas import HISTORY, LOG_ORDER
 # Two rows that agree in these columns stem from the same poll.
 IDENTITY = ["station", "event_ts", "ingest_ts"]
 CONSISTENCY_TOLERANCE_HZ = 1e-6
+MAX_ZONE_HOURS = 14
 
 
 def is_complete() -> Column:
@@ -28,6 +37,26 @@ def ingest_lag_sec() -> Column:
     return seconds_between("event_ts", iso_time("ingest_ts"))
 
 
+def clock_lead_hours() -> Column:
+    """The whole hours by which a clock that showed local time ran ahead of the row's arrival.
+
+    Null for all other rows. A clock that is behind cannot be told from a late delivery.
+    """
+    hour = HOUR * MICROS_PER_SECOND
+    lead = floor_div(micros_between(iso_time("ingest_ts"), "event_ts") + hour // 2, hour)
+    return F.when(lead.between(1, MAX_ZONE_HOURS), lead)
+
+
+def with_repaired_clocks(history: DataFrame) -> DataFrame:
+    """Set local times back to UTC and into their true day. ``lead_hours`` marks those rows."""
+    lead = F.col("lead_hours")
+    time = F.timestamp_micros(F.unix_micros("event_ts") - lead * HOUR * MICROS_PER_SECOND)
+    repairs = {"event_ts": time, "event_date": utc_date(time)}
+    return with_columns_once(history, {"lead_hours": clock_lead_hours()}).withColumns(
+        {name: F.coalesce(repaired, name) for name, repaired in repairs.items()}
+    )
+
+
 def first_rows(log: DataFrame) -> DataFrame:
     """The archive rows of a telemetry log, with only the first record of each identity."""
     values = [name for name in HISTORY.names if name not in IDENTITY]

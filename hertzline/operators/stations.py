@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hertzline.functions.numbers import floor_div
 from hertzline.functions.times import (
     DAY,
     HOUR,
@@ -23,6 +24,7 @@ from hertzline.operators.measures import Measures, lowest, row_count
 from hertzline.operators.readings import (
     LIMITS,
     MAX_GAP_SEC,
+    POLL_SEC,
     deviation,
     frequency_state,
     is_out_of_band,
@@ -100,6 +102,34 @@ def band_compliance(readings: DataFrame) -> DataFrame:
     )
 
 
+def regular_series(readings: DataFrame, tick_sec: int = POLL_SEC) -> DataFrame:
+    """Each station's frequency at evenly spaced ticks, on the line between continuous readings.
+
+    ``span_sec`` is the time between the two readings, and 0 for a reading exactly on the tick.
+    """
+    tick, start, end = F.col("tick"), F.unix_micros("event_ts"), F.unix_micros("next.event_ts")
+    width, frequency = tick_sec * MICROS_PER_SECOND, F.col("frequency_hz")
+
+    def following(in_order: WindowSpec) -> dict[str, Column]:
+        return {"next": F.lead(F.struct("event_ts", "frequency_hz")).over(in_order)}
+
+    lasts_until = F.when(end - start <= MAX_GAP_SEC * MICROS_PER_SECOND, end - 1).otherwise(start)
+    numbers = F.explode(F.sequence(floor_div(start, width), floor_div(lasts_until, width)))
+    rise = (F.col("next.frequency_hz") - frequency) * (tick - start) / (end - start)
+    return (
+        with_neighbours(readings, ["station"], "event_ts", following, ahead=1)
+        .withColumn("tick", numbers)
+        .withColumn("tick", tick * width)
+        .where(tick >= start)
+        .select(
+            "station",
+            F.timestamp_micros(tick).alias("tick_ts"),
+            F.when(tick > start, frequency + rise).otherwise(frequency).alias("frequency_hz"),
+            (F.when(tick > start, end - start).otherwise(0) / MICROS_PER_SECOND).alias("span_sec"),
+        )
+    )
+
+
 def _continuous_runs(
     readings: DataFrame, state: Column, measures: Measures, keep: Column
 ) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from hertzline import names
 from hertzline.jobs import history as upkeep
+from hertzline.jobs import summaries
 from hertzline.operators import history, telemetry
 from hertzline.operators.joins import lookup
+from hertzline.schemas import HISTORY
 from hertzline.sources.archive import open_archive, read_range
 from hertzline.sources.dataset import load, stored_archive, stored_telemetry
 from hertzline.sources.site import Site
@@ -66,6 +68,19 @@ def history_fill_from_collector(spark: SparkSession, data_dir: str) -> DataFrame
     return added.select("station", "event_ts", "event_date", *telemetry.MEASUREMENTS, "ingest_ts")
 
 
+def history_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the times of clocks that showed local time are set back to UTC."""
+    path = _working_archive(spark, data_dir)
+    upkeep.repair_clocks(spark, path)
+    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY.names)
+
+
+def history_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's frequency every ten seconds, with short gaps bridged by a straight line."""
+    path = Site.scratch(spark, "series").table("regular_series")
+    return summaries.write_regular_series(load(spark, data_dir, "telemetry_history"), path)
+
+
 def history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as telemetry again: each row with the message that was sent for it."""
     topic = Site.scratch(spark, "republish").topic(names.TELEMETRY_TOPIC)

@@ -3,6 +3,7 @@
 from hertzline.plans.common_sql import (
     COLLECTED,
     EVENT_DATE,
+    READINGS,
     TELEMETRY,
     iso_time,
     number,
@@ -85,3 +86,27 @@ SELECT station, event_date, count(DISTINCT floor(epoch_us(event_ts) / 1e7)) AS f
        max(pause) FILTER (pause > 60) AS longest_gap_sec
 FROM calendar LEFT JOIN pauses USING (station, event_date) GROUP BY station, event_date
 """
+
+HISTORY_CLOCK_REPAIR = f"""
+WITH compared AS (
+    SELECT *, floor({seconds(iso_time("ingest_ts"), "event_ts")} / 3600 + 0.5)::BIGINT AS lead,
+           CASE WHEN lead BETWEEN 1 AND 14 THEN event_ts - to_hours(lead) END AS true_ts
+    FROM telemetry_history)
+SELECT * EXCLUDE (lead, true_ts) REPLACE (
+    coalesce(true_ts, event_ts) AS event_ts,
+    coalesce({utc("true_ts")}::DATE, event_date) AS event_date)
+FROM compared
+"""
+
+HISTORY_REGULAR_SERIES = f"""
+WITH {READINGS},
+pairs AS (
+    SELECT station, f, epoch_us(event_ts) AS t, lead(f) OVER w AS next_f,
+           epoch_us(lead(event_ts) OVER w) AS next_t
+    FROM readings WINDOW w AS (PARTITION BY station ORDER BY event_ts)),
+ticks AS (SELECT *, (t // 10000000 + unnest(range(7))) * 10000000 AS tick FROM pairs)
+SELECT station, to_timestamp(tick // 1000000) AS tick_ts,
+       if(tick = t, f, f + (next_f - f) * (tick - t) / (next_t - t)) AS frequency_hz,
+       if(tick = t, 0, next_t - t) / 1e6 AS span_sec
+FROM ticks WHERE tick = t OR (tick > t AND tick < next_t AND next_t - t <= 60000000)
+"""

@@ -18,6 +18,7 @@ from hertzline.sources.tables import SnapshotTable
 from hertzline.sources.topics import FolderTopic
 from tests.support import at, history, history_row, log, polls, rows, telemetry, values
 
+HOUR = 3_600
 DAY = 86_400
 
 
@@ -148,6 +149,25 @@ def test_rebuild_replaces_everything_that_was_there(spark, archive, tmp_path):
         assert values(letters.read(spark), "dlq_reason") == ["fetch_fail"]
 
 
+@pytest.mark.parametrize("renames", [0, 2, 3])
+def test_a_repeated_clock_repair_moves_each_row_once(spark, archive, monkeypatch, renames):
+    def measured(second, lead_sec):
+        return history_row(second + lead_sec, station="B", ingest_ts=at(second).isoformat())
+
+    evening = -DAY / 2 - 60
+    leads = [2 * HOUR - 2, HOUR / 2, HOUR / 2 - 1, 14.5 * HOUR, -HOUR]
+    upkeep.import_history(history(spark, [measured(evening, lead) for lead in leads]), archive)
+    untouched = open_archive(archive).read(spark, [at(DAY).date()]).inputFiles()
+    with stopping_after(monkeypatch, renames):
+        upkeep.repair_clocks(spark, archive)
+    for _ in range(2):
+        upkeep.repair_clocks(spark, archive)
+    left = [-2, -HOUR / 2, *leads[2:]]
+    times = sorted([at(0), at(DAY), *(at(evening + lead) for lead in left)])
+    assert plain_values(spark, archive, "event_ts", "event_date") == [(t, t.date()) for t in times]
+    assert set(untouched) <= set(read_history(spark, archive).inputFiles())
+
+
 def test_republished_messages_get_places_of_their_own(spark, archive, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), "telemetry")
     topic.publish(log(spark, [(0, telemetry())]), "live")

@@ -124,3 +124,13 @@ def test_a_step_compares_five_minutes_on_either_side_of_the_hour(spark):
     points = [(-310, 51.0), (-300, 50.01), (-10, 50.03), (0, 49.96), (300, 51.0), (3_600, 50.0)]
     steps = balancing.hour_change_steps(levels(spark, *points))
     assert values(steps, "hour_start", "before_mhz", "step_mhz") == [(at(0), 20.0, -60.0)]
+
+
+def test_a_regular_series_bridges_a_minute_but_no_more(spark):
+    given = readings(spark, (0, 50.0), (5, 50.0), (25, 50.5), (85.000001, 50.0), (90, 49.0))
+    assert values(stations.regular_series(given), "tick_ts", "frequency_hz", "span_sec") == [
+        (at(0), 50.0, 0.0),
+        (at(10), 50.125, 20.0),
+        (at(20), 50.375, 20.0),
+        (at(90), 49.0, 0.0),
+    ]
