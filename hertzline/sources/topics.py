@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hertzline.operators.offsets import start_offsets, unread_records
-from hertzline.schemas import LOG_RECORD, LONG, STRING, conform, record
+from hertzline.schemas import LOG_ORDER, LOG_RECORD, LONG, STRING, conform, record
 from hertzline.sources.folders import Folder
 from hertzline.sources.tables import AppendTable, read_folder
 
