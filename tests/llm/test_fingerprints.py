@@ -42,7 +42,8 @@ def test_anchors_are_the_kmers_with_their_least_smer_at_an_edge(spark, k, s, by_
 def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
     passage = prose(60, 1)
     texts = [f"{prose(10, 2)} {passage} {prose(40, 3)}", f"{prose(135, 4)} {passage}", prose(99, 5)]
-    pairs = spark.createDataFrame([(0, 1), (0, 1), (0, 2), (0, 9), (None, 1)], "doc_id long, other_id long")
+    asked = [(0, 1), (0, 1), (0, 2), (0, 9), (None, 1)]
+    pairs = spark.createDataFrame(asked, "doc_id long, other_id long")
     [found] = rows(matching_stretches(documents(spark, texts), pairs))
     assert (found["doc_id"], found["other_id"], found["shift"]) == (0, 1, 125)
     assert 10 <= found["start"] < 18 and 62 < found["end"] <= 70

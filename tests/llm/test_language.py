@@ -55,10 +55,8 @@ def textbook_bits(training, text):
 def test_code_lengths_are_exact(model, monkeypatch, window):
     monkeypatch.setattr(ppm, "WINDOW_BYTES", window)
     texts = ["", "k", prose(30, 99), prose(30, 99, "bb"), "kati 漢\x00 schö?"]
-    expected = [
-        [textbook_bits([r["text"] for r in TRAINING if r["lang"] == lang], text) for lang in SYLLABLES]
-        for text in texts
-    ]
+    learned = [[row["text"] for row in TRAINING if row["lang"] == lang] for lang in SYLLABLES]
+    expected = [[textbook_bits(training, text) for training in learned] for text in texts]
     found = ppm.code_lengths(list(model.trees.values()), pa.array(texts), ORDER)
     assert found == pytest.approx(np.array(expected))
 

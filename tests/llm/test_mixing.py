@@ -63,7 +63,7 @@ def test_blocks_are_equal_and_fill_each_shards_quotas(corpus, many_tasks):
     weights = WEIGHTS | {"tiny": 0}
     quotas = mixing.source_quotas(sizes, weights, SETTINGS).to_pylist()
     blocks, taken = Counter(), Counter()
-    for part in sorted(rows(mixing.mix_blocks(corpus, weights, SETTINGS)), key=lambda p: p["offset"]):
+    for part in rows(mixing.mix_blocks(corpus, weights, SETTINGS).orderBy("offset")):
         assert part["offset"] == blocks[part["source"], part["shard"], part["block"]]
         blocks[part["source"], part["shard"], part["block"]] += part["words"]
         taken[part["doc_id"]] += part["words"]
@@ -77,7 +77,8 @@ def test_blocks_are_equal_and_fill_each_shards_quotas(corpus, many_tasks):
 
 def test_the_seed_decides_and_the_partitioning_does_not(corpus, configure):
     def takes(docs, seed):
-        return values(mixing.plan_mix(docs, WEIGHTS, mixing.MixSettings(seed=seed)), "doc_id", "taken")
+        planned = mixing.plan_mix(docs, WEIGHTS, mixing.MixSettings(seed=seed))
+        return values(planned, "doc_id", "taken")
 
     first = takes(corpus, 1)
     configure({"spark.sql.shuffle.partitions": "3"})
@@ -100,4 +101,5 @@ def test_too_many_sources_are_refused_rather_than_dropped(corpus):
 
 
 def test_the_stored_corpus_reaches_its_targets(spark, data_dir, stored_documents):
-    assert_near_targets(stored_documents[r["doc_id"]] | r for r in rows(source_mix(spark, data_dir)))
+    planned = rows(source_mix(spark, data_dir))
+    assert_near_targets(stored_documents[row["doc_id"]] | row for row in planned)

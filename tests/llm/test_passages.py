@@ -36,7 +36,7 @@ def follows(earlier, later):
 def test_the_first_chain_is_the_best(matches):
     best = {}
     for match in sorted(matches):
-        gains = (score - gap(other, match) for other, score in best.items() if follows(other, match))
+        gains = (best[other] - gap(other, match) for other in best if follows(other, match))
         best[match] = match.end - match.start + max([0, *gains])
     chains = list(collinear_chains(matches, gap_cost=0.25))
     matched = sum(match.end - match.start for match in chains[0])
@@ -120,7 +120,8 @@ def assert_no_exact_repeat_is_left(texts, found):
         words = text.encode().lower().split()
         assert len(removed) == row["removed_words"] == len(words) - len(row["text"].split())
         for at in range(len(words) - 49):
-            if first_holder.setdefault(hash(tuple(words[at : at + 50])), row["doc_id"]) < row["doc_id"]:
+            run = hash(tuple(words[at : at + 50]))
+            if first_holder.setdefault(run, row["doc_id"]) < row["doc_id"]:
                 assert removed.issuperset(range(at, at + 50))
 
 

@@ -13,7 +13,8 @@ from hertzline.llm.secret_scan import SHAPES, find_secrets, redact_secrets, scan
 from tests.llm.corpus import documents, odd_rows
 from tests.support import rows, values
 
-PARTS = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "AKIA", "ABCDEF12", "0123abcd", "😀", "\n"]
+PARTS = ["token", "API_KEY", "ſecret", "AKIA", "ABCDEF12", "0123abcd", *'=: "😀\n']
+HOSTILE = ["token=", 'a="', "a:", "a = a + a\n", 'a="""', "<a>", "x", '"a=" ']
 
 
 def lexed(text):
@@ -21,8 +22,13 @@ def lexed(text):
 
 
 def known_shapes(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds
@@ -92,7 +98,7 @@ def test_harmless_text_is_left_alone(text):
     assert lexed(text) == []
 
 
-@pytest.mark.parametrize("piece", ["token=", 'a="', "a:", "a = a + a\n", 'a="""', "<a>", "x", '"a=" '])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_text_takes_linear_time(piece):
     began = time.process_time()
     scan_text('a = "x1"\n' + piece * 20_000 + "\ntoken = a")
@@ -120,7 +126,8 @@ def test_digests_of_the_stored_corpus(spark, data_dir, stored_documents):
     found = rows(secret_spans(spark, data_dir))
     assert len(found) == len(stored_documents) and any(row["n_assign"] for row in found)
     for row in found:
-        spans = ["{}:{}:{}".format(*s) for s in known_shapes(stored_documents[row["doc_id"]]["text"])]
+        text = stored_documents[row["doc_id"]]["text"]
+        spans = ["{}:{}:{}".format(*span) for span in known_shapes(text)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
