@@ -22,7 +22,7 @@ class ReaderGroup:
         self._reached: Positions | None = None
 
     def positions_after(self, batch: DataFrame, commit: str) -> Positions:
-        """Where the group stands once a batch is done. A record delivered again sets nothing back."""
+        """Where the group stands after a batch. A record delivered again sets nothing back."""
         if self._reached is None:
             earlier = group_offsets(self._table.read(batch.sparkSession), self._group)
             self._reached = {} if is_first_batch(commit) else _as_positions(earlier)
