@@ -178,7 +178,7 @@ def apply_cooldown(
     """Keep the alerts that are sent. Of several at one moment, the first by ``tie_order`` is.
 
     ``last_sent`` (the keys and ``time``) carries the timers over from earlier alerts. ``raised`` is
-    read more than once, so it should be cached or stored.
+    read more than once, so it should be cached or stored. Its keys must not be null.
     """
     if cooldown_sec <= 0:
         return raised
@@ -189,12 +189,13 @@ def apply_cooldown(
         due = due.where(waited.isNull() | (waited >= cooldown_sec))
 
     def first_per(alerts: DataFrame, *group: str) -> DataFrame:
-        first = F.min_by(F.struct(*raised.columns), F.struct(time, *tie_order))
-        return alerts.groupBy(*group).agg(first.alias("alert")).select("alert.*")
+        rest = F.struct(*(name for name in raised.columns if name not in group))
+        first = F.min_by(rest, F.struct(time, *tie_order))
+        return alerts.groupBy(*group).agg(first.alias("alert")).select(*group, "alert.*")
 
     # A live micro-batch is shorter than the cooldown, so no key can send twice within it.
     [span_sec] = raised.agg(seconds_between(F.min(time), F.max(time))).first()
     if span_sec is None or span_sec < cooldown_sec:
         return first_per(due, *keys)
     moments = send_times(due, keys, time, F.lit(cooldown_sec)).select(*keys, time)
-    return first_per(lookup(raised, moments, [*keys, time], "left_semi"), *keys, time)
+    return first_per(raised, *keys, time).join(moments, [*keys, time], "left_semi")

@@ -41,7 +41,7 @@ def watermark_losses(
         keys=["topic"],
         order=["batch_no", "batch_newest"],
         measures={"newest_seen": highest("batch_newest")},
-        chunk=floor_div("batch_no", max(1, DAY // trigger_sec)),
+        chunk=floor_div("batch_no", max(1, HOUR // trigger_sec)),
         keep=F.col("batch_newest").isNull(),
     )
     behind_sec = seconds_between("event_ts", F.timestamp_millis(F.unix_millis("newest_seen")))

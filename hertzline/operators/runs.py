@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hertzline.functions.times import seconds_between, slot
 from hertzline.operators.measures import Measures, over_parts, over_rows
-from hertzline.operators.sequences import earlier_rows, rows_so_far, with_range_chunks
+from hertzline.operators.sequences import (
+    earlier_rows,
+    one_chunk_per_task,
+    rows_so_far,
+    with_range_chunks,
+)
 
 
 def find_runs(
@@ -44,7 +49,7 @@ def find_runs(
         return F.count_if(opens).over(rows_so_far(window))
 
     if chunk is None:
-        chunked = with_range_chunks(frame, keys, order)
+        chunked = one_chunk_per_task(with_range_chunks(frame, keys, order))
     else:
         chunked = frame.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)

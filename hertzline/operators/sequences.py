@@ -37,6 +37,12 @@ def with_range_chunks(frame: DataFrame, keys: Sequence[str], order: Sequence[str
     return frame.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
 
 
+def one_chunk_per_task(chunked: DataFrame) -> DataFrame:
+    """Deal range chunks out for a window. By hash, some tasks would get several and some none."""
+    tasks = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunked.repartitionById(tasks, "_chunk")
+
+
 def with_neighbours(
     frame: DataFrame,
     keys: Sequence[str],
@@ -60,7 +66,8 @@ def with_neighbours(
             reached = F.sequence(F.col("_chunk") + step, F.col("_chunk") + step * count)
             rows = rows.union(placed.where("_lent").withColumn("_chunk", F.explode(reached)))
     in_order = Window.partitionBy(*keys, "_chunk").orderBy(time)
-    return rows.withColumns(dict(columns(in_order))).where(~F.col("_lent")).drop("_chunk", "_lent")
+    rows = one_chunk_per_task(rows).withColumns(dict(columns(in_order)))
+    return rows.where(~F.col("_lent")).drop("_chunk", "_lent")
 
 
 def with_preceding(
@@ -77,32 +84,31 @@ def with_preceding(
     ``chunk`` must never fall as ``order`` rises. By default the frame is written once in range
     chunks. Only one summary row per chunk passes through a window over the whole key.
 
-    Only rows for which ``keep`` holds are returned, and a chunk without any is never sorted.
+    Only rows for which ``keep`` holds are returned.
     """
-    keep = F.lit(True) if keep is None else keep
     if chunk is None:
         chunked = materialize(with_range_chunks(frame, keys, order), "ranges")
     else:
         chunked = frame.withColumn("_chunk", chunk)
 
+    # What a chunk inherits enters it as a row ahead of its own, which saves joining it to them all.
     direction = F.desc if descending else F.asc
     earlier_chunks = earlier_rows(Window.partitionBy(*keys).orderBy(direction("_chunk")))
-    in_chunk = earlier_rows(Window.partitionBy(*keys, "_chunk").orderBy(*map(direction, order)))
-    inherited, complete = {}, {}
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_is_own", *map(direction, order))
+    own, inherited, complete = {"_is_own": F.lit(True)}, {"_is_own": F.lit(False)}, {}
     for name, measure in measures.items():
-        inherited[f"_inherited_{name}"] = measure.aggregate(name).over(earlier_chunks)
-        own = measure.aggregate(measure.value).over(in_chunk)
-        complete[name] = measure.merge(F.col(f"_inherited_{name}"), own)
-
-    summaries = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(*over_rows(measures), F.bool_or(keep).alias("_wanted"))
-        .withColumns(inherited)
-        .where("_wanted")
-        .drop(*measures, "_wanted")
+        part = f"_part_{name}"
+        own[part], inherited[part] = measure.value, measure.aggregate(name).over(earlier_chunks)
+        so_far = measure.aggregate(part).over(earlier_rows(in_chunk))
+        complete[name] = measure.merge(so_far, F.lit(None))
+
+    summaries = chunked.groupBy(*keys, "_chunk").agg(*over_rows(measures))
+    rows = chunked.withColumns(own).unionByName(
+        summaries.withColumns(inherited).drop(*measures), allowMissingColumns=True
     )
-    joined = lookup(chunked, summaries, [*keys, "_chunk"], "inner")
-    return joined.withColumns(complete).where(keep).drop("_chunk", *inherited)
+    rows = one_chunk_per_task(rows) if chunk is None else rows
+    wanted = F.col("_is_own") if keep is None else F.col("_is_own") & keep
+    return rows.withColumns(complete).where(wanted).drop("_chunk", *own)
 
 
 def possibly_near(

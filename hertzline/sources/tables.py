@@ -141,14 +141,17 @@ class DailyTable:
             return empty_frame(spark, self.schema).withColumn("file_name", F.lit(""))
         return reduce(DataFrame.union, parts)
 
-    def append(self, rows: DataFrame, commit: str) -> None:
-        """Add the rows to their days. Repeating a commit only finishes what is left of it."""
+    def append(self, rows: DataFrame, commit: str, rebalance: bool = True) -> None:
+        """Add the rows to their days. Repeating a commit only finishes what is left of it.
+
+        Rows that come roughly in time order need no ``rebalance``: each task meets only a few days.
+        """
         root = self.settle(rows.sparkSession)
         written = root / "_commits" / commit
         if written.exists():
             drain(rows)
         else:
-            self._stage(rows).move_to(written)
+            self._stage(rows, rebalance=rebalance).move_to(written)
         moves = (partial(day.merge_into, root / day.name) for day in written.children())
         side_by_side(root.spark, moves)
 
@@ -202,9 +205,10 @@ class DailyTable:
         wanted = {f"{DAY_COLUMN}={day or _NO_DAY}" for day in days}
         return {parent: [d for d in own if d.name in wanted] for parent, own in stored.items()}
 
-    def _stage(self, rows: DataFrame, *order: str) -> Folder:
+    def _stage(self, rows: DataFrame, *order: str, rebalance: bool = True) -> Folder:
         """Write by day. Rebalancing gives a quiet day one file and splits a busy day over many."""
-        balanced = conform(rows, self.schema).hint("rebalance", DAY_COLUMN)
+        typed = conform(rows, self.schema)
+        balanced = typed.hint("rebalance", DAY_COLUMN) if rebalance else typed
         in_order = balanced.sortWithinPartitions(DAY_COLUMN, *order)
         root = Folder(rows.sparkSession, self.path)
         return root.stage(in_order.write.partitionBy(DAY_COLUMN).parquet)

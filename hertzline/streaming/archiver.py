@@ -1,5 +1,7 @@
 """The archive job."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,4 +20,4 @@ def start_archiver(
     would hide whatever the merge, fill and compaction jobs write to the same folder.
     """
     rows = history_rows(stream.read(spark, telemetry))
-    return start_job(rows, open_archive(history_path).append, stream)
+    return start_job(rows, partial(open_archive(history_path).append, rebalance=False), stream)
