@@ -30,14 +30,12 @@ class LanguageModel(NamedTuple):
     trees: dict[str, ContextTree]
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = 4, grams_per_language: int = 200_000
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 800_000) -> LanguageModel:
     """Count the byte contexts in every whole ``text`` that has a ``lang``.
 
     Rows in which either is null teach nothing; repeated rows count as often as they occur. All
-    rows are counted, but a tree keeps only its most frequent grams, ``grams_per_language`` at
-    most. That bounds the model, which every task receives, at 50 bytes a gram.
+    rows are counted, but a tree keeps only its most frequent grams, up to an equal share of
+    ``max_grams``. That bounds the model, which every task receives, at 50 bytes a gram.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -56,7 +54,7 @@ def fit_languages(
         .agg(F.sum("count").alias("count"))
     )
     with temporary_tables(labelled.sparkSession, "languages") as keep:
-        grams = _most_frequent(keep(counts), grams_per_language).toArrow()
+        grams = _most_frequent(keep(counts), max_grams).toArrow()
     languages = sorted(grams["lang"].unique().to_pylist())
     return LanguageModel(order, {lang: _tree(grams, lang, order) for lang in languages})
 
@@ -100,8 +98,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Prune by whole bands of counts. A gram is never more frequent than the grams that end it."""
+    limit = max_grams // max(counts.select("lang").distinct().count(), 1)
     banded = counts.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("count")))
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
     bands = banded.groupBy("lang", "band").count().withColumn("count", so_far)

@@ -30,7 +30,7 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes that keep equal texts together."""
-    checksum = F.crc32(F.col("text").cast("binary"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     docs = load_documents(spark, data_dir).select("doc_id", "text", checksum.alias("text_crc32"))
     return sharding.assign_shards(docs, SHARDS).select(
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),

@@ -1,4 +1,4 @@
-"""An R-tree over the count vectors of sets (Zhang, Li, Wang, Zhang, Xing and Yuan 2017).
+"""An R-tree over the count vectors of sets (Zhang, Wu, Wang and Xing 2020).
 
 Tokens are hashed into groups, and a set is the point of its counts per group. Two sets share no
 more tokens in a group than the smaller count, so the summed minima bound their overlap. The same

@@ -62,7 +62,7 @@ def test_code_lengths_are_exact(model, monkeypatch, window):
 
 
 def test_a_pruned_tree_is_still_a_probability_distribution(spark, model):
-    pruned = fit_languages(documents(spark, TRAINING), ORDER, grams_per_language=150)
+    pruned = fit_languages(documents(spark, TRAINING), ORDER, max_grams=450)
     for context in (b"   ", b"kat", b"?ka", b"xyz"):
         grams = int.from_bytes(context, "little") + (np.arange(256) << 8 * ORDER)
         whole, small = (fitted.trees["aa"].bits(grams) for fitted in (model, pruned))
