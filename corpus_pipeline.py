@@ -4,12 +4,14 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 the last return the columns of their input. What they do with odd rows is said by their operators.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hertzline.llm import jaccard, language, mixing, packing, queries, secret_scan
 from hertzline.llm.tokens import read_tokenizer
-from hertzline.session import materialize, spread
+from hertzline.session import build_session, materialize, spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the padded sequences."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.data)
+    packing.assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
