@@ -15,6 +15,7 @@ from hertzline.sources.folders import Folder
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Keeps ``spread`` from cutting a small input into thousands of files on a large cluster.
 MAX_TASKS_PER_SPLIT = 8
@@ -64,9 +65,18 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like ``materialize`` whose tables are removed when the block ends."""
-    with (Folder(spark, shared_folder(spark)) / "hertzline").temporary(name) as folder:
-        yield lambda frame: _written(frame, (folder / uuid.uuid4().hex).path)
+    """A function like ``materialize`` for jobs of many steps, which frees disk as they go.
+
+    The shuffle files behind a table are removed as soon as it is written, instead of at some later
+    garbage collection. The tables are removed when the block ends.
+    """
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with (Folder(spark, shared_folder(spark)) / "hertzline").temporary(name) as folder:
+            yield lambda frame: _written(frame, (folder / uuid.uuid4().hex).path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
