@@ -1,11 +1,12 @@
 """From the seeds that two texts share to aligned passages: match, chain, align.
 
-Texts are sequences of word hashes. Of the source only the stretches around the seeds are known.
+Texts are lists of word hashes. Of the source only the stretches around the seeds are known, and
+the words between them are None.
 """
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from typing import NamedTuple
 _EDITS_AT_ENDS = 3
 _WORDS_PER_EDIT = 4
 
+_STRIDE = 16
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -103,7 +106,7 @@ def collinear_chains(matches: Iterable[Alignment], gap_cost: float) -> Iterator[
 class Aligner:
     """Finds the passages that one text repeats from one source."""
 
-    def __init__(self, words: Sequence[int], source: Mapping[int, int], settings: PassageSettings):
+    def __init__(self, words: list[int], source: list[int | None], settings: PassageSettings):
         self._words, self._source, self._settings = words, source, settings
 
     def passages(self, seeds: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
@@ -118,7 +121,7 @@ class Aligner:
                 else:
                     parts[-1][0].append(later)
                     parts[-1][1].append(edits)
-            yield from self._accepted(parts)
+            yield from self._accepted(parts, runs)
 
     def edits_between(self, earlier: Alignment, later: Alignment) -> int | None:
         """The edit distance of the gaps between two matches, or None if it is too large."""
@@ -150,11 +153,13 @@ class Aligner:
             if ahead >= width:
                 yield run._replace(start=at, source_start=source_at), run
 
-    def _accepted(self, parts: list[tuple[list[Alignment], list[int]]]) -> Iterator[Alignment]:
+    def _accepted(
+        self, parts: list[tuple[list[Alignment], list[int]]], runs: dict[Alignment, Alignment]
+    ) -> Iterator[Alignment]:
         """Extend parts of a chain. One with too many edits is split at its worst gap."""
         while parts:
             matches, gaps = parts.pop()
-            passage = self._extended(matches[0], matches[-1], sum(gaps))
+            passage = self._extended(runs[matches[0]], matches[-1], sum(gaps))
             words = passage.end - passage.start
             if words < self._settings.min_words:
                 continue
@@ -171,9 +176,9 @@ class Aligner:
         return Alignment(before + 1, end, source_before + 1, source_end, early + edits + late)
 
     def _grow(self, at: int, source_at: int, step: int) -> tuple[int, int, int]:
-        """The first positions in both texts that are not worth aligning, and the edits spent."""
+        """From two unequal words on: the first ones not worth aligning, and the edits spent."""
         spent = 0
-        while True:
+        while self._may_resume(at, source_at, step):
             fronts = islice(self._fronts(at, source_at, step), _EDITS_AT_ENDS + 1)
             gain, edits, words, drift = max(
                 (min(words, words + drift) - _WORDS_PER_EDIT * edits, edits, words, drift)
@@ -181,9 +186,19 @@ class Aligner:
                 for drift, words in front.items()
             )
             if gain <= 0:
-                return at, source_at, spent
+                break
             at, source_at = at + step * words, source_at + step * (words + drift)
             spent += edits
+        return at, source_at, spent
+
+    def _may_resume(self, at: int, source_at: int, step: int) -> bool:
+        """Edits only pay if three words in a row agree soon after. At most ends none do."""
+        reach = _EDITS_AT_ENDS * (_WORDS_PER_EDIT + 1) + 1
+        first = 0 if step > 0 else 1 - reach
+        ours = self._words[max(at + first, 0) : at + first + reach]
+        theirs = self._source[max(source_at + first, 0) : source_at + first + reach]
+        triples = set(zip(ours, ours[1:], ours[2:]))
+        return not triples.isdisjoint(zip(theirs, theirs[1:], theirs[2:]))
 
     def _fronts(self, at: int, source_at: int, step: int) -> Iterator[dict[int, int]]:
         """For 0, 1, 2... edits, the most words aligned per drift of the source (Ukkonen 1985)."""
@@ -200,7 +215,14 @@ class Aligner:
             }
 
     def _equal_words(self, at: int, source_at: int, step: int) -> int:
-        words, source_word, shift, first = self._words, self._source.get, source_at - at, at
-        while 0 <= at < len(words) and words[at] == source_word(at + shift):
+        words, source, first, shift = self._words, self._source, at, source_at - at
+        low, high = max(0, -shift), min(len(words), len(source) - shift)
+        while low <= at < high and words[at] == source[at + shift]:
             at += step
+            if at == first + _STRIDE:
+                # The run is long, so whole slices are compared.
+                while (end := at + _STRIDE) <= high:
+                    if words[at:end] != source[at + shift : end + shift]:
+                        break
+                    at = end
         return abs(at - first)

@@ -12,6 +12,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from hertzline.llm.batches import (
     text_slices,
     utf8,
 )
-from hertzline.llm.chaining import Aligner, Alignment, PassageSettings
+from hertzline.llm.chaining import Aligner, PassageSettings
 from hertzline.llm.frames import ids_and_texts, narrowed_to
 from hertzline.operators.joins import lookup
 from hertzline.session import materialize, spread, temporary_tables
@@ -38,7 +39,7 @@ from hertzline.session import materialize, spread, temporary_tables
 BLOCK_WORDS = 128
 
 _SEED = "seed long, doc_id long, position int"
-_SEED_FIELDS = ("position", "source_position")
+_POSITIONS = 1 << 32
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
 _OUTCOME = pa.struct(
     {
@@ -49,6 +50,16 @@ _OUTCOME = pa.struct(
 )
 
 
+class _Passage(NamedTuple):
+    """Words of a text that repeat those of a source from ``source_word`` on."""
+
+    start: int
+    end: int
+    source_id: int
+    source_word: int
+    edits: int
+
+
 def remove_repeated_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
@@ -71,26 +82,21 @@ def remove_repeated_passages(
         seeds = identified.mapInArrow(partial(_minimizers, settings=settings), _SEED)
         short = keep(_first_matches(keep(seeds)))
         long = _first_matches(keep(_mosaic_seeds(texts, short, settings)))
-        matches = materialize(
-            short.unionByName(long)
-            .where(F.col("source_id") < F.col("doc_id"))
-            .groupBy("doc_id", "source_id")
-            .agg(F.collect_list(F.struct(*_SEED_FIELDS)).alias("seeds")),
-            "matches",
-        )
+        matches = materialize(_per_source(short.unionByName(long), settings), "matches")
 
-    def align(text: pa.Array, sources: pa.Array) -> pa.Array:
+    def align(text: pa.Array, evidence: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(text))
-        return pa.concat_arrays([_cut(text[rows], sources[rows], settings) for rows in parts])
+        return pa.concat_arrays([_cut(text[rows], evidence[rows], settings) for rows in parts])
 
     # The column ``passages`` is replaced anyway, so it can hold the working values without a clash.
     work = F.col("passages")
-    evidence = _evidence(texts, matches, settings).select(F.struct("*").alias("passages"))
-    joined = docs.drop("passages", "removed_words").join(
-        evidence, F.col("doc_id").cast("long").eqNullSafe(work["doc_id"]), "left"
-    )
+    evidence = _evidence(texts, matches).select(F.struct("*").alias("passages"))
+    # Rows without an id find no partner, but must not all go to one task.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    same_document = (key == work["doc_id"]) & F.col("doc_id").isNotNull()
+    joined = docs.drop("passages", "removed_words").join(evidence, same_document, "left")
     aligned = F.arrow_udf(align, from_arrow_type(_OUTCOME))
-    outcome = aligned.asNondeterministic()(F.when(work.isNotNull(), F.col("text")), work["sources"])
+    outcome = aligned.asNondeterministic()(F.when(work.isNotNull(), F.col("text")), work)
     return joined.withColumn("passages", outcome).withColumns(
         {
             "text": F.coalesce(work["text"], "text"),
@@ -177,20 +183,33 @@ def _mosaics(
         yield _seed_batch(batch, grams, bounds, chosen)
 
 
-def _evidence(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, its ``sources`` with their seeds and the blocks of words around these.
-
-    A source is read once however many documents repeat it, and what a document receives is
-    bounded by its own length.
-    """
+def _per_source(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Per document and earlier source: where their seeds lie, and the ``blocks`` around them."""
     reach = settings.min_words + settings.seed_words
 
-    def around(position: Column) -> Column:
-        ends = (F.greatest(position - reach, F.lit(0)), position + reach)
+    def around(stretch: Column) -> Column:
+        ends = F.greatest((stretch - 1) * reach, F.lit(0)), (stretch + 2) * reach
         return F.sequence(*(F.floor(end / BLOCK_WORDS) for end in ends))
 
-    near = F.array_distinct(F.flatten(F.transform("seeds.source_position", around)))
-    requests = matches.select("doc_id", "source_id", F.explode(near).alias("block"))
+    both_positions = F.col("position").cast("long") * _POSITIONS + F.col("source_position")
+    stretches = F.collect_set(F.floor(F.col("source_position") / reach))
+    return (
+        matches.where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "source_id")
+        .agg(
+            F.collect_set(both_positions).alias("places"),
+            F.array_distinct(F.flatten(F.transform(stretches, around))).alias("blocks"),
+        )
+    )
+
+
+def _evidence(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per document, the ``seeds`` it shares with each source and the ``blocks`` around them.
+
+    A source is read once however many documents repeat it, and what a document receives is
+    bounded by its own length.
+    """
+    requests = matches.select("doc_id", "source_id", F.explode("blocks").alias("block"))
     wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("blocks")
     )
@@ -200,14 +219,14 @@ def _evidence(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -
         .mapInArrow(_blocks, "source_id long, version long, block long, hashes binary")
         .distinct()
     )
-    source = F.struct("source_id", "blocks", *(F.col("seeds")[at].alias(at) for at in _SEED_FIELDS))
+    delivered = lookup(requests, blocks, ["source_id", "block"], "inner").select(
+        "doc_id", F.struct("source_id", "version", "block", "hashes").alias("blocks")
+    )
     return (
-        lookup(requests, blocks, ["source_id", "block"], "inner")
-        .groupBy("doc_id", "source_id", "version")
-        .agg(F.collect_list(F.struct("block", "hashes")).alias("blocks"))
-        .join(matches, ["doc_id", "source_id"])
+        matches.select("doc_id", F.struct("source_id", "places").alias("seeds"))
+        .unionByName(delivered, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.collect_list(source).alias("sources"))
+        .agg(*(F.collect_list(name).alias(name) for name in ("seeds", "blocks")))
     )
 
 
@@ -229,7 +248,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cut(texts: pa.Array, sources: pa.Array, settings: PassageSettings) -> pa.Array:
+def _cut(texts: pa.Array, evidence: pa.Array, settings: PassageSettings) -> pa.Array:
     """The outcome for each text. Its new text is null if it has lost nothing."""
     words, hashes = hashed_words(texts)
     data, bounds = utf8(texts)
@@ -240,40 +259,44 @@ def _cut(texts: pa.Array, sources: pa.Array, settings: PassageSettings) -> pa.Ar
     outcomes = [(None, 0, [])] * len(texts)
     for row in np.flatnonzero(np.diff(words.bounds)):
         own = slice(words.bounds[row], words.bounds[row + 1])
-        if found := _alignments(hashes[own], sources[row].values, settings):
+        seeds, blocks = (evidence[row][name].values for name in ("seeds", "blocks"))
+        if found := _alignments(hashes[own], seeds, blocks, settings):
             spans = starts[own] - origins[row], ends[own] - origins[row]
             outcomes[row] = _outcome(texts[row].as_py(), *spans, found)
     return pa.array(outcomes, _OUTCOME)
 
 
 def _alignments(
-    hashes: np.ndarray, sources: pa.Array, settings: PassageSettings
-) -> list[tuple[Alignment, int]]:
-    """A text's passages with their sources' ids, in order, without those inside another."""
-    words, found = hashes.astype(np.uint32).tolist(), defaultdict(list)
-    for source in sources:
-        known = {}
-        for block in source["blocks"].as_py():
-            block_words = np.frombuffer(block["hashes"], np.uint32).tolist()
-            known.update(enumerate(block_words, BLOCK_WORDS * block["block"]))
-        places = (source[name].values.to_numpy().tolist() for name in _SEED_FIELDS)
-        for passage in Aligner(words, known, settings).passages(zip(*places)):
-            found[passage.start, -passage.end].append((source["source_id"].as_py(), passage))
-    outermost, reached = [], 0
-    for span in sorted(found):
-        source_id, passage = min(found[span])
-        if passage.end > reached:
-            outermost.append((passage, source_id))
-            reached = passage.end
+    hashes: np.ndarray, seeds: pa.Array, blocks: pa.Array, settings: PassageSettings
+) -> list[_Passage]:
+    """A text's passages in order, without those inside another."""
+    sources = defaultdict(dict)
+    for source_id, version, block, known in zip(*(part.to_pylist() for part in blocks.flatten())):
+        sources[source_id, version][BLOCK_WORDS * block] = known
+    places = {source.as_py(): own.values.to_numpy() for source, own in zip(*seeds.flatten())}
+    words, found = hashes.astype(np.uint32).tolist(), []
+    for (source_id, _), known in sources.items():
+        origin, source = min(known), []
+        for start in sorted(known):
+            source += [None] * (start - origin - len(source))
+            source += np.frombuffer(known[start], np.uint32).tolist()
+        ours, theirs = np.divmod(np.sort(places[source_id]), _POSITIONS)
+        shared = zip(ours.tolist(), (theirs - origin).tolist())
+        for start, end, source_start, _, edits in Aligner(words, source, settings).passages(shared):
+            found.append(_Passage(start, end, source_id, origin + source_start, edits))
+    outermost = []
+    for passage in sorted(found, key=lambda passage: (passage.start, -passage.end, passage)):
+        if not outermost or passage.end > outermost[-1].end:
+            outermost.append(passage)
     return outermost
 
 
 def _outcome(
-    text: str, starts: np.ndarray, ends: np.ndarray, found: list[tuple[Alignment, int]]
+    text: str, starts: np.ndarray, ends: np.ndarray, found: list[_Passage]
 ) -> tuple[str, int, list[tuple]]:
     """Cut each passage out, together with the white space that follows it."""
     kept, listed, removed, next_word, resume = [], [], 0, 0, 0
-    for (first, end, source_word, _, edits), source_id in found:
+    for first, end, source_id, source_word, edits in found:
         kept.append(text[resume : starts[first]])
         listed.append((starts[first], ends[end - 1], end - first, edits, source_id, source_word))
         removed += end - max(first, next_word)

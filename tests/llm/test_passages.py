@@ -53,7 +53,7 @@ def test_gaps_cost_their_edit_distance(ours, theirs):
         above, row = row, [row[0] + 1]
         for at, other in enumerate(theirs):
             row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (word != other)))
-    aligner = Aligner([0, *ours, 1], dict(enumerate([0, *theirs, 1])), PassageSettings())
+    aligner = Aligner([0, *ours, 1], [0, *theirs, 1], PassageSettings())
     later = Alignment(len(ours) + 1, len(ours) + 2, len(theirs) + 1, len(theirs) + 2)
     assert aligner.edits_between(Alignment(0, 1, 0, 1), later) == row[-1]
 
