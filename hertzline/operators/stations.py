@@ -92,13 +92,12 @@ def band_compliance(readings: DataFrame) -> DataFrame:
             ),
         )
     )
-    spent = {state: F.col(state) for state in states}
-    overall = sum(spent.values())
+    overall = sum(map(F.col, states))
     return days.select(
         "station",
         "event_date",
-        *((micros / MICROS_PER_SECOND).alias(f"{state}_sec") for state, micros in spent.items()),
-        F.try_divide(overall - spent["out_of_band"], overall).alias("in_band_share"),
+        *((F.col(state) / MICROS_PER_SECOND).alias(f"{state}_sec") for state in states),
+        F.try_divide(overall - F.col("out_of_band"), overall).alias("in_band_share"),
     )
 
 

@@ -112,7 +112,7 @@ class Folder:
         """Put each sub-folder of ``staged`` in the place of its namesake; an empty one removes it.
 
         One rename decides the swap. If the job stops after that, ``entries`` shows the outcome
-        already, and the next writer completes it.
+        already, and its next run completes it.
         """
         self.finish_swap()
         staged.move_to(self / _PENDING)
@@ -123,7 +123,7 @@ class Folder:
         pending, retired = self / _PENDING, self / _RETIRED / uuid.uuid4().hex
         if pending.exists():
             for new in pending.children():
-                if (live := self / new.name).exists():
+                if (live := self / new.name).exists() and new.exists():
                     live.move_to(retired / new.name)
                 if new.children():
                     new.move_to(live)
@@ -136,9 +136,9 @@ class Folder:
         staying = [entry for entry in self.children(pattern) if entry.name not in replaced]
         return {self: staying, self / _PENDING: incoming}
 
-    def is_swapping(self) -> bool:
-        """Whether a swap has been decided but not finished."""
-        return (self / _PENDING).exists()
+    def is_swapping(self, name: str = "") -> bool:
+        """Whether a swap is decided but not finished; given a name, for that sub-folder."""
+        return (self / _PENDING / name).exists()
 
     def versions(self) -> list["Folder"]:
         """The published versions, oldest first."""

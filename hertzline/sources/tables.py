@@ -146,14 +146,17 @@ class DailyTable:
 
         Rows that come roughly in time order need no ``rebalance``: each task meets only a few days.
         """
-        root = self.settle(rows.sparkSession)
+        root = Folder(rows.sparkSession, self.path)
         written = root / "_commits" / commit
         if written.exists():
             drain(rows)
         else:
             self._stage(rows, rebalance=rebalance).move_to(written)
-        moves = (partial(day.merge_into, root / day.name) for day in written.children())
-        side_by_side(root.spark, moves)
+        days = written.children()
+        # A swap of other days may belong to a job that is still running.
+        if root.is_swapping() and any(root.is_swapping(day.name) for day in days):
+            root.finish_swap()
+        side_by_side(root.spark, (partial(day.merge_into, root / day.name) for day in days))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
