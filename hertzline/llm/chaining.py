@@ -192,7 +192,7 @@ class Aligner:
         return at, source_at, spent
 
     def _may_resume(self, at: int, source_at: int, step: int) -> bool:
-        """Edits only pay if three words in a row agree soon after. At most ends none do."""
+        """Whether three words in a row agree soon after. Otherwise no edits could pay."""
         reach = _EDITS_AT_ENDS * (_WORDS_PER_EDIT + 1) + 1
         first = 0 if step > 0 else 1 - reach
         ours = self._words[max(at + first, 0) : at + first + reach]
