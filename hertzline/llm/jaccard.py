@@ -12,6 +12,7 @@ Shingles and sets are identified by 64-bit hashes.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -93,22 +94,36 @@ def _links(points: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
     links = keep(_links_in_lots(dealt, settings))
     if heaviest <= settings.lot_weight:
         return links
+    return _with_links_across_tiles(links, points.where(lots > 1), settings, keep)
 
-    crowded = points.where(lots > 1).withColumn("group", F.col("key"))
-    crowded = keep(rename(crowded, "group", connected_components(links)))
-    tiled = keep(_with_tiles(crowded.drop("shingles"), settings))
-    placed = crowded.join(tiled.select("key", "tile"), "key")
-    paired = lookup(placed, _tile_pairs(tiled, settings, keep), ["tile"], "inner")
-    return links.unionByName(_links_in_lots(paired.select(*dealt.columns), settings))
+
+def _with_links_across_tiles(
+    links: DataFrame, crowded: DataFrame, settings: JoinSettings, keep: Keep, final: bool = False
+) -> DataFrame:
+    """Add the links that the first lots of crowded cells have left out.
+
+    Variants of one text may link to it but not to each other. Then only those that shared its lots
+    form a heavy group so far. So if it saves work, the loose tiles first meet the heavy groups,
+    which take such variants in, and only what is still loose then meets in the ``final`` pairs.
+    """
+    narrow = crowded.drop("shingles").withColumn("group", F.col("key"))
+    tiled = keep(_with_tiles(keep(rename(narrow, "group", connected_components(links))), settings))
+    pairs = keep(_tile_pairs(tiled, settings, keep))
+    kinds = Counter(dict(pairs.groupBy("loose_tiles").count().collect()))
+    final = final or not 0 < kinds[1] < kinds[2]
+    pairs = pairs if final else pairs.where(F.col("loose_tiles") == 1)
+
+    placed = crowded.join(tiled.select("key", "group", "tile"), "key")
+    links = keep(links.union(_links_in_lots(lookup(placed, pairs, ["tile"], "inner"), settings)))
+    return links if final else _with_links_across_tiles(links, crowded, settings, keep, final=True)
 
 
 def _with_tiles(points: DataFrame, settings: JoinSettings) -> DataFrame:
     """Cut each ``part`` of a cell into tiles by size: each heavy group, and as null the rest."""
     tile_weight = settings.lot_weight / 2
     groups = points.groupBy("group").agg((F.sum("weight") >= tile_weight).alias("heavy"))
-    parted = lookup(points, groups, ["group"], "inner").select(
-        "key", "cell", "size", "weight", F.when(F.col("heavy"), F.col("group")).alias("part")
-    )
+    part = F.when(F.col("heavy"), F.col("group"))
+    parted = lookup(points, groups, ["group"], "inner").withColumn("part", part)
     ordered = with_preceding(parted, ["cell", "part"], ["size", "key"], {"before": total("weight")})
     number = F.floor(F.col("before") / tile_weight)
     return ordered.withColumn("tile", F.xxhash64("cell", "part", number))
@@ -138,6 +153,7 @@ def _tile_pairs(tiled: DataFrame, settings: JoinSettings, keep: Keep) -> DataFra
 
     return pairs.where(in_reach & (other_part.isNotNull() | (tile <= other_tile))).select(
         F.xxhash64(tile, other_tile).alias("lot"),
+        sum(side.isNull().cast("int") for side in (part, other_part)).alias("loose_tiles"),
         F.inline(F.array_distinct(F.array(role(tile), role(other_tile)))),
     )
 
@@ -148,7 +164,8 @@ def _links_in_lots(dealt: DataFrame, settings: JoinSettings) -> DataFrame:
         pairs = np.array(list(_Lot(lot, settings).spanning_links()), np.intp).reshape(-1, 2)
         return pa.table({"a": lot["key"].take(pairs[:, 0]), "b": lot["key"].take(pairs[:, 1])})
 
-    return dealt.groupBy("lot").applyInArrow(link, "a long, b long")
+    needed = dealt.select("lot", "key", "cell", "group", "shingles", "probes", "indexed")
+    return needed.groupBy("lot").applyInArrow(link, "a long, b long")
 
 
 class _Lot:
