@@ -76,16 +76,20 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     text has no words, and nothing is taken of it. Repeated rows and rows without an id count as
     documents of their own. The seed decides the result, and the partitioning of the input does not.
     """
-    outputs = ["size", "source_size", "target", "taken", "copies"]
-    return _with_takes(_placed(docs, weights, settings, outputs)[0]).select("row.*", *outputs)
+    figures = ["size", "source_size", "target"]
+    placed, _ = _placed(docs, weights, settings, [*figures, "taken", "copies"])
+    # Only if the row is unpacked at once does Spark keep unused texts out of the shuffle.
+    planned = placed.select("row.*", *figures, _taken().alias("taken"))
+    return planned.withColumn("copies", _copies(F.col("taken")))
 
 
 def mix_documents(
     docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()
 ) -> DataFrame:
     """The mix in whole documents: every input row as many times as ``plan_mix`` gives it copies."""
-    planned = _with_takes(_placed(docs, weights, settings, [])[0])
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    placed, _ = _placed(docs, weights, settings, [])
+    repeats = F.explode(F.array_repeat(F.lit(0), _copies(_taken())))
+    return placed.select("row", repeats).select("row.*")
 
 
 def mix_blocks(
@@ -206,13 +210,14 @@ def _placed(
     return placed.join(F.broadcast(per_source), "key"), quotas
 
 
-def _with_takes(placed: DataFrame) -> DataFrame:
-    size, taken = F.col("size"), F.col("taken")
+def _taken() -> Column:
     words, epoch = F.col("blocks") * F.col("block_words"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least(F.greatest(words % epoch - F.col("before"), F.lit(0)), size)
-    copies = _div(2 * taken + size, F.greatest(2 * size, F.lit(1))).cast("int")
-    counted = placed.withColumn("taken", _div(words, epoch) * size + in_last_epoch)
-    return counted.withColumn("copies", copies)
+    in_last_epoch = F.least(F.greatest(words % epoch - F.col("before"), F.lit(0)), "size")
+    return _div(words, epoch) * F.col("size") + in_last_epoch
+
+
+def _copies(taken: Column) -> Column:
+    return _div(2 * taken + F.col("size"), F.greatest(2 * F.col("size"), F.lit(1))).cast("int")
 
 
 def _few_rows(per_source: DataFrame, max_sources: int) -> list[tuple]:

@@ -1,5 +1,6 @@
 """Apportionment against its definition, and mixes against their targets."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -95,6 +96,12 @@ def test_odd_rows_are_all_planned(spark):
     assert_near_targets(planned)
 
 
+def test_texts_that_are_not_asked_for_are_not_shuffled(spark, data_dir, capsys):
+    source_mix(spark, data_dir).explain()
+    [shuffled] = re.findall(r"Exchange hashpartitioning.*chunk.*\n(.*)", capsys.readouterr().out)
+    assert "doc_id" in shuffled and not re.search("row#|text", shuffled)
+
+
 def test_too_many_sources_are_refused_rather_than_dropped(corpus):
     with pytest.raises(ValueError, match="max_sources"):
         mixing.plan_mix(corpus, WEIGHTS, mixing.MixSettings(max_sources=3))
