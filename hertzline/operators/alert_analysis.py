@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,14 @@ from hertzline.operators.joins import lookup
 from hertzline.operators.measures import highest, lowest, row_count
 from hertzline.operators.readings import LIMITS, deviation
 from hertzline.operators.runs import slot_spans, with_spell_start
-from hertzline.operators.sequences import measure_around, possibly_near, with_preceding
-from hertzline.session import materialize, side_by_side
+from hertzline.operators.sequences import (
+    Range,
+    measure_around,
+    measure_ranges,
+    possibly_near,
+    with_preceding,
+)
+from hertzline.session import cached, materialize
 
 _MOMENT = ["station", "event_ts"]
 _DETECTOR_FLAGS = {
@@ -52,35 +57,20 @@ def alert_context(
     """For each severe alert: its station's readings around it, and the next normal reading."""
     severe = documents.where(F.col("severity") >= min_severity).select("doc_id", *_MOMENT)
     severe = materialize(severe, "severe-alerts")
-    alerting = severe.select("station").distinct()
-    readings = materialize(lookup(readings, alerting, ["station"], "left_semi"), "readings")
-    measures = {
+    around = {
         "readings": row_count(),
         "min_hz": lowest("frequency_hz"),
         "max_hz": highest("frequency_hz"),
     }
-    nearby = possibly_near(readings, severe, ["station"], "event_ts", reach)
-    parts = [
-        partial(measure_around, severe, nearby, ["station"], "event_ts", -reach, reach, measures),
-        partial(_recoveries, severe, readings),
-    ]
-    around, recoveries = side_by_side(documents.sparkSession, parts)
-    return lookup(severe, around.join(recoveries, _MOMENT), _MOMENT).fillna({"readings": 0})
-
-
-def _recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
-    is_alert = F.col("is_alert")
-    moments = alerts.select(*_MOMENT, F.lit(True).alias("is_alert")).dropna().distinct()
-    normal = readings.where(F.abs(deviation(F.col("frequency_hz"))) < LIMITS.dev_warn)
-    timeline = with_preceding(
-        moments.unionByName(normal.select(*_MOMENT, F.lit(False).alias("is_alert"))),
-        keys=["station"],
-        order=["event_ts", "is_alert"],
-        measures={"recovered_ts": lowest(F.when(~is_alert, F.col("event_ts")))},
-        descending=True,
-        keep=is_alert,
-    )
-    return timeline.drop("is_alert")
+    with cached(readings):
+        nearby = possibly_near(readings, severe, ["station"], "event_ts", reach)
+        normal = readings.where(F.abs(deviation(F.col("frequency_hz"))) < LIMITS.dev_warn)
+        ranges = [
+            Range(nearby, around, -reach, reach),
+            Range(normal, {"recovered_ts": lowest("event_ts")}, since=timedelta.resolution),
+        ]
+        moments = measure_ranges(severe, ["station"], "event_ts", ranges)
+    return lookup(severe, moments, _MOMENT).fillna({"readings": 0})
 
 
 def detections(episodes: DataFrame, documents: DataFrame, log: DataFrame) -> DataFrame:

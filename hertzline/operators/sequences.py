@@ -7,6 +7,8 @@ here cut every key into chunks, work on the chunks in parallel, and repair the b
 import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from hertzline.functions.columns import all_present
 from hertzline.functions.numbers import floor_div
 from hertzline.functions.times import MINUTE, slot
 from hertzline.operators.joins import lookup
-from hertzline.operators.measures import Measures, over_rows
+from hertzline.operators.measures import Measures, over_parts, over_rows
 from hertzline.session import materialize
 
+_TICK = timedelta.resolution
+
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -133,41 +137,62 @@ def measure_around(
 ) -> DataFrame:
     """Per distinct key and time of the probes, measure the key's events in a range around it.
 
-    The range runs from ``time + since`` to ``time + until``, both included. Unlike a range join,
-    this never pairs probes with events. Time is cut into blocks as long as the range, so a range
-    is the tail of one block and the head of the next, and both are running aggregates.
+    The range runs from ``time + since`` to ``time + until``, both included.
+    """
+    return measure_ranges(probes, keys, time, [Range(events, measures, since, until)])
+
+
+class Range(NamedTuple):
+    """Measures of the events from ``since`` to ``until`` after a probe, or without any end."""
+
+    events: DataFrame
+    measures: Measures
+    since: timedelta
+    until: timedelta | None = None
+
+
+def measure_ranges(
+    probes: DataFrame, keys: Sequence[str], time: str, ranges: Sequence[Range]
+) -> DataFrame:
+    """Like ``measure_around``, for several ranges in one sort.
+
+    Unlike a range join, this never pairs probes with events. Time is cut into blocks as long as the
+    range, so a range is the tail of one block and the head of the next, and both are running
+    aggregates. A range without an end is the tail of the only block.
     """
-    tick = timedelta(microseconds=1)
-    length = (until - since) // tick + 1
-    opens = F.unix_micros(time) + since // tick
     located = all_present(*keys, time)
-    # Tails run backwards in time and heads forwards. At one instant a tail takes the event in, and
-    # a head, whose edge lies just after its range, does not.
-    edges = (
-        probes.where(located)
-        .select(*keys, time)
-        .distinct()
-        .select("*", F.posexplode(F.array(opens, opens + length)).alias("_is_head", "_at"))
-    )
-    instants = (
-        events.where(located)
-        .groupBy(*keys, time)
-        .agg(F.unix_micros(time).alias("_at"), *over_rows(measures))
-        .drop(time)
-        .withColumn("_is_head", F.explode(F.lit([0, 1])))
+    moments = probes.where(located).select(*keys, time).distinct()
+    parts, measures = [], {}
+    for number, (events, own_measures, since, until) in enumerate(ranges):
+        instants = events.where(located).groupBy(*keys, F.unix_micros(time).alias("_at"))
+        edges = moments.withColumn("_at", F.unix_micros(time) + since // _TICK)
+        points = edges.unionByName(instants.agg(*over_rows(own_measures)), allowMissingColumns=True)
+        length = None if until is None else (until - since) // _TICK + 1
+        parts.append(_in_blocks(points, F.col(time).isNotNull(), length, number).drop("_at"))
+        measures |= {name: own._replace(value=F.col(name)) for name, own in own_measures.items()}
+
+    halves = with_preceding(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts),
+        keys=[*keys, "_range", "_block", "_is_head"],
+        order=["_place"],
+        measures=measures,
+        keep=F.col(time).isNotNull(),
     )
-    direction, is_edge = 2 * F.col("_is_head") - 1, F.col(time).isNotNull()
-    points = edges.unionByName(instants, allowMissingColumns=True).withColumns(
+    return halves.groupBy(*keys, time).agg(*over_parts(measures))
+
+
+def _in_blocks(points: DataFrame, is_edge: Column, length: int | None, number: int) -> DataFrame:
+    """Put every point into a tail, which runs backwards in time, and into a head.
+
+    The edge of a head lies just after its range. So at one instant the event comes before the edge
+    in a tail, and after it in a head.
+    """
+    is_head, edge = F.col("_is_head"), is_edge.cast("long")
+    at = F.col("_at") + edge * is_head * (length or 0)
+    return points.withColumn("_is_head", F.explode(F.lit([0, 1] if length else [0]))).withColumns(
         {
-            "_block": floor_div("_at", length),
-            "_place": direction * (2 * F.col("_at") - is_edge.cast("int")),
+            "_range": F.lit(number),
+            "_block": floor_div(at, length) if length else F.lit(0),
+            "_place": (2 * is_head - 1) * (2 * at - edge),
         }
     )
-    of_parts = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
-    stretch = [*keys, "_block", "_is_head"]
-    halves = with_preceding(points, stretch, ["_place"], of_parts, keep=is_edge)
-    merged = []
-    for name, measure in measures.items():
-        parts = (F.when(F.col("_is_head") == side, F.col(name)) for side in (0, 1))
-        merged.append(measure.merge(*map(measure.aggregate, parts)).alias(name))
-    return halves.groupBy(*keys, time).agg(*merged)

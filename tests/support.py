@@ -75,6 +75,18 @@ def _same(left, right):
     return left == right
 
 
+def counting_reads(source):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = source.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return source.mapInArrow(count, source.schema), reads
+
+
 def telemetry(seconds=0, frequency=50.0, station="A", **changes):
     """The JSON text of a sound telemetry record, with any fields changed."""
     record = {

@@ -19,7 +19,7 @@ from hertzline.ml.classifier import AnomalyModel, TooFewLabels
 from hertzline.ml.forest import area_under_roc
 from hertzline.ml.station_index import MAX_BROADCAST_BYTES, StationIndex
 from hertzline.operators.readings import station_readings
-from hertzline.schemas import DOUBLE, HISTORY, INT, record, small_frame
+from hertzline.schemas import DOUBLE, INT, record, small_frame
 from hertzline.settings import TrainingSettings
 from hertzline.sources.dataset import load
 from hertzline.sources.site import Site
@@ -27,7 +27,7 @@ from hertzline.streaming.detectors import DetectorOutputs, start_scorer
 from hertzline.streaming.operations import retrain
 from hertzline.streaming.runner import StreamSettings, await_all
 from tests import brute_force
-from tests.support import at, history, history_row, log, rows, telemetry, values
+from tests.support import at, counting_reads, history, history_row, log, rows, telemetry, values
 
 SMALL = TrainingSettings(trees=5)
 
@@ -101,14 +101,8 @@ def test_the_reported_model_catches_readings_that_are_only_stale(stored, tmp_pat
 
 
 def test_training_reads_each_row_of_the_history_once(spark, tmp_path):
-    reads = spark.sparkContext.accumulator(0)
-
-    def count_reads(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
-    train_classifier(mixed_history(spark).mapInArrow(count_reads, HISTORY), str(tmp_path), SMALL)
+    counted, reads = counting_reads(mixed_history(spark))
+    train_classifier(counted, str(tmp_path), SMALL)
     assert reads.value == 600
 
 

@@ -6,8 +6,12 @@ from pathlib import Path
 import pytest
 
 from hertzline import session
+from hertzline.operators.alert_analysis import alert_context
+from hertzline.operators.readings import station_readings
 from hertzline.plans.catalog import named_queries
 from hertzline.session import SHARED_FOLDER_SETTING, materialize
+from hertzline.sources.dataset import load
+from tests.support import counting_reads, rows
 
 
 @pytest.fixture
@@ -15,7 +19,7 @@ def plan_of(awkward, configure, capsys, monkeypatch):
     """The plan of a query's result, after those of its intermediate tables."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     write = session._written
-    monkeypatch.setattr(session, "_written", lambda rows, path: rows.explain() or write(rows, path))
+    monkeypatch.setattr(session, "_written", lambda kept, path: kept.explain() or write(kept, path))
 
     def explain(name):
         named_queries()[name](awkward.spark, awkward.folder).explain()
@@ -24,9 +28,7 @@ def plan_of(awkward, configure, capsys, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize(
-    "name", ["alert_context", "band_compliance", "excursion_episodes", "steepest_ramps"]
-)
+@pytest.mark.parametrize("name", ["band_compliance", "excursion_episodes", "steepest_ramps"])
 def test_station_reports_scan_three_columns_of_plausible_rows_once(plan_of, name):
     scan = r"telemetry_history.*PushedFilters: (.*), ReadSchema: (.*)"
     [(filters, schema)] = re.findall(scan, plan_of(name))
@@ -34,6 +36,13 @@ def test_station_reports_scan_three_columns_of_plausible_rows_once(plan_of, name
     assert "GreaterThanOrEqual(frequency_hz,45.0)" in filters
 
 
+def test_alert_context_reads_the_history_once(spark, awkward):
+    stored = load(spark, awkward.folder, "telemetry_history")
+    counted, reads = counting_reads(stored)
+    rows(alert_context(load(spark, awkward.folder, "alert_index"), station_readings(counted)))
+    assert reads.value == stored.count()
+
+
 def test_the_backlog_reads_each_table_once(plan_of):
     scanned = re.findall(r"/(\w+)\.parquet\]", plan_of("consumer_backlog"))
     assert sorted(scanned) == ["alert_topic", "offset_commits", "telemetry_topic"]
