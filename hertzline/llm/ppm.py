@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from hertzline.llm.batches import bounds_of, byte_lengths, eight_bytes, slices, utf8
 
 MAX_ORDER = 6
-WINDOW_BYTES = 1 << 21
+WINDOW_BYTES = 1 << 20
 
 
 def byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
