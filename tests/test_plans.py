@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -73,6 +74,15 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark, con
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_temporary_tables_are_removed_even_after_a_failure(spark):
+    lasting = materialize(spark.range(1), "numbers")
+    with pytest.raises(KeyError), session.temporary_tables(spark, "numbers") as keep:
+        file = Path(urlsplit(keep(lasting).inputFiles()[0]).path)
+        assert file.exists()
+        raise KeyError("the job fails")
+    assert not file.parent.exists() and lasting.count() == 1
+
+
 def test_every_query_is_documented():
     page = Path(__file__).parent.parent / "docs" / "queries.md"
     documented = dict(re.findall(r"^\| `(\w+)` \| (.*\.) \|$", page.read_text(), re.MULTILINE))
