@@ -39,7 +39,8 @@ from hertzline.session import materialize, spread, temporary_tables
 BLOCK_WORDS = 128
 
 _SEED = "seed long, doc_id long, position int"
-_POSITIONS = 1 << 32
+# Packs two positions into a long. With 2**32, all equal pairs would hash alike in the JVM.
+_POSITIONS = 2**31 - 1
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
 _OUTCOME = pa.struct(
     {

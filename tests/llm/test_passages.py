@@ -94,6 +94,11 @@ def test_a_passage_in_most_documents_and_a_text_of_one_word(spark):
     assert original["removed_words"] == 0 and copy["removed_words"] > 19_950
 
 
+def test_a_copy_of_a_very_long_text_is_one_passage(spark):
+    _, copy = deduplicated(spark, [prose(300_000, 1)] * 2)
+    assert copy["text"] == "" and [passage["words"] for passage in copy["passages"]] == [300_000]
+
+
 def test_a_passage_is_found_although_its_parts_were_quoted_earlier(spark):
     words = prose(70, 1).split()
     quotations = [f"q{at} {' '.join(words[at : at + 40])} q{at}" for at in range(0, 40, 10)]
