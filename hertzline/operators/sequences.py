@@ -33,18 +33,25 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_range_chunks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_range_chunks(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None
+) -> DataFrame:
     """Add ``_chunk``, which cuts the ordered rows into equal parts even where they bunch up.
 
-    This costs a pass to sample the rows and a shuffle of its own.
+    This costs a pass to sample the rows and a shuffle of its own. Unless the number of ``chunks``
+    is given, it is that of any other shuffle.
     """
-    return frame.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+    ranged = frame.repartitionByRange(*([chunks] if chunks else []), *keys, *order)
+    return ranged.withColumn("_chunk", F.spark_partition_id())
 
 
-def one_chunk_per_task(chunked: DataFrame) -> DataFrame:
+def one_chunk_per_task(chunked: DataFrame, chunks: int | None = None) -> DataFrame:
     """Deal range chunks out for a window. By hash, some tasks would get several and some none."""
-    tasks = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunked.repartitionById(tasks, "_chunk")
+    return chunked.repartitionById(chunks or _shuffle_partitions(chunked), "_chunk")
 
 
 def with_neighbours(
@@ -82,6 +89,7 @@ def with_preceding(
     chunk: Column | None = None,
     descending: bool = False,
     keep: Column | None = None,
+    range_chunks: int | None = None,
 ) -> DataFrame:
     """Add the measures over all earlier rows of the same key, however far back they lie.
 
@@ -91,7 +99,7 @@ def with_preceding(
     Only rows for which ``keep`` holds are returned.
     """
     if chunk is None:
-        chunked = materialize(with_range_chunks(frame, keys, order), "ranges")
+        chunked = materialize(with_range_chunks(frame, keys, order, range_chunks), "ranges")
     else:
         chunked = frame.withColumn("_chunk", chunk)
 
@@ -110,7 +118,7 @@ def with_preceding(
     rows = chunked.withColumns(own).unionByName(
         summaries.withColumns(inherited).drop(*measures), allowMissingColumns=True
     )
-    rows = one_chunk_per_task(rows) if chunk is None else rows
+    rows = one_chunk_per_task(rows, range_chunks) if chunk is None else rows
     wanted = F.col("_is_own") if keep is None else F.col("_is_own") & keep
     return rows.withColumns(complete).where(wanted).drop("_chunk", *own)
 
@@ -177,6 +185,8 @@ def measure_ranges(
         order=["_place"],
         measures=measures,
         keep=F.col(time).isNotNull(),
+        # Every range brings its own rows, so it also brings its own share of tasks.
+        range_chunks=len(ranges) * _shuffle_partitions(probes) if len(ranges) > 1 else None,
     )
     return halves.groupBy(*keys, time).agg(*over_parts(measures))
 
