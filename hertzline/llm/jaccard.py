@@ -8,12 +8,14 @@
 4. A cell too large for one lot is dealt out twice at random, which connects its dense groups.
    Then its *tiles* meet in pairs, except those of one group or of sizes too far apart.
 
-Shingles and sets are identified by 64-bit hashes.
+``similarity_join`` lists every link instead of only enough to connect the groups, so it skips no
+pair and lets all tiles of like sizes meet. Shingles and sets are identified by 64-bit hashes.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,45 @@ Keep = Callable[[DataFrame], DataFrame]
 # Besides its shingles a point weighs this much, which bounds the points in a lot of short texts.
 POINT_WEIGHT = 1000
 
+_LOT_COLUMNS = ("lot", "key", "cell", "group", "shingles", "probes", "indexed")
+_MEASURED_LINK = "a long, b long, shared_shingles long, similarity double"
+
+
+class JoinResult(NamedTuple):
+    """The class of every document, and the links between the classes."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JoinResult:
+    """All links as ``similarity_components`` defines them, without listing copies pair by pair.
+
+    Rows with the same set of shingles form a class, whose ``class_id`` is their smallest id.
+    ``members`` has each row's ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number
+    of other rows that it links to, copies included. ``pairs`` has a row for every two linked
+    classes: ``class_id``, the larger ``other_class_id``, ``shared_shingles`` and ``similarity``.
+
+    A text without words, or null, is a class of its own without links. Classes are told apart by
+    their sets, so null and repeated ids change no count, though two classes may then share a name.
+    n different near copies of each other make n squared pairs; to group them, use the components.
+    """
+    with temporary_tables(docs.sparkSession, "jaccard") as keep:
+        rows, points = points_in_cells(docs, settings, keep)
+        described = F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
+        classes = keep(rows.where(F.col("size") > 0).groupBy("key").agg(*described))
+        links = _measured_links(points, settings, keep)
+        for end in "ab":
+            own = classes.select(F.col("key").alias(end), F.struct("*").alias(f"class_{end}"))
+            links = lookup(links, own, [end], "inner")
+        links = keep(links)
+        ids = F.sort_array(F.array("class_a.class_id", "class_b.class_id"))
+        named = ids[0].alias("class_id"), ids[1].alias("other_class_id")
+        return JoinResult(
+            materialize(_with_link_counts(rows, classes, links), "members"),
+            materialize(links.select(*named, "shared_shingles", "similarity"), "pairs"),
+        )
+
 
 def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, and the smallest id that links lead to.
@@ -75,15 +116,61 @@ def _members(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         return materialize(rename(members, "component", components), "members")
 
 
-def _links(points: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
-    """Verified links (``a``, ``b``) between points, enough of them to connect what all would."""
+def _with_link_counts(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """A row links to the others of its class, and to all rows of the classes linked with it."""
+    reached = (
+        classes.select("key", (F.col("copies") - 1).alias("n_links"))
+        .union(links.select("a", "class_b.copies"))
+        .union(links.select("b", "class_a.copies"))
+        .groupBy("key")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    has_words = F.col("size") > 0
+    return lookup(rows, classes.join(reached, "key"), ["key"]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.when(has_words, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+    )
+
+
+def _weighed(points: DataFrame, settings: JoinSettings, keep: Keep) -> tuple[DataFrame, int]:
+    """Add ``weight``, ``cell_weight`` and the ``shared_lot`` that a light cell would go to.
+
+    The second result is the weight of the heaviest cell.
+    """
     points = points.withColumn("weight", F.col("size") + POINT_WEIGHT)
     cells = keep(points.groupBy("cell").agg(F.sum("weight").alias("cell_weight")))
     whole, heaviest = cells.agg(F.sum("cell_weight"), F.max("cell_weight")).fillna(0).first()
-    lots = F.ceil(F.col("cell_weight") / settings.lot_weight)
-    points = lookup(points, cells, ["cell"], "inner")
-
     shared_lot = F.pmod("cell", F.lit(max(math.ceil(whole / settings.lot_weight), 1)))
+    return lookup(points, cells, ["cell"], "inner").withColumn("shared_lot", shared_lot), heaviest
+
+
+def _measured_links(points: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
+    """Every link between points, once: any two of a cell face each other in one lot at most."""
+    points, heaviest = _weighed(points.withColumn("group", F.col("key")), settings, keep)
+    is_light = F.col("cell_weight") <= settings.lot_weight
+    together = {"lot": F.col("shared_lot"), "probes": F.lit(True), "indexed": F.lit(True)}
+    dealt = points.where(is_light).withColumns(together).select(*_LOT_COLUMNS)
+    if heaviest > settings.lot_weight:
+        crowded = points.where(~is_light)
+        tiled = keep(_with_tiles(keep(crowded.drop("shingles")), settings))
+        placed = crowded.join(tiled.select("key", "tile"), "key")
+        facing = lookup(placed, keep(_tile_pairs(tiled, settings, keep)), ["tile"], "inner")
+        dealt = dealt.union(facing.select(*_LOT_COLUMNS))
+
+    def measure(lot: pa.Table) -> pa.Table:
+        a, b, shared, similarity = map(np.concatenate, zip(*_Lot(lot, settings).all_links()))
+        ends = {"a": lot["key"].take(a), "b": lot["key"].take(b)}
+        return pa.table(ends | {"shared_shingles": shared, "similarity": similarity})
+
+    return dealt.groupBy("lot").applyInArrow(measure, _MEASURED_LINK)
+
+
+def _links(points: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
+    """Verified links (``a``, ``b``) between points, enough of them to connect what all would."""
+    points, heaviest = _weighed(points, settings, keep)
+    lots, shared_lot = F.ceil(F.col("cell_weight") / settings.lot_weight), F.col("shared_lot")
     deals = F.lit(0), F.lit(1)
     own_lots = (F.xxhash64("cell", deal, F.pmod(F.xxhash64(deal, "key"), lots)) for deal in deals)
     dealt = points.select(
@@ -94,7 +181,7 @@ def _links(points: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
     links = keep(_links_in_lots(dealt, settings))
     if heaviest <= settings.lot_weight:
         return links
-    return _with_links_across_tiles(links, points.where(lots > 1), settings, keep)
+    return _with_links_across_tiles(links, points.where(lots > 1).drop(shared_lot), settings, keep)
 
 
 def _with_links_across_tiles(
@@ -164,8 +251,7 @@ def _links_in_lots(dealt: DataFrame, settings: JoinSettings) -> DataFrame:
         pairs = np.array(list(_Lot(lot, settings).spanning_links()), np.intp).reshape(-1, 2)
         return pa.table({"a": lot["key"].take(pairs[:, 0]), "b": lot["key"].take(pairs[:, 1])})
 
-    needed = dealt.select("lot", "key", "cell", "group", "shingles", "probes", "indexed")
-    return needed.groupBy("lot").applyInArrow(link, "a long, b long")
+    return dealt.select(*_LOT_COLUMNS).groupBy("lot").applyInArrow(link, "a long, b long")
 
 
 class _Lot:
@@ -185,24 +271,40 @@ class _Lot:
 
     def spanning_links(self) -> Iterator[tuple[int, int]]:
         """Pairs of similar points, each of which joins two groups that were apart."""
-        indexed = np.flatnonzero(self._indexed)
-        tree, groups = CountTree(self._points[indexed]), self._groups.copy()
-        for probe in np.flatnonzero(self._probes):
-            waiting = indexed[tree.candidates(self._points[probe], self._threshold)]
-            untried = (waiting > probe) | ~self._probes[waiting]
-            waiting, at_once = waiting[untried & (self._cells[waiting] == self._cells[probe])], 2
+        groups = self._groups.copy()
+        for probe, waiting in self._candidates():
+            at_once = 2
             while len(waiting := waiting[groups[waiting] != groups[probe]]):
-                for other in self._verified(probe, waiting[:at_once]):
+                linked, _ = self._verified(probe, waiting[:at_once])
+                for other in linked:
                     if groups[other] != groups[probe]:
                         groups[groups == groups[other]] = groups[probe]
                         yield probe, other
                 waiting, at_once = waiting[at_once:], 8 * at_once
 
-    def _verified(self, probe: int, others: np.ndarray) -> np.ndarray:
+    def all_links(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each probe, the two ends of all its links, their overlaps and their similarities."""
+        for probe, others in self._candidates():
+            linked, overlaps = self._verified(probe, others)
+            unions = self._sizes[probe] + self._sizes[linked] - overlaps
+            yield np.full_like(linked, probe), linked, overlaps, overlaps / unions
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each probe with the points of its cell that the tree lets through; no pair twice."""
+        indexed = np.flatnonzero(self._indexed)
+        tree = CountTree(self._points[indexed])
+        for probe in np.flatnonzero(self._probes):
+            others = indexed[tree.candidates(self._points[probe], self._threshold)]
+            untried = (others > probe) | ~self._probes[others]
+            yield probe, others[untried & (self._cells[others] == self._cells[probe])]
+
+    def _verified(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that do link to the probe, and the shingles they share with it."""
         own = self._tokens[self._bounds[probe] : self._bounds[probe + 1]]
         sizes = self._sizes[others]
         self._in_probe[own] = True
         shared = self._in_probe[self._tokens[ranges(self._bounds[others], sizes)]]
         self._in_probe[own] = False
         overlaps = row_sums(shared, bounds_of(sizes))
-        return others[reaches(overlaps, len(own) + sizes, self._threshold)]
+        linked = reaches(overlaps, len(own) + sizes, self._threshold)
+        return others[linked], overlaps[linked]
