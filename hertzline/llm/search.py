@@ -1,9 +1,10 @@
 """Exact top-k search by no-random-access aggregation (Fagin, Lotem and Naor 2003).
 
-Rows and queries are cut into blocks of bounded size, and each task takes one block of either. It
-reads the rows' sorted lists, one per dimension and sign, from the top. What it has read bounds
-every score from below and above, and a query stops reading once no row outside its best k can
-still reach them. The winners of all blocks are then merged.
+Rows and queries are cut into tiles of bounded size, and each task takes one tile of either. Block
+by block it reads the rows' sorted lists, one per dimension and sign, from the top. What it has
+read bounds every score from below and above, and a query stops reading once no row outside its best
+k can still reach them. The scores that it has resolved raise the bar for the next block, which
+therefore stops sooner. The winners of all tiles are then merged.
 """
 
 import math
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from hertzline.session import materialize
 
 BLOCK_ROWS = 4096
+TILE_COMPONENTS = 1 << 21
 
-# The shares of each list that have been read when the stop rule is tested.
-_DEPTHS = (1 / 16, 1 / 4, 1 / 2, 7 / 8, 1)
+# The shares of each list that have been read when the stop rule is tested. At a half, the two
+# lists of a dimension have met.
+_DEPTHS = (1 / 16, 3 / 8, 7 / 16, 1 / 2)
 _QUERIES_AT_ONCE = 256
 _LONG = np.iinfo(np.int64)
 
@@ -37,7 +40,11 @@ def quantized(embeddings: DataFrame, scale: int, vector: str = "embedding") -> D
 
 
 def top_inner_products(
-    queries: DataFrame, rows: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    tile_components: int = TILE_COMPONENTS,
 ) -> DataFrame:
     """For each query its k rows of highest score: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -45,30 +52,39 @@ def top_inner_products(
     to the limits of a long; a shorter vector counts as filled with zeros. Ties go to the smaller
     id. A query never finds a row with its own id, and finds all others if there are fewer than k.
     Repeated rows each count. Of queries that share an id, the greatest vector is asked.
+
+    A task holds about ``tile_components`` numbers of either input, but at least a block, and sorts
+    ``block_rows`` rows at a time. Larger tiles mean less to shuffle; neither changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), "queries")
-    query_blocks, row_blocks = (
-        max(math.ceil(side.count() / block_rows), 1) for side in (queries, rows)
-    )
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
+    def tile_count(side: DataFrame, wanted: int) -> int:
+        count, width = side.agg(F.count("*"), F.max(F.size("vector"))).first()
+        tile_rows = max(tile_components // (width or 1), block_rows)
+        return max(math.ceil(count / tile_rows), min(wanted, math.ceil(count / block_rows)), 1)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    query_tiles = tile_count(queries, wanted=1)
+    row_tiles = tile_count(rows, wanted=math.ceil(cores / query_tiles))
+
+    def own(tiles: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(tiles)).cast("int")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def every(tiles: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
 
-    def by_task(side: DataFrame, query_block: Column, row_block: Column) -> GroupedData:
-        blocks = query_block.alias("query_block"), row_block.alias("row_block")
-        return side.select("vec_id", "vector", *blocks).groupBy("query_block", "row_block")
+    def by_task(side: DataFrame, query_tile: Column, row_tile: Column) -> GroupedData:
+        tiles = query_tile.alias("query_tile"), row_tile.alias("row_tile")
+        return side.select("vec_id", "vector", *tiles).groupBy("query_tile", "row_tile")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        return _search_block(asked, held, k)
+        return _search_tile(asked, held, k, block_rows)
 
     winners = (
-        by_task(queries, own(query_blocks), every(row_blocks))
-        .cogroup(by_task(rows, every(query_blocks), own(row_blocks)))
+        by_task(queries, own(query_tiles), every(row_tiles))
+        .cogroup(by_task(_copies_that_can_rank(rows, k), every(query_tiles), own(row_tiles)))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -76,10 +92,19 @@ def top_inner_products(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _copies_that_can_rank(rows: DataFrame, k: int) -> DataFrame:
+    """Rows alike in id and vector share a tile, and no result has room for more than k of them."""
+    counted = rows.groupBy("vec_id", "vector").count()
+    copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return counted.select("vec_id", "vector", copy)
+
+
 class SortedLists:
     """A block's components and their negatives as descending lists, and what was read of them.
 
     With the negatives, every query is a sum of list values under weights that are not negative.
+    The two lists of a dimension are each other's reverse, so an entry read in one is known in both,
+    and an unread one lies between the values that come next in them.
     """
 
     def __init__(self, vectors: np.ndarray):
@@ -87,29 +112,40 @@ class SortedLists:
         values = np.take_along_axis(vectors.T, ascending, axis=1).astype(float)
         self._rows = np.vstack([ascending[:, ::-1], ascending])
         self._values = np.vstack([values[:, ::-1], -values])
-        self.depth = 0
-        # What has not been read lies between the last value of its list and the next to be read.
-        self.at_least = np.repeat(self._values[:, -1:], len(vectors), axis=1)
-        self.at_most = np.repeat(self._values[:, :1], len(vectors), axis=1)
+        self._seen, self.depth = np.full(self._values.shape, math.nan), 0
+        self.read_to(0)
 
     def read_to(self, depth: int) -> None:
-        """Read on until so many entries of every list are known."""
+        """Read on to so many entries of every list, which narrows ``at_least`` and ``at_most``."""
         entries = np.s_[:, self.depth : depth]
-        np.put_along_axis(self.at_least, self._rows[entries], self._values[entries], axis=1)
+        np.put_along_axis(self._seen, self._rows[entries], self._values[entries], axis=1)
+        known = np.fmax(self._seen, _mirrored(self._seen))
         following = self._values[:, [min(depth, self._values.shape[1] - 1)]]
-        self.depth, self.at_most = depth, np.maximum(self.at_least, following)
+        self.depth, self.at_most = depth, np.where(np.isnan(known), following, known)
+        self.at_least = _mirrored(self.at_most)
+
+
+def _mirrored(per_list: np.ndarray) -> np.ndarray:
+    """What the values of each list say about the list of the opposite sign."""
+    return -np.roll(per_list, len(per_list) // 2, axis=0)
 
 
 def contenders(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    rows: np.ndarray,
+    row_ids: np.ndarray,
+    k: int,
+    bars: np.ndarray | float = -math.inf,
 ) -> Iterator[tuple[int, np.ndarray, int]]:
     """For each query its number, the rows that hold its best k, and how deep it had to read.
 
-    There are more than k rows only if they tie for the last place.
+    There are more than k rows only if they tie for the last place. Rows that cannot reach a query's
+    bar, which is a score that k rows elsewhere are known to have, are left out.
     """
     lists, pending, k = SortedLists(rows), np.arange(len(queries)), min(k, len(rows))
     weights = np.maximum(np.hstack([queries.astype(float), -queries.astype(float)]), 0)
-    rounding = _rounding_errors(queries, rows)
+    rounding, bars = _rounding_errors(queries, rows), np.broadcast_to(bars, len(queries))
     for depth in sorted({math.ceil(share * len(rows)) for share in _DEPTHS}):
         lists.read_to(depth)
         unsettled = []
@@ -118,9 +154,10 @@ def contenders(
             lower, upper = weights[batch] @ lists.at_least, weights[batch] @ lists.at_most
             own = query_ids[batch, None] == row_ids
             lower[own] = -math.inf
-            threshold = np.partition(lower, -k, axis=1)[:, -k] - rounding[batch]
+            lower.partition(-k, axis=1)
+            threshold = np.maximum(lower[:, -k], bars[batch]) - rounding[batch]
             may_qualify = (upper >= threshold[:, None]) & ~own
-            settled = (may_qualify.sum(axis=1) <= k) | (depth == len(rows))
+            settled = (may_qualify.sum(axis=1) <= k) | (2 * depth >= len(rows))
             for query, chosen in zip(batch[settled], may_qualify[settled]):
                 yield query, np.flatnonzero(chosen), depth
             unsettled.extend(batch[~settled])
@@ -135,19 +172,44 @@ def _rounding_errors(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where(magnitudes < 2.0**53, 0, magnitudes * (queries.shape[1] + 2) * 2.0**-50)
 
 
-def _search_block(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+def _search_tile(asked: pa.Table, held: pa.Table, k: int, block_rows: int) -> pa.Table:
+    found = np.empty((3, 0), np.int64)
     if len(asked) and len(held):
         held = held.sort_by("vec_id")
         query_ids, row_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
         queries, rows = _matrices(asked["vector"], held["vector"])
-        huge = _rounding_errors(queries, rows) > 0
-        for query, chosen, _ in contenders(queries, query_ids, rows, row_ids, k):
-            exact = rows[chosen] @ queries[query].astype(object if huge[query] else np.int64)
+        leaders = _Leaders(queries, query_ids, k)
+        for first in range(0, len(rows), block_rows):
+            leaders.challenge(rows[first : first + block_rows], row_ids[first : first + block_rows])
+        found = leaders.listed()
+    return pa.table(list(found), ["query_id", "vec_id", "score"])
+
+
+class _Leaders:
+    """The ids and scores of each query's best k rows so far. Blocks come in the order of ids."""
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int):
+        self._queries, self._query_ids, self._k = queries, query_ids, k
+        self._best = [np.empty((2, 0), np.int64)] * len(queries)
+        self._bars = np.full(len(queries), -math.inf)
+
+    def challenge(self, rows: np.ndarray, row_ids: np.ndarray) -> None:
+        """Resolve the scores of a block's contenders, and let them in where they are higher."""
+        huge = _rounding_errors(self._queries, rows) > 0
+        found = contenders(self._queries, self._query_ids, rows, row_ids, self._k, self._bars)
+        for query, chosen, _ in found:
+            exact = rows[chosen] @ self._queries[query].astype(object if huge[query] else np.int64)
             scores = np.clip(exact, -_LONG.max, _LONG.max).astype(np.int64)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append([query_ids[query].repeat(len(best)), row_ids[chosen[best]], scores[best]])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            merged = np.hstack([self._best[query], [row_ids[chosen], scores]])
+            best = self._best[query] = merged[:, np.argsort(-merged[1], kind="stable")[: self._k]]
+            if best.shape[1] == self._k:
+                # The double nearest to a large score may lie above it.
+                self._bars[query] = math.nextafter(best[1, -1], -math.inf)
+
+    def listed(self) -> np.ndarray:
+        """Three rows: the id of the query, and the id and the score of what it found."""
+        asking = self._query_ids.repeat([best.shape[1] for best in self._best])
+        return np.vstack([asking, np.hstack(self._best)])
 
 
 def _matrices(*sides: pa.ChunkedArray) -> Iterator[np.ndarray]:
