@@ -63,6 +63,14 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return _written(frame, work_folder(frame.sparkSession, name))
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but every partition keeps its rows and their order."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``materialize`` for jobs of many steps, which frees disk as they go.
