@@ -15,7 +15,10 @@ from hertzline.llm.frames import ids_and_texts, let
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 
 # Scripts written without blanks count by the character, and endless words by 32 characters.
-WORDS = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
+ANY_WORD = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
+# The same matches. The JVM tests one range of characters many times faster than a composed class,
+# so blanks and the usual words between them are settled first.
+WORDS = rf"(?! )(?:[!-\x{{0DFF}}]{{1,32}}+(?= )|{ANY_WORD})"
 CHARACTERS = r"(?s)."
 
 
@@ -29,21 +32,21 @@ def anchors(text: Column, k: int = 10, s: int = 2, unit: str = WORDS) -> Column:
         raise ValueError("s must be at least 1 and less than k")
     last = k - s
 
-    def anchor(position: Column, units: Column) -> Column:
-        return F.struct(position.alias("position"), F.xxhash64(units).alias("hash"))
+    def anchor(position: Column, *units: Column) -> Column:
+        return F.struct(position.alias("position"), F.xxhash64(*units).alias("hash"))
 
     def closed(smers: Column) -> Column:
         def least_at_edge(at: Column) -> Column:
-            least = F.array_min(F.slice(smers, at + 1, last + 1))
-            return F.least(smers[at], smers[at + last]) == least
+            inner = _run(smers, at, last + 1)
+            return F.least(inner[0], inner[-1]) == F.least(*inner)
 
         return F.filter(_starts(smers, last + 1), least_at_edge)
 
     def of_units(units: Column) -> Column:
-        smers = F.transform(_starts(units, s), lambda at: F.xxhash64(F.slice(units, at + 1, s)))
+        smers = F.transform(_starts(units, s), lambda at: F.xxhash64(*_run(units, at, s)))
 
         def at_positions(positions: Column) -> Column:
-            found = F.transform(positions, lambda at: anchor(at, F.slice(units, at + 1, k)))
+            found = F.transform(positions, lambda at: anchor(at, *_run(units, at, k)))
             return F.when(F.size(positions) > 0, found).otherwise(F.array(anchor(F.lit(0), units)))
 
         return let(let(smers, closed), at_positions)
@@ -52,6 +55,11 @@ def anchors(text: Column, k: int = 10, s: int = 2, unit: str = WORDS) -> Column:
     return let(F.transform(units, lambda found: F.xxhash64(found)), of_units)
 
 
+def _run(items: Column, at: Column, width: int) -> list[Column]:
+    """So many items from a position on. Unlike a slice, this builds no array per position."""
+    return [items[at], *(items[at + ahead] for ahead in range(1, width))]
+
+
 def _starts(items: Column, width: int) -> Column:
     """Where a run of ``width`` items can begin."""
     every = F.sequence(F.lit(0), F.size(items) - width)

@@ -1,10 +1,14 @@
 """Closed syncmers against their definition."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from hertzline.llm.fingerprints import (
+    ANY_WORD,
     CHARACTERS,
+    WORDS,
     anchors,
     likeness,
     matching_stretches,
@@ -39,6 +43,13 @@ def test_anchors_are_the_kmers_with_their_least_smer_at_an_edge(spark, k, s, by_
     )
 
 
+def test_the_shortcut_for_usual_words_changes_no_match(spark):
+    parts = ["a", "ö", "word", "x" * 31, "\u0dff", "\u0e00", "漢", "😀", "한", "\x00", "\n", *"   "]
+    docs = documents(spark, ["".join(random.Random(n).choices(parts, k=60)) for n in range(300)])
+    quick, plain = (F.regexp_extract_all("text", F.lit(unit), 0) for unit in (WORDS, ANY_WORD))
+    assert docs.where(quick == plain).count() == 300
+
+
 def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
     passage = prose(60, 1)
     texts = [f"{prose(10, 2)} {passage} {prose(40, 3)}", f"{prose(135, 4)} {passage}", prose(99, 5)]
