@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hertzline.operators.sequences import rows_so_far
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, white space is just the blank and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 
 # Chunks reach tasks by hash, so a task must get several for the load to even out.
 CHUNKS_PER_PARTITION = 4
