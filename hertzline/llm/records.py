@@ -38,6 +38,9 @@ BATCH_BYTES = 1 << 22
 _LENGTH, _CHECKSUM, _HEAD = "<Q", "<I", "<B?q"
 _MASK_DELTA = 0xA282EAD8
 
+# Hadoop's schemes for file systems that pyarrow knows under another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _INDEX = "doc_id long, file string, offset long, length long, n_tokens long"
 _MANIFEST = "file string, records long, tokens long, tokens_before long"
 
@@ -134,6 +137,12 @@ def _read_checked(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a task reaches a folder that Spark has named."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -141,7 +150,7 @@ def _write_file(
     if (first := next(batches, None)) is None:
         return
     encoder = Encoder(tokenizer_json, end_id)
-    system, root = FileSystem.from_uri(folder)
+    system, root = _open_folder(folder)
     name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.records"
     with system.open_output_stream(f"{root}/{name}") as file:
         for batch in chain([first], batches):
@@ -164,7 +173,7 @@ def _write_file(
 
 
 def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _open_folder(folder)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         start = listed["tokens_before"]
         with system.open_input_stream(f"{root}/{listed['file']}", buffer_size=BATCH_BYTES) as file:
@@ -187,7 +196,7 @@ def _bundles(records: Iterable[Record]) -> Iterator[list[Record]]:
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _open_folder(folder)
     for batch in batches:
         for rows in slices(batch["length"].to_numpy(), BATCH_BYTES):
             records = {}

@@ -4,6 +4,7 @@ import io
 import shutil
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -79,6 +80,13 @@ def test_files_of_failed_attempts_are_ignored_and_cut_files_are_not(spark, writt
         records.read_records(spark, str(written)).collect()
 
 
+@pytest.mark.parametrize("named, opened", [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_folders_are_opened_under_the_scheme_that_pyarrow_knows(monkeypatch, named, opened):
+    monkeypatch.setattr(records, "FileSystem", SimpleNamespace(from_uri=str))
+    # The address is made up for the test.
+    assert records._open_folder(f"{named}://example:1/data") == f"{opened}://example:1/data"
+
+
 def test_a_dataset_is_never_overwritten(spark, written, tokenizer_json):
     with pytest.raises(FileExistsError):
         records.write_records(documents(spark, ["new"]), str(written), tokenizer_json, end_id=2)
