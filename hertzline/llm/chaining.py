@@ -38,6 +38,16 @@ class PassageSettings:
         if not 2 <= self.seed_words <= self.min_words // 2 + 1:
             raise ValueError("seeds must have from 2 words to half as many as a passage")
 
+    @property
+    def end_words(self) -> int:
+        """Two runs are worth aligning if they begin and end with so many equal words."""
+        return min(_WORDS_PER_EDIT + 1, self.seed_words, self.min_words // 2)
+
+    @property
+    def max_drift(self) -> int:
+        """How many words edits can add to the shortest passage, or take from it."""
+        return round((1 - self.min_identity) * self.min_words)
+
 
 class Alignment(NamedTuple):
     """Words of a text, the words of its source that they repeat, and the edits between them."""
@@ -150,7 +160,7 @@ class Aligner:
             run = Alignment(at - back, at + ahead, source_at - back, source_at + ahead)
             if at >= settled.stop:
                 settled = range(run.start + least - width, run.end - least + 1)
-            if ahead >= width:
+            if ahead >= self._settings.end_words:
                 yield run._replace(start=at, source_start=source_at), run
 
     def _accepted(

@@ -5,8 +5,10 @@
    thus makes a million matches per seed, not their square.
 3. Where a text is a mosaic of seeds that occurred first in different places, those places may all
    lack the passage as a whole. There every run of ``min_words`` words becomes a further seed.
-4. The words around the first occurrences are sent, in blocks, to the documents that match them.
-5. Each document chains its matches per source, aligns the chains, and loses what they cover.
+4. Such a run that no passage covers yet may hold edits. It is joined to every different earlier
+   run that begins and ends as it does, whatever lies between. Equal runs count once.
+5. The words around the earlier occurrences are sent, in blocks, to the documents that match them.
+6. Each document chains its matches per source, aligns the chains, and loses what they cover.
 """
 
 from collections import defaultdict
@@ -21,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hertzline.llm.batches import (
+    SLICE_BYTES,
     binary_array,
     bounds_of,
     byte_lengths,
     hashed_grams,
     hashed_words,
     ranges,
+    scramble,
     slices,
     text_slices,
     utf8,
@@ -71,8 +75,9 @@ def remove_repeated_passages(
     its source, the ``source_id``, and the ``source_word`` at which it begins there. Words are runs
     without ASCII white space, compared with A to Z in lower case.
 
-    Every exact repeat of ``min_words`` words is found. A repeat with edits needs an intact seed
-    that occurs first in its source; any ``2 * seed_words - 2`` words in a row hold a seed.
+    Every exact repeat of ``min_words`` words is found. A repeat with edits needs an intact seed;
+    any ``2 * seed_words - 2`` words in a row hold one. If all its seeds occurred before its source,
+    it needs a run of ``min_words`` words with intact ends, of which these seeds cover half.
 
     Every row is returned. Texts without such a passage, null ones too, stay as they are. Rows with
     a null id take no part, and rows that share an id are not compared with each other.
@@ -82,8 +87,12 @@ def remove_repeated_passages(
         identified = spread(texts.where(F.col("doc_id").isNotNull()))
         seeds = identified.mapInArrow(partial(_minimizers, settings=settings), _SEED)
         short = keep(_first_matches(keep(seeds)))
-        long = _first_matches(keep(_mosaic_seeds(texts, short, settings)))
-        matches = materialize(_per_source(short.unionByName(long), settings), "matches")
+        runs = keep(_mosaic_seeds(texts, short, settings))
+        verbatim = short.unionByName(keep(_first_matches(runs)))
+        mosaics = keep(runs.groupBy("doc_id").agg(F.collect_set("position").alias("runs")))
+        known = keep(_per_source(narrowed_to(verbatim, mosaics.select("doc_id")), settings))
+        edited = _end_matches(keep(_open_runs(texts, mosaics, known, settings)), runs, settings)
+        matches = materialize(_per_source(verbatim.unionByName(edited), settings), "matches")
 
     def align(text: pa.Array, evidence: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(text))
@@ -139,9 +148,13 @@ def _seed_batch(
     )
 
 
+def _place() -> Column:
+    return F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
+
+
 def _first_matches(seeds: DataFrame) -> DataFrame:
     """Each later occurrence of a seed that several documents hold, with the place of the first."""
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
+    place = _place()
     firsts = (
         seeds.groupBy("seed")
         .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
@@ -153,12 +166,16 @@ def _first_matches(seeds: DataFrame) -> DataFrame:
 
 
 def _mosaic_seeds(texts: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The runs of ``min_words`` words whose seeds all occurred before, but not in one piece."""
-    diagonal = F.xxhash64("source_id", F.col("source_position") - F.col("position"))
-    ordered = F.sort_array(F.collect_set(F.struct("position", diagonal.alias("diagonal"))))
+    """The runs of ``min_words`` words whose seeds occurred before, but not in one piece.
+
+    Either all of a run's seeds did, or, since an edit breaks the seeds around it, enough to cover
+    half of the run. Each comes with a hash of its two ``ends``.
+    """
+    shift = (F.col("source_position") - F.col("position")).alias("shift")
+    ordered = F.sort_array(F.collect_set(F.struct("position", "source_id", shift)))
     matched = matches.groupBy("doc_id").agg(ordered.alias("matches"))
     joined = narrowed_to(texts, matched.select("doc_id")).join(matched, "doc_id")
-    return joined.mapInArrow(partial(_mosaics, settings=settings), _SEED)
+    return joined.mapInArrow(partial(_mosaics, settings=settings), f"{_SEED}, ends long")
 
 
 def _mosaics(
@@ -171,17 +188,101 @@ def _mosaics(
         stops = lasts + settings.seed_words + margin - settings.min_words + 1
         return map(slice, np.maximum(firsts - margin, 0), np.maximum(stops, 0))
 
+    def half_covered(position: np.ndarray, jumps: np.ndarray, at: np.ndarray) -> np.ndarray:
+        covered = bounds_of(np.minimum(np.diff(position), settings.seed_words))
+        first = np.searchsorted(position[:-1], at)
+        last = np.searchsorted(position[1:], at + settings.min_words - window)
+        words, piece = covered[last] - covered[first] + settings.seed_words, bounds_of(jumps)
+        return (piece[last] > piece[first]) & (2 * words >= settings.min_words)
+
     for batch in text_slices(batches):
+        words, hashes = hashed_words(batch["text"])
         grams, bounds = hashed_grams(batch["text"], settings.min_words)
         chosen = np.zeros(len(grams), bool)
         for own, matches in zip(np.split(chosen, bounds[1:-1]), batch["matches"]):
-            position, diagonal = map(np.asarray, matches.values.flatten())
-            apart = np.diff(position) > window
+            position, source, shift = map(np.asarray, matches.values.flatten())
+            apart, elsewhere = np.diff(position) > window, np.diff(source) != 0
+            drift = np.abs(np.diff(shift))
+            if (jumps := elsewhere | (drift > settings.max_drift)).any():
+                own |= half_covered(position, jumps, np.arange(len(own)))
             for tiled in runs_within(position, apart, margin=window - 1):
                 own[tiled] = True
-            for in_one_piece in runs_within(position, apart | (np.diff(diagonal) != 0), margin=0):
+            for in_one_piece in runs_within(position, apart | elsewhere | (drift > 0), margin=0):
                 own[in_one_piece] = False
-        yield _seed_batch(batch, grams, bounds, chosen)
+        at = np.flatnonzero(chosen)
+        row = np.searchsorted(bounds, at, side="right") - 1
+        starts = words.bounds[row] + at - bounds[row]
+        stops = np.minimum(starts + settings.min_words, words.bounds[row + 1])
+        ends = pa.array(_end_hashes(hashes, starts, stops, settings))
+        yield _seed_batch(batch, grams, bounds, chosen).append_column("ends", ends)
+
+
+def _end_hashes(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, settings: PassageSettings
+) -> np.ndarray:
+    """One hash of the first and the last ``end_words`` words of each run."""
+    ends = np.zeros(len(starts), np.uint64)
+    for step in range(settings.end_words):
+        inward = np.minimum(step, stops - starts - 1)
+        ends = scramble(ends + hashes[starts + inward]) + hashes[stops - 1 - inward]
+    return ends.view(np.int64)
+
+
+def _open_runs(
+    texts: DataFrame, mosaics: DataFrame, matches: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The runs that the matches' passages do not cover, at each length that edits can give them."""
+    joined = (
+        narrowed_to(texts, mosaics.select("doc_id"))
+        .join(mosaics, "doc_id")
+        .join(_evidence(texts, matches), "doc_id")
+    )
+    schema = "ends long, doc_id long, position int, words int"
+    return joined.mapInArrow(partial(_uncovered, settings=settings), schema)
+
+
+def _uncovered(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    lengths = settings.min_words + np.arange(-settings.max_drift, settings.max_drift + 1)
+    lengths = lengths[lengths >= 2 * settings.end_words]
+    for batch in text_slices(batches, SLICE_BYTES // 4):
+        words, hashes = hashed_words(batch["text"])
+        chosen = np.zeros(len(hashes), bool)
+        for row in np.flatnonzero(np.diff(words.bounds) >= settings.min_words):
+            own = slice(words.bounds[row], words.bounds[row + 1])
+            runs, seeds, blocks = (batch[name][row].values for name in ("runs", "seeds", "blocks"))
+            begins, runs = chosen[own], runs.to_numpy()
+            begins[runs[runs < len(begins)]] = True
+            for passage in _alignments(hashes[own], seeds, blocks, settings):
+                begins[passage.start : passage.end - settings.min_words + 1] = False
+        at = np.flatnonzero(chosen)
+        row = np.searchsorted(words.bounds, at, side="right") - 1
+        run, length = np.nonzero(at[:, None] + lengths <= words.bounds[row + 1, None])
+        at, row, length = at[run], row[run], lengths[length]
+        yield pa.record_batch(
+            {
+                "ends": _end_hashes(hashes, at, at + length, settings),
+                "doc_id": batch["doc_id"].take(row),
+                "position": (at - words.bounds[row]).astype(np.int32),
+                "words": length.astype(np.int32),
+            }
+        )
+
+
+def _end_matches(open_runs: DataFrame, runs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Both ends of each open run, with their places in every different run that has them too."""
+    wordings = runs.groupBy("ends", "seed").agg(F.min(_place()).alias("first"))
+
+    def inward(ours: Column | int, theirs: int) -> Column:
+        return F.struct(
+            (F.col("position") + ours).alias("position"),
+            (F.col("first.source_position") + theirs).alias("source_position"),
+        )
+
+    last = inward(F.col("words") - settings.end_words, settings.min_words - settings.end_words)
+    met = open_runs.join(wordings, "ends").where(F.col("first.source_id") < F.col("doc_id"))
+    return met.select("doc_id", "first.source_id", F.inline(F.array(inward(0, 0), last)))
 
 
 def _per_source(matches: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -208,7 +309,7 @@ def _evidence(texts: DataFrame, matches: DataFrame) -> DataFrame:
     """Per document, the ``seeds`` it shares with each source and the ``blocks`` around them.
 
     A source is read once however many documents repeat it, and what a document receives is
-    bounded by its own length.
+    bounded by the number of its matches.
     """
     requests = matches.select("doc_id", "source_id", F.explode("blocks").alias("block"))
     wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(

@@ -106,6 +106,31 @@ def test_a_passage_is_found_although_its_parts_were_quoted_earlier(spark):
     assert [row["text"] for row in deduplicated(spark, texts)] == [*texts[:-1], "c d"]
 
 
+def test_an_edited_passage_is_found_although_its_parts_were_quoted_earlier(spark):
+    # The edits are made up for the test: a word replaced, dropped, or replaced by three.
+    earlier, copies = [], []
+    for n, edit in enumerate([["changed"], [], ["three", "new", "words"]], start=1):
+        words = prose(70, n).split()
+        earlier += [f"q{at} {' '.join(words[at : at + 40])} q{at}" for at in range(0, 40, 10)]
+        earlier.append(f"a {' '.join(words)} b")
+        copies.append(" ".join(["c", *words[:35], *edit, *words[36:], "d"]))
+    found = deduplicated(spark, earlier + copies)
+    assert [row["text"] for row in found] == earlier + ["c d"] * 3
+
+
+def test_an_edited_passage_of_stock_lines_is_found_behind_others_with_its_ends(spark, many_tasks):
+    lines = [prose(14, n) for n in range(8)]
+    pairs = [f"{one} {other}" for one in lines for other in lines]
+    orders = [(0, 5, 6, 3, 4), (0, 1, 7, 5, 4), (6, 1, 5, 7, 4), (0, 1, 2, 3, 4)]
+    earlier = pairs + [" ".join(lines[n] for n in order) for order in orders]
+    words = earlier[-1].split()
+    # The edit is made up for the test.
+    words[35] = "changed"
+    *_, source, copy = deduplicated(spark, [*earlier, " ".join(words)])
+    assert source["passages"] == [] and copy["text"] == ""
+    assert [(p["source_id"], p["edits"]) for p in copy["passages"]] == [(source["doc_id"], 1)]
+
+
 def test_odd_rows_are_all_returned(spark):
     found = rows(remove_repeated_passages(documents(spark, odd_rows())))
     changed = [(row["doc_id"], row["text"]) for row in found if row["passages"]]
