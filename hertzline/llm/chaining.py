@@ -30,7 +30,7 @@ class PassageSettings:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 12
+    seed_words: int = 6
     gap_cost: float = 0.05
     max_gap_edits: int = 16
 

@@ -12,8 +12,8 @@
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,7 @@ from hertzline.session import materialize, spread, temporary_tables
 BLOCK_WORDS = 128
 
 _SEED = "seed long, doc_id long, position int"
+_SEED_SHARES = 4
 # Packs two positions into a long. With 2**32, all equal pairs would hash alike in the JVM.
 _POSITIONS = 2**31 - 1
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
@@ -84,13 +85,13 @@ def remove_repeated_passages(
     """
     texts = ids_and_texts(docs)
     with temporary_tables(docs.sparkSession, "passages") as keep:
-        identified = spread(texts.where(F.col("doc_id").isNotNull()))
-        seeds = identified.mapInArrow(partial(_minimizers, settings=settings), _SEED)
-        short = keep(_first_matches(keep(seeds)))
+        short = _seed_matches(texts, settings, keep)
         runs = keep(_mosaic_seeds(texts, short, settings))
-        verbatim = short.unionByName(keep(_first_matches(runs)))
-        mosaics = keep(runs.groupBy("doc_id").agg(F.collect_set("position").alias("runs")))
-        known = keep(_per_source(narrowed_to(verbatim, mosaics.select("doc_id")), settings))
+        long = keep(_first_matches(runs))
+        verbatim, mosaics = short.unionByName(long), keep(_new_runs(runs, long))
+        # Few seeds seldom make a passage. Skipping them here only leaves more runs to look for.
+        known = _per_source(narrowed_to(verbatim, mosaics.select("doc_id")), settings)
+        known = keep(known.where(F.size("places") > 2))
         edited = _end_matches(keep(_open_runs(texts, mosaics, known, settings)), runs, settings)
         matches = materialize(_per_source(verbatim.unionByName(edited), settings), "matches")
 
@@ -98,16 +99,19 @@ def remove_repeated_passages(
         parts = slices(byte_lengths(text))
         return pa.concat_arrays([_cut(text[rows], evidence[rows], settings) for rows in parts])
 
-    # The column ``passages`` is replaced anyway, so it can hold the working values without a clash.
+    # The added columns are replaced anyway, so they can hold the working values without a clash.
     work = F.col("passages")
-    evidence = _evidence(texts, matches).select(F.struct("*").alias("passages"))
+    evidence = _evidence(texts, matches).select(
+        F.col("doc_id").alias("removed_words"), F.struct("seeds", "blocks").alias("passages")
+    )
     # Rows without an id find no partner, but must not all go to one task.
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    same_document = (key == work["doc_id"]) & F.col("doc_id").isNotNull()
+    same_document = (key == F.col("removed_words")) & F.col("doc_id").isNotNull()
     joined = docs.drop("passages", "removed_words").join(evidence, same_document, "left")
     aligned = F.arrow_udf(align, from_arrow_type(_OUTCOME))
     outcome = aligned.asNondeterministic()(F.when(work.isNotNull(), F.col("text")), work)
-    return joined.withColumn("passages", outcome).withColumns(
+    finished = joined.drop("removed_words").withColumn("passages", outcome)
+    return finished.withColumns(
         {
             "text": F.coalesce(work["text"], "text"),
             "removed_words": work["removed_words"],
@@ -116,6 +120,17 @@ def remove_repeated_passages(
     )
 
 
+def _seed_matches(
+    texts: DataFrame, settings: PassageSettings, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The first matches of all seeds, share by share, so that one share's shuffle is on disk."""
+    identified = spread(texts.where(F.col("doc_id").isNotNull()))
+    with temporary_tables(texts.sparkSession, "seeds") as keep_briefly:
+        seeds = keep_briefly(identified.mapInArrow(partial(_minimizers, settings=settings), _SEED))
+        shares = (seeds.where(F.pmod("seed", _SEED_SHARES) == n) for n in range(_SEED_SHARES))
+        return reduce(DataFrame.union, [keep(_first_matches(share)) for share in shares])
+
+
 def _minimizers(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -228,6 +243,19 @@ def _end_hashes(
     return ends.view(np.int64)
 
 
+def _new_runs(runs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per document, the positions of the ``runs`` that no earlier document holds verbatim."""
+    repeated = matches.where(F.col("source_id") < F.col("doc_id"))
+    new = F.array_except(F.collect_list("position"), F.collect_list("repeated"))
+    return (
+        repeated.select("doc_id", F.col("position").alias("repeated"))
+        .unionByName(runs.select("doc_id", "position"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(new.alias("runs"))
+        .where(F.size("runs") > 0)
+    )
+
+
 def _open_runs(
     texts: DataFrame, mosaics: DataFrame, matches: DataFrame, settings: PassageSettings
 ) -> DataFrame:
@@ -235,7 +263,7 @@ def _open_runs(
     joined = (
         narrowed_to(texts, mosaics.select("doc_id"))
         .join(mosaics, "doc_id")
-        .join(_evidence(texts, matches), "doc_id")
+        .join(_evidence(texts, matches), "doc_id", "left")
     )
     schema = "ends long, doc_id long, position int, words int"
     return joined.mapInArrow(partial(_uncovered, settings=settings), schema)
@@ -254,7 +282,7 @@ def _uncovered(
             runs, seeds, blocks = (batch[name][row].values for name in ("runs", "seeds", "blocks"))
             begins, runs = chosen[own], runs.to_numpy()
             begins[runs[runs < len(begins)]] = True
-            for passage in _alignments(hashes[own], seeds, blocks, settings):
+            for passage in _alignments(hashes[own], seeds, blocks, settings) if seeds else ():
                 begins[passage.start : passage.end - settings.min_words + 1] = False
         at = np.flatnonzero(chosen)
         row = np.searchsorted(words.bounds, at, side="right") - 1

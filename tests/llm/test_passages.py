@@ -86,6 +86,14 @@ def test_edits_are_bridged_but_new_text_is_kept(spark):
     assert interrupted["text"] == f"{novel} " and len(interrupted["passages"]) == 2
 
 
+def test_a_passage_is_found_although_every_eleventh_word_is_changed(spark):
+    words = prose(65, 1).split()
+    # The edits are made up for the test.
+    fuzzy = ["changed" if at % 11 == 10 else word for at, word in enumerate(words)]
+    _, copy = deduplicated(spark, [" ".join(words), " ".join(["head", *fuzzy, "tail"])])
+    assert copy["text"] == "head tail" and [p["edits"] for p in copy["passages"]] == [5]
+
+
 def test_a_passage_in_most_documents_and_a_text_of_one_word(spark):
     passage = prose(60, 0)
     texts = [f"a{n} {passage} z{n}" for n in range(300)] + ["la " * 20_000] * 2
