@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hertzline.llm import frames
 from hertzline.llm.batches import byte_lengths
-from hertzline.llm.ppm import MAX_ORDER, ContextTree, byte_grams, code_lengths
+from hertzline.llm.ppm import MAX_ORDER, ContextTree, GramCounts, byte_grams, code_lengths
 from hertzline.operators.joins import lookup
 from hertzline.session import spread, temporary_tables
 
@@ -30,12 +30,15 @@ class LanguageModel(NamedTuple):
     trees: dict[str, ContextTree]
 
 
-def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 800_000) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, order: int = 4, max_grams: int | None = None
+) -> LanguageModel:
     """Count the byte contexts in every whole ``text`` that has a ``lang``.
 
     Rows in which either is null teach nothing; repeated rows count as often as they occur. All
-    rows are counted, but a tree keeps only its most frequent grams, up to an equal share of
-    ``max_grams``. That bounds the model, which every task receives, at 50 bytes a gram.
+    grams are kept, and every task receives them, at up to 56 bytes a gram. If ``max_grams`` is
+    given to bound that, the largest trees lose their rarest grams, but every context keeps its
+    full total and number of branches.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -54,7 +57,8 @@ def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 800_000)
         .agg(F.sum("count").alias("count"))
     )
     with temporary_tables(labelled.sparkSession, "languages") as keep:
-        grams = _most_frequent(keep(counts), max_grams).toArrow()
+        whole = keep(_with_contexts(counts))
+        grams = (whole if max_grams is None else _most_frequent(whole, max_grams)).toArrow()
     languages = sorted(grams["lang"].unique().to_pylist())
     return LanguageModel(order, {lang: _tree(grams, lang, order) for lang in languages})
 
@@ -98,9 +102,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
+def _with_contexts(counts: DataFrame) -> DataFrame:
+    """Add the ``total`` and the ``branches`` of each gram's context."""
+    context = Window.partitionBy("lang", "order", F.expr("gram & (shiftleft(1L, 8 * `order`) - 1)"))
+    return counts.withColumns(
+        {"total": F.sum("count").over(context), "branches": F.count("*").over(context)}
+    )
+
+
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Prune by whole bands of counts. A gram is never more frequent than the grams that end it."""
-    limit = max_grams // max(counts.select("lang").distinct().count(), 1)
+    limit = _grams_per_tree(counts, max_grams)
     banded = counts.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("count")))
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
     bands = banded.groupBy("lang", "band").count().withColumn("count", so_far)
@@ -108,10 +120,22 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     return lookup(banded, kept, ["lang", "band"], "left_semi").drop("band")
 
 
+def _grams_per_tree(counts: DataFrame, max_grams: int) -> int:
+    """An equal share for the large trees, of all that the small ones leave unused."""
+    sizes = counts.groupBy("lang").agg(F.count("*").alias("size")).groupBy("size").count().collect()
+    budget, waiting = max_grams, sum(trees for _, trees in sizes)
+    for size, trees in sorted(sizes):
+        if size * waiting > budget:
+            return budget // waiting
+        budget, waiting = budget - size * trees, waiting - trees
+    return max_grams
+
+
 def _tree(grams: pa.Table, lang: str, order: int) -> ContextTree:
     own = grams.filter(pc.field("lang") == lang)
     levels = (own.filter(pc.field("order") == k) for k in range(order + 1))
-    return ContextTree([(level["gram"].to_numpy(), level["count"].to_numpy()) for level in levels])
+    names = "gram", "count", "total", "branches"
+    return ContextTree([GramCounts(*(level[n].to_numpy() for n in names)) for level in levels])
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -5,6 +5,7 @@ Shifting it right by a byte gives the gram of the next shorter context.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +46,28 @@ def code_lengths(trees: Sequence["ContextTree"], texts: pa.Array, order: int) ->
     return bits
 
 
+class GramCounts(NamedTuple):
+    """Grams of one order, each with the total and the number of branches of its whole context."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    branches: np.ndarray
+
+
 class ContextTree:
     """The frozen statistics of one language, stored level by level from the empty context down.
 
     ``levels`` holds the grams of each order with their counts. With every gram it must hold the
-    shorter ones that end it.
+    shorter ones that end it. The weight of any gram that is left out goes to its context's escape.
     """
 
-    def __init__(self, levels: Sequence[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, levels: Sequence[GramCounts]):
         self._order = len(levels) - 1
         self._levels: list[_Level] = []
-        for order, (grams, counts) in enumerate(levels):
-            if len(grams):
-                self._levels.append(_Level(order, grams, counts, *self._levels[-1:]))
+        for order, counted in enumerate(levels):
+            if len(counted.grams):
+                self._levels.append(_Level(order, counted, *self._levels[-1:]))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The exact code length of the last byte of each gram of the highest order.
@@ -73,11 +83,11 @@ class ContextTree:
             node, known = _find(level.contexts, gram & _low_bytes(level.order))
             leaf, seen = _find(level.grams, gram)
             on_offer = known * (level.branches[node] - ruled_out)
-            weight = np.where(seen, level.counts[leaf], on_offer)
+            weight = np.where(seen, level.counts[leaf], on_offer + known * level.left_out[node])
             all_weights = known * (level.totals[node] - ruled_out_count) + on_offer
             bits[pending] += np.log2(np.maximum(all_weights, 1) / np.maximum(weight, 1))
             pending = pending[~seen]
-            ruled_out = (known * level.branches[node])[~seen]
+            ruled_out = (known * level.kept_branches[node])[~seen]
             ruled_out_count = (known * level.totals_in_parent[node])[~seen]
         bits[pending] += np.log2(256 - ruled_out)
         return bits
@@ -86,14 +96,16 @@ class ContextTree:
 class _Level:
     """The contexts of one length. What an escape rules out is summed here once and for all."""
 
-    def __init__(
-        self, order: int, grams: np.ndarray, counts: np.ndarray, parent: "_Level | None" = None
-    ):
-        ascending = np.argsort(grams)
-        self.order, self.grams, self.counts = order, grams[ascending], counts[ascending]
-        self.contexts, node = np.unique(self.grams & _low_bytes(order), return_inverse=True)
-        self.branches = np.bincount(node)
-        self.totals = np.bincount(node, self.counts)
+    def __init__(self, order: int, counted: GramCounts, parent: "_Level | None" = None):
+        ascending = np.argsort(counted.grams)
+        self.order = order
+        self.grams, self.counts, totals, branches = (column[ascending] for column in counted)
+        self.contexts, first, node = np.unique(
+            self.grams & _low_bytes(order), return_index=True, return_inverse=True
+        )
+        self.totals, self.branches = totals[first], branches[first].astype(np.int32)
+        self.kept_branches = np.bincount(node).astype(np.int32)
+        self.left_out = self.totals - np.bincount(node, self.counts)
         in_parent = parent.counts[_find(parent.grams, self.grams >> 8)[0]] if parent else None
         self.totals_in_parent = np.bincount(node, in_parent)
 

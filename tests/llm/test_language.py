@@ -71,6 +71,31 @@ def test_a_pruned_tree_is_still_a_probability_distribution(spark, model):
     assert pruned.trees["aa"].bits(grams) != model.trees["aa"].bits(grams)
 
 
+def test_stray_labels_take_only_the_grams_they_need(spark, model):
+    labelled = TRAINING + [document(100 + n, "x", f"stray{n}") for n in range(40)]
+    needed = {
+        (row["lang"], context, byte)
+        for row in labelled
+        for longest_first, byte in contexts(row["text"])
+        for context in longest_first
+    }
+    tight = fit_languages(documents(spark, labelled), ORDER, max_grams=len(needed))
+    texts = pa.array([prose(30, 99, lang) for lang in SYLLABLES])
+    whole, found = (
+        ppm.code_lengths([fitted.trees[lang] for lang in SYLLABLES], texts, ORDER)
+        for fitted in (model, tight)
+    )
+    assert found == pytest.approx(whole)
+
+
+def test_pruning_does_not_make_the_remaining_grams_likelier(spark):
+    docs = documents(spark, ["abcd"] * 50 + [f"abc{rare}" for rare in "efghijklmn"])
+    pruned = fit_languages(docs, ORDER, max_grams=16).trees["aa"]
+    bits = pruned.bits(int.from_bytes(b"abc", "little") + (np.arange(256) << 8 * ORDER))
+    assert bits[ord("d")] == pytest.approx(math.log2((60 + 11) / 50))
+    assert bits[ord("e")] == bits[ord("z")] and np.exp2(-bits).sum() == pytest.approx(1)
+
+
 def test_the_whole_text_decides_and_the_label_does_not(spark, model):
     texts = [prose(300, 1) + " " + prose(2000, 2, "cc"), None, "", "12 + 3", prose(5, 77, "bb")]
     found = identify_languages(documents(spark, texts), model)
