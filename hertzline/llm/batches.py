@@ -131,7 +131,11 @@ def hashed_grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has its whole sequence as its only run; one without words has none.
     """
-    words, hashes = hashed_words(texts)
+    return grams_of(*hashed_words(texts), width)
+
+
+def grams_of(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``hashed_grams`` for words that are hashed already."""
     padded = np.insert(hashes, np.repeat(words.bounds[1:], width - 1), 0)
     grams = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
     for place in range(width):
@@ -139,5 +143,5 @@ def hashed_grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         grams += padded[place : place + len(grams)]
     n_words = np.diff(words.bounds)
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    firsts = words.bounds[:-1] + (width - 1) * np.arange(len(texts))
+    firsts = words.bounds[:-1] + (width - 1) * np.arange(len(n_words))
     return scramble(grams[ranges(firsts, counts)]), bounds_of(counts)

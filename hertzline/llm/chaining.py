@@ -15,8 +15,11 @@ from typing import NamedTuple
 # more than so many words.
 _EDITS_AT_ENDS = 3
 _WORDS_PER_EDIT = 4
+_REACH = _EDITS_AT_ENDS * (_WORDS_PER_EDIT + 1) + 1
 
 _STRIDE = 16
+# Longer gaps are only followed as far as the edits allowed can reach.
+_SHORT_GAP = 256
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,9 @@ class PrefixMaxima:
         """Enter a scored item at a place, counted from 0."""
         node = place + 1
         while node < len(self._nodes):
-            self._nodes[node] = max(self._nodes[node], entry)
+            if entry < self._nodes[node]:
+                break
+            self._nodes[node] = entry
             node += node & -node
 
     def best_before(self, place: int) -> tuple[float, int]:
@@ -88,6 +93,21 @@ def collinear_chains(matches: Iterable[Alignment], gap_cost: float) -> Iterator[
     text finds each match's best predecessor as a prefix maximum over the source, in O(log n).
     """
     matches = sorted(matches)
+    in_line = all(a.end <= b.start and a.source_end <= b.source_start for a, b in pairwise(matches))
+    scores, previous = (_link_in_line if in_line else _link)(matches, gap_cost)
+    unused = set(range(len(matches)))
+    for item in sorted(unused, key=lambda item: -scores[item]):
+        chain = []
+        while item in unused:
+            unused.remove(item)
+            chain.append(matches[item])
+            item = previous[item]
+        if chain:
+            yield chain[::-1]
+
+
+def _link(matches: list[Alignment], gap_cost: float) -> tuple[list[float], list[int | None]]:
+    """For each of the sorted matches, the score of the best chain to it and its predecessor."""
     source_ends = sorted(match.source_end for match in matches)
     ending = sorted(range(len(matches)), key=lambda item: matches[item].end, reverse=True)
     finished, scores, previous = PrefixMaxima(len(matches)), [], []
@@ -101,16 +121,34 @@ def collinear_chains(matches: Iterable[Alignment], gap_cost: float) -> Iterator[
         gain = credit - gap_cost * (match.start + match.source_start)
         scores.append(match.end - match.start + max(gain, 0))
         previous.append(item if gain > 0 else None)
-
-    unused = set(range(len(matches)))
-    for item in sorted(unused, key=lambda item: -scores[item]):
-        chain = []
-        while item in unused:
-            unused.remove(item)
-            chain.append(matches[item])
-            item = previous[item]
-        if chain:
-            yield chain[::-1]
+    return scores, previous
+
+
+def _link_in_line(
+    matches: list[Alignment], gap_cost: float
+) -> tuple[list[float], list[int | None]]:
+    """The same if each match follows the last, which then is its best predecessor."""
+    scores, previous, credit = [], [], -math.inf
+    for item, (start, end, source_start, source_end, _) in enumerate(matches):
+        gain = credit - gap_cost * (start + source_start)
+        scores.append(end - start + max(gain, 0))
+        previous.append(item - 1 if gain > 0 else None)
+        credit = scores[item] + gap_cost * (end + source_end)
+    return scores, previous
+
+
+def _edit_distance(ours: list[int], theirs: list[int | None]) -> int:
+    """A column of the table of distances is kept as the bits where it rises and falls (Myers)."""
+    places, full = {}, (1 << len(ours)) - 1
+    for at, word in enumerate(ours):
+        places[word] = places.get(word, 0) | 1 << at
+    rises, falls = full, 0
+    for word in theirs:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises) ^ rises | equal
+        up = (falls | ~(level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ~(level | up)) & full, up & level & full
+    return len(theirs) + rises.bit_count() - falls.bit_count()
 
 
 class Aligner:
@@ -118,12 +156,13 @@ class Aligner:
 
     def __init__(self, words: list[int], source: list[int | None], settings: PassageSettings):
         self._words, self._source, self._settings = words, source, settings
+        self._sizes = len(words), len(source)
 
     def passages(self, seeds: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
         """The passages around seeds of (position, position in the source). They may overlap."""
         runs = dict(self._matches(seeds))
         yield from (run for run in runs.values() if run.end - run.start >= self._settings.min_words)
-        for chain in collinear_chains(runs.keys(), self._settings.gap_cost):
+        for chain in self._chains(runs):
             parts = [([chain[0]], [])]
             for earlier, later in pairwise(chain):
                 if (edits := self.edits_between(earlier, later)) is None:
@@ -135,14 +174,46 @@ class Aligner:
 
     def edits_between(self, earlier: Alignment, later: Alignment) -> int | None:
         """The edit distance of the gaps between two matches, or None if it is too large."""
-        gap = later.start - earlier.end
-        drift = later.source_start - earlier.source_end - gap
-        fronts = self._fronts(earlier.end, earlier.source_end, step=1)
-        for edits, front in enumerate(islice(fronts, self._settings.max_gap_edits + 1)):
+        words, source, limit = self._words, self._source, self._settings.max_gap_edits
+        start, end, source_start = earlier.end, later.start, earlier.source_end
+        shift = later.source_start - end
+        drift = shift - (source_start - start)
+        if abs(drift) > limit:
+            return None
+        least = max(start, start - drift)
+        while end > least and words[end - 1] == source[end - 1 + shift]:
+            end -= 1
+        gap = end - start
+        if gap <= _SHORT_GAP:
+            ours, theirs = words[start:end], source[source_start : end + shift]
+            common = sum(map(set(theirs).__contains__, ours))
+            edits = max(gap, gap + drift) - common
+            if common and edits <= limit:
+                edits = _edit_distance(ours, theirs)
+            return edits if edits <= limit else None
+        for edits, front in enumerate(islice(self._fronts(start, source_start, 1), limit + 1)):
             if front.get(drift, -1) >= gap:
                 return edits
         return None
 
+    def _chains(self, runs: dict[Alignment, Alignment]) -> Iterator[list[Alignment]]:
+        """The chains that may give more than a run of equal words."""
+        if not runs:
+            return
+        _, _, source_starts, source_ends, _ = zip(*runs)
+        if min(source_ends) <= max(source_starts):
+            chains = collinear_chains(runs.keys(), self._settings.gap_cost)
+        else:
+            chains = ([match] for match in runs)
+        for chain in chains:
+            start, end, source_start, source_end, _ = runs[chain[0]]
+            if (
+                len(chain) > 1
+                or self._may_resume(start - 1, source_start - 1, -1)
+                or self._may_resume(end, source_end, 1)
+            ):
+                yield chain
+
     def _matches(self, seeds: Iterable[tuple[int, int]]) -> Iterator[tuple[Alignment, Alignment]]:
         """The equal words from a seed on, and the whole run of equal words around the seed.
 
@@ -150,18 +221,19 @@ class Aligner:
         words it could add are covered already.
         """
         width, least = self._settings.seed_words, self._settings.min_words
-        reached, settled = {}, range(0)
+        reached, settled, end_words = {}, range(0), self._settings.end_words
         for at, source_at in sorted(seeds):
-            if at < reached.get(source_at - at, 0) or at in settled:
+            if at in settled or at < reached.get(source_at - at, 0):
                 continue
-            ahead = self._equal_words(at, source_at, step=1)
-            back = self._equal_words(at - 1, source_at - 1, step=-1)
-            reached[source_at - at] = at + ahead
-            run = Alignment(at - back, at + ahead, source_at - back, source_at + ahead)
+            ahead = self._equal_words(at, source_at, 1)
+            back = self._equal_words(at - 1, source_at - 1, -1)
+            start, end, source_end = at - back, at + ahead, source_at + ahead
+            reached[source_at - at] = end
             if at >= settled.stop:
-                settled = range(run.start + least - width, run.end - least + 1)
-            if ahead >= self._settings.end_words:
-                yield run._replace(start=at, source_start=source_at), run
+                settled = range(start + least - width, end - least + 1)
+            if ahead >= end_words:
+                match = Alignment(at, end, source_at, source_end)
+                yield match, Alignment(start, end, source_at - back, source_end) if back else match
 
     def _accepted(
         self, parts: list[tuple[list[Alignment], list[int]]], runs: dict[Alignment, Alignment]
@@ -189,50 +261,58 @@ class Aligner:
         """From two unequal words on: the first ones not worth aligning, and the edits spent."""
         spent = 0
         while self._may_resume(at, source_at, step):
-            fronts = islice(self._fronts(at, source_at, step), _EDITS_AT_ENDS + 1)
-            gain, edits, words, drift = max(
-                (min(words, words + drift) - _WORDS_PER_EDIT * edits, edits, words, drift)
-                for edits, front in enumerate(fronts)
-                for drift, words in front.items()
-            )
-            if gain <= 0:
+            best = (0,)
+            for edits, front in zip(range(_EDITS_AT_ENDS + 1), self._fronts(at, source_at, step)):
+                cost = _WORDS_PER_EDIT * edits
+                for drift, words in front.items():
+                    if words > cost:
+                        best = max(best, (min(words, words + drift) - cost, edits, words, drift))
+            if best[0] <= 0:
                 break
+            _, edits, words, drift = best
             at, source_at = at + step * words, source_at + step * (words + drift)
             spent += edits
         return at, source_at, spent
 
     def _may_resume(self, at: int, source_at: int, step: int) -> bool:
         """Whether three words in a row agree soon after. Otherwise no edits could pay."""
-        reach = _EDITS_AT_ENDS * (_WORDS_PER_EDIT + 1) + 1
-        first = 0 if step > 0 else 1 - reach
-        ours = self._words[max(at + first, 0) : at + first + reach]
-        theirs = self._source[max(source_at + first, 0) : source_at + first + reach]
+        if step < 0:
+            at, source_at = at + 1 - _REACH, source_at + 1 - _REACH
+        ours = self._words[at if at > 0 else 0 : at + _REACH]
+        theirs = self._source[source_at if source_at > 0 else 0 : source_at + _REACH]
+        if sum(map(set(ours).__contains__, theirs)) < 3:
+            return False
         triples = set(zip(ours, ours[1:], ours[2:]))
         return not triples.isdisjoint(zip(theirs, theirs[1:], theirs[2:]))
 
     def _fronts(self, at: int, source_at: int, step: int) -> Iterator[dict[int, int]]:
         """For 0, 1, 2... edits, the most words aligned per drift of the source (Ukkonen 1985)."""
-        front = {0: 0}
+        ours, theirs, size, source_size = self._words, self._source, *self._sizes
+        front = {0: self._equal_words(at, source_at, step)}
         while True:
-            for drift, words in front.items():
-                reached = at + step * words, source_at + step * (words + drift)
-                front[drift] += self._equal_words(*reached, step)
             yield front
-            reach, width = front.get, len(front) // 2 + 1
-            front = {
-                drift: max(reach(drift - 1, -1), reach(drift, -1) + 1, reach(drift + 1, -1) + 1)
-                for drift in range(-width, width + 1)
-            }
+            drift, above, front = -(len(front) // 2) - 1, [*front.values(), -1, -1], {}
+            lower = same = -1
+            for upper in above:
+                words = (same if same > upper else upper) + 1
+                words = lower if lower > words else words
+                here, there = at + step * words, source_at + step * (words + drift)
+                if 0 <= here < size and 0 <= there < source_size and ours[here] == theirs[there]:
+                    words += self._equal_words(here, there, step)
+                front[drift] = words
+                drift, lower, same = drift + 1, same, upper
 
     def _equal_words(self, at: int, source_at: int, step: int) -> int:
         words, source, first, shift = self._words, self._source, at, source_at - at
-        low, high = max(0, -shift), min(len(words), len(source) - shift)
+        size, source_size = self._sizes
+        low = -shift if shift < 0 else 0
+        high = size if size + shift < source_size else source_size - shift
+        if step > 0 and at >= low:
+            # Runs are often long, so whole slices are compared first.
+            while (end := at + _STRIDE) <= high:
+                if words[at:end] != source[at + shift : end + shift]:
+                    break
+                at = end
         while low <= at < high and words[at] == source[at + shift]:
             at += step
-            if at == first + _STRIDE:
-                # The run is long, so whole slices are compared.
-                while (end := at + _STRIDE) <= high:
-                    if words[at:end] != source[at + shift : end + shift]:
-                        break
-                    at = end
         return abs(at - first)

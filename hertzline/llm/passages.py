@@ -6,14 +6,16 @@
 3. Where a text is a mosaic of seeds that occurred first in different places, those places may all
    lack the passage as a whole. There every run of ``min_words`` words becomes a further seed.
 4. Such a run that no passage covers yet may hold edits. It is joined to every different earlier
-   run that begins and ends as it does, whatever lies between. Equal runs count once.
+   run that begins and ends as it does, whatever lies between. Equal runs count once. Where these
+   are a crowd, it tries the closest first, and only if it stays uncovered all that are near enough.
 5. The words around the earlier occurrences are sent, in blocks, to the documents that match them.
 6. Each document chains its matches per source, aligns the chains, and loses what they cover.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, islice, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +26,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from hertzline.llm.batches import (
     SLICE_BYTES,
+    Words,
     binary_array,
     bounds_of,
     byte_lengths,
+    grams_of,
     hashed_grams,
     hashed_words,
     ranges,
@@ -43,7 +47,15 @@ from hertzline.session import materialize, spread, temporary_tables
 BLOCK_WORDS = 128
 
 _SEED = "seed long, doc_id long, position int"
-_SEED_SHARES = 4
+_PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("position", "<i4")])
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_SLICES_PER_PACKING = 4
+# A seed that occurs so often is matched by a join, which can split it over many tasks.
+_FREQUENT = 16
+# With more different runs between the same ends, a further pass is cheaper than aligning them all.
+_CROWD = 64
+_WORDINGS_PER_TILE = 1024
+_SKETCH = ("low_bits", "high_bits")
 # Packs two positions into a long. With 2**32, all equal pairs would hash alike in the JVM.
 _POSITIONS = 2**31 - 1
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
@@ -92,7 +104,8 @@ def remove_repeated_passages(
         # Few seeds seldom make a passage. Skipping them here only leaves more runs to look for.
         known = _per_source(narrowed_to(verbatim, mosaics.select("doc_id")), settings)
         known = keep(known.where(F.size("places") > 2))
-        edited = _end_matches(keep(_open_runs(texts, mosaics, known, settings)), runs, settings)
+        open_runs = _open_runs(texts, mosaics, known, settings)
+        edited = _edited_matches(texts, open_runs, runs, verbatim, settings, keep)
         matches = materialize(_per_source(verbatim.unionByName(edited), settings), "matches")
 
     def align(text: pa.Array, evidence: pa.Array) -> pa.Array:
@@ -123,12 +136,70 @@ def remove_repeated_passages(
 def _seed_matches(
     texts: DataFrame, settings: PassageSettings, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The first matches of all seeds, share by share, so that one share's shuffle is on disk."""
-    identified = spread(texts.where(F.col("doc_id").isNotNull()))
-    with temporary_tables(texts.sparkSession, "seeds") as keep_briefly:
-        seeds = keep_briefly(identified.mapInArrow(partial(_minimizers, settings=settings), _SEED))
-        shares = (seeds.where(F.pmod("seed", _SEED_SHARES) == n) for n in range(_SEED_SHARES))
-        return reduce(DataFrame.union, [keep(_first_matches(share)) for share in shares])
+    """The first matches of all seeds.
+
+    Nearly all seeds are rare, and cheaper to shuffle in packs than as a row each. They are matched
+    in buckets, whose number grows with the corpus. The frequent ones are left to a join.
+    """
+    identified = texts.where(F.col("doc_id").isNotNull())
+    size = identified.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(size // _TEXT_BYTES_PER_BUCKET, 2 * tasks)
+    pack = partial(_packs, settings=settings, buckets=buckets)
+    seeds = keep(
+        spread(identified)
+        .mapInArrow(pack, "bucket long, seeds binary")
+        .groupBy("bucket")
+        .applyInArrow(_match_bucket, f"{_SEED}, source_id long, source_position int")
+    )
+    is_rare = F.col("source_id").isNotNull()
+    frequent = seeds.where(~is_rare).select(*_PACKED_SEED.names)
+    return seeds.where(is_rare).drop("seed").unionByName(keep(_first_matches(frequent)))
+
+
+def _packs(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The seeds by bucket. Those that are evidently frequent go by place to negative buckets."""
+    for parts in batched(_minimizers(batches, settings), _SLICES_PER_PACKING):
+        seed, doc_id, position = map(np.asarray, pa.Table.from_batches(parts).columns)
+        bucket, order = seed % buckets, np.argsort(seed)
+        ascending = seed[order]
+        surplus = order[_FREQUENT:][ascending[_FREQUENT:] == ascending[:-_FREQUENT]]
+        place = scramble(doc_id[surplus].view(np.uint64)).view(np.int64) + position[surplus] // 1024
+        bucket[surplus] = -1 - place % buckets
+        seeds = np.rec.fromarrays([seed, doc_id, position], _PACKED_SEED)
+        order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
+        counts = np.bincount(bucket + buckets)
+        filled = np.flatnonzero(counts)
+        packs = binary_array(seeds.take(order), bounds_of(counts[filled]))
+        yield pa.record_batch({"bucket": filled - buckets, "seeds": packs})
+
+
+def _match_bucket(packs: pa.Table) -> pa.Table:
+    """The first matches of a bucket's rare seeds, and its frequent seeds without a source."""
+    seeds = np.frombuffer(utf8(packs["seeds"].combine_chunks())[0], _PACKED_SEED)
+    is_surplus = packs["bucket"][0].as_py() < 0
+    if not is_surplus:
+        order = np.argsort(seeds["seed"])
+        repeats = np.diff(seeds["seed"][order]) == 0
+        seeds = seeds.take(order[np.append(repeats, False) | np.append(False, repeats)])
+    seeds = seeds.take(np.lexsort([seeds[name] for name in reversed(_PACKED_SEED.names)]))
+    seed, doc_id, position = (seeds[name] for name in _PACKED_SEED.names)
+    first, end = (np.searchsorted(seed, seed, side) for side in ("left", "right"))
+    frequent = is_surplus | (end - first >= _FREQUENT)
+    later = (doc_id > doc_id[first]) | (position > position[first])
+    kept = frequent | (later & (doc_id[first] < doc_id[end - 1]))
+    first, frequent = first[kept], frequent[kept]
+    return pa.table(
+        {
+            "seed": pa.array(seed[kept], mask=~frequent),
+            "doc_id": doc_id[kept],
+            "position": position[kept],
+            "source_id": pa.array(doc_id[first], mask=frequent),
+            "source_position": pa.array(position[first], mask=frequent),
+        }
+    )
 
 
 def _minimizers(
@@ -184,13 +255,21 @@ def _mosaic_seeds(texts: DataFrame, matches: DataFrame, settings: PassageSetting
     """The runs of ``min_words`` words whose seeds occurred before, but not in one piece.
 
     Either all of a run's seeds did, or, since an edit breaks the seeds around it, enough to cover
-    half of the run. Each comes with a hash of its two ``ends``.
+    half of the run. Each comes with a hash of its two ``ends`` and a sketch of what lies between.
     """
     shift = (F.col("source_position") - F.col("position")).alias("shift")
-    ordered = F.sort_array(F.collect_set(F.struct("position", "source_id", shift)))
-    matched = matches.groupBy("doc_id").agg(ordered.alias("matches"))
-    joined = narrowed_to(texts, matched.select("doc_id")).join(matched, "doc_id")
-    return joined.mapInArrow(partial(_mosaics, settings=settings), f"{_SEED}, ends long")
+    listed = F.collect_list(F.struct("position", "source_id", shift)).alias("matches")
+    matched = matches.groupBy("doc_id").agg(listed)
+    matched = matched.where(_may_hold_a_run(F.size("matches").cast("long"), settings))
+    holders = matches.groupBy("doc_id").count().where(_may_hold_a_run(F.col("count"), settings))
+    joined = narrowed_to(texts, holders.select("doc_id")).join(matched, "doc_id")
+    schema = ", ".join([_SEED, *(f"{name} long" for name in ("ends", *_SKETCH))])
+    return joined.mapInArrow(partial(_mosaics, settings=settings), schema)
+
+
+def _may_hold_a_run(seeds: Column, settings: PassageSettings) -> Column:
+    """Whether so many seeds can cover half of a run, or all of it but its margins."""
+    return F.greatest(2 * seeds, seeds + 2) * settings.seed_words >= settings.min_words
 
 
 def _mosaics(
@@ -212,10 +291,10 @@ def _mosaics(
 
     for batch in text_slices(batches):
         words, hashes = hashed_words(batch["text"])
-        grams, bounds = hashed_grams(batch["text"], settings.min_words)
+        grams, bounds = grams_of(words, hashes, settings.min_words)
         chosen = np.zeros(len(grams), bool)
-        for own, matches in zip(np.split(chosen, bounds[1:-1]), batch["matches"]):
-            position, source, shift = map(np.asarray, matches.values.flatten())
+        for row, (position, source, shift) in enumerate(_in_order(batch["matches"])):
+            own = chosen[bounds[row] : bounds[row + 1]]
             apart, elsewhere = np.diff(position) > window, np.diff(source) != 0
             drift = np.abs(np.diff(shift))
             if (jumps := elsewhere | (drift > settings.max_drift)).any():
@@ -229,18 +308,60 @@ def _mosaics(
         starts = words.bounds[row] + at - bounds[row]
         stops = np.minimum(starts + settings.min_words, words.bounds[row + 1])
         ends = pa.array(_end_hashes(hashes, starts, stops, settings))
-        yield _seed_batch(batch, grams, bounds, chosen).append_column("ends", ends)
+        runs = _seed_batch(batch, grams, bounds, chosen).append_column("ends", ends)
+        _, first, wording = np.unique(grams[at], return_index=True, return_inverse=True)
+        for name, bits in zip(_SKETCH, _sketches(hashes, starts[first], stops[first], settings)):
+            runs = runs.append_column(name, pa.array(bits[wording]))
+        yield runs
+
+
+def _in_order(matches: pa.Array) -> list[np.ndarray]:
+    """Per document, the positions, sources and shifts of its different matches, sorted."""
+    row = np.repeat(np.arange(len(matches)), matches.value_lengths())
+    table = np.stack([row, *matches.flatten().flatten()])
+    table = table[:, np.lexsort(table[::-1])]
+    table = table[:, np.append(True, np.diff(table).any(axis=0))]
+    return np.split(table[1:], np.flatnonzero(np.diff(table[0])) + 1, axis=1)
+
+
+def _sketches(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, settings: PassageSettings
+) -> np.ndarray:
+    """Two longs per run, in which each word between its ends sets a bit, a new one if repeated.
+
+    An edit clears at most one bit, so the bits that only one of two runs has bound their edits.
+    """
+    sketches, short = np.zeros((len(starts), len(_SKETCH)), np.int64), hashes.astype(np.uint32)
+    steps = np.arange(settings.min_words - 2 * settings.end_words, dtype=np.uint32)
+    for rows in slices(stops - starts, SLICE_BYTES // 8):
+        at = np.minimum(starts[rows, None] + settings.end_words + steps, stops[rows, None] - 1)
+        inner = np.sort(short[at])
+        is_new = np.diff(inner, prepend=inner[:, :1]) != 0
+        repeats = steps - np.maximum.accumulate(steps * is_new, axis=1)
+        bits = np.zeros((len(inner), 128), bool)
+        np.put_along_axis(bits, inner * (repeats * np.uint32(0x9E3779BA) + 1) >> 25, True, axis=1)
+        sketches[rows] = np.packbits(bits, axis=1).view(np.int64)
+    return sketches.T
 
 
 def _end_hashes(
     hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, settings: PassageSettings
 ) -> np.ndarray:
     """One hash of the first and the last ``end_words`` words of each run."""
-    ends = np.zeros(len(starts), np.uint64)
-    for step in range(settings.end_words):
-        inward = np.minimum(step, stops - starts - 1)
-        ends = scramble(ends + hashes[starts + inward]) + hashes[stops - 1 - inward]
-    return ends.view(np.int64)
+    width = np.minimum(stops - starts, settings.end_words)
+    return _paired(_end_hash(hashes, starts, width), _end_hash(hashes, stops - width, width))
+
+
+def _end_hash(hashes: np.ndarray, starts: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+    end = np.zeros(len(starts), np.uint64)
+    for step in range(np.max(width, initial=0)):
+        word = hashes.take(starts + step, mode="clip")
+        end = np.where(step < width, scramble(end + word), end)
+    return end
+
+
+def _paired(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    return (3 * heads + tails).view(np.int64)
 
 
 def _new_runs(runs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -259,13 +380,16 @@ def _new_runs(runs: DataFrame, matches: DataFrame) -> DataFrame:
 def _open_runs(
     texts: DataFrame, mosaics: DataFrame, matches: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """The runs that the matches' passages do not cover, at each length that edits can give them."""
+    """The runs that the matches' passages do not cover, at each length that edits can give them.
+
+    One row stands for the lengths from ``shortest`` to ``longest``, which have the same ``ends``.
+    """
     joined = (
         narrowed_to(texts, mosaics.select("doc_id"))
         .join(mosaics, "doc_id")
         .join(_evidence(texts, matches), "doc_id", "left")
     )
-    schema = "ends long, doc_id long, position int, words int"
+    schema = "ends long, doc_id long, position int, shortest int, longest int"
     return joined.mapInArrow(partial(_uncovered, settings=settings), schema)
 
 
@@ -277,40 +401,131 @@ def _uncovered(
     for batch in text_slices(batches, SLICE_BYTES // 4):
         words, hashes = hashed_words(batch["text"])
         chosen = np.zeros(len(hashes), bool)
-        for row in np.flatnonzero(np.diff(words.bounds) >= settings.min_words):
-            own = slice(words.bounds[row], words.bounds[row + 1])
-            runs, seeds, blocks = (batch[name][row].values for name in ("runs", "seeds", "blocks"))
-            begins, runs = chosen[own], runs.to_numpy()
-            begins[runs[runs < len(begins)]] = True
-            for passage in _alignments(hashes[own], seeds, blocks, settings) if seeds else ():
+        found = _alignments(words, hashes, batch["seeds"], batch["blocks"], settings)
+        rows = zip(np.split(chosen, words.bounds[1:-1]), _number_lists(batch["runs"]), found)
+        for begins, runs, passages in rows:
+            if len(begins) >= settings.min_words:
+                begins[runs[runs < len(begins)]] = True
+            for passage in passages:
                 begins[passage.start : passage.end - settings.min_words + 1] = False
         at = np.flatnonzero(chosen)
         row = np.searchsorted(words.bounds, at, side="right") - 1
         run, length = np.nonzero(at[:, None] + lengths <= words.bounds[row + 1, None])
-        at, row, length = at[run], row[run], lengths[length]
+        at, length = at[run], lengths[length].astype(np.int32)
+        end = _end_hash(hashes, np.arange(len(hashes)), settings.end_words)
+        ends = _paired(end[at], end[at + length - settings.end_words])
+        differs = np.ones(len(at) + 1, bool)
+        differs[1:-1] = (np.diff(at) != 0) | (np.diff(ends) != 0)
+        first, last = np.flatnonzero(differs[:-1]), np.flatnonzero(differs[1:])
+        row = row[run[first]]
         yield pa.record_batch(
             {
-                "ends": _end_hashes(hashes, at, at + length, settings),
+                "ends": ends[first],
                 "doc_id": batch["doc_id"].take(row),
-                "position": (at - words.bounds[row]).astype(np.int32),
-                "words": length.astype(np.int32),
+                "position": (at[first] - words.bounds[row]).astype(np.int32),
+                "shortest": length[first],
+                "longest": length[last],
             }
         )
 
 
-def _end_matches(open_runs: DataFrame, runs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Both ends of each open run, with their places in every different run that has them too."""
-    wordings = runs.groupBy("ends", "seed").agg(F.min(_place()).alias("first"))
+def _edited_matches(
+    texts: DataFrame,
+    open_runs: DataFrame,
+    runs: DataFrame,
+    verbatim: DataFrame,
+    settings: PassageSettings,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Both ends of each open run, with their places in the different runs that have them too.
 
-    def inward(ours: Column | int, theirs: int) -> Column:
-        return F.struct(
-            (F.col("position") + ours).alias("position"),
-            (F.col("first.source_position") + theirs).alias("source_position"),
-        )
+    In a crowd that would align every text with every other. So a run meets the closest first, and
+    all that edits could turn it into only if no passage covers it then.
+    """
+    wordings, size = keep(_wordings(runs)), F.col("wordings")
+    sizes = wordings.groupBy("ends").agg(
+        F.count("*").alias("wordings"), F.min("source_id").alias("first_id")
+    )
+    asked = lookup(open_runs, sizes, ["ends"], "inner")
+    asked = keep(asked.where(F.col("first_id") < F.col("doc_id")).drop("first_id"))
+    # Runs of many lengths share an end, which is joined only once.
+    ends = _by_end(asked.where(size <= _CROWD), settings).select("ends", "doc_id", "at", "inward")
+    found = _as_matches(_earlier(ends.distinct(), wordings, ["ends"]))
+    crowded = asked.where(size > _CROWD)
+    if crowded.isEmpty():
+        return found
+
+    waiting = keep(crowded.groupBy("doc_id").agg(F.collect_set("position").alias("runs")))
+    ids, run = waiting.select("doc_id"), ["doc_id", "position"]
+    sketches = narrowed_to(runs, ids).select(*run, F.struct(*_SKETCH).alias("sketch")).distinct()
+    crowded = keep(crowded.join(sketches, run))
+    sizes = keep(crowded.select("ends", "wordings").distinct())
+    crowds = keep(lookup(narrowed_to(wordings, sizes.select("ends")), sizes, ["ends"], "inner"))
+    closest = _closest(_near(crowded, crowds, settings))
+    found = keep(found.union(_as_matches(_by_end(closest, settings))))
+    known = keep(_per_source(narrowed_to(verbatim.unionByName(found), ids), settings))
+    left = crowded.join(_open_runs(texts, waiting, known, settings), run, "left_semi")
+    rest = _as_matches(_by_end(_near(left, crowds, settings), settings))
+    return found.union(keep(rest.distinct()))
+
+
+def _wordings(runs: DataFrame) -> DataFrame:
+    """The different runs, each with its ends, its sketch and its first place."""
+    first = F.min(F.struct("doc_id", "position", *_SKETCH)).alias("first")
+    wordings = runs.groupBy("ends", "seed").agg(first).select("ends", "first.*")
+    return wordings.withColumnsRenamed({"doc_id": "source_id", "position": "source_position"})
+
+
+def _earlier(open_runs: DataFrame, wordings: DataFrame, keys: list[str]) -> DataFrame:
+    return open_runs.join(wordings, keys).where(F.col("source_id") < F.col("doc_id"))
+
+
+def _by_end(open_runs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A row for either end of each run: where it is ``at``, and how far ``inward`` in a wording."""
+
+    def end(at: Column, inward: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(inward).alias("inward"))
+
+    position, width = F.col("position"), settings.end_words
+    last = end(position + F.col("words") - width, settings.min_words - width)
+    lengths = open_runs.withColumn("words", F.explode(F.sequence("shortest", "longest")))
+    return lengths.select("*", F.inline(F.array(end(position, 0), last)))
 
-    last = inward(F.col("words") - settings.end_words, settings.min_words - settings.end_words)
-    met = open_runs.join(wordings, "ends").where(F.col("first.source_id") < F.col("doc_id"))
-    return met.select("doc_id", "first.source_id", F.inline(F.array(inward(0, 0), last)))
+
+def _as_matches(ends: DataFrame) -> DataFrame:
+    theirs = (F.col("source_position") + F.col("inward")).alias("source_position")
+    return ends.select("doc_id", "source_id", F.col("at").alias("position"), theirs)
+
+
+def _near(open_runs: DataFrame, crowds: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each run with the earlier wordings whose sketch allows an alignment from end to end.
+
+    A crowd is cut into tiles, so that many tasks share its comparisons.
+    """
+
+    def only_in(one: str, other: str) -> Column:
+        bits = (F.col(one + name).bitwiseAND(F.bitwise_not(other + name)) for name in _SKETCH)
+        return sum(map(F.bit_count, bits))
+
+    tiles = F.ceil(F.col("wordings") / _WORDINGS_PER_TILE)
+    pairs = _earlier(
+        open_runs.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))),
+        crowds.withColumn("tile", F.pmod(F.xxhash64("source_id", "source_position"), tiles)),
+        ["ends", "tile"],
+    )
+    edits = F.greatest(only_in("sketch.", ""), only_in("", "sketch."))
+    words = settings.min_words
+    drift = F.greatest(F.col("shortest") - words, words - F.col("longest"), F.lit(0))
+    near = pairs.drop("wordings").where(edits <= max(settings.max_gap_edits, settings.max_drift))
+    return near.withColumn("distance", (edits + drift).cast("long"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Each run's pair of least distance. Hashes decide ties, alike for all runs and in reruns."""
+    partner = "shortest", "longest", "source_id", "source_position"
+    by_source = F.col("distance") * 2**24 + F.pmod(F.xxhash64("source_id"), 2**24)
+    order = by_source * 2**24 + F.pmod(F.xxhash64(*partner), 2**24)
+    return pairs.groupBy("doc_id", "position").agg(*(F.min_by(n, order).alias(n) for n in partner))
 
 
 def _per_source(matches: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -387,37 +602,57 @@ def _cut(texts: pa.Array, evidence: pa.Array, settings: PassageSettings) -> pa.A
         at - np.searchsorted(continuations, at) for at in (words.starts, words.ends, bounds)
     )
     outcomes = [(None, 0, [])] * len(texts)
-    for row in np.flatnonzero(np.diff(words.bounds)):
-        own = slice(words.bounds[row], words.bounds[row + 1])
-        seeds, blocks = (evidence[row][name].values for name in ("seeds", "blocks"))
-        if found := _alignments(hashes[own], seeds, blocks, settings):
+    for row, found in enumerate(_alignments(words, hashes, *evidence.flatten(), settings)):
+        if found:
+            own = slice(words.bounds[row], words.bounds[row + 1])
             spans = starts[own] - origins[row], ends[own] - origins[row]
             outcomes[row] = _outcome(texts[row].as_py(), *spans, found)
     return pa.array(outcomes, _OUTCOME)
 
 
+def _number_lists(lists: pa.Array) -> Iterator[np.ndarray]:
+    numbers, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+    return (numbers[start:end] for start, end in pairwise(bounds.tolist()))
+
+
 def _alignments(
-    hashes: np.ndarray, seeds: pa.Array, blocks: pa.Array, settings: PassageSettings
+    words: Words, hashes: np.ndarray, seeds: pa.Array, blocks: pa.Array, settings: PassageSettings
+) -> Iterator[list[_Passage]]:
+    """The passages of each text. Arrow is slow row by row, so whole columns are unpacked."""
+    source_ids, places = seeds.flatten().flatten()
+    all_seeds = zip(source_ids.to_numpy().tolist(), _number_lists(places))
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in blocks.flatten().flatten())
+    all_blocks, short = zip(*fields), hashes.astype(np.uint32)
+    counts = (lists.value_lengths().fill_null(0).to_numpy().tolist() for lists in (seeds, blocks))
+    for (start, end), n_seeds, n_blocks in zip(pairwise(words.bounds.tolist()), *counts):
+        own = dict(islice(all_seeds, n_seeds)), list(islice(all_blocks, n_blocks))
+        worthwhile = n_seeds and start < end
+        yield _passages(short[start:end].tolist(), *own, settings) if worthwhile else []
+
+
+def _passages(
+    words: list[int],
+    places: dict[int, np.ndarray],
+    blocks: Iterable[tuple[int, int, int, bytes]],
+    settings: PassageSettings,
 ) -> list[_Passage]:
     """A text's passages in order, without those inside another."""
-    sources = defaultdict(dict)
-    for source_id, version, block, known in zip(*(part.to_pylist() for part in blocks.flatten())):
+    sources, found = defaultdict(dict), []
+    for source_id, version, block, known in blocks:
         sources[source_id, version][BLOCK_WORDS * block] = known
-    places = {source.as_py(): own.values.to_numpy() for source, own in zip(*seeds.flatten())}
-    words, found = hashes.astype(np.uint32).tolist(), []
     for (source_id, _), known in sources.items():
         origin, source = min(known), []
         for start in sorted(known):
             source += [None] * (start - origin - len(source))
-            source += np.frombuffer(known[start], np.uint32).tolist()
-        ours, theirs = np.divmod(np.sort(places[source_id]), _POSITIONS)
-        shared = zip(ours.tolist(), (theirs - origin).tolist())
+            source += memoryview(known[start]).cast("I").tolist()
+        shared = map(divmod, sorted((places[source_id] - origin).tolist()), repeat(_POSITIONS))
         for start, end, source_start, _, edits in Aligner(words, source, settings).passages(shared):
-            found.append(_Passage(start, end, source_id, origin + source_start, edits))
-    outermost = []
-    for passage in sorted(found, key=lambda passage: (passage.start, -passage.end, passage)):
-        if not outermost or passage.end > outermost[-1].end:
-            outermost.append(passage)
+            found.append((start, -end, source_id, origin + source_start, edits))
+    outermost, reached = [], 0
+    for start, negated_end, source_id, source_word, edits in sorted(found):
+        if -negated_end > reached:
+            reached = -negated_end
+            outermost.append(_Passage(start, reached, source_id, source_word, edits))
     return outermost
 
 

@@ -1,7 +1,7 @@
 """Chains and alignments against quadratic versions, and planted passages in a corpus."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from hertzline.llm.chaining import Aligner, Alignment, PassageSettings, collinear_chains
 from hertzline.llm.passages import remove_repeated_passages
 from hertzline.llm.queries import repeated_passages
+from hertzline.session import materialize
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows
 
@@ -139,6 +140,37 @@ def test_an_edited_passage_of_stock_lines_is_found_behind_others_with_its_ends(s
     assert [(p["source_id"], p["edits"]) for p in copy["passages"]] == [(source["doc_id"], 1)]
 
 
+def test_a_crowd_of_edited_copies_is_not_aligned_pair_by_pair(spark, monkeypatch):
+    pairs = []
+
+    def counted(frame, name):
+        table = materialize(frame, name)
+        pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr("hertzline.llm.passages.materialize", counted)
+    words = prose(70, 1).split()
+    earlier = [f"q{at} {' '.join(words[at : at + 40])} q{at}" for at in range(0, 40, 10)]
+    earlier.append(" ".join(words))
+    # The edits are made up for the test.
+    copies = [" ".join([*words[:35], f"edit{n}", *words[36:]]) for n in range(200)]
+    assert [row["text"] for row in deduplicated(spark, earlier + copies)] == earlier + [""] * 200
+    assert max(pairs) < 30 * len(copies)
+
+
+def test_a_source_is_found_in_a_crowd_although_another_text_seems_closer(spark, many_tasks):
+    lines = [prose(10, n) for n in range(11)]
+    pairs = [f"{one} {other}" for one in lines for other in lines]
+    middles = [*permutations(range(5, 11), 3), (4, 3, 2), (2, 3, 4)]
+    *crowd, passage = (" ".join(lines[n] for n in (0, *middle, 1)) for middle in middles)
+    words = passage.split()
+    # The edits are made up for the test.
+    words[24:26] = "two", "changes"
+    *_, source, copy = deduplicated(spark, [*pairs, *crowd, " ".join(words), passage])
+    assert copy["text"] == ""
+    assert [(p["source_id"], p["edits"]) for p in copy["passages"]] == [(source["doc_id"], 2)]
+
+
 def test_odd_rows_are_all_returned(spark):
     found = rows(remove_repeated_passages(documents(spark, odd_rows())))
     changed = [(row["doc_id"], row["text"]) for row in found if row["passages"]]
