@@ -96,7 +96,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return secret_scan.find_secrets(load_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(load_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.SHAPES),
         F.sha2(listed(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),

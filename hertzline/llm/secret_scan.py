@@ -6,6 +6,7 @@ anything could be found, and only those are lexed.
 
 import re
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -57,15 +58,19 @@ class Finding(NamedTuple):
     score: float | None = None
 
 
-def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, min_score: float = MIN_SCORE, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, the array of each whole text's findings, by start and then kind.
 
     The kinds are the ``SHAPES``, then ``literal`` for a value assigned to a sensitive name, and
     ``constant`` for one that reaches such a name through other names. Findings of different kinds
     may overlap. Every row is kept, and a null or empty text has an empty array.
+
+    An ``assign`` finding spans the value. With ``whole_matches`` it begins at the name before it.
     """
-    found = _per_text(lambda text: scan_text(text, min_score), [], pa.list_(_FINDING))
-    return docs.withColumn("secrets", found)
+    scan = partial(scan_text, min_score=min_score, whole_matches=whole_matches)
+    return docs.withColumn("secrets", _per_text(scan, [], pa.list_(_FINDING)))
 
 
 def redact_secrets(
@@ -76,10 +81,12 @@ def redact_secrets(
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def scan_text(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
+def scan_text(
+    text: str, min_score: float = MIN_SCORE, whole_matches: bool = False
+) -> list[Finding]:
     """The findings in one text. Those of one shape are its leftmost matches that do not overlap."""
     findings = [
-        Finding(kind, *match.span(pattern.groups))
+        Finding(kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, (pattern, least) in SHAPES.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least

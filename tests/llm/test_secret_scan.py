@@ -21,7 +21,7 @@ def lexed(text):
     return [(f.kind, text[f.start : f.end]) for f in scan_text(text) if f.kind not in SHAPES]
 
 
-def known_shapes(text):
+def known_shapes(text, whole_matches=False):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
@@ -30,7 +30,7 @@ def known_shapes(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -122,12 +122,21 @@ def test_odd_rows_are_kept_and_scanned_to_their_end(spark):
     ]
 
 
+def test_a_listed_assignment_spans_its_whole_match(spark, tmp_path):
+    texts = ['😀 Token = "0123456789abcdef"', "a_long_api_key = short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(rows(secret_spans(spark, str(tmp_path))), key=lambda row: row["doc_id"])
+    digests = [hashlib.sha256(base).hexdigest() for base in (b"assign:2:27,hex:11:27", b"", b"")]
+    assert [row["base_sha256"] for row in found] == digests
+    assert found[0]["spans"] == "assign:2:27,hex:11:27,literal:11:27"
+
+
 def test_digests_of_the_stored_corpus(spark, data_dir, stored_documents):
     found = rows(secret_spans(spark, data_dir))
     assert len(found) == len(stored_documents) and any(row["n_assign"] for row in found)
     for row in found:
         text = stored_documents[row["doc_id"]]["text"]
-        spans = ["{}:{}:{}".format(*span) for span in known_shapes(text)]
+        spans = ["{}:{}:{}".format(*span) for span in known_shapes(text, whole_matches=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
