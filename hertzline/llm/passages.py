@@ -56,6 +56,8 @@ _FREQUENT = 16
 _CROWD = 64
 _WORDINGS_PER_TILE = 1024
 _SKETCH = ("low_bits", "high_bits")
+# A match with ``marks`` holds at several positions: bit n stands for the nth after its own.
+_MARKS = 64
 # Packs two positions into a long. With 2**32, all equal pairs would hash alike in the JVM.
 _POSITIONS = 2**31 - 1
 _PASSAGE_FIELDS = ("start", "end", "words", "edits", "source_id", "source_word")
@@ -100,7 +102,8 @@ def remove_repeated_passages(
         short = _seed_matches(texts, settings, keep)
         runs = keep(_mosaic_seeds(texts, short, settings))
         long = keep(_first_matches(runs))
-        verbatim, mosaics = short.unionByName(long), keep(_new_runs(runs, long))
+        verbatim = short.unionByName(long).withColumn("marks", F.lit(None).cast("long"))
+        mosaics = keep(_new_runs(runs, long))
         # Few seeds seldom make a passage. Skipping them here only leaves more runs to look for.
         known = _per_source(narrowed_to(verbatim, mosaics.select("doc_id")), settings)
         known = keep(known.where(F.size("places") > 2))
@@ -448,9 +451,8 @@ def _edited_matches(
     )
     asked = lookup(open_runs, sizes, ["ends"], "inner")
     asked = keep(asked.where(F.col("first_id") < F.col("doc_id")).drop("first_id"))
-    # Runs of many lengths share an end, which is joined only once.
-    ends = _by_end(asked.where(size <= _CROWD), settings).select("ends", "doc_id", "at", "inward")
-    found = _as_matches(_earlier(ends.distinct(), wordings, ["ends"]))
+    ends = _by_end(asked.where(size <= _CROWD), ["ends"], settings)
+    found = _as_matches(_earlier(ends, wordings, ["ends"]))
     crowded = asked.where(size > _CROWD)
     if crowded.isEmpty():
         return found
@@ -462,11 +464,11 @@ def _edited_matches(
     sizes = keep(crowded.select("ends", "wordings").distinct())
     crowds = keep(lookup(narrowed_to(wordings, sizes.select("ends")), sizes, ["ends"], "inner"))
     closest = _closest(_near(crowded, crowds, settings))
-    found = keep(found.union(_as_matches(_by_end(closest, settings))))
+    ends = _by_end(closest, ["source_id", "source_position"], settings)
+    found = keep(found.union(_as_matches(ends)))
     known = keep(_per_source(narrowed_to(verbatim.unionByName(found), ids), settings))
     left = crowded.join(_open_runs(texts, waiting, known, settings), run, "left_semi")
-    rest = _as_matches(_by_end(_near(left, crowds, settings), settings))
-    return found.union(keep(rest.distinct()))
+    return found.union(keep(_as_matches(_near_ends(left, crowds, settings))))
 
 
 def _wordings(runs: DataFrame) -> DataFrame:
@@ -480,46 +482,111 @@ def _earlier(open_runs: DataFrame, wordings: DataFrame, keys: list[str]) -> Data
     return open_runs.join(wordings, keys).where(F.col("source_id") < F.col("doc_id"))
 
 
-def _by_end(open_runs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A row for either end of each run: where it is ``at``, and how far ``inward`` in a wording."""
+def _by_end(open_runs: DataFrame, keys: list[str], settings: PassageSettings) -> DataFrame:
+    """Per document and keys, where the runs' ends are, and how far ``inward`` in a wording.
 
-    def end(at: Column, inward: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(inward).alias("inward"))
+    Where a text repeats a word, runs of many positions and lengths have the same ends. These share
+    a row, as the ``marks`` from ``at`` on, so that they meet a wording together.
+    """
+
+    def end(first: Column, last: Column, inward: int) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), F.lit(inward).alias("inward"))
 
-    position, width = F.col("position"), settings.end_words
-    last = end(position + F.col("words") - width, settings.min_words - width)
-    lengths = open_runs.withColumn("words", F.explode(F.sequence("shortest", "longest")))
-    return lengths.select("*", F.inline(F.array(end(position, 0), last)))
+    def ones(shift: str, places: Column) -> Column:
+        return F.call_function(shift, F.lit(-1).cast("long"), F.greatest(places, F.lit(0)))
+
+    position, first, last, at = map(F.col, ("position", "first", "last", "at"))
+    tails = (position + F.col(words) - settings.end_words for words in ("shortest", "longest"))
+    both = F.array(end(position, position, 0), end(*tails, settings.min_words - settings.end_words))
+    marks = ones("shiftleft", first - at).bitwiseAND(
+        ones("shiftrightunsigned", at + _MARKS - 1 - last)
+    )
+    return (
+        open_runs.select("doc_id", *keys, F.inline(both))
+        .withColumn("at", F.explode(F.sequence(first - first % _MARKS, last, F.lit(_MARKS))))
+        .groupBy("doc_id", *keys, "at", "inward")
+        .agg(F.bit_or(marks).alias("marks"))
+    )
 
 
 def _as_matches(ends: DataFrame) -> DataFrame:
     theirs = (F.col("source_position") + F.col("inward")).alias("source_position")
-    return ends.select("doc_id", "source_id", F.col("at").alias("position"), theirs)
+    return ends.select("doc_id", "source_id", F.col("at").alias("position"), theirs, "marks")
 
 
-def _near(open_runs: DataFrame, crowds: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each run with the earlier wordings whose sketch allows an alignment from end to end.
+def _tiled(rows: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut each crowd into tiles and repeat its rows for each, so that many tasks share the work."""
+    tiles = F.ceil(F.col("wordings") / _WORDINGS_PER_TILE)
+    return (
+        rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))),
+        crowds.withColumn("tile", F.pmod(F.xxhash64("source_id", "source_position"), tiles)),
+    )
 
-    A crowd is cut into tiles, so that many tasks share its comparisons.
-    """
+
+def _most_edits(settings: PassageSettings) -> int:
+    return max(settings.max_gap_edits, settings.max_drift)
+
+
+def _near(open_runs: DataFrame, crowds: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each run with the earlier wordings whose sketch allows an alignment from end to end."""
 
     def only_in(one: str, other: str) -> Column:
         bits = (F.col(one + name).bitwiseAND(F.bitwise_not(other + name)) for name in _SKETCH)
         return sum(map(F.bit_count, bits))
 
-    tiles = F.ceil(F.col("wordings") / _WORDINGS_PER_TILE)
-    pairs = _earlier(
-        open_runs.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))),
-        crowds.withColumn("tile", F.pmod(F.xxhash64("source_id", "source_position"), tiles)),
-        ["ends", "tile"],
-    )
+    pairs = _earlier(*_tiled(open_runs, crowds), ["ends", "tile"])
     edits = F.greatest(only_in("sketch.", ""), only_in("", "sketch."))
     words = settings.min_words
     drift = F.greatest(F.col("shortest") - words, words - F.col("longest"), F.lit(0))
-    near = pairs.drop("wordings").where(edits <= max(settings.max_gap_edits, settings.max_drift))
+    near = pairs.drop("wordings").where(edits <= _most_edits(settings))
     return near.withColumn("distance", (edits + drift).cast("long"))
 
 
+def _near_ends(open_runs: DataFrame, crowds: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The ends of all pairs of ``_near``. They are merged first, so no pair needs a row."""
+
+    def listed(*numbers: str) -> Column:
+        return F.flatten(F.collect_list(F.array(*numbers)))
+
+    ends = (
+        _by_end(open_runs.select("*", "sketch.*"), ["ends", "wordings", *_SKETCH], settings)
+        .groupBy("doc_id", "ends", "wordings", "at", "inward")
+        .agg(listed(*_SKETCH, "marks").alias("runs"))
+    )
+    ends, crowds = _tiled(ends, crowds)
+    crowd = listed(*_SKETCH, "source_id", "source_position").alias("crowd")
+    joined = ends.join(crowds.groupBy("ends", "tile").agg(crowd), ["ends", "tile"])
+    schema = "doc_id long, at int, inward int, source_id long, source_position int, marks long"
+    return joined.mapInArrow(partial(_near_marks, settings=settings), schema)
+
+
+def _near_marks(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    """For each earlier wording of a row's ``crowd``, the marks of its ``runs`` that are near."""
+    width = len(_SKETCH)
+
+    def bits(table: np.ndarray) -> np.ndarray:
+        return np.unpackbits(table[:, :width].copy().view(np.uint8), axis=1).astype(np.float32)
+
+    for batch in batches:
+        ends, doc_ids = batch.select(["doc_id", "at", "inward"]), batch["doc_id"].to_numpy()
+        lists = zip(_number_lists(batch["runs"]), _number_lists(batch["crowd"]))
+        for row, (runs, crowd) in enumerate(lists):
+            runs, crowd = runs.reshape(-1, width + 1), crowd.reshape(-1, width + 2)
+            crowd = crowd[crowd[:, width] < doc_ids[row]]
+            ours, theirs = bits(runs), bits(crowd)
+            edits = np.maximum.outer(theirs.sum(axis=1), ours.sum(axis=1)) - theirs @ ours.T
+            marks = np.bitwise_or.reduce(runs[:, width] * (edits <= _most_edits(settings)), axis=1)
+            if len(near := np.flatnonzero(marks)):
+                yield (
+                    ends.take(np.full(len(near), row))
+                    .append_column("source_id", pa.array(crowd[near, width]))
+                    .append_column("source_position", pa.array(crowd[near, -1], pa.int32()))
+                    .append_column("marks", pa.array(marks[near]))
+                )
+
+
 def _closest(pairs: DataFrame) -> DataFrame:
     """Each run's pair of least distance. Hashes decide ties, alike for all runs and in reruns."""
     partner = "shortest", "longest", "source_id", "source_position"
@@ -529,7 +596,10 @@ def _closest(pairs: DataFrame) -> DataFrame:
 
 
 def _per_source(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document and earlier source: where their seeds lie, and the ``blocks`` around them."""
+    """Per document and earlier source: where their seeds lie, and the ``blocks`` around them.
+
+    Single seeds are in ``places``. In ``marked``, each place is followed by its marks.
+    """
     reach = settings.min_words + settings.seed_words
 
     def around(stretch: Column) -> Column:
@@ -537,12 +607,15 @@ def _per_source(matches: DataFrame, settings: PassageSettings) -> DataFrame:
         return F.sequence(*(F.floor(end / BLOCK_WORDS) for end in ends))
 
     both_positions = F.col("position").cast("long") * _POSITIONS + F.col("source_position")
+    is_single = F.col("marks").isNull()
+    marked = F.collect_list(F.when(~is_single, F.array(both_positions, "marks")))
     stretches = F.collect_set(F.floor(F.col("source_position") / reach))
     return (
         matches.where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id")
         .agg(
-            F.collect_set(both_positions).alias("places"),
+            F.collect_set(F.when(is_single, both_positions)).alias("places"),
+            F.flatten(marked).alias("marked"),
             F.array_distinct(F.flatten(F.transform(stretches, around))).alias("blocks"),
         )
     )
@@ -568,7 +641,7 @@ def _evidence(texts: DataFrame, matches: DataFrame) -> DataFrame:
         "doc_id", F.struct("source_id", "version", "block", "hashes").alias("blocks")
     )
     return (
-        matches.select("doc_id", F.struct("source_id", "places").alias("seeds"))
+        matches.select("doc_id", F.struct("source_id", "places", "marked").alias("seeds"))
         .unionByName(delivered, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(*(F.collect_list(name).alias(name) for name in ("seeds", "blocks")))
@@ -615,12 +688,20 @@ def _number_lists(lists: pa.Array) -> Iterator[np.ndarray]:
     return (numbers[start:end] for start, end in pairwise(bounds.tolist()))
 
 
+def _all_places(places: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The single places, and one for every mark."""
+    if not len(marked):
+        return places
+    row, step = np.nonzero(marked[1::2, None] >> np.arange(_MARKS) & 1)
+    return np.union1d(places, marked[::2][row] + step * _POSITIONS)
+
+
 def _alignments(
     words: Words, hashes: np.ndarray, seeds: pa.Array, blocks: pa.Array, settings: PassageSettings
 ) -> Iterator[list[_Passage]]:
     """The passages of each text. Arrow is slow row by row, so whole columns are unpacked."""
-    source_ids, places = seeds.flatten().flatten()
-    all_seeds = zip(source_ids.to_numpy().tolist(), _number_lists(places))
+    source_ids, *places = seeds.flatten().flatten()
+    all_seeds = zip(source_ids.to_numpy().tolist(), zip(*map(_number_lists, places)))
     fields = (field.to_numpy(zero_copy_only=False).tolist() for field in blocks.flatten().flatten())
     all_blocks, short = zip(*fields), hashes.astype(np.uint32)
     counts = (lists.value_lengths().fill_null(0).to_numpy().tolist() for lists in (seeds, blocks))
@@ -632,7 +713,7 @@ def _alignments(
 
 def _passages(
     words: list[int],
-    places: dict[int, np.ndarray],
+    seeds: dict[int, tuple[np.ndarray, np.ndarray]],
     blocks: Iterable[tuple[int, int, int, bytes]],
     settings: PassageSettings,
 ) -> list[_Passage]:
@@ -645,7 +726,8 @@ def _passages(
         for start in sorted(known):
             source += [None] * (start - origin - len(source))
             source += memoryview(known[start]).cast("I").tolist()
-        shared = map(divmod, sorted((places[source_id] - origin).tolist()), repeat(_POSITIONS))
+        places = _all_places(*seeds[source_id]) - origin
+        shared = map(divmod, sorted(places.tolist()), repeat(_POSITIONS))
         for start, end, source_start, _, edits in Aligner(words, source, settings).passages(shared):
             found.append((start, -end, source_id, origin + source_start, edits))
     outermost, reached = [], 0

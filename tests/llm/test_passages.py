@@ -1,14 +1,14 @@
 """Chains and alignments against quadratic versions, and planted passages in a corpus."""
 
 import random
-from itertools import pairwise, permutations
+from itertools import pairwise, permutations, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hertzline.llm.chaining import Aligner, Alignment, PassageSettings, collinear_chains
-from hertzline.llm.passages import remove_repeated_passages
+from hertzline.llm.passages import _edited_matches, _near_ends, remove_repeated_passages
 from hertzline.llm.queries import repeated_passages
 from hertzline.session import materialize
 from tests.llm.corpus import documents, odd_rows, prose
@@ -171,6 +171,62 @@ def test_a_source_is_found_in_a_crowd_although_another_text_seems_closer(spark,
     assert [(p["source_id"], p["edits"]) for p in copy["passages"]] == [(source["doc_id"], 2)]
 
 
+@pytest.mark.parametrize("texts", [3, 12])
+def test_stuttering_texts_make_no_row_per_position_and_length(spark, monkeypatch, texts):
+    places = []
+
+    def watched(*arguments):
+        matches = _edited_matches(*arguments)
+        places.extend(matches.select("doc_id", "source_id", "source_position").collect())
+        return matches
+
+    monkeypatch.setattr("hertzline.llm.passages._edited_matches", watched)
+    # The stutters and the edit are made up for the test.
+    middles = [f"w{n} " * 16 for n in range(texts)]
+    earlier = [*middles, "la " * 30, *("la " * 25 + middle + "la " * 25 for middle in middles)]
+    copy = "la " * 25 + "w1 " * 8 + "changed " + "w1 " * 7 + "la " * 25
+    assert [row["text"] for row in deduplicated(spark, [*earlier, copy])] == [*earlier, ""]
+    assert 0 < len(places) < 2 * len(set(places))
+
+
+def test_merged_ends_are_those_of_every_near_pair_at_every_length(spark, many_tasks):
+    draws, sketch = random.Random(1), "low_bits long, high_bits long"
+    wide = PassageSettings(min_words=200)
+
+    def bits():
+        return draws.getrandbits(64) - 2**63, draws.getrandbits(64) - 2**63
+
+    wordings = [(draws.randrange(12), at, *bits()) for at in range(1100)]
+    runs = [
+        (n % 12, draws.randrange(150), *sorted(draws.choices(range(160, 241), k=2)), bits())
+        for n in range(40)
+    ]
+    expected = set()
+    for run, (source_id, there, *theirs) in product(runs, wordings):
+        doc_id, at, shortest, longest, ours = run
+        sides = zip(ours, theirs), zip(theirs, ours)
+        edits = max(sum(((a & ~b) % 2**64).bit_count() for a, b in side) for side in sides)
+        if source_id < doc_id and edits <= wide.max_drift:
+            ends = [(at, 0), *((at + words - 5, 195) for words in range(shortest, longest + 1))]
+            expected.update((doc_id, *end, source_id, there) for end in ends)
+
+    def frame(given, schema):
+        return spark.createDataFrame(given, schema).selectExpr("*", "7L ends", "1100L wordings")
+
+    merged = _near_ends(
+        frame(runs, f"doc_id long,position int,shortest int,longest int,sketch struct<{sketch}>"),
+        frame(wordings, f"source_id long, source_position int, {sketch}"),
+        wide,
+    )
+    found = [
+        (doc_id, at + step, *rest)
+        for doc_id, at, *rest, marks in merged.collect()
+        for step in range(64)
+        if marks >> step & 1
+    ]
+    assert set(found) == expected and len(found) == len(expected) > 0
+
+
 def test_odd_rows_are_all_returned(spark):
     found = rows(remove_repeated_passages(documents(spark, odd_rows())))
     changed = [(row["doc_id"], row["text"]) for row in found if row["passages"]]
