@@ -155,6 +155,29 @@ def test_failed_retraining_keeps_the_old_model(spark, tmp_path):
     assert AnomalyModel.load(spark, site.model).version == 1
 
 
+def test_more_settings_read_the_rows_no_more_often(spark):
+    def reads_for(depths):
+        counted, reads = counting_reads(features.labelled_rows(mixed_history(spark)))
+        validation.tune(counted, trees=[2], depths=depths, folds=2)
+        return reads.value
+
+    assert reads_for([1, 2]) == reads_for([1])
+
+
+def test_scoring_alike_rows_once_keeps_every_probability(stored):
+    labelled = features.labelled_rows(load(stored.spark, stored.folder, "telemetry_history"))
+    models = AnomalyModel.fit_each(labelled, [replace(SMALL, max_depth=2, seed=1), SMALL])
+    forests, examples = [model.forest for model in models], models[0].stations.encode(labelled)
+    alike = forest.count_alike(examples, forests, features.FEATURES)
+    assert alike.count() < labelled.count()
+    for model, area in zip(models, validation._held_out_aucs(models, labelled)):
+        each = model.score(labelled)
+        once = forest.with_probability(alike, model.forest, features.FEATURES, "p_anom")
+        expected = each.groupBy("p_anom", "label").count().collect()
+        assert sorted(once.groupBy("p_anom", "label").sum("count").collect()) == sorted(expected)
+        assert area == pytest.approx(area_under_roc(each, "p_anom"), abs=1e-12)
+
+
 def test_tuning_needs_both_labels(spark):
     with pytest.raises(TooFewLabels):
         validation.tune(features.labelled_rows(history(spark, [history_row()])))
